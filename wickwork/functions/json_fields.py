@@ -104,19 +104,19 @@ def json_text(path: str) -> Field:
 
 def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add `is_object` and one column per field, read from the text or bytes in `source`."""
-    document = F.col("_document")
-    columns = [
-        field.read(_descend(document, field.path), exact_value(source, field.path)).alias(name)
+    body, parsed = F.col("_body"), F.col("_parsed")
+    values = (
+        field.read(_descend(parsed, field.path), exact_value("_body", field.path)).alias(name)
         for name, field in fields.items()
-    ]
-    body = F.col(source).cast("string")
-    parsed = F.col("_parsed")
-    # Filters cannot pass a generator. Without one, each would get its own copy of the parse.
-    read_once = F.inline(F.array(F.struct(document.isNotNull().alias("is_object"), *columns)))
+    )
+    if_whole = F.when(_is_whole_object(body, parsed), F.struct(F.lit(1).alias("is_object"), *values))
     return (
-        rows.withColumn("_parsed", _parse(body, fields))
-        .withColumn("_document", F.when(_is_whole_object(body, parsed), parsed))
-        .select(*rows.columns, read_once)
+        rows.select("*", F.col(source).cast("string").alias("_body"))
+        .select("*", _parse(body, fields).alias("_parsed"))
+        .select("*", if_whole.alias("_values"))
+        # Filters cannot pass a generator. Without one, each would get its own copy of the parse.
+        .select(*rows.columns, F.inline(F.array("_values")))
+        .withColumn("is_object", F.col("is_object").isNotNull())
     )
 
 
@@ -131,7 +131,7 @@ def json_type(value: Column) -> Column:
     return (
         F.when(F.is_variant_null(value), "null")
         .when(_casts_to(value, "struct<>"), "object")
-        .when(_casts_to(value, "array<variant>"), "array")
+        .when(_casts_to(value, "array<struct<>>"), "array")
         .when(
             value.isNotNull(),
             F.coalesce(F.try_element_at(scalar_names, F.schema_of_variant(value)), F.lit("number")),

@@ -56,12 +56,12 @@ def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrong keys, odd symbols, misrouted feeds and producer retries per topic and day."""
-    return quality.envelope_audit(read_all_topics(spark, data_dir))
+    return quality.envelope_audit(union_all(read_each_topic(spark, data_dir).values()))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types each feed really sends, and since when."""
-    return quality.schema_drift(read_all_topics(spark, data_dir))
+    return quality.schema_drift(union_all(read_each_topic(spark, data_dir).values()))
 
 
 def topic_archive(

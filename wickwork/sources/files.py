@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.sinks import folders
 from wickwork.sinks.tables import BatchLog
-from wickwork.sources.tables import SCHEMAS, read_table, read_topic, table_path
+from wickwork.sources.tables import SCHEMAS, read_table, read_topic, spread, table_path
 
 MAX_FILES_PER_REPLAY_BATCH = 20_000
 
@@ -78,7 +78,8 @@ class ReplaySource(FileSource):
             rows.write.option("maxRecordsPerFile", per_file).parquet(table_path(data_dir, name))
             rows = read_table(spark, data_dir, name)
         per_batch = min(ceil(len(rows.inputFiles()) / self.batches), MAX_FILES_PER_REPLAY_BATCH)
-        return FileSource(data_dir).stream_table(spark, name, intake_cap or per_batch)
+        stream = FileSource(data_dir).stream_table(spark, name, intake_cap or per_batch)
+        return spread(stream, table_path(self.data_dir, name)) if name.endswith("_topic") else stream
 
 
 class TimedDelivery:

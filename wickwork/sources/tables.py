@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.sinks import folders
+
 TOPICS = ("trade", "depth", "kline", "other")
 
 RECORD_SCHEMA = (
@@ -31,6 +33,9 @@ SCHEMAS = {
     ),
 }
 
+_MIN_BYTES_PER_TASK = 128 * 2**10
+_SMALLEST_FILE_SPLIT = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -43,8 +48,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """The records of one topic."""
-    return read_table(spark, data_dir, f"{topic}_topic")
+    """The records of one topic, spread over the cores for decoding."""
+    name = f"{topic}_topic"
+    return spread(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_each_topic(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -53,8 +59,22 @@ def read_each_topic(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all topics together."""
-    return union_all(read_each_topic(spark, data_dir).values())
+    """The records of all topics together, partitioned as stored."""
+    return union_all(read_table(spark, data_dir, f"{topic}_topic") for topic in TOPICS)
+
+
+def spread(records: DataFrame, path: str) -> DataFrame:
+    """Deal the records out if the table at `path` is too small for Spark to give every core a part.
+
+    Decoding costs far more than this shuffle. Larger tables are left as they are.
+    """
+    spark = records.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = folders.size_in_bytes(spark, path)
+    parts = min(size // _MIN_BYTES_PER_TASK, cores)
+    if parts < 2 or size >= cores * _SMALLEST_FILE_SPLIT:
+        return records
+    return records.repartition(parts, "partition_id", "msg_offset")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
