@@ -20,7 +20,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
         if path.exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).create_view(name)
     return connection
 
 

@@ -1,0 +1,177 @@
+"""The command line: run streaming jobs and queries, inspect topics and archive them."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickwork.jobs.archive import Archive
+from wickwork.operators import topics
+from wickwork.plans.catalog import all_queries
+from wickwork.session import create_session
+from wickwork.sinks.jdbc import JdbcTable
+from wickwork.sources.files import FileSource
+from wickwork.sources.kafka import Broker
+from wickwork.sources.tables import TOPICS, read_table, union_all
+from wickwork.streaming.launcher import DEFAULT_JOB, JOBS, job_name, launch
+from wickwork.streaming.runner import StreamSettings
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. The cluster and its settings come from `spark-submit`, as usual."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args = _parser().parse_args(arguments)
+    args.run(args)
+
+
+def _list(args: Namespace) -> None:
+    for title, entries in (("Streaming jobs", JOBS), ("Queries", all_queries())):
+        print(f"{title}:")
+        for name, function in entries.items():
+            print(f"  {name:<29}{function.__doc__.splitlines()[0]}")
+
+
+def _stream(args: Namespace) -> None:
+    settings = StreamSettings(
+        output=args.output,
+        progress=args.progress,
+        start=args.start,
+        trigger=args.trigger,
+        intake_cap=args.intake_cap,
+        until_drained=args.until_drained,
+        max_lateness=None if args.max_lateness is None else timedelta(seconds=args.max_lateness),
+    )
+    spark, name = _session(args), job_name(args.job)
+    if name == "collect":
+        # Frames come from the folder; a broker, if named, is where they are published.
+        source, options = FileSource(args.data), {"broker": args.brokers and _broker(args)}
+    else:
+        source, options = _source(args), _job_options(spark, name, args)
+    launch(spark, name, source, settings, args.clean, **options).runner.wait()
+
+
+def _job_options(spark: SparkSession, name: str, args: Namespace) -> dict:
+    if name == "whales" and args.threshold is not None:
+        return {"threshold": args.threshold}
+    if name == "warehouse":
+        return {
+            "history": args.history and read_table(spark, args.history, "candle_history"),
+            "database": args.jdbc and JdbcTable(*args.jdbc),
+        }
+    return {}
+
+
+def _query(args: Namespace) -> None:
+    result = all_queries()[args.name](_session(args), args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _peek(args: Namespace) -> None:
+    _show(topics.peek(_records(args, [args.topic]), args.rows), args, "peek_no")
+
+
+def _offsets(args: Namespace) -> None:
+    _show(topics.partition_stats(_records(args, args.topics)), args, *topics.PARTITION)
+
+
+def _lag(args: Namespace) -> None:
+    commits = read_table(_session(args), args.commits, "group_commits")
+    if args.group:
+        commits = commits.where(F.col("group_name") == args.group)
+    lag = topics.consumer_lag(commits, _records(args, args.topics))
+    _show(lag, args, "group_name", *topics.PARTITION)
+
+
+def _archive(args: Namespace) -> None:
+    archive = Archive(_session(args), args.output)
+    archive.add(_records(args, args.topics))
+    _show(archive.manifest(), args, "topic", "msg_date", "partition_id")
+
+
+def _session(args: Namespace) -> SparkSession:
+    return create_session(with_kafka=bool(getattr(args, "brokers", None)))
+
+
+def _broker(args: Namespace) -> Broker:
+    options = dict(option.split("=", 1) for option in args.broker_option)
+    return Broker(args.brokers, args.topic_prefix, options)
+
+
+def _source(args: Namespace) -> Broker | FileSource:
+    if bool(args.brokers) == bool(args.data):
+        raise SystemExit("name the source with either --brokers or --data")
+    return _broker(args) if args.brokers else FileSource(args.data)
+
+
+def _records(args: Namespace, names: Sequence[str]) -> DataFrame:
+    source = _source(args)
+    return union_all(source.read(_session(args), name) for name in names)
+
+
+def _show(report: DataFrame, args: Namespace, *order: str) -> None:
+    report.orderBy(*order).show(args.rows, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wickwork", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run, summary: str, *parents: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    source = ArgumentParser(add_help=False)
+    source.add_argument("--data", help="a folder of tables, such as trade_topic.parquet")
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--topic-prefix", default="", help="what precedes 'trade' on the broker")
+    source.add_argument("--broker-option", action="append", default=[], metavar="KEY=VALUE")
+    report = ArgumentParser(add_help=False, parents=[source])
+    report.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
+    report.add_argument("--rows", type=int, default=100, help="how many rows to print")
+
+    command("list", _list, "list the streaming jobs and the queries")
+    _add_stream_arguments(command("stream", _stream, "start or resume a streaming job", source))
+
+    query = command("query", _query, "run a query over stored tables")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--data", required=True, help="the folder of tables")
+    query.add_argument("--output", help="a new folder for the whole result; else rows are printed")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to print")
+
+    peek = command("peek", _peek, "print the first messages of a topic", source)
+    peek.add_argument("topic", choices=TOPICS)
+    peek.add_argument("rows", type=int, nargs="?", default=10)
+
+    command("offsets", _offsets, "print the offsets and size of every partition", report)
+
+    lag = command("lag", _lag, "print how far consumer groups are behind", report)
+    lag.add_argument("group", nargs="?")
+    lag.add_argument("--commits", required=True, help="the folder with group_commits.parquet")
+
+    archive = command("archive", _archive, "add the records that an archive lacks", report)
+    archive.add_argument("--output", required=True, help="the archive's folder")
+    return parser
+
+
+def _add_stream_arguments(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("job", nargs="?", default=DEFAULT_JOB, help="one of: " + ", ".join(JOBS))
+    add("--progress", required=True, help="the folder for offsets and state")
+    add("--output", help="the folder for the job's tables; else batches are printed")
+    add("--start", choices=("earliest", "latest"), help="where a first start begins")
+    add("--trigger", help="the time between batches, such as '1 minute'")
+    add("--intake-cap", type=int, help="the most offsets or files per batch and topic")
+    add("--until-drained", action="store_true", help="stop once the present input is read")
+    add("--max-lateness", type=float, metavar="SECONDS", help="let state expire")
+    add("--clean", action="store_true", help="use no earlier progress or output")
+    add("--threshold", type=float, help="whales: the least value of an alerted trade")
+    add("--history", help="warehouse: the folder with candle_history.parquet to start from")
+    add("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="warehouse: also insert candles here")

@@ -24,6 +24,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span as Spark's watermarks and windows take it."""
+    return f"{micros(span)} microseconds"
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The greatest multiple of `step` that does not exceed a whole number."""
     return number - F.pmod(number, F.lit(step))

@@ -109,7 +109,8 @@ def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Field]) -> Da
         field.read(_descend(parsed, field.path), exact_value("_body", field.path)).alias(name)
         for name, field in fields.items()
     )
-    if_whole = F.when(_is_whole_object(body, parsed), F.struct(F.lit(1).alias("is_object"), *values))
+    found = F.struct(F.lit(1).alias("is_object"), *values)
+    if_whole = F.when(_is_whole_object(body, parsed), found)
     return (
         rows.select("*", F.col(source).cast("string").alias("_body"))
         .select("*", _parse(body, fields).alias("_parsed"))
@@ -121,7 +122,7 @@ def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Field]) -> Da
 
 
 def exact_value(source: str, path: str) -> Column:
-    """The value at a path as a variant, SQL null if absent. Parses anew, so keep it for rare rows."""
+    """The value at a path as a variant, SQL null if absent. Parses anew: keep it for rare rows."""
     return F.try_variant_get(F.try_parse_json(F.col(source).cast("string")), f"$.{path}", "variant")
 
 

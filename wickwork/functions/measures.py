@@ -1,6 +1,6 @@
 """Small expressions that many operators share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BASIS_POINTS = 10_000
@@ -17,6 +17,12 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def earliest(rows: DataFrame, time: str) -> Column:
+    """The least value of a time column, null without rows, as a constant that scans can skip by."""
+    least = rows.select(F.min(F.unix_micros(time))).first()[0]
+    return F.timestamp_micros(F.lit(least).cast("long"))
+
+
 def total_value_bytes() -> Column:
     """The summed length of record values, null counting 0."""
     return F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes")

@@ -15,7 +15,7 @@ _RECORD_KEY = [*PARTITION, "msg_offset"]
 
 
 class Archive:
-    """Holds each record exactly once. An interrupted run adds nothing and can simply be repeated."""
+    """Holds each record exactly once. An interrupted run adds nothing and can be repeated."""
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType.fromDDL(f"{RECORD_SCHEMA}, msg_date date")
@@ -53,6 +53,7 @@ class Archive:
         ends = materialize(offset_ranges(archived))
         is_past_end = ~is_true(F.col("msg_offset") < F.col("end_offset"))
         placed = records.join(ends, list(PARTITION), "left")
-        holes = placed.where(~is_past_end).select(_RECORD_KEY).join(archived, _RECORD_KEY, "left_anti")
-        missed = records.join(materialize(holes), _RECORD_KEY, "left_semi")
+        older = placed.where(~is_past_end).select(_RECORD_KEY)
+        holes = materialize(older.join(archived, _RECORD_KEY, "left_anti"))
+        missed = records.join(holes, _RECORD_KEY, "left_semi")
         return placed.where(is_past_end).select(*RECORD_COLUMNS).unionByName(missed)

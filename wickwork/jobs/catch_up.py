@@ -37,5 +37,6 @@ def catch_up(
     touched = minute_candles(trades, unread).where(F.col("unread_trades") > 0)
 
     rebuilt = publish(touched, f"{output}/candles")
-    saved.append(bounds.withColumn("committed_offset", F.coalesce("end_offset", "committed_offset")))
+    new_position = F.coalesce("end_offset", "committed_offset")
+    saved.append(bounds.withColumn("committed_offset", new_position))
     return rebuilt

@@ -32,6 +32,7 @@ ANOMALY_SCORE = 5.11
 _SHRINKAGE = 0.1
 # Keeps a feature that hardly ever varies from turning its slightest change into an alarm.
 _MIN_VARIANCE = 0.01
+_NORM = "mean array<double>, deviation array<double>, whitening array<double>"
 
 
 def minute_activity(
@@ -72,7 +73,7 @@ def anomaly_scores(activity: DataFrame) -> DataFrame:
     """
     activity = materialize(activity)
     logs = [F.log1p(name) for name in FEATURES]
-    learn = F.pandas_udf(_norms, "mean array<double>, deviation array<double>, whitening array<double>")
+    learn = F.pandas_udf(_norms, _NORM)
     norms = materialize(
         activity.groupBy("symbol")
         .agg(product_sums([F.lit(1.0), *logs]).alias("sums"))
@@ -80,12 +81,13 @@ def anomaly_scores(activity: DataFrame) -> DataFrame:
     )
     size = len(FEATURES)
     gaps = [F.col(f"gap_{index}") for index in range(size)]
+    whitening, deviation = F.col("norm.whitening"), F.col("norm.deviation")
     whitened = (
-        sum(F.col("norm.whitening")[row * size + column] * gaps[column] for column in range(row + 1))
+        sum(whitening[row * size + column] * gaps[column] for column in range(row + 1))
         for row in range(size)
     )
     departures = (
-        F.struct(F.abs(gap / F.col("norm.deviation")[index]).alias("size"), F.lit(name).alias("name"))
+        F.struct(F.abs(gap / deviation[index]).alias("size"), F.lit(name).alias("name"))
         for index, (name, gap) in enumerate(zip(FEATURES, gaps))
     )
     scored = (
@@ -100,11 +102,11 @@ def anomaly_scores(activity: DataFrame) -> DataFrame:
         )
         .withColumn("is_anomaly", F.col("score") >= ANOMALY_SCORE)
     )
-    return with_rank(materialize(scored), ["symbol"], "score", ["window_start"])
+    return with_rank(scored, ["symbol"], "score", ["window_start"])
 
 
 def _norms(sums: pd.Series) -> pd.DataFrame:
-    """From each symbol's moment sums: its means, deviations and lower-triangular whitening matrix."""
+    """From each symbol's moment sums: its means, deviations and triangular whitening matrix."""
     norms = []
     for upper_triangle in sums:
         moments = symmetric(upper_triangle, len(FEATURES) + 1)
@@ -114,5 +116,6 @@ def _norms(sums: pd.Series) -> pd.DataFrame:
         variance = covariance.diagonal().clip(_MIN_VARIANCE)
         covariance *= 1 - _SHRINKAGE
         np.fill_diagonal(covariance, variance)
-        norms.append((mean, np.sqrt(variance), np.linalg.inv(np.linalg.cholesky(covariance)).ravel()))
+        whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+        norms.append((mean, np.sqrt(variance), whitening.ravel()))
     return pd.DataFrame(norms, columns=["mean", "deviation", "whitening"])

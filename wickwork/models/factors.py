@@ -1,8 +1,5 @@
 """Principal components of all symbols' minute returns. A missing return counts as 0."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -53,40 +50,38 @@ def return_factors(
 
 
 def _from_covariance(series: DataFrame, minutes: int, factors: int) -> DataFrame:
-    """Multiply each day's returns in parallel, then add the products up and decompose them."""
-    return (
+    """Multiply each day's returns, add the days up per symbol, and decompose the small matrix."""
+    symbols = pd.Index(sorted(row.symbol for row in series.select("symbol").distinct().collect()))
+    schema = "symbol string, moments array<double>"
+    totals = (
         series.groupBy("day")
-        .applyInPandas(_day_products, "symbols array<string>, sums array<double>, products binary")
-        .repartition(1)
-        .mapInPandas(partial(_decompose, minutes=minutes, factors=factors), _LOADINGS)
+        .applyInPandas(lambda day: _day_moments(day, symbols), schema)
+        .groupBy("symbol")
+        .applyInPandas(_summed_moments, schema)
     )
+    moments = np.array([row.moments for row in sorted(totals.collect())]) / minutes
+    means = moments[:, -1]
+    variances, vectors = np.linalg.eigh(moments[:, :-1] - np.outer(means, means))
+    vectors *= np.where(vectors.sum(axis=0) < 0, -1, 1)
+    loadings = [
+        (factor, symbol, max(float(variances[-factor]), 0.0), float(loading))
+        for factor in range(1, factors + 1)
+        for symbol, loading in zip(symbols, vectors[:, -factor])
+    ]
+    return series.sparkSession.createDataFrame(loadings, _LOADINGS)
+
+
+def _day_moments(series: pd.DataFrame, symbols: pd.Index) -> pd.DataFrame:
+    """Per symbol of a day: its summed products with each of `symbols`, then its plain sum."""
+    returns, _ = return_matrices(series)
+    moments = np.zeros((len(series), len(symbols) + 1))
+    moments[:, symbols.get_indexer(series["symbol"])] = returns @ returns.T
+    moments[:, -1] = returns.sum(axis=1)
+    return pd.DataFrame({"symbol": series["symbol"], "moments": list(moments)})
 
 
-def _day_products(series: pd.DataFrame) -> pd.DataFrame:
-    returns, _ = return_matrices(series)
-    products = (returns @ returns.T).tobytes()
-    return pd.DataFrame([(series["symbol"].to_numpy(), returns.sum(axis=1), products)])
-
-
-def _decompose(days: Iterator[pd.DataFrame], minutes: int, factors: int) -> Iterator[pd.DataFrame]:
-    sums, products = pd.Series(dtype=float), pd.DataFrame(dtype=float)
-    for day in (day for batch in days for day in batch.itertuples()):
-        matrix = np.frombuffer(day.products).reshape(len(day.symbols), -1)
-        sums = sums.add(pd.Series(day.sums, day.symbols), fill_value=0)
-        products = products.add(pd.DataFrame(matrix, day.symbols, day.symbols), fill_value=0)
-    symbols, means = sums.index, sums.to_numpy() / minutes
-    covariance = products.loc[symbols, symbols].fillna(0).to_numpy() / minutes
-    variances, vectors = np.linalg.eigh(covariance - np.outer(means, means))
-    for factor in range(1, factors + 1):
-        vector = vectors[:, -factor]
-        yield pd.DataFrame(
-            {
-                "factor": factor,
-                "symbol": symbols,
-                "factor_variance": max(variances[-factor], 0.0),
-                "loading": vector if vector.sum() >= 0 else -vector,
-            }
-        )
+def _summed_moments(days: pd.DataFrame) -> pd.DataFrame:
+    return days.head(1).assign(moments=[np.stack(days["moments"]).sum(axis=0)])
 
 
 def _by_subspace_iteration(
@@ -133,7 +128,11 @@ def _with_covariance_image(
         .groupBy(*minute)
         .agg(weighted_sum("value", "vector").alias("score"))
     )
-    sums = returns.join(scores, minute).groupBy("symbol").agg(weighted_sum("value", "score").alias("sum"))
+    sums = (
+        returns.join(scores, minute)
+        .groupBy("symbol")
+        .agg(weighted_sum("value", "score").alias("sum"))
+    )
     image = (F.col("sum")[i] / minutes - F.col("mean") * mean_scores[i] for i in range(width))
     return basis.join(sums, "symbol").select(*basis.columns, F.array(*image).alias("image"))
 
@@ -150,8 +149,11 @@ def _gram(rows: DataFrame, columns: list[Column]) -> np.ndarray:
 
 
 def _best_rotation(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rayleigh-Ritz step on the products of [vectors, images, 1]: falling eigenvalue estimates,
-    the mixes of the vectors that give the eigenvectors, and how far each still is from being one."""
+    """A Rayleigh-Ritz step on the products of [vectors, images, 1].
+
+    Gives falling eigenvalue estimates, the mixes of the vectors that make the eigenvectors, and how
+    far each still is from being one.
+    """
     width = len(gram) // 2
     vectors, images = slice(0, width), slice(width, 2 * width)
     whitening = np.linalg.inv(np.linalg.cholesky(gram[vectors, vectors])).T

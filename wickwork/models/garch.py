@@ -42,7 +42,7 @@ def fit_garch(
         )
         .where((F.col("returns_count") >= min_returns) & (F.col("long_run_variance") > 0))
     )
-    numbered = with_position(returns, ["symbol"], ["window_start"], [F.col("block")])
+    numbered = with_position(returns, ["symbol"], ["window_start"], F.col("block"))
     chunks = with_overlap(
         numbered.select("symbol", "position", "log_return").join(symbols, "symbol"),
         F.col("position"),
@@ -88,4 +88,5 @@ def _score_grid(key: tuple, chunk: pa.Table) -> pa.Table:
         grid.append([alphas, np.full_like(alphas, beta), -deviance / 2, next_vol * is_last])
     scores = dict(zip(("alpha", "beta", "log_likelihood", "next_vol"), np.hstack(grid)))
     shared = {"symbol": symbol, "returns_count": returns_count, "long_run_variance": long_run}
-    return pa.table({**{k: pa.repeat(v, len(scores["alpha"])) for k, v in shared.items()}, **scores})
+    repeated = {name: pa.repeat(value, len(scores["alpha"])) for name, value in shared.items()}
+    return pa.table({**repeated, **scores})

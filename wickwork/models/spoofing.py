@@ -10,7 +10,7 @@ from wickwork.functions.measures import BASIS_POINTS
 from wickwork.operators.book import LEVEL_KEY, LEVEL_ORDER
 from wickwork.operators.feeds import TRADE_ORDER, notional
 from wickwork.operators.whales import WHALE_NOTIONAL
-from wickwork.sequences.scan import last_of, lookup, sum_of, time_blocks, with_rank
+from wickwork.sequences.scan import last_of, lookup, sum_of, time_block, with_rank
 from wickwork.sequences.windows import with_time_overlap
 from wickwork.sinks.folders import materialize
 
@@ -21,11 +21,17 @@ NEGLIGIBLE_SHARE = 0.1
 def pulled_walls(
     levels: DataFrame, threshold: float = WHALE_NOTIONAL, max_life: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """Levels worth at least `threshold` whose next change, within `max_life`, all but removes them."""
-    in_order = Window.partitionBy("block", *LEVEL_KEY).orderBy(*LEVEL_ORDER)
+    """Levels worth `threshold` or more whose next change, within `max_life`, all but removes them.
+
+    Of a level's simultaneous changes only the last was ever on show.
+    """
+    shown = levels.groupBy("msg_ts", *LEVEL_KEY).agg(
+        F.max_by("quantity", F.struct(*LEVEL_ORDER)).alias("quantity")
+    )
+    in_order = Window.partitionBy("block", *LEVEL_KEY).orderBy("msg_ts")
     before = {"size": F.lag("quantity").over(in_order), "shown_at": F.lag("msg_ts").over(in_order)}
     return (
-        with_time_overlap(levels, "msg_ts", 6 * max_life, max_life)
+        with_time_overlap(shown, "msg_ts", 6 * max_life, max_life)
         .withColumns(before)
         .where(F.col("is_own") & (F.col("quantity") <= NEGLIGIBLE_SHARE * F.col("size")))
         .select(
@@ -38,7 +44,6 @@ def pulled_walls(
             seconds_between("shown_at", "msg_ts").alias("lifetime_s"),
         )
         .where((notional() >= threshold) & (F.col("lifetime_s") <= max_life.total_seconds()))
-        .distinct()
     )
 
 
@@ -72,7 +77,7 @@ def spoofing_suspects(
         .where((pulled >= 0) & (pulled < shown) & (filled_share <= NEGLIGIBLE_SHARE))
         .withColumns({"trade_date": utc_date("pulled_at"), "score": score})
     )
-    return with_rank(materialize(suspects), ["trade_date"], "score", ["pulled_at", *LEVEL_KEY])
+    return with_rank(suspects, ["trade_date"], "score", ["pulled_at", *LEVEL_KEY])
 
 
 def _with_trading(walls: DataFrame, trades: DataFrame) -> DataFrame:
@@ -84,11 +89,12 @@ def _with_trading(walls: DataFrame, trades: DataFrame) -> DataFrame:
         F.posexplode(F.array("shown_at", "pulled_at")).alias("is_end", "event_ts"),
     )
     fills = trades.withColumn("trade_price", F.col("price"))
-    blocks = time_blocks("event_ts")
-    market = lookup(moments, fills, ["symbol"], TRADE_ORDER, blocks, {"market": last_of("trade_price")})
+    block = time_block("event_ts")
+    last_price = {"market": last_of("trade_price")}
+    market = lookup(moments, fills, ["symbol"], TRADE_ORDER, block, last_price)
     at_walls = fills.join(walls, ["symbol", "price"], "left_semi")
     traded = lookup(
-        moments, at_walls, ["symbol", "price"], TRADE_ORDER, blocks, {"traded": sum_of("quantity")}
+        moments, at_walls, ["symbol", "price"], TRADE_ORDER, block, {"traded": sum_of("quantity")}
     )
 
     def at(is_end: int, name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import DAY, MINUTE, shift
 from wickwork.functions.measures import BASIS_POINTS
 from wickwork.models.linear import TRAINING_END, Evaluation, linear_score, product_sums, symmetric
-from wickwork.sequences.scan import last_of, sum_of, time_blocks, with_position
+from wickwork.sequences.scan import last_of, sum_of, time_block, with_position
 from wickwork.sequences.smoothing import with_decayed_sums
 from wickwork.sinks.folders import materialize
 
@@ -57,7 +57,7 @@ def _examples(candles: DataFrame) -> DataFrame:
         candles.withColumn("actual_bps", BASIS_POINTS * F.log(F.col("high") / F.col("low"))),
         ["symbol"],
         ["window_start"],
-        time_blocks("window_start", [DAY]),
+        time_block("window_start", DAY),
         {
             "previous_start": last_of("window_start"),
             "naive_bps": last_of("actual_bps"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickwork.operators.candles import candle_aggregates
 from wickwork.operators.feeds import TRADE_ORDER, notional
-from wickwork.sequences.scan import scan, sum_of, time_blocks, with_position
+from wickwork.sequences.scan import scan, sum_of, time_block, with_position
 from wickwork.sequences.segments import SpreadRule, with_segments
 from wickwork.sinks.folders import materialize
 
@@ -23,7 +23,12 @@ def notional_bars(trades: DataFrame, bar_worth: int = 1_000_000) -> DataFrame:
         notional().try_cast(exact)
     )
     scanned = scan(
-        _prices(trades), ["symbol"], TRADE_ORDER, time_blocks("event_ts"), {"before": sum_of(worth)}
+        _prices(trades),
+        ["symbol"],
+        TRADE_ORDER,
+        time_block("event_ts"),
+        {"before": sum_of(worth)},
+        may_crowd=True,
     )
     bar_no = F.coalesce(F.call_function("div", F.col("before"), F.lit(bar_worth)), F.lit(0))
     return scanned.groupBy("symbol", bar_no.alias("bar_no")).agg(*_span(), *candle_aggregates())
@@ -31,7 +36,9 @@ def notional_bars(trades: DataFrame, bar_worth: int = 1_000_000) -> DataFrame:
 
 def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     """A bar closes with the trade that brings its high to `ratio` times its low."""
-    numbered = with_position(_prices(trades), ["symbol"], TRADE_ORDER, time_blocks("event_ts"))
+    numbered = with_position(
+        _prices(trades), ["symbol"], TRADE_ORDER, time_block("event_ts"), may_crowd=True
+    )
     labelled = with_segments(
         materialize(numbered.select("symbol", "position", "event_ts", "price", "quantity")),
         "symbol",
@@ -46,7 +53,7 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
 
 
 def _prices(trades: DataFrame) -> DataFrame:
-    return materialize(trades.select("symbol", *TRADE_ORDER, "price", "quantity"))
+    return trades.select("symbol", *TRADE_ORDER, "price", "quantity")
 
 
 def _span() -> list[Column]:

@@ -71,8 +71,8 @@ def top_of_book(levels: DataFrame) -> DataFrame:
 def _live_spans(changes: DataFrame) -> DataFrame:
     """Each live level as a book of its own, with the minutes for which it stands."""
     backwards = changes.withColumn("countdown", -F.col("at"))
-    days = [floor_to(F.col("countdown"), DAY // MINUTE)]
-    spans = scan(backwards, LEVEL_KEY, ["countdown"], days, {"stop": last_of("at")})
+    day = floor_to(F.col("countdown"), DAY // MINUTE)
+    spans = scan(backwards, LEVEL_KEY, ["countdown"], day, {"stop": last_of("at")})
     return spans.where(F.col("quantity") > 0).select(
         "symbol",
         F.col("at").alias("start"),

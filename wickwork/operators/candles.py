@@ -6,7 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, INTERVALS, MINUTE, floor_time, interval_start, micros, shift
+from wickwork.functions.clock import (
+    DAY,
+    INTERVALS,
+    MINUTE,
+    floor_time,
+    interval_start,
+    micros,
+    shift,
+)
 from wickwork.operators.feeds import OHLCV, TRADE_ORDER
 from wickwork.sequences.windows import MAX, MIN, SUM, aggregate_ahead, with_time_overlap
 from wickwork.sinks.folders import materialize
@@ -48,7 +56,7 @@ def minute_candles(trades: DataFrame, *more_aggregates: Column) -> DataFrame:
 
 
 def in_each_interval(rows: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    """Repeat rows per interval with that interval's `window_start`; the old one becomes `minute`."""
+    """Repeat rows per interval with its own `window_start`; the old one becomes `minute`."""
     windows = (
         F.struct(
             F.lit(interval).alias("interval_name"),
@@ -75,7 +83,7 @@ def roll_up(candles: DataFrame, intervals: Sequence[str] = INTERVALS) -> DataFra
 
 
 def fill_gaps(candles: DataFrame, max_gap: timedelta = 60 * MINUTE) -> DataFrame:
-    """Fill silences of up to `max_gap` with flat candles at the last close. Longer ones stay empty."""
+    """Fill silences of up to `max_gap` with flat candles at the last close; longer ones stay."""
     reach = max_gap + MINUTE
     in_order = Window.partitionBy("block", "symbol").orderBy("window_start")
     start = F.unix_micros("window_start")

@@ -9,7 +9,7 @@ from wickwork.functions import json_fields as json
 from wickwork.functions.clock import SECOND, micros, seconds_between
 from wickwork.functions.routing import UNKNOWN, stream_name, topic_of
 from wickwork.operators.feeds import STREAM
-from wickwork.sequences.scan import sum_of, time_blocks, with_position
+from wickwork.sequences.scan import sum_of, time_block, with_position
 from wickwork.sequences.segments import SpreadRule, with_segments
 from wickwork.sinks.folders import materialize
 
@@ -76,7 +76,7 @@ def run_report(runs: DataFrame, frames: DataFrame) -> DataFrame:
 
 
 def rate_reports(runs: DataFrame, frames: DataFrame, every: timedelta = SECOND) -> DataFrame:
-    """Throughput reports: the first frame at least `every` after the last report causes the next."""
+    """Throughput reports: the first frame at least `every` after a report causes the next."""
     since_start = F.unix_micros("received_at") - F.unix_micros("started_at")
     instants = materialize(
         frames.groupBy("received_at", "run_id")
@@ -86,7 +86,7 @@ def rate_reports(runs: DataFrame, frames: DataFrame, every: timedelta = SECOND)
         .drop("started_at")
     )
     numbered = with_position(
-        instants, ["run_id"], ["received_at"], time_blocks("received_at"), {"seen": sum_of("frames")}
+        instants, ["run_id"], ["received_at"], time_block("received_at"), {"seen": sum_of("frames")}
     ).fillna(0, ["seen"])
     period = micros(every)
     rule = SpreadRule(lambda low, high: high - low >= period, anchored=True)

@@ -45,14 +45,14 @@ def correlated_peers(
         "symbol string, peer string, correlation double, shared_minutes long, score double",
     )
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("score"), "peer"))
-    placed = candidates.select("symbol", place.alias("place"), "peer", "correlation", "shared_minutes")
-    return placed.where(F.col("place") <= peers)
+    placed = candidates.withColumn("place", place).where(F.col("place") <= peers)
+    return placed.select("symbol", "place", "peer", "correlation", "shared_minutes")
 
 
 def correlation_groups(
     candles: DataFrame, min_correlation: float = 0.6, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
-    """Group symbols joined by chains of strong correlation, each group named by its first symbol."""
+    """Group symbols joined by chains of strong correlation; a group's first symbol names it."""
     series = materialize(daily_return_series(candles))
     findings = materialize(
         _over_tile_pairs(
@@ -84,7 +84,10 @@ def return_matrices(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _over_tile_pairs(
-    series: DataFrame, tile_symbols: int, findings: Callable[[list[_Tile]], pd.DataFrame], schema: str
+    series: DataFrame,
+    tile_symbols: int,
+    findings: Callable[[list[_Tile]], pd.DataFrame],
+    schema: str,
 ) -> DataFrame:
     """Call `findings` for every two tiles, with their correlations seen from each of them."""
     tiles = max(ceil(series.select("symbol").distinct().count() / tile_symbols), 1)
@@ -115,7 +118,8 @@ def _day_sums(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
     if not (in_left.any() and in_right.any()):
         return pd.DataFrame()
     returns, present = return_matrices(series)
-    x, has_x, y, has_y = returns[in_left], present[in_left], returns[in_right].T, present[in_right].T
+    x, has_x = returns[in_left], present[in_left]
+    y, has_y = returns[in_right].T, present[in_right].T
     sums = np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
     symbols = series["symbol"].to_numpy()
     return pd.DataFrame([(low, high, symbols[in_left], symbols[in_right], sums.tobytes())])

@@ -78,7 +78,9 @@ FEED_KINDS = {
         },
         optional=("change_pct",),
     ),
-    "mark_price": FeedKind(("markPrice",), {"mark_price": json.number("data.p"), **_FUNDING_FIELDS}),
+    "mark_price": FeedKind(
+        ("markPrice",), {"mark_price": json.number("data.p"), **_FUNDING_FIELDS}
+    ),
     "funding_rate": FeedKind(("fundingRate",), _FUNDING_FIELDS),
     "liquidation": FeedKind(
         ("forceOrder",),

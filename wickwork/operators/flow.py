@@ -9,7 +9,7 @@ from wickwork.functions.clock import seconds_between, utc_date
 from wickwork.functions.measures import sum_if
 from wickwork.operators.candles import CANDLE_KEY
 from wickwork.operators.feeds import RECORD_ID, notional
-from wickwork.sequences.scan import max_of, offset_blocks, scan, sum_of
+from wickwork.sequences.scan import max_of, number_block, scan, sum_of
 from wickwork.sinks.folders import materialize
 
 CANDIDATE_DELAYS_S = (0, 1, 5, 30, 60, 120, 600, 3600)
@@ -65,7 +65,7 @@ def volume_profile(trades: DataFrame) -> DataFrame:
     totals = by_price.groupBy(*day).agg(F.sum("volume").try_cast(exact).alias("day_volume"))
     percent_band = F.floor(100 * F.log("price"))
     cumulated = scan(
-        by_price, day, ["price"], [percent_band], {"so_far": sum_of("volume")}, inclusive=True
+        by_price, day, ["price"], percent_band, {"so_far": sum_of("volume")}, inclusive=True
     )
 
     def price_at(percent: int) -> Column:
@@ -98,7 +98,7 @@ def disorder_profile(trades: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELA
         arrivals,
         ["partition_id"],
         ["msg_offset"],
-        offset_blocks(F.col("msg_offset")),
+        number_block(F.col("msg_offset")),
         {"newest": max_of("event_ts")},
     )
     lateness = seconds_between("event_ts", "newest")

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import HOUR, MINUTE, WEEK, floor_time
+from wickwork.functions.clock import HOUR, MINUTE, SECOND, WEEK, floor_time
 from wickwork.functions.measures import BASIS_POINTS, sum_if
 from wickwork.operators import feeds
 from wickwork.operators.feeds import MESSAGE_ORDER
-from wickwork.sequences.scan import last_of, scan, sum_of, time_blocks
-from wickwork.sequences.windows import latest_within
+from wickwork.sequences.scan import last_of, scan, sum_of, time_block
+from wickwork.sequences.windows import MAX, MIN, SUM, aggregate_ahead, latest_within
 from wickwork.sinks.folders import materialize
 
 FUNDINGS_PER_YEAR = 3 * 365
@@ -27,11 +27,12 @@ def with_previous_interest(readings: DataFrame) -> DataFrame:
     """Each open interest reading beside its symbol's last readable one before it."""
     known = F.when(F.col("symbol").isNotNull(), F.col("open_interest"))
     return scan(
-        materialize(readings),
+        readings,
         ["symbol"],
         MESSAGE_ORDER,
-        time_blocks("msg_ts"),
+        time_block("msg_ts"),
         {"previous_interest": last_of(known)},
+        may_crowd=True,
     )
 
 
@@ -48,12 +49,33 @@ def funding_settlements(announcements: DataFrame) -> DataFrame:
         materialize(settlements),
         ["symbol"],
         ["funding_ts"],
-        time_blocks("funding_ts", [WEEK]),
+        time_block("funding_ts", WEEK),
         {"cumulative_rate": sum_of("funding_rate")},
         inclusive=True,
     )
 
 
+def trading_after(
+    liquidations: DataFrame, trades: DataFrame, span: timedelta = 10 * SECOND
+) -> DataFrame:
+    """Add to each liquidation the count, volume, low and high of its symbol's next trades.
+
+    They run from its `msg_ts`, included, to `span` later, excluded.
+    """
+    instant = ["msg_ts", "symbol"]
+    traded = trades.groupBy(F.col("event_ts").alias("msg_ts"), "symbol").agg(
+        F.count("*").alias("trades_count"),
+        F.sum("quantity").alias("volume"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    )
+    measures = {"trades_count": SUM, "volume": SUM, "low": MIN, "high": MAX}
+    moments = liquidations.select(*instant).distinct()
+    ahead = aggregate_ahead(moments, traded, "symbol", "msg_ts", span, measures)
+    matched = liquidations.join(ahead, instant).select(*liquidations.columns, *measures)
+    return matched.fillna(0, ["trades_count", "volume"])
+
+
 def minute_panel(candles: DataFrame, records: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
     """Minute candles beside the mixed topic's latest readings and that minute's liquidations.
 

@@ -70,10 +70,14 @@ def with_returns(candles: DataFrame) -> DataFrame:
 
 
 def daily_return_series(candles: DataFrame) -> DataFrame:
-    """One row per symbol and `day` with candles: its `returns` and their `minutes` of the day."""
+    """One row per symbol and `day` with candles: its `returns` and their `minutes` of the day.
+
+    Each list has at most 1,440 items.
+    """
     minute_of_day = (F.unix_micros("window_start") - F.col("block")) / micros(MINUTE)
-    point = F.struct(minute_of_day.cast("int").alias("minutes"), F.col("log_return").alias("returns"))
-    points = F.collect_list(F.when(F.col("log_return").isNotNull(), point))
+    log_return = F.col("log_return")
+    point = F.struct(minute_of_day.cast("int").alias("minutes"), log_return.alias("returns"))
+    points = F.collect_list(F.when(log_return.isNotNull(), point))
     return (
         with_returns(candles)
         .groupBy("block", "symbol")

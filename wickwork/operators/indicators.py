@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import DAY, utc_date
 from wickwork.operators.candles import change_pct
 from wickwork.operators.history import with_returns
-from wickwork.sequences.scan import last_of, time_blocks, with_position
+from wickwork.sequences.scan import last_of, time_block, with_position
 from wickwork.sequences.smoothing import with_decayed_sums
 from wickwork.sequences.windows import with_overlap
 
@@ -19,7 +19,7 @@ _CANDLES_PER_BLOCK = 4_000
 
 def moving_bands(candles: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """The mean of the last `length` closes, bands around it, and whether the close left them."""
-    numbered = with_position(candles, ["symbol"], ["window_start"], _days())
+    numbered = with_position(candles, ["symbol"], ["window_start"], _day())
     frame = Window.partitionBy("block", "symbol").orderBy("position").rowsBetween(1 - length, 0)
     close, middle, width = F.col("close"), F.col("middle"), F.col("width")
     margin = _BREAKOUT_MARGIN * close
@@ -142,11 +142,11 @@ def top_movers(candles: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def _days() -> list[Column]:
-    return time_blocks("window_start", [DAY])
+def _day() -> Column:
+    return time_block("window_start", DAY)
 
 
 def _in_sequence(candles: DataFrame) -> DataFrame:
     """Candles with their `position` and the close before them, whatever time lies between."""
     folds = {"previous_close": last_of("close")}
-    return with_position(candles, ["symbol"], ["window_start"], _days(), folds)
+    return with_position(candles, ["symbol"], ["window_start"], _day(), folds)

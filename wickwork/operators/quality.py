@@ -87,7 +87,8 @@ def schema_drift(records: DataFrame) -> DataFrame:
             F.map_entries(member["value"].try_cast("map<string,variant>")),
             lambda child: typed(F.concat_ws(".", member["key"], child["key"]), child["value"]),
         )
-        return F.array_prepend(F.coalesce(children, F.array()), typed(member["key"], member["value"]))
+        itself = typed(member["key"], member["value"])
+        return F.array_prepend(F.coalesce(children, F.array()), itself)
 
     shape = F.array_distinct(F.flatten(F.transform(F.map_entries("data"), with_children)))
     feed = F.coalesce(feed_of("stream"), F.lit(UNKNOWN))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE, SECOND, micros
 from wickwork.functions.measures import BASIS_POINTS
-from wickwork.operators.feeds import MESSAGE_ORDER, RECORD_ID
-from wickwork.sequences.windows import latest_within, with_time_overlap
+from wickwork.operators.feeds import RECORD_ID, TRADE_ORDER
+from wickwork.sequences.scan import last_of, lookup, time_block
+from wickwork.sequences.windows import with_time_overlap
 
 # A quote older than this says nothing about the market any more.
 QUOTE_LIFETIME = MINUTE
@@ -30,17 +31,21 @@ def with_prevailing_quote(
     """Every trade with the last quote at or before its time, and its effective spread."""
     quote = F.struct(F.col("msg_ts").alias("quote_ts"), "bid_price", "ask_price")
     trade_columns = (*RECORD_ID, "symbol", "event_ts", "price")
-    matched = latest_within(
+    matched = lookup(
         trades.select(*trade_columns),
-        quotes.withColumns({"event_ts": F.col("msg_ts"), "quote": quote}),
-        "symbol",
-        "event_ts",
-        {"quote": lifetime},
-        ties=RECORD_ID,
+        quotes.withColumn("event_ts", F.col("msg_ts")),
+        ["symbol"],
+        TRADE_ORDER,
+        time_block("event_ts"),
+        {"quote": last_of(quote)},
     )
+    age = F.unix_micros("event_ts") - F.unix_micros("quote.quote_ts")
     effective_spread = 2 * BASIS_POINTS * F.abs(F.col("price") - mid_price()) / mid_price()
-    flat = matched.select(*trade_columns, "quote.*")
-    return flat.withColumn("effective_spread_bps", effective_spread)
+    return (
+        matched.withColumn("quote", F.when(age <= micros(lifetime), F.col("quote")))
+        .select(*trade_columns, "quote.*")
+        .withColumn("effective_spread_bps", effective_spread)
+    )
 
 
 def time_weighted_spread(quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
@@ -48,15 +53,21 @@ def time_weighted_spread(quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME
 
     A quote stands until the next one, and for `lifetime`, a minute or less, at most.
     """
+    # Of simultaneous quotes only the last ever stands, so no minute holds more than its instants.
+    standing = (
+        quotes.groupBy("msg_ts", "symbol")
+        .agg(F.max(F.struct(*RECORD_ID, "bid_price", "ask_price")).alias("quote"))
+        .select("msg_ts", "symbol", "quote.bid_price", "quote.ask_price")
+    )
     time, minute = F.unix_micros("msg_ts"), F.col("block")
-    next_quote = F.lead(time).over(Window.partitionBy("block", "symbol").orderBy(*MESSAGE_ORDER))
+    next_quote = F.lead(time).over(Window.partitionBy("block", "symbol").orderBy("msg_ts"))
     stands_until = F.least(next_quote, time + micros(lifetime), minute + micros(MINUTE))
 
     def weighted_mean(value: Column) -> Column:
         return F.sum(value * F.col("stood")) / F.sum("stood")
 
     minutes = (
-        with_time_overlap(quotes, "msg_ts", MINUTE, lifetime)
+        with_time_overlap(standing, "msg_ts", MINUTE, lifetime)
         .withColumn("stood", stands_until - F.greatest(time, minute))
         .where(F.col("stood") > 0)
         .groupBy("symbol", "block")

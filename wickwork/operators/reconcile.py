@@ -1,4 +1,4 @@
-"""Check candles computed from trades against the exchange's own, and the exchange against itself."""
+"""Check candles made from trades against the exchange's own, and the exchange against itself."""
 
 from collections.abc import Callable
 from functools import reduce
@@ -171,7 +171,7 @@ def _side_by_side(candles: DataFrame, exchange: DataFrame) -> DataFrame:
 
 
 def _candles_with_and_without_retries(trades: DataFrame) -> DataFrame:
-    """Minute candles, plus their close and volume if only the first of identical messages counts."""
+    """Minute candles, plus their close and volume if identical messages count only once."""
     record = F.struct(*RECORD_ID)
     messages = trades.groupBy("event_ts", *CANDLE_KEY, "price", "quantity", value_digest()).agg(
         F.min(record).alias("first"), F.max(record).alias("last"), F.count("*").alias("copies")

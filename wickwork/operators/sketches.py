@@ -47,7 +47,7 @@ def latency_percentiles(ticks: DataFrame, accuracy: int = 2_500) -> DataFrame:
 
 
 def distinct_levels(levels: DataFrame) -> DataFrame:
-    """How many different levels each book touches per day and week. Weeks merge the days' sketches."""
+    """How many different levels each book touches per day and, merging the days, per week."""
     days = levels.groupBy("symbol", floor_time("msg_ts", DAY).alias("window_start")).agg(
         F.count("*").alias("level_changes"),
         F.hll_sketch_agg(F.xxhash64("side", "price"), _DISTINCT_SKETCH_BITS).alias("sketch"),

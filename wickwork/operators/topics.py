@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import millis_between
 from wickwork.functions.measures import total_value_bytes
 from wickwork.operators.feeds import RECORD_ID
-from wickwork.sequences.scan import last_of, lookup, max_of, offset_blocks, scan, time_blocks
+from wickwork.sequences.scan import last_of, lookup, max_of, number_block, scan, time_block
 
 PARTITION = ("topic", "partition_id")
 
@@ -61,7 +61,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two records of a partition."""
     offset, previous = F.col("msg_offset"), F.col("previous")
     folds = {"previous": max_of(offset), "before_ts": last_of("msg_ts")}
-    neighbours = scan(records, PARTITION, ["msg_offset"], offset_blocks(offset), folds)
+    neighbours = scan(records, PARTITION, ["msg_offset"], number_block(offset), folds)
     return neighbours.where(offset - previous > 1).select(
         *PARTITION,
         (previous + 1).alias("first_missing"),
@@ -105,7 +105,7 @@ def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
         records,
         PARTITION,
         ["msg_ts"],
-        time_blocks("msg_ts"),
+        time_block("msg_ts"),
         {"end_offset": max_of(F.col("msg_offset") + 1)},
     )
     # Going down the offsets, the last record before a commit is the next one to be read.
@@ -114,7 +114,7 @@ def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
         records.withColumn("countdown", -F.col("msg_offset")),
         PARTITION,
         ["countdown"],
-        offset_blocks(F.col("countdown")),
+        number_block(F.col("countdown")),
         {"next_ts": last_of("msg_ts")},
     )
     waited = millis_between("next_ts", "committed_at")

@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, HOUR, MILLISECOND, MINUTE, SECOND, floor_time, floor_to, micros
-from wickwork.functions.measures import BASIS_POINTS, is_true, sum_if
+from wickwork.functions.clock import HOUR, MILLISECOND, SECOND, floor_time, micros
+from wickwork.functions.measures import BASIS_POINTS, sum_if
 from wickwork.operators.feeds import RECORD_ID, TRADE_ORDER, notional, taker_side
-from wickwork.sequences.scan import last_of, lookup, scan, time_blocks, with_position
-from wickwork.sequences.windows import with_overlap, with_time_overlap
+from wickwork.sequences.scan import last_of, lookup, number_block, time_block, with_position
+from wickwork.sequences.windows import with_overlap
 from wickwork.sinks.folders import materialize
 
 WHALE_NOTIONAL = 100_000.0
+HORIZONS_S = (1, 10, 60, 300)
 
 _TRADES_PER_BLOCK = 4_000
 
@@ -48,8 +49,8 @@ def relative_size(
     trades: DataFrame, multiple: float = 20.0, lookback: int = 100, min_history: int = 20
 ) -> DataFrame:
     """Trades worth at least `multiple` times the mean of their symbol's last `lookback` trades."""
-    sized = materialize(trades.select("symbol", *TRADE_ORDER, notional().alias("notional")))
-    numbered = with_position(sized, ["symbol"], TRADE_ORDER, time_blocks("event_ts"))
+    sized = trades.select("symbol", *TRADE_ORDER, notional().alias("notional"))
+    numbered = with_position(sized, ["symbol"], TRADE_ORDER, time_block("event_ts"), may_crowd=True)
     recent = Window.partitionBy("block", "symbol").orderBy("position").rowsBetween(-lookback, -1)
     is_huge = F.col("notional") >= multiple * F.col("baseline")
     return (
@@ -72,48 +73,59 @@ def sweeps(
 ) -> DataFrame:
     """Runs of two or more quick trades on one side that together are worth `threshold`.
 
-    Runs are found minute by minute; only the pieces at a minute's edges are then joined up.
+    Trades are numbered once among all of their symbol's, and again among those that continue the
+    trade before them. The difference is the same all along a run, and grows from run to run.
     """
-    is_sweep = (F.col("trades_count") >= 2) & (F.col("notional") >= threshold)
-    is_continuation = F.col("piece") == 0
-    may_continue = F.unix_micros("last.event_ts") >= F.col("block") + micros(MINUTE - max_pause)
-    pieces = _run_pieces(trades, max_pause).where(is_sweep | is_continuation | may_continue)
-    joined = scan(
-        materialize(pieces),
-        ["symbol"],
-        ["block", "piece"],
-        [floor_to(F.col("block"), micros(DAY)), floor_to(F.col("block"), micros(HOUR))],
-        {"opener": last_of(F.when(~is_continuation, F.col("first")))},
-        inclusive=True,
+    trade = F.struct(*TRADE_ORDER, "side", "price", "notional")
+    sided = trades.select(
+        "symbol", *TRADE_ORDER, taker_side().alias("side"), "price", notional().alias("notional")
+    ).dropna(subset=["side"])
+    pause = F.unix_micros("event_ts") - F.unix_micros("previous.event_ts")
+    continuing = materialize(
+        with_position(
+            sided,
+            ["symbol"],
+            TRADE_ORDER,
+            time_block("event_ts"),
+            {"previous": last_of(trade)},
+            may_crowd=True,
+        )
+        .where((F.col("previous.side") == F.col("side")) & (pause <= micros(max_pause)))
+        .select("symbol", F.col("position").alias("trade_no"), "previous", trade.alias("trade"))
     )
+    trade_no = F.col("trade_no")
     return (
-        joined.groupBy("symbol", "side", "opener")
+        with_position(continuing, ["symbol"], ["trade_no"], number_block(trade_no))
+        .groupBy((trade_no - F.col("position")).alias("run"), "symbol")
         .agg(
-            F.max("last").alias("last"),
-            F.sum("trades_count").alias("trades_count"),
-            F.sum("notional").alias("notional"),
+            F.min_by("previous", trade_no).alias("first"),
+            F.max_by("trade", trade_no).alias("last"),
+            (F.count("*") + 1).alias("trades_count"),
+            F.sum("trade.notional").alias("after_first"),
         )
-        .where(is_sweep)
         .select(
-            "opener.partition_id",
-            "opener.msg_offset",
+            "first.partition_id",
+            "first.msg_offset",
             "symbol",
-            "side",
-            F.col("opener.event_ts").alias("start_ts"),
+            "first.side",
+            F.col("first.event_ts").alias("start_ts"),
             F.col("last.event_ts").alias("end_ts"),
-            F.col("opener.price").alias("first_price"),
+            F.col("first.price").alias("first_price"),
             F.col("last.price").alias("last_price"),
             "trades_count",
-            "notional",
+            (F.col("first.notional") + F.col("after_first")).alias("notional"),
         )
+        .where(F.col("notional") >= threshold)
     )
 
 
 def price_impact(
-    trades: DataFrame, threshold: float = WHALE_NOTIONAL, horizons_s: Sequence[int] = (1, 10, 60, 300)
+    trades: DataFrame, threshold: float = WHALE_NOTIONAL, horizons_s: Sequence[int] = HORIZONS_S
 ) -> DataFrame:
     """How far the price has moved in a whale's direction at the last trade within each horizon."""
-    trades = materialize(trades.select("symbol", *TRADE_ORDER, "price", "quantity", "is_buyer_maker"))
+    trades = materialize(
+        trades.select("symbol", *TRADE_ORDER, "price", "quantity", "is_buyer_maker")
+    )
     horizon_end = F.timestamp_micros(
         F.unix_micros("whale.event_ts") + F.col("horizon_s").cast("long") * micros(SECOND)
     )
@@ -131,7 +143,7 @@ def price_impact(
         trades,
         ["symbol"],
         TRADE_ORDER,
-        time_blocks("event_ts"),
+        time_block("event_ts"),
         {"later": last_of(F.struct("event_ts", "price"))},
     )
     later_price = F.when(F.col("later.event_ts") > F.col("whale.event_ts"), F.col("later.price"))
@@ -148,30 +160,3 @@ def price_impact(
         later_price.alias("later_price"),
         F.when(side == "BUY", rise).when(side == "SELL", 0 - rise).alias("impact_bps"),
     )
-
-
-def _run_pieces(trades: DataFrame, max_pause: timedelta) -> DataFrame:
-    """The runs within each minute. Piece 0 continues a run of the minute before."""
-    in_order = Window.partitionBy("block", "symbol").orderBy(*TRADE_ORDER)
-
-    def previous(column: Column) -> Column:
-        return F.lag(column).over(in_order)
-
-    time, side = F.unix_micros("event_ts"), F.col("side")
-    continues = (previous(side) == side) & (time - previous(time) <= micros(max_pause))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    trade = F.struct(*TRADE_ORDER, "price")
-    sided = trades.withColumn("side", taker_side()).where(side.isNotNull())
-    return (
-        with_time_overlap(sided, "event_ts", MINUTE, max_pause)
-        .withColumn("opens", ~is_true(continues))
-        .where("is_own")
-        .withColumn("piece", F.count_if("opens").over(so_far))
-        .groupBy("block", "symbol", "piece", "side")
-        .agg(
-            F.min(trade).alias("first"),
-            F.max(trade).alias("last"),
-            F.count("*").alias("trades_count"),
-            F.sum(notional()).alias("notional"),
-        )
-    )

@@ -32,7 +32,7 @@ def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def candles_resume_from_commits(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the minute candles that the candle job's unread trades touch, and save its position."""
+    """Rebuild the minute candles that the candle job's unread trades touch; save its position."""
     return catch_up(
         read_topic(spark, data_dir, "trade"),
         read_table(spark, data_dir, "group_commits"),
@@ -61,11 +61,13 @@ def candle_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_daily_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily score of our candles that tells mismatches from retries and from missed trades apart."""
+    """A daily score of our candles, telling mismatches by retries and by missed trades apart."""
     return reconcile.daily_causes(_trades(spark, data_dir), _exchange_minutes(spark, data_dir))
 
 
-def candles_repair_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def candles_repair_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store our minute candles, then insert missed and correct wrong ones from the exchange's."""
     output = output or scratch_folder(spark, "repaired")
     table = repair.store_unverified(candles_1m(spark, data_dir), output)

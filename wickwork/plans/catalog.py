@@ -7,7 +7,17 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from wickwork.plans import book, candles, collector, feeds, history, models, streams, topics, trading
+from wickwork.plans import (
+    book,
+    candles,
+    collector,
+    feeds,
+    history,
+    models,
+    streams,
+    topics,
+    trading,
+)
 
 Query = Callable[..., DataFrame]
 

@@ -10,7 +10,7 @@ from wickwork.streaming.replay import replay
 
 
 def collect_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream socket frames into keyed envelopes, one output per topic, and return them as published."""
+    """Socket frames streamed into keyed envelopes, one output per topic, as published."""
     return replay(spark, data_dir, ingest.collect, batches=1).select(
         "frame_id",
         "topic",

@@ -58,7 +58,7 @@ def feed_long_short_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funding_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last announced rate for each funding time, and what holding a position has cost so far."""
+    """The last announced rate for each funding time, and what a position has cost so far."""
     announcements = feeds.funding_announcements(read_topic(spark, data_dir, "other"))
     return futures.funding_settlements(announcements)
 

@@ -107,6 +107,6 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def launch_and_restart_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: what the three main jobs read and hold after resumed, idle and clean starts."""
+    """A restart drill: what the main jobs read and hold after resumed, idle and clean starts."""
     topics = {"depth": "depth", "kline": "kline", "preprocess": "trade"}
     return restart_drill(spark, data_dir, topics)

@@ -10,7 +10,7 @@ from wickwork.jobs.archive import Archive
 from wickwork.jobs.quarantine import validate_topics
 from wickwork.operators import quality, topics
 from wickwork.sinks.folders import scratch_folder
-from wickwork.sources.tables import read_all_topics, read_each_topic, read_table, union_all
+from wickwork.sources.tables import TOPICS, read_all_topics, read_each_topic, read_table, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ FIRST_ARCHIVE_RUN = datetime(2024, 3, 1, 0, 2, tzinfo=timezone.utc)
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten messages of each topic, as text."""
-    return union_all(map(topics.peek, read_each_topic(spark, data_dir).values()))
+    return union_all(topics.peek(read_table(spark, data_dir, f"{name}_topic")) for name in TOPICS)
 
 
 def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def topic_archive(
     output: str | None = None,
     first_run_until: datetime = FIRST_ARCHIVE_RUN,
 ) -> DataFrame:
-    """Archive the oldest records first, then all that are still lacking, and return the manifest."""
+    """Archive the oldest records first, then all that are still lacking; return the manifest."""
     records = read_all_topics(spark, data_dir)
     archive = Archive(spark, output or scratch_folder(spark, "archive"))
     archive.add(records.where(F.col("msg_ts") < F.lit(first_run_until)))

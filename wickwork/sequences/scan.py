@@ -1,13 +1,24 @@
-"""Running aggregates and as-of lookups over a key's whole history, computed block by block."""
+"""Running aggregates and as-of lookups over a key's whole history, computed block by block.
+
+A key's rows are cut into blocks along their order. Each block is reduced to one row of totals, the
+totals are accumulated per key, and every block then continues from what came before it.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, floor_time, floor_to
+from wickwork.functions.clock import MINUTE, floor_time, floor_to
+from wickwork.sinks.folders import materialize
+
+MAX_BLOCK_ROWS = 100_000
+
+# Beyond this many ranges, a shuffle suffers more from their number than from their size.
+_MAX_RANGES = 20_000
 
 
 class Fold(NamedTuple):
@@ -37,44 +48,70 @@ def last_of(value: Column | str) -> Fold:
     )
 
 
-def time_blocks(time: Column | str, spans: Sequence[timedelta] = (DAY, MINUTE)) -> list[Column]:
-    """Blocks for rows in time order: by default minutes within days."""
-    return [floor_time(time, span) for span in spans]
+def time_block(time: Column | str, span: timedelta = 10 * MINUTE) -> Column:
+    """Blocks for rows in time order."""
+    return floor_time(time, span)
 
 
-def offset_blocks(offset: Column) -> list[Column]:
-    """Blocks for rows in offset order: 65,536 offsets each, within runs of 65,536 blocks."""
-    return [floor_to(offset, 2**32), floor_to(offset, 2**16)]
+def number_block(number: Column) -> Column:
+    """Blocks for rows in the order of a whole number, such as an offset."""
+    return floor_to(number, 2**16)
 
 
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    blocks: Sequence[Column],
+    block: Column,
     folds: Mapping[str, Fold],
     inclusive: bool = False,
+    may_crowd: bool = False,
 ) -> DataFrame:
     """Add each fold over the key's earlier rows, null if there are none.
 
-    With `inclusive` the row itself counts too. `blocks` go from coarse to fine and must not fall
-    along `order`. No task sees more than the rows of one finest block or the totals of one coarser
-    block. The input is read twice, so materialize it if it is costly.
+    With `inclusive` the row itself counts too. `block` must not fall along `order`. The input is
+    read twice, so materialize it if it is costly.
+
+    Set `may_crowd` where nothing limits the rows of a block, as with raw messages in a span of
+    time. The input is then materialized here, and crowded blocks are split further.
     """
-    block_names = [f"_block{level}" for level in range(len(blocks))]
-    prepared = rows.withColumns({**dict(zip(block_names, blocks)), **_values(folds)})
-    return _scan_level(prepared, keys, order, block_names, folds, inclusive).drop(*block_names)
+    placed = rows.withColumns({"_block": block, **_values(folds)})
+    if may_crowd:
+        placed = _split_crowded(materialize(placed), keys, order)
+    group = ["_block", *keys]
+
+    def running(window: Window, last_row: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        return {name: fold.running(F.col(name)).over(frame) for name, fold in folds.items()}
+
+    place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    before_block = (
+        placed.groupBy(*group)
+        .agg(*(fold.over_block(F.col(name), place).alias(name) for name, fold in folds.items()))
+        .withColumns(running(Window.partitionBy(*keys).orderBy("_block"), -1))
+    )
+    # What came before a block is put in front of its rows, which takes no join.
+    in_block = Window.partitionBy(*group).orderBy(F.asc_nulls_first("_is_row"), *order)
+    return (
+        placed.withColumn("_is_row", F.lit(True))
+        .unionByName(before_block, allowMissingColumns=True)
+        .withColumns(running(in_block, 0 if inclusive else -1))
+        .where("_is_row")
+        .drop("_is_row", "_block")
+    )
 
 
 def with_position(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    blocks: Sequence[Column],
+    block: Column,
     folds: Mapping[str, Fold] | None = None,
+    may_crowd: bool = False,
 ) -> DataFrame:
     """Add `position`, the number of the key's earlier rows, and any other folds over them."""
-    scanned = scan(rows, keys, order, blocks, {"position": sum_of(F.lit(1)), **(folds or {})})
+    folds = {"position": sum_of(F.lit(1)), **(folds or {})}
+    scanned = scan(rows, keys, order, block, folds, may_crowd=may_crowd)
     return scanned.withColumn("position", F.coalesce("position", F.lit(0)))
 
 
@@ -82,7 +119,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str, ties: Sequence[s
     """Add `rank`, counted from 1 within the key by a falling, non-negative score."""
     falling = rows.withColumn("_falling", -F.col(score))
     score_band = F.floor(-1000 * F.log1p(score))
-    placed = with_position(falling, keys, ["_falling", *ties], [score_band])
+    placed = with_position(falling, keys, ["_falling", *ties], score_band, may_crowd=True)
     return placed.withColumn("rank", F.col("position") + 1).drop("_falling", "position")
 
 
@@ -91,18 +128,19 @@ def lookup(
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    blocks: Sequence[Column],
+    block: Column,
     folds: Mapping[str, Fold],
 ) -> DataFrame:
-    """An as-of join: give each probe the folds over the key's events up to and including its place.
+    """An as-of join: give each probe the folds over the key's events up to its place, included.
 
     Both sides have the keys and the first `order` column. The other `order` columns break ties
-    among events.
+    among events. Each side is read once.
     """
     values = events.withColumns(_values(folds)).select(*keys, *order, *folds)
     both = probes.withColumn("_is_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
     of_values = {name: fold._replace(value=name) for name, fold in folds.items()}
-    scanned = scan(both, keys, [order[0], "_is_probe", *order[1:]], blocks, of_values)
+    events_first = [order[0], "_is_probe", *order[1:]]
+    scanned = scan(both, keys, events_first, block, of_values, may_crowd=True)
     return scanned.where("_is_probe").select(*probes.columns, *folds)
 
 
@@ -113,28 +151,26 @@ def _values(folds: Mapping[str, Fold]) -> dict[str, Column]:
     }
 
 
-def _scan_level(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    blocks: Sequence[str],
-    folds: Mapping[str, Fold],
-    inclusive: bool,
-) -> DataFrame:
-    """Scan the block totals one level up, and put each result in front of its block's rows."""
-    group = [*reversed(blocks), *keys]
-    marked = rows.withColumn("_is_row", F.lit(True))
-    if blocks:
-        place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-        totals = rows.groupBy(*group).agg(
-            *(fold.over_block(F.col(name), place).alias(name) for name, fold in folds.items())
-        )
-        carried = _scan_level(totals, keys, blocks[-1:], blocks[:-1], folds, inclusive=False)
-        marked = marked.unionByName(carried, allowMissingColumns=True)
-    so_far = (
-        Window.partitionBy(*group)
-        .orderBy(F.asc_nulls_first("_is_row"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+def _split_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the blocks that hold too many rows into even ranges of their order.
+
+    Ranges come from a sample, so the rows are stored with theirs before anything relies on them.
+    """
+    group = ["_block", *keys]
+    crowded = rows.groupBy(*group).count().where(F.col("count") > MAX_BLOCK_ROWS)
+    crowded_rows = crowded.agg(F.sum("count")).first()[0]
+    if not crowded_rows:
+        return rows
+
+    blocks = materialize(crowded.select(F.struct(*group).alias("_crowded")))
+    is_crowded = F.struct(*group) == F.col("_crowded")
+    ranges = min(ceil(2 * crowded_rows / MAX_BLOCK_ROWS), _MAX_RANGES)
+    # The hash parts rows that tie in `order`, whose sequence is open anyway.
+    ranged = materialize(
+        rows.join(blocks, is_crowded, "left_semi")
+        .repartitionByRange(ranges, *group, *order, F.xxhash64(*rows.columns))
+        .withColumn("_range", F.spark_partition_id())
     )
-    running = {name: fold.running(F.col(name)).over(so_far) for name, fold in folds.items()}
-    return marked.withColumns(running).where("_is_row").drop("_is_row")
+    others = rows.join(blocks, is_crowded, "left_anti").withColumn("_range", F.lit(0))
+    split = ranged.unionByName(others).withColumn("_block", F.struct("_block", "_range"))
+    return split.drop("_range")

@@ -47,7 +47,7 @@ def _cell_of(place: Column) -> Column:
 
 
 def _runs_of_cells() -> Column:
-    """At one level, the cells at either end of a span that it covers but whose parent it does not."""
+    """At one level, the cells at a span's ends that it covers but whose parent it does not."""
 
     def parent_start(cell: Column) -> Column:
         return F.shiftleft(F.shiftright(cell, _FAN_OUT_BITS), _FAN_OUT_BITS)

@@ -1,6 +1,9 @@
-"""Operations that look a bounded distance back or ahead, in one shuffle and without row pairs."""
+"""Operations that look a bounded distance back or ahead, in one shuffle and without row pairs.
 
-from collections.abc import Callable, Mapping, Sequence
+A block is limited by its length alone, so rows that share a key and a place are to be merged first.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -41,25 +44,20 @@ def with_time_overlap(rows: DataFrame, time: str, size: timedelta, reach: timede
 
 
 def latest_within(
-    rows: DataFrame,
-    readings: DataFrame,
-    key: str,
-    time: str,
-    max_ages: Mapping[str, timedelta],
-    ties: Sequence[str] = (),
+    rows: DataFrame, readings: DataFrame, key: str, time: str, max_ages: Mapping[str, timedelta]
 ) -> DataFrame:
-    """An as-of join with a tolerance. Both sides have `key` and `time`.
+    """An as-of join with a tolerance. Both sides have one row per `key` and `time`.
 
     For each column of `readings` named in `max_ages`, a row gets its last non-null value from that
-    long before the row's time up to that time, both included. `ties` order simultaneous readings.
+    long before the row's time up to that time, both included.
     """
     size = max(max_ages.values())
     at = F.unix_micros(time)
     placed = rows.withColumns({"block": floor_to(at, micros(size)), "_is_row": F.lit(True)})
-    nearby = with_time_overlap(readings.select(key, time, *ties, *max_ages), time, size, size)
+    nearby = with_time_overlap(readings.select(key, time, *max_ages), time, size, size)
     so_far = (
         Window.partitionBy("block", key)
-        .orderBy(time, F.asc_nulls_first("_is_row"), *ties)
+        .orderBy(time, F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
 

@@ -52,9 +52,7 @@ class BatchLog:
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
         if not batch_ids:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            )
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = (f"{self.path}/{BATCH}={batch_id}" for batch_id in batch_ids)
         return reader.parquet(*paths).select(*schema.names)
@@ -73,27 +71,32 @@ class KeyedTable:
     """A batch log read as one current row per key: the one from the newest batch.
 
     An upsert costs only the rows it changes. If the rows have an `is_deleted` column, a row with
-    it set removes its key.
+    it set removes its key. With `compact_every`, each so many numbered batches end in a snapshot.
     """
 
     log: BatchLog
     keys: Sequence[str]
+    compact_every: int | None = None
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or wholly replace rows. A batch holds each key at most once."""
         self.log.append(rows, batch_id)
+        if batch_id and self.compact_every and batch_id % self.compact_every == 0:
+            self.compact()
 
-    def sync(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make the table equal to `rows`, writing only what differs. Needs `is_deleted`."""
-        values = [name for name in rows.columns if name not in self.keys]
-        wanted = rows.select(*self.keys, F.struct(*values).alias("wanted"))
-        stored = self.read().select(*self.keys, F.struct(*values).alias("stored"))
+    def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
+        """Put `new` in the place of `old`, some of the current rows. Needs `is_deleted`.
+
+        Only what differs is written.
+        """
+        values = F.struct(*(name for name in new.columns if name not in self.keys))
         changes = (
-            wanted.unionByName(stored, allowMissingColumns=True)
+            new.select(*self.keys, values.alias("new"))
+            .unionByName(old.select(*self.keys, values.alias("old")), allowMissingColumns=True)
             .groupBy(*self.keys)
-            .agg(F.max("wanted").alias("wanted"), F.max("stored").alias("stored"))
-            .where(~F.col("wanted").eqNullSafe(F.col("stored")))
-            .select(*self.keys, "wanted.*", F.col("wanted").isNull().alias(DELETED))
+            .agg(F.max("new").alias("new"), F.max("old").alias("old"))
+            .where(~F.col("new").eqNullSafe(F.col("old")))
+            .select(*self.keys, "new.*", F.col("new").isNull().alias(DELETED))
         )
         self.upsert(changes, batch_id)
 
@@ -134,6 +137,12 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)) if DELETED in columns else rows
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows so that each folder gets few, full files. Spark splits the large folders."""
     return rows.hint("rebalance", *partition_by)

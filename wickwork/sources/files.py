@@ -79,7 +79,9 @@ class ReplaySource(FileSource):
             rows = read_table(spark, data_dir, name)
         per_batch = min(ceil(len(rows.inputFiles()) / self.batches), MAX_FILES_PER_REPLAY_BATCH)
         stream = FileSource(data_dir).stream_table(spark, name, intake_cap or per_batch)
-        return spread(stream, table_path(self.data_dir, name)) if name.endswith("_topic") else stream
+        if name.endswith("_topic"):
+            return spread(stream, table_path(self.data_dir, name))
+        return stream
 
 
 class TimedDelivery:

@@ -6,14 +6,28 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, floor_time, seconds_between, utc_date
+from wickwork.functions.clock import (
+    DAY,
+    INTERVALS,
+    MINUTE,
+    floor_time,
+    interval_text,
+    shift,
+    utc_date,
+)
 from wickwork.functions.measures import is_true
 from wickwork.operators import feeds
-from wickwork.operators.candles import CANDLE_KEY, candle_aggregates, in_each_interval, minute_candles
+from wickwork.operators.candles import (
+    CANDLE_KEY,
+    candle_aggregates,
+    in_each_interval,
+    minute_candles,
+)
 from wickwork.operators.feeds import MESSAGE_ORDER, TRADE_ORDER
 from wickwork.operators.history import current_candles
 from wickwork.operators.quality import with_rejection_reason
 from wickwork.operators.reconcile import all_agree, exchange_values
+from wickwork.sinks.jdbc import JdbcTable
 from wickwork.sinks.tables import DELETED, clustered
 from wickwork.sources.tables import union_all
 from wickwork.streaming.runner import JobRunner, Result
@@ -22,22 +36,25 @@ ROLLUP_INTERVALS = ("1m", "5m", "15m", "1h", "1d")
 
 # Stored history goes in ahead of the stream's first batch, which is number 0.
 _HISTORY_BATCH = -1
+_TRADE_VALUES = ("price", "quantity", "msg_ts")
 
 
 def live_candles(runner: JobRunner) -> Result:
     """Keep one-minute candles current. Every message with a trade time counts, priced or not."""
     ticks = feeds.decode(runner.read("trade"), feeds.TRADE_FIELDS).dropna(subset=["event_ts"])
     minutes = ticks.withColumn("window_start", floor_time("event_ts", MINUTE))
-    candles = runner.expiring(minutes, "window_start", "1 minute").groupBy(*CANDLE_KEY)
+    candles = runner.expiring(minutes, "window_start", MINUTE).groupBy(*CANDLE_KEY)
     return runner.upsert("candles", candles.agg(*candle_aggregates()), CANDLE_KEY)
 
 
 def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS) -> Result:
     """Keep candles current in several intervals of up to a day, laid out by interval."""
+    if not set(intervals) <= set(INTERVALS[: INTERVALS.index("1d") + 1]):
+        raise ValueError(f"streamed candles take intervals from 1m to 1d, not {intervals}")
     trades = feeds.trades(runner.read("trade")).withColumn("day", floor_time("event_ts", DAY))
     keys = ["interval_name", "symbol", "window_start"]
     candles = (
-        in_each_interval(runner.expiring(trades, "day", "1 day"), intervals)
+        in_each_interval(runner.expiring(trades, "day", DAY), intervals)
         .groupBy(*reversed(keys), "day")
         .agg(*candle_aggregates())
         .select(*keys, *feeds.OHLCV, "trades_count")
@@ -45,10 +62,13 @@ def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS
     return runner.upsert("candles", candles, keys, partition_by=["interval_name"])
 
 
-def warehouse(runner: JobRunner, history: DataFrame | None = None) -> Result:
+def warehouse(
+    runner: JobRunner, history: DataFrame | None = None, database: JdbcTable | None = None
+) -> Result:
     """Upsert minute candles into a table laid out by date, which starts from `history`.
 
     A streamed candle wholly replaces the stored one. Records that are no trades are quarantined.
+    A `database` gets every streamed version of a candle as well.
     """
 
     def stored(candles: DataFrame, origin: str) -> DataFrame:
@@ -62,14 +82,14 @@ def warehouse(runner: JobRunner, history: DataFrame | None = None) -> Result:
         )
 
     records = runner.read("trade")
-    trades = runner.expiring(feeds.trades(records), "window_start", "1 minute")
+    trades = runner.expiring(feeds.trades(records), "window_start", MINUTE)
     candles = stored(minute_candles(trades), "stream")
     layout = ["trade_date"]
     if history is not None:
         earlier = clustered(stored(current_candles(history), "history"), layout)
         runner.table("candles", candles, layout).append(earlier, _HISTORY_BATCH)
     runner.append("quarantine", with_rejection_reason(records, "trade").dropna(subset=["reason"]))
-    return runner.upsert("candles", candles, [*CANDLE_KEY, *layout], layout)
+    return runner.upsert("candles", candles, [*CANDLE_KEY, *layout], layout, database)
 
 
 def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result:
@@ -80,14 +100,14 @@ def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result
     and are counted in the query's progress.
     """
     trades = feeds.trades(runner.read("trade"))
-    is_timely = F.abs(seconds_between("event_ts", "msg_ts")) <= max_skew.total_seconds()
-    untimely = trades.where(~is_timely).select("symbol", *TRADE_ORDER, "msg_ts", "price", "quantity")
-    runner.append("untimely", untimely.observe("untimely", F.count("*").alias("trades")))
+    is_timely = F.col("msg_ts").between(shift("event_ts", -max_skew), shift("event_ts", max_skew))
+    untimely = trades.where(~is_timely).select("symbol", *TRADE_ORDER, *_TRADE_VALUES)
+    runner.append("untimely", untimely.observe("untimely_trade", F.count("*").alias("rows")))
 
     wait = 2 * max_skew + MINUTE
     candles = (
         trades.where(is_timely)
-        .withWatermark("event_ts", f"{wait.total_seconds()} seconds")
+        .withWatermark("event_ts", interval_text(wait))
         .groupBy(F.window("event_ts", "1 minute"), "symbol")
         .agg(*candle_aggregates())
         .select("symbol", F.col("window.start").alias("window_start"), *feeds.OHLCV, "trades_count")
@@ -95,11 +115,13 @@ def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result
     return runner.append("candles", candles)
 
 
-def sliding_moves(runner: JobRunner, length: str = "5 minutes", alert_ratio: float = 1.01) -> Result:
+def sliding_moves(
+    runner: JobRunner, length: timedelta = 5 * MINUTE, alert_ratio: float = 1.01
+) -> Result:
     """Watch windows that start every minute, and flag those whose high is far above their low."""
     windows = (
         runner.expiring(feeds.trades(runner.read("trade")), "event_ts")
-        .groupBy("symbol", F.window("event_ts", length, "1 minute"))
+        .groupBy("symbol", F.window("event_ts", interval_text(length), "1 minute"))
         .agg(
             F.max("price").alias("high"),
             F.min("price").alias("low"),
@@ -122,12 +144,16 @@ def reconcile_alerts(runner: JobRunner) -> Result:
     Both streams feed one aggregation, so either side may come first, and a message that settles a
     disagreement withdraws its alert.
     """
-    trades = feeds.trades(runner.read("trade")).select(*CANDLE_KEY, *TRADE_ORDER, "price", "quantity")
+    trades = feeds.trades(runner.read("trade")).select(*CANDLE_KEY, *TRADE_ORDER, *_TRADE_VALUES)
     statements = (
         feeds.closed_klines(runner.read("kline"))
         .where(F.col("interval_name") == "1m")
         .select(*CANDLE_KEY, *MESSAGE_ORDER, exchange_values().alias("exchange"))
     )
+    sides = (
+        runner.expiring(rows, "window_start", MINUTE, label)
+        for label, rows in {"trade": trades, "kline": statements}.items()
+    )
     on_exchange = F.col("exchange").isNotNull()
     last_statement = F.max_by("exchange", F.when(on_exchange, F.struct(*MESSAGE_ORDER)))
     status = (
@@ -136,7 +162,7 @@ def reconcile_alerts(runner: JobRunner) -> Result:
         .when(~all_agree(), "mismatch")
     )
     alerts = (
-        union_all(runner.expiring(side, "window_start", "1 minute") for side in (trades, statements))
+        union_all(sides)
         .groupBy(*CANDLE_KEY)
         .agg(*candle_aggregates(), last_statement.alias("exchange"))
         .select("*", "exchange.*")

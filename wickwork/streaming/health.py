@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, SECOND, epoch_count, floor_time, millis_between, seconds_between
-from wickwork.functions.measures import total_value_bytes
+from wickwork.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, millis_between
+from wickwork.functions.measures import earliest, total_value_bytes
 from wickwork.operators import feeds
-from wickwork.sequences.scan import last_of, scan, sum_of, time_blocks
+from wickwork.sequences.scan import scan, sum_of, time_block
+from wickwork.sequences.sessions import merge_spans
 from wickwork.sources.tables import TOPICS, union_all
 from wickwork.streaming.runner import JobRunner, Result
 
@@ -21,10 +22,13 @@ def message_rates(runner: JobRunner) -> Result:
 
     The running total is added on reading, since one late record would change every later row.
     """
+
+    def timed(topic: str) -> DataFrame:
+        records = runner.read(topic).withColumn("second_start", floor_time("msg_ts", SECOND))
+        return runner.expiring(records, "second_start", SECOND, label=topic)
+
     keys = ["topic", "second_start"]
-    records = union_all(map(runner.read, TOPICS))
-    timed = records.withColumn("second_start", floor_time("msg_ts", SECOND))
-    seconds = runner.expiring(timed, "second_start", "1 second").groupBy(*keys)
+    seconds = union_all(map(timed, TOPICS)).groupBy(*keys)
     read_rates = runner.upsert(
         "rates", seconds.agg(F.count("*").alias("messages"), total_value_bytes()), keys
     )
@@ -32,36 +36,39 @@ def message_rates(runner: JobRunner) -> Result:
         read_rates(),
         ["topic"],
         ["second_start"],
-        time_blocks("second_start", [DAY]),
+        time_block("second_start", HOUR),
         {"total_messages": sum_of("messages")},
         inclusive=True,
     )
 
 
 def feed_outages(runner: JobRunner, max_silence: timedelta = 3 * MINUTE) -> Result:
-    """Keep the table of silences per topic and symbol; `resumed_at` is null while one lasts.
+    """Keep the silences per topic and symbol; `resumed_at` is null while one lasts.
 
-    The state is one row per unbroken stretch of messages, so it is as small as the report. A record
-    that arrives late inside a silence splits or cancels it.
+    The table has one row per unbroken stretch of messages, with the silence that follows it. A
+    record that arrives late inside a silence splits or cancels it.
     """
     feed = ["topic", "symbol"]
-    stretches = (
+    messages = (
         feeds.decode(union_all(map(runner.read, STEADY_TOPICS)), {})
         .dropna(subset=["symbol"])
-        .groupBy(*feed, F.session_window("msg_ts", f"{max_silence.total_seconds()} seconds"))
-        .agg(F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))
-        .drop("session_window")
+        .select(*feed, F.col("msg_ts").alias("start_ts"), F.col("msg_ts").alias("end_ts"))
     )
 
-    def silences(rows: DataFrame) -> DataFrame:
-        newest = rows.agg(F.max(F.unix_micros("last_seen"))).first()[0] or 0
-        until = F.coalesce("resumed_at", F.timestamp_micros(F.lit(newest)))
-        backwards = rows.withColumn("countdown", -F.unix_micros("last_seen"))
-        days = [-epoch_count("last_seen", DAY)]
+    def not_over_before(batch: DataFrame) -> Column:
+        return F.col("resumed_at").isNull() | (F.col("resumed_at") >= earliest(batch, "start_ts"))
+
+    def with_silences(spans: DataFrame) -> DataFrame:
+        next_start = F.lead("start_ts").over(Window.partitionBy(*feed).orderBy("start_ts"))
+        until = F.coalesce("resumed_at", spans.select(F.max("end_ts")).scalar())
+        is_silent = F.unix_micros(until) - F.unix_micros("end_ts") > micros(max_silence)
         return (
-            scan(backwards, feed, ["countdown"], days, {"resumed_at": last_of("first_seen")})
-            .where(seconds_between("last_seen", until) > max_silence.total_seconds())
-            .select(*feed, "last_seen", "resumed_at", millis_between("last_seen", until).alias("silent_ms"))
+            merge_spans(spans, feed, max_silence)
+            .withColumn("resumed_at", next_start)
+            .withColumn("silent_ms", F.when(is_silent, millis_between("end_ts", until)))
         )
 
-    return runner.mirror("outages", stretches, ["last_seen", *feed], silences)
+    keys = ["resumed_at", *feed]
+    read_stretches = runner.merge("stretches", messages, keys, not_over_before, with_silences)
+    report = (*feed, F.col("end_ts").alias("last_seen"), "resumed_at", "silent_ms")
+    return lambda: read_stretches().dropna(subset=["silent_ms"]).select(*report)

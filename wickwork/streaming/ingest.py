@@ -19,7 +19,7 @@ from wickwork.streaming.runner import JobRunner, Result, cached
 
 
 def collect(runner: JobRunner, broker: Broker | None = None) -> Result:
-    """Wrap socket frames in envelopes and publish them by topic; set the others aside with a reason.
+    """Wrap socket frames in envelopes and publish them by topic; set bad ones aside with a reason.
 
     The `published` table gets each frame exactly once. A `broker` gets it too, at least once.
     """
@@ -66,11 +66,23 @@ def closed_klines(runner: JobRunner) -> Result:
 
 
 def distinct_trades(runner: JobRunner) -> Result:
-    """Append each trade once, however often the producer's retries have repeated its bytes."""
-    columns = ("symbol", "event_ts", "price", "quantity", "is_buyer_maker", "collector_ts")
-    trades = feeds.trades(runner.read("trade"), feeds.COLLECTOR_CLOCK)
-    keyed = runner.expiring(trades.select(*columns, value_digest().alias("digest")), "event_ts")
-    return runner.append("trades", keyed.dropDuplicates(["event_ts", "digest"]).drop("digest"))
+    """Append each trade once, however often the producer's retries have repeated its bytes.
+
+    This is an aggregation rather than `dropDuplicates`, which on a stream shuffles every copy to
+    the same task. A trade is emitted while only one batch has seen it.
+    """
+    columns = ("event_ts", "symbol", "price", "quantity", "is_buyer_maker", "collector_ts")
+    trades = runner.expiring(feeds.trades(runner.read("trade"), feeds.COLLECTOR_CLOCK), "event_ts")
+    new_trades = (
+        trades.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*columns, value_digest().alias("digest"))
+        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+        .where(F.col("first_batch") == F.col("last_batch"))
+        .select("symbol", *(name for name in columns if name != "symbol"))
+    )
+    table = runner.table("trades", new_trades)
+    runner.each_batch("trades", new_trades, table.append, table, "update")
+    return table.read
 
 
 def feed_fanout(runner: JobRunner) -> Result:
@@ -100,8 +112,8 @@ def feed_fanout(runner: JobRunner) -> Result:
         if kind := FEED_KINDS.get(target):
             required = ["symbol", *(name for name in kind.fields if name not in kind.optional)]
             is_complete = reduce(and_, (F.col(name).isNotNull() for name in required))
-        table = tables[target].read()
-        return table.select(F.lit(target).alias("target"), "msg_ts", "symbol", is_complete.alias("ok"))
+        flags = {"target": F.lit(target), "is_complete": is_complete}
+        return tables[target].read().withColumns(flags).select("msg_ts", "symbol", *flags)
 
     def summary() -> DataFrame:
         return (
@@ -110,10 +122,11 @@ def feed_fanout(runner: JobRunner) -> Result:
             .agg(
                 F.count("*").alias("records"),
                 F.count_distinct("symbol").alias("symbols"),
-                F.count_if("ok").alias("complete"),
+                F.count_if("is_complete").alias("complete"),
             )
         )
 
     bytes_if_unknown = F.when(F.col("target") == UNKNOWN, F.col("msg_value"))
-    runner.each_batch("fanout", rows.withColumn("msg_value", bytes_if_unknown), write, tables[UNKNOWN])
+    slim = rows.withColumn("msg_value", bytes_if_unknown)
+    runner.each_batch("fanout", slim, write, tables[UNKNOWN])
     return summary

@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, SECOND, epoch_count, utc_date
-from wickwork.functions.measures import sum_if
+from wickwork.functions.clock import DAY, SECOND, epoch_count, shift, utc_date
+from wickwork.functions.measures import earliest
 from wickwork.operators import feeds
 from wickwork.operators.book import LEVEL_KEY, latest_levels
 from wickwork.operators.feeds import MESSAGE_ORDER, RECORD_ID, TRADE_ORDER, notional
+from wickwork.operators.futures import trading_after
 from wickwork.operators.whales import WHALE_NOTIONAL, whale_trades
-from wickwork.sequences.windows import MAX, MIN, SUM, aggregate_ahead
-from wickwork.sinks.tables import DELETED, KeyedTable
+from wickwork.sequences.sessions import merge_spans
+from wickwork.sinks.tables import DELETED
 from wickwork.sources.tables import union_all
 from wickwork.streaming.runner import JobRunner, Result, cached
 
@@ -64,28 +65,35 @@ def book_levels(runner: JobRunner) -> Result:
 
 
 def liquidation_cascades(
-    runner: JobRunner, max_pause: str = "30 seconds", min_liquidations: int = 3
+    runner: JobRunner, max_pause: timedelta = 30 * SECOND, min_liquidations: int = 3
 ) -> Result:
-    """Keep the table of bursts of liquidations, open ones included. A late one may join two."""
-    bursts = (
-        feeds.liquidations(runner.read("other"))
-        .groupBy("symbol", F.session_window("msg_ts", max_pause))
-        .agg(
-            F.min("msg_ts").alias("start_ts"),
-            F.max("msg_ts").alias("end_ts"),
-            F.count("*").alias("liquidations"),
-            F.sum(notional()).alias("notional"),
-            sum_if(F.col("side") == "SELL", notional()).alias("sell_notional"),
-            F.min("price").alias("low"),
-            F.max("price").alias("high"),
-        )
-        .drop("session_window")
-    )
-
-    def long_enough(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("liquidations") >= min_liquidations)
+    """Keep the table of bursts of liquidations, open ones included. A late one may join two.
 
-    return runner.mirror("cascades", bursts, ["start_ts", "symbol"], long_enough)
+    Short bursts are stored as well, since they may yet grow. The result leaves them out.
+    """
+    singles = feeds.liquidations(runner.read("other")).select(
+        "symbol",
+        F.col("msg_ts").alias("start_ts"),
+        F.col("msg_ts").alias("end_ts"),
+        F.lit(1).cast("long").alias("liquidations"),
+        notional().alias("notional"),
+        F.when(F.col("side") == "SELL", notional()).otherwise(0.0).alias("sell_notional"),
+        F.col("price").alias("low"),
+        F.col("price").alias("high"),
+    )
+    totals = [
+        *(F.sum(name).alias(name) for name in ("liquidations", "notional", "sell_notional")),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    ]
+    read_bursts = runner.merge(
+        "bursts",
+        singles,
+        ["end_ts", "symbol"],
+        lambda batch: F.col("end_ts") >= shift(earliest(batch, "start_ts"), -max_pause),
+        lambda spans: merge_spans(spans, ["symbol"], max_pause, totals),
+    )
+    return lambda: read_bursts().where(F.col("liquidations") >= min_liquidations)
 
 
 def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Result:
@@ -95,23 +103,31 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     both are logged by date, and each batch recomputes just the liquidations that it can affect.
     """
     liquidations = feeds.liquidations(runner.read("other")).select(
-        F.lit("liquidation").alias("kind"), *RECORD_ID, "symbol", "msg_ts", "price"
-    )
-    trades = feeds.trades(runner.read("trade")).select(
-        F.lit("trade").alias("kind"), "symbol", F.col("event_ts").alias("msg_ts"), "price", "quantity"
+        *RECORD_ID, "symbol", F.col("msg_ts").alias("event_ts"), "price"
     )
+    trades = feeds.trades(runner.read("trade")).select("symbol", "event_ts", "price", "quantity")
+    slot, is_trade = F.col("slot"), F.col("kind") == "trade"
     events = union_all([liquidations, trades]).withColumns(
-        {"slot": epoch_count("msg_ts", span), "event_date": utc_date("msg_ts")}
+        {
+            "kind": F.when(F.col("msg_offset").isNull(), "trade").otherwise("liquidation"),
+            "event_date": utc_date("event_ts"),
+            "slot": epoch_count("event_ts", span),
+        }
     )
-    log = runner.table("events", events, ["kind", "event_date"])
-    no_events = log.versions([])
-    matches = KeyedTable(runner.table("matches", _trading_after(no_events, no_events, span)), RECORD_ID)
-    slot, is_trade = F.col("slot"), F.col("kind") == "trade"
+
+    def matches(liquidations: DataFrame, trades: DataFrame) -> DataFrame:
+        msg_ts = F.col("event_ts").alias("msg_ts")
+        records = liquidations.select(*RECORD_ID, "symbol", msg_ts, "price")
+        return trading_after(records, trades, span)
 
     def in_slots(rows: DataFrame, wanted: DataFrame, neighbour: Column) -> DataFrame:
         slots = wanted.select("symbol", F.explode(F.array(slot, neighbour)).alias("slot"))
         return rows.join(slots.distinct(), ["slot", "symbol"], "left_semi")
 
+    log = runner.table("events", events, ["kind", "event_date"])
+    no_events = log.versions([])
+    table = runner.keyed_table("matches", matches(no_events, no_events), RECORD_ID)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
         fresh = log.versions([batch_id])
@@ -120,27 +136,8 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
         nearby = log.read().where(F.col("event_date").isin(*nearby_dates))
         touched = in_slots(nearby.where(~is_trade), fresh, F.when(is_trade, slot - 1))
         with cached(touched):
-            first, last = touched.agg(F.min(slot), F.max(slot) + 1).fillna(0).first()
-            candidates = nearby.where(is_trade & slot.between(first, last))
-            matched = _trading_after(touched, in_slots(candidates, touched, slot + 1), span)
-            matches.upsert(matched, batch_id)
-
-    runner.each_batch("matches", events, write, matches.log)
-    return matches.read
-
-
-def _trading_after(liquidations: DataFrame, trades: DataFrame, span: timedelta) -> DataFrame:
-    amounts = {
-        "trades_count": F.lit(1),
-        "volume": F.col("quantity"),
-        "low": F.col("price"),
-        "high": F.col("price"),
-    }
-    return aggregate_ahead(
-        liquidations.select(*RECORD_ID, "symbol", "msg_ts", "price"),
-        trades.withColumns(amounts),
-        "symbol",
-        "msg_ts",
-        span,
-        {"trades_count": SUM, "volume": SUM, "low": MIN, "high": MAX},
-    ).fillna(0, ["trades_count", "volume"])
+            recent = nearby.where(is_trade & (F.col("event_ts") >= earliest(touched, "event_ts")))
+            table.upsert(matches(touched, in_slots(recent, touched, slot + 1)), batch_id)
+
+    runner.each_batch("matches", events, write, table.log)
+    return table.read

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wickwork.functions.clock import SECOND, interval_text, shift
 from wickwork.session import scoped_conf
 from wickwork.sinks import folders
-from wickwork.sinks.tables import DELETED, BatchLog, KeyedTable
+from wickwork.sinks.jdbc import JdbcTable
+from wickwork.sinks.tables import DELETED, BatchLog, KeyedTable, no_rows
 from wickwork.sources.files import FileSource
 from wickwork.sources.kafka import Broker
 
@@ -23,8 +26,6 @@ IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStat
 STREAM_CONF = {
     STATE_STORE: ON_DISK_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are shuffled by key alone; merging them first keeps a hot key from flooding a task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -38,8 +39,10 @@ class StreamSettings:
     trigger: the time between batches, such as "1 minute".
     intake_cap: the most offsets (broker) or files (folder) per batch and topic.
     until_drained: stop when the input that was there at the start has been read.
-    max_lateness: forget state this much older than the newest event, and drop what is later still.
-        Without it no message is ever too late, and state grows with the history.
+    max_lateness: leave out events that are further than this from their record's time, and forget
+        the state that no other event can change. Without it nothing is ever too late, and state
+        grows with the history.
+    compact_every: how many batches a keyed table takes between two snapshots.
     conf: Spark settings for this job's queries alone.
     """
 
@@ -49,7 +52,8 @@ class StreamSettings:
     trigger: str | None = None
     intake_cap: int | None = None
     until_drained: bool = False
-    max_lateness: str | None = None
+    max_lateness: timedelta | None = None
+    compact_every: int = 500
     conf: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -73,56 +77,86 @@ class JobRunner:
         start = settings.start or default_start
         return self.source.stream(self.spark, topic, start, settings.intake_cap, settings.progress)
 
-    def expiring(self, rows: DataFrame, time: str, window: str = "") -> DataFrame:
-        """Let state keyed by `time`, the start of a `window`, expire if a lateness limit is set."""
-        lateness = self.settings.max_lateness
-        return rows.withWatermark(time, f"{window} {lateness}".strip()) if lateness else rows
+    def expiring(
+        self, rows: DataFrame, time: str, window: timedelta = timedelta(0), label: str = "trade"
+    ) -> DataFrame:
+        """Apply the lateness limit, if any, to state keyed by `time`, the start of a `window`.
+
+        Rows too early are left out like rows too late, or one wrong clock would expire all state.
+        The query's progress counts them as `untimely_<label>`.
+        """
+        limit = self.settings.max_lateness
+        if limit is None:
+            return rows
+        is_timely = F.col("msg_ts").between(shift(time, -limit), shift(time, window + limit))
+        counted = rows.observe(f"untimely_{label}", F.count_if(~is_timely).alias("rows"))
+        wait = window + 2 * limit + SECOND
+        return counted.where(is_timely).withWatermark(time, interval_text(wait))
 
     def table(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> BatchLog:
         """One of the job's output tables, with the columns of `like`."""
-        if self.settings.output is None:
-            raise ValueError("this job keeps tables and needs an output folder")
-        log = BatchLog(self.spark, f"{self.settings.output}/{name}", like.schema, partition_by)
-        if not self._resumes and any(batch_id >= 0 for batch_id in log.batch_ids()):
-            # Batch numbers would start over, and every batch would be taken for a replay.
-            raise ValueError(f"{log.path} was written with other progress; make a clean start")
+        log = BatchLog(self.spark, self._path(name), like.schema, partition_by)
+        self._refuse_foreign(log.path, log.has(0))
         return log
 
+    def keyed_table(
+        self, name: str, like: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> KeyedTable:
+        """An output table with one current row per key."""
+        return KeyedTable(self.table(name, like, partition_by), keys, self.settings.compact_every)
+
     def append(self, name: str, rows: DataFrame, default_trigger: str = "1 minute") -> Result:
         """Append each row to a Parquet table exactly once."""
         if self.settings.output is None:
             return self._print(name, rows, "append", default_trigger)
-        path = f"{self.settings.output}/{name}"
+        path = self._path(name)
+        self._refuse_foreign(path, folders.exists(self.spark, f"{path}/_spark_metadata"))
         self.start(name, rows.writeStream.format("parquet").option("path", path), default_trigger)
         return lambda: self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        partition_by: Sequence[str] = (),
+        database: JdbcTable | None = None,
     ) -> Result:
-        """Keep a keyed table current with the aggregates that each batch changes."""
+        """Keep a keyed table, and any `database`, current with the aggregates that change."""
         if self.settings.output is None:
             return self._print(name, rows, "update")
-        table = KeyedTable(self.table(name, rows, partition_by), keys)
-        self.each_batch(name, rows, table.upsert, table.log, "update")
+        table = self.keyed_table(name, rows, keys, partition_by)
+
+        def write_both(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                database.append(batch, batch_id)
+                table.upsert(batch, batch_id)
+
+        self.each_batch(name, rows, write_both if database else table.upsert, table.log, "update")
         return table.read
 
-    def mirror(
+    def merge(
         self,
         name: str,
-        state: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
-        report: Callable[[DataFrame], DataFrame],
+        affected: Callable[[DataFrame], Column],
+        combine: Callable[[DataFrame], DataFrame],
     ) -> Result:
-        """Keep a keyed table equal to a report on an aggregation's whole state, change by change."""
-        no_state = self.spark.createDataFrame([], state.schema).limit(0)
-        columns = report(no_state).withColumn(DELETED, F.lit(False))
-        table = KeyedTable(self.table(name, columns), keys)
+        """Keep a keyed table that serves as its own state, for results whose keys come and go.
+
+        `affected` gives the condition on the keys of the stored rows that a batch may change. Only
+        those are read. `combine` gets them together with the batch and returns what replaces them.
+        """
+        shape = combine(no_rows(self.spark, rows.schema)).withColumn(DELETED, F.lit(False))
+        table = self.keyed_table(name, shape, keys)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                table.sync(report(batch), batch_id)
+            with cached(batch), cached(table.read().where(affected(batch))) as stored:
+                combined = combine(batch.unionByName(stored.select(*batch.columns)))
+                table.replace(stored, combined, batch_id)
 
-        self.each_batch(name, state, write, table.log, "complete")
+        self.each_batch(name, rows, write, table.log)
         return table.read
 
     def each_batch(
@@ -151,8 +185,9 @@ class JobRunner:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=settings.trigger or default_trigger)
+        checkpoint = f"{settings.progress}/queries/{name}"
         with scoped_conf(self.spark, {**STREAM_CONF, **settings.conf}):
-            self.queries.append(writer.start(checkpointLocation=f"{settings.progress}/queries/{name}"))
+            self.queries.append(writer.start(checkpointLocation=checkpoint))
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
@@ -168,6 +203,16 @@ class JobRunner:
         for query in self.queries:
             query.stop()
 
+    def _path(self, name: str) -> str:
+        if self.settings.output is None:
+            raise ValueError("this job keeps tables and needs an output folder")
+        return f"{self.settings.output}/{name}"
+
+    def _refuse_foreign(self, path: str, is_written: bool) -> None:
+        # Batch numbers would start over, and every batch would be taken for a replay.
+        if is_written and not self._resumes:
+            raise ValueError(f"{path} was written with other progress; make a clean start")
+
     def _print(self, name: str, rows: DataFrame, mode: str, trigger: str = "1 minute") -> Result:
         writer = rows.writeStream.format("console").outputMode(mode).option("truncate", False)
         self.start(name, writer, trigger)
