@@ -238,8 +238,9 @@ def test_identical_candles_make_one_regime(candles):
     assert set(tuples_of(result, *regimes.FEATURES, "regime")) == {(0, 0, 0, 0)}
 
 
-@pytest.mark.parametrize("tile_symbols", [2, 256])
-def test_peers_and_groups_do_not_depend_on_tiles(candles, plain, tile_symbols):
+@pytest.mark.parametrize("tile_symbols, max_shares", [(2, 1), (256, 32)])
+def test_peers_and_groups_in_any_tiling(candles, plain, monkeypatch, tile_symbols, max_shares):
+    monkeypatch.setattr(correlation, "_MAX_SHARES", max_shares)
     matrix = returns_by_minute(plain).corr(min_periods=30)
     pairs = [(a, b, matrix[a][b]) for a, b in product(EXPOSURES, repeat=2) if a != b]
     best_two = [

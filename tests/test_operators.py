@@ -29,6 +29,7 @@ from wickwork.operators import (
     candles,
     collector,
     feeds,
+    history,
     quality,
     quotes,
     reconcile,
@@ -200,6 +201,37 @@ def test_rate_reports_restart_from_the_frame_that_caused_the_last(spark):
     assert found == [(2, 3, 2, 3), (5, 3, 3, 6)]
 
 
+def test_runs_overlap_until_the_first_of_them_ends(spark):
+    runs = [
+        (1, "AAA", ["trade", "depth"], at(0), None),
+        (2, "aaa", ["trade", "trade"], at(SECOND), at(9 * SECOND)),
+        (3, "AAA", ["depth"], at(4 * SECOND), at(9 * SECOND)),
+        (4, "BBB", ["trade"], at(SECOND), at(9 * SECOND)),
+    ]
+    last_frame = frame(spark, SCHEMAS["socket_frames"], [(1, 1, at(4 * SECOND), None)])
+    found = collector.overlapping_runs(frame(spark, SCHEMAS["collector_runs"], runs), last_frame)
+    assert tuples_of(found, "run_id", "stream", "overlap_s") == [(2, "aaa@trade", 3)]
+
+
+def test_a_clock_is_behind_if_most_trades_precede_it(spark):
+    behind = [trade(500, 1, symbol="SLOW", sent=sent) for sent in (100, 200, 600)]
+    one_wrong_time = [trade(DAY, 1, sent=0), trade(0, 1)]
+    topic = records(spark, "trade", *behind, *one_wrong_time)
+    skew = quality.clock_skew(feeds.trades(topic, feeds.COLLECTOR_CLOCK))
+    found = tuples_of(skew, "symbol", "max_lead_ms", "is_behind")
+    assert found == [("AAA", DAY, False), ("SLOW", 400, True)]
+
+
+def test_minutes_are_missing_only_while_other_symbols_have_them(spark):
+    stored = {"AAA": (-2, 0, 1, 900), "BBB": (-2, -1, 900), "LATE": (900,)}
+    rows = [(symbol, at(n * MINUTE)) for symbol, minutes in stored.items() for n in minutes]
+    holes = history.missing_ranges(frame(spark, "symbol string, window_start timestamp", rows))
+    assert tuples_of(holes, "symbol", "after_ts", "missing_minutes") == [
+        ("AAA", at(-2 * MINUTE), 1),
+        ("BBB", at(-MINUTE), 2),
+    ]
+
+
 def test_every_lag_status(spark):
     positions = {"ahead": 13, "behind": 10, "caught_up": 12, "data_lost": 9, "expired": None}
     rows = [(n, group, "trade", 0, positions[group], at(0)) for n, group in enumerate(positions)]

@@ -1,6 +1,7 @@
 """Streaming jobs, stopped and resumed between deliveries of made-up messages."""
 
 import json
+import logging
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -131,6 +132,13 @@ def test_without_an_output_folder_batches_are_printed(pipeline):
     assert "Console" in pipeline.progress()[0].sink.description
 
 
+def test_batches_are_logged(pipeline, caplog):
+    pipeline.publish("trade", trade(0, 1), trade(1, 1))
+    with caplog.at_level(logging.INFO, "wickwork"):
+        pipeline.run("preprocess")
+    assert "batch 0, 2 records" in caplog.text and "1 state rows" in caplog.text
+
+
 def test_a_clean_start_reads_everything_again_and_deletes_nothing(pipeline):
     pipeline.publish("kline", kline(0, [1] * 5))
     pipeline.run("kline")

@@ -1,12 +1,11 @@
 """The order book, from its stream of changed levels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, epoch_count, floor_to, micros
+from wickwork.functions.clock import MINUTE, epoch_count, floor_time, micros, utc_date
 from wickwork.functions.measures import sum_if
 from wickwork.operators.feeds import MESSAGE_ORDER, notional
-from wickwork.sequences.scan import last_of, scan
 from wickwork.sequences.spans import aggregate_covering
 from wickwork.sinks.folders import materialize
 
@@ -68,11 +67,33 @@ def top_of_book(levels: DataFrame) -> DataFrame:
     return books.select("symbol", window_start.alias("window_start"), *figures)
 
 
+def quote_agreement(tops: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per symbol and day, how often the rebuilt book ends a minute at the exchange's last quote.
+
+    A book is rebuilt without a snapshot, so missed changes leave stale levels behind. They show as
+    a best price that is better than the quoted one, or as a crossed book.
+    """
+    minute = floor_time("msg_ts", MINUTE).alias("window_start")
+    last = F.max(F.struct(*MESSAGE_ORDER, "bid_price", "ask_price")).alias("quote")
+    bid, ask = F.col("best_bid"), F.col("best_ask")
+    quoted_bid, quoted_ask = F.col("quote.bid_price"), F.col("quote.ask_price")
+    return (
+        tops.join(quotes.groupBy(minute, "symbol").agg(last), ["window_start", "symbol"])
+        .groupBy("symbol", utc_date("window_start").alias("trade_date"))
+        .agg(
+            F.count("*").alias("minutes"),
+            F.count_if((bid == quoted_bid) & (ask == quoted_ask)).alias("agreeing"),
+            F.count_if((bid > quoted_bid) | (ask < quoted_ask)).alias("better_than_quoted"),
+            F.count_if(bid > ask).alias("crossed"),
+        )
+    )
+
+
 def _live_spans(changes: DataFrame) -> DataFrame:
     """Each live level as a book of its own, with the minutes for which it stands."""
-    backwards = changes.withColumn("countdown", -F.col("at"))
-    day = floor_to(F.col("countdown"), DAY // MINUTE)
-    spans = scan(backwards, LEVEL_KEY, ["countdown"], day, {"stop": last_of("at")})
+    # However busy a level is, it has been reduced to one row per minute.
+    next_change = F.lead("at").over(Window.partitionBy(*LEVEL_KEY).orderBy("at"))
+    spans = changes.withColumn("stop", next_change)
     return spans.where(F.col("quantity") > 0).select(
         "symbol",
         F.col("at").alias("start"),

@@ -2,16 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions import json_fields as json
-from wickwork.functions.clock import SECOND, micros, seconds_between
+from wickwork.functions.clock import DAY, SECOND, micros, seconds_between
 from wickwork.functions.routing import UNKNOWN, stream_name, topic_of
 from wickwork.operators.feeds import STREAM
-from wickwork.sequences.scan import sum_of, time_block, with_position
+from wickwork.sequences.scan import max_of, scan, sum_of, time_block, with_position
 from wickwork.sequences.segments import SpreadRule, with_segments
-from wickwork.sinks.folders import materialize
 
 
 def route_frames(frames: DataFrame, runs: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def run_report(runs: DataFrame, frames: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_frame_at"),
         )
     )
-    duration = seconds_between("started_at", F.coalesce("ended_at", "last_frame_at", "started_at"))
+    duration = seconds_between("started_at", _run_end())
     rate = F.when(duration > 0, F.col("total_messages") / duration).otherwise(0.0)
     return (
         runs.join(totals, "run_id", "left")
@@ -78,7 +77,7 @@ def run_report(runs: DataFrame, frames: DataFrame) -> DataFrame:
 def rate_reports(runs: DataFrame, frames: DataFrame, every: timedelta = SECOND) -> DataFrame:
     """Throughput reports: the first frame at least `every` after a report causes the next."""
     since_start = F.unix_micros("received_at") - F.unix_micros("started_at")
-    instants = materialize(
+    instants = (
         frames.groupBy("received_at", "run_id")
         .agg(F.min("frame_id").alias("frame_id"), F.count("*").alias("frames"))
         .join(runs.select("run_id", "started_at"), "run_id")
@@ -86,7 +85,12 @@ def rate_reports(runs: DataFrame, frames: DataFrame, every: timedelta = SECOND)
         .drop("started_at")
     )
     numbered = with_position(
-        instants, ["run_id"], ["received_at"], time_block("received_at"), {"seen": sum_of("frames")}
+        instants,
+        ["run_id"],
+        ["received_at"],
+        time_block("received_at"),
+        {"seen": sum_of("frames")},
+        may_crowd=True,
     ).fillna(0, ["seen"])
     period = micros(every)
     rule = SpreadRule(lambda low, high: high - low >= period, anchored=True)
@@ -118,8 +122,7 @@ def rate_reports(runs: DataFrame, frames: DataFrame, every: timedelta = SECOND)
 
 def subscription_coverage(runs: DataFrame, frames: DataFrame) -> DataFrame:
     """Every stream that a run subscribed to, with the frames that it delivered."""
-    names = F.transform(F.array_compact("feeds"), lambda feed: stream_name(F.col("symbol"), feed))
-    subscribed = runs.withColumn("names", names).select(
+    subscribed = runs.withColumn("names", _stream_names()).select(
         "run_id",
         F.explode(F.array_distinct("names")).alias("stream"),
         F.array_join("names", "/").alias("subscription"),
@@ -137,6 +140,34 @@ def subscription_coverage(runs: DataFrame, frames: DataFrame) -> DataFrame:
     return coverage.withColumn("silent", F.col("frames") == 0)
 
 
+def overlapping_runs(runs: DataFrame, frames: DataFrame) -> DataFrame:
+    """Runs that subscribed to a stream while an earlier run still had it.
+
+    Both then publish the same trades under different clocks, which no de-duplication by bytes can
+    undo. A killed run ends at its last frame.
+    """
+    last_frames = frames.groupBy("run_id").agg(F.max("received_at").alias("last_frame_at"))
+    subscriptions = runs.join(last_frames, "run_id", "left").select(
+        "run_id",
+        F.explode(F.array_distinct(_stream_names())).alias("stream"),
+        "started_at",
+        _run_end().alias("ended_at"),
+    )
+    overlap = seconds_between("started_at", F.least("taken_until", "ended_at"))
+    return (
+        scan(
+            subscriptions,
+            ["stream"],
+            ["started_at", "run_id"],
+            time_block("started_at", DAY),
+            {"taken_until": max_of("ended_at")},
+            may_crowd=True,
+        )
+        .where(F.col("taken_until").isNotNull() & (overlap > 0))
+        .select("run_id", "stream", "started_at", overlap.alias("overlap_s"))
+    )
+
+
 def first_samples(frames: DataFrame, samples: int = 10, excerpt_length: int = 500) -> DataFrame:
     """The first readable frames of every run, shortened for display."""
     in_order = Window.partitionBy("run_id").orderBy("received_at", "frame_id")
@@ -156,3 +187,11 @@ def first_samples(frames: DataFrame, samples: int = 10, excerpt_length: int = 50
             (F.length("frame_text") > excerpt_length).alias("is_cut"),
         )
     )
+
+
+def _stream_names() -> Column:
+    return F.transform(F.array_compact("feeds"), lambda feed: stream_name(F.col("symbol"), feed))
+
+
+def _run_end() -> Column:
+    return F.coalesce("ended_at", "last_frame_at", "started_at")

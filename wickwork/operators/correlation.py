@@ -23,6 +23,9 @@ TILE_SYMBOLS = 256
 
 # A variance this small beside the mean square is the rounding error of a constant series.
 _CONSTANT_SERIES = 1e-13
+# A history with more days than this is first added up in as many parallel shares.
+_MAX_SHARES = 32
+_SUMS = "low long, high long, share long, left array<string>, right array<string>, sums binary"
 
 
 class _Tile(NamedTuple):
@@ -90,30 +93,31 @@ def _over_tile_pairs(
     schema: str,
 ) -> DataFrame:
     """Call `findings` for every two tiles, with their correlations seen from each of them."""
-    tiles = max(ceil(series.select("symbol").distinct().count() / tile_symbols), 1)
+    symbols, days = series.agg(F.count_distinct("symbol"), F.count_distinct("day")).first()
+    tiles = max(ceil(symbols / tile_symbols), 1)
 
-    def conclude(pair: tuple, days: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tile = _correlate(*_add_up(days))
+    def conclude(pair: tuple, shares: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tile = _correlate(*_add_up(shares))
         mirrored = _Tile(tile.right, tile.left, tile.correlation.T, tile.shared_minutes.T)
         yield findings([tile] if pair[0] == pair[1] else [tile, mirrored])
 
-    return (
+    sums = (
         series.where(F.size("returns") > 0)
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .groupBy("low", "high", "day")
-        .applyInPandas(
-            _day_sums, "low long, high long, left array<string>, right array<string>, sums binary"
-        )
-        .groupBy("low", "high")
-        .applyInPandas(conclude, schema)
+        .withColumn("share", F.pmod(F.xxhash64("day"), F.lit(_MAX_SHARES)))
+        .groupBy("low", "high", "share", "day")
+        .applyInPandas(_day_sums, _SUMS)
     )
+    if days > _MAX_SHARES:
+        sums = sums.groupBy("low", "high", "share").applyInPandas(_share_sums, _SUMS)
+    return sums.groupBy("low", "high").applyInPandas(conclude, schema)
 
 
 def _day_sums(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
     """Count, both sums, both sums of squares and the sum of products over each pair's minutes."""
-    low, high, _ = key
+    low, high, share, _ = key
     in_left, in_right = (series["tile"] == low).to_numpy(), (series["tile"] == high).to_numpy()
     if not (in_left.any() and in_right.any()):
         return pd.DataFrame()
@@ -122,7 +126,12 @@ def _day_sums(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
     y, has_y = returns[in_right].T, present[in_right].T
     sums = np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
     symbols = series["symbol"].to_numpy()
-    return pd.DataFrame([(low, high, symbols[in_left], symbols[in_right], sums.tobytes())])
+    return pd.DataFrame([(low, high, share, symbols[in_left], symbols[in_right], sums.tobytes())])
+
+
+def _share_sums(key: tuple, days: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    left, right, sums = _add_up(days)
+    yield pd.DataFrame([(*key, left, right, sums.tobytes())])
 
 
 def _add_up(days: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

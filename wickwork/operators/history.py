@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import DAY, MINUTE, micros
 from wickwork.functions.measures import is_true
 from wickwork.operators.feeds import OHLCV
+from wickwork.sequences.scan import last_of, scan, time_block, with_position
 from wickwork.sequences.windows import with_time_overlap
+from wickwork.sinks.folders import materialize
 
 # Candle columns and their names in the warehouse.
 STORED_NAMES = {
@@ -51,6 +53,29 @@ def compacted(history: DataFrame) -> DataFrame:
     )
 
 
+def missing_ranges(candles: DataFrame) -> DataFrame:
+    """The holes in each symbol's series: minutes that it lacks although other symbols have them.
+
+    Minutes in which nothing at all was stored are not counted, since no job was running then.
+    """
+    present = materialize(candles.select("symbol", "window_start"))
+    day = time_block("window_start", DAY)
+    running = present.select("window_start").distinct()
+    numbered = materialize(with_position(running, [], ["window_start"], day))
+    before = {"after_ts": last_of("window_start"), "after_position": last_of("position")}
+    missing = F.col("position") - F.col("after_position") - 1
+    return (
+        scan(present.join(numbered, "window_start"), ["symbol"], ["window_start"], day, before)
+        .where(missing > 0)
+        .select(
+            "symbol",
+            "after_ts",
+            F.col("window_start").alias("before_ts"),
+            missing.alias("missing_minutes"),
+        )
+    )
+
+
 def with_returns(candles: DataFrame) -> DataFrame:
     """Add `log_return` over the candle exactly one minute earlier, null if there is none.
 

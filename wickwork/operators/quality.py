@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import json_fields as json
-from wickwork.functions.clock import utc_date
+from wickwork.functions.clock import HOUR, floor_time, millis_between, utc_date
 from wickwork.functions.measures import is_true, value_digest
 from wickwork.functions.routing import FALLBACK_TOPIC, UNKNOWN, feed_of, stream_name, topic_of
 from wickwork.operators import feeds
@@ -76,6 +76,26 @@ def envelope_audit(records: DataFrame) -> DataFrame:
     )
 
 
+def clock_skew(trades: DataFrame) -> DataFrame:
+    """Per symbol and hour, the trades that a collector stamped before they took place.
+
+    Transit only adds time, so their lead is the least by which its clock runs behind. A clock
+    `is_behind` if most trades show it; a few alone are more likely to have a wrong trade time.
+    """
+    lead = millis_between("collector_ts", "event_ts")
+    early_trades = F.count_if(lead > 0)
+    return (
+        trades.dropna(subset=["collector_ts"])
+        .groupBy("symbol", floor_time("msg_ts", HOUR).alias("window_start"))
+        .agg(
+            F.count("*").alias("trades"),
+            early_trades.alias("early_trades"),
+            F.max(F.when(lead > 0, lead)).alias("max_lead_ms"),
+            (2 * early_trades > F.count("*")).alias("is_behind"),
+        )
+    )
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """The fields and JSON types that each feed sends, two levels deep, and since when."""
 

@@ -60,6 +60,33 @@ def latest_klines(klines: DataFrame) -> DataFrame:
     return klines.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*")
 
 
+def restatements(closed_klines: DataFrame) -> DataFrame:
+    """The exchange's candles whose last closing message differs from their first.
+
+    Whatever was derived from the first has to be worked out again.
+    """
+    statement = F.struct(*MESSAGE_ORDER, *OHLCV)
+    first, last = F.col("first"), F.col("last")
+    changed = (F.when(~first[name].eqNullSafe(last[name]), name) for name in OHLCV)
+    return (
+        closed_klines.groupBy(*CANDLE_KEY, "interval_name")
+        .agg(F.min(statement).alias("first"), F.max(statement).alias("last"))
+        .select(
+            "symbol",
+            "interval_name",
+            "window_start",
+            first["msg_ts"].alias("closed_at"),
+            last["msg_ts"].alias("restated_at"),
+            F.concat_ws(",", *changed).alias("changed"),
+            first["close"].alias("first_close"),
+            last["close"].alias("close"),
+            first["volume"].alias("first_volume"),
+            last["volume"].alias("volume"),
+        )
+        .where(F.col("changed") != "")
+    )
+
+
 def compare(candles: DataFrame, exchange: DataFrame) -> DataFrame:
     """Both sides of every minute with a status and the fields that differ.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import millis_between
-from wickwork.functions.measures import total_value_bytes
+from wickwork.functions.measures import is_true, total_value_bytes
 from wickwork.operators.feeds import RECORD_ID
 from wickwork.sequences.scan import last_of, lookup, max_of, number_block, scan, time_block
 
@@ -72,6 +72,36 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def key_moves(records: DataFrame) -> DataFrame:
+    """The partitions of every symbol whose key has used several, in the order it came to them.
+
+    A broker keeps order only within a partition. Where a symbol overlaps its time in an earlier
+    one, consumers may have seen its messages out of order.
+    """
+    symbol = F.col("msg_key").cast("string")
+    of_key = Window.partitionBy("topic", "symbol")
+    in_order = of_key.orderBy("first_seen", "partition_id")
+    left_earlier = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        records.where(F.is_valid_utf8(symbol))
+        .groupBy(*PARTITION, symbol.alias("symbol"))
+        .agg(
+            F.min("msg_ts").alias("first_seen"),
+            F.max("msg_ts").alias("last_seen"),
+            F.count("*").alias("records"),
+        )
+        .withColumn("partitions", F.count("*").over(of_key))
+        .where(F.col("partitions") > 1)
+        .select(
+            "topic",
+            "symbol",
+            F.row_number().over(in_order).alias("move_no"),
+            *("partition_id", "first_seen", "last_seen", "records"),
+            is_true(F.col("first_seen") <= left_earlier).alias("is_overlap"),
+        )
+    )
+
+
 def last_commits(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per partition, even if it has expired or is a rewind."""
     latest = F.max_by("committed_offset", F.struct("committed_at", "commit_id"))

@@ -7,28 +7,52 @@ from wickwork.sources.tables import read_topic
 
 
 def depth_imbalance_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order-book pressure per minute: quoted value and removals on each side."""
+    """The value added to each side of the book and the levels removed, per symbol and minute.
+
+    A `bid_share` far from one half means that interest is one-sided.
+    """
     return book.imbalance(_levels(spark, data_dir))
 
 
 def book_top_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true best bid and ask at each minute's end, from all changes so far."""
+    """The best prices and the depth of the rebuilt book, at the end of each minute with changes.
+
+    A message lists only what changed, so the best price may have been set long before. Books start
+    empty.
+    """
     return book.top_of_book(_levels(spark, data_dir))
 
 
+def book_quote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rebuilt books can be trusted: a daily score against the exchange's own quotes.
+
+    One row per symbol and day, over the minutes that have both book changes and a quote.
+    """
+    return book.quote_agreement(book_top_1m(spark, data_dir), _quotes(spark, data_dir))
+
+
 def approx_distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different price levels each book touches per day and per week."""
+    """The estimated number of distinct price levels changed, per symbol by day and by week.
+
+    The live book keeps state for every level it has seen, so this sizes that job.
+    """
     return sketches.distinct_levels(_levels(spark, data_dir))
 
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade with the prevailing best bid and ask, and its effective spread."""
+    """Each trade with the quote that stood when it took place, if at most a minute old.
+
+    The effective spread, twice the distance from the mid price, is what trading really cost.
+    """
     trades = feeds.trades(read_topic(spark, data_dir, "trade"))
     return quotes.with_prevailing_quote(trades, _quotes(spark, data_dir))
 
 
 def quote_spread_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time-weighted mid price and quoted spread for every symbol and minute."""
+    """The mid price and spread of each symbol and minute, weighted by how long each quote stood.
+
+    A plain mean would let a flurry of short-lived quotes outweigh the rest of the minute.
+    """
     return quotes.time_weighted_spread(_quotes(spark, data_dir))
 
 

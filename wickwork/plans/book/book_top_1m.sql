@@ -1,15 +1,9 @@
--- uses: levels
-WITH books AS (
-    SELECT symbol, active.window_start, side, price, arg_max(quantity, n) AS quantity
-    FROM (SELECT DISTINCT symbol, window_start FROM levels) AS active JOIN levels USING (symbol)
-    WHERE levels.window_start <= active.window_start
-    GROUP BY ALL
-)
+-- uses: books
 SELECT symbol, window_start,
     max(price) FILTER (live = 'bid') AS best_bid,
     arg_max(quantity, price) FILTER (live = 'bid') AS best_bid_qty,
     min(price) FILTER (live = 'ask') AS best_ask,
     arg_min(quantity, price) FILTER (live = 'ask') AS best_ask_qty,
     count(*) FILTER (live = 'bid') AS bid_levels, count(*) FILTER (live = 'ask') AS ask_levels
-FROM (SELECT *, if(quantity > 0, side, NULL) AS live FROM books)
+FROM books
 GROUP BY ALL

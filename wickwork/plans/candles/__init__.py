@@ -11,28 +11,43 @@ from wickwork.sources.tables import read_table, read_topic
 
 
 def candles_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute open, high, low, close and volume of every symbol, in a single batch pass."""
+    """One-minute open, high, low, close and volume of every symbol, in a single batch pass.
+
+    Only usable trades count. The other batch candle queries build on this one.
+    """
     return candles.minute_candles(_trades(spark, data_dir))
 
 
 def candles_all_intervals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Backfill candles in all fifteen intervals into a table laid out by interval."""
+    """Candles in every interval that the exchange offers, stored by interval below `output`.
+
+    Trades are read once, into minutes, and the longer candles are merged from those. Running it
+    again writes a new edition that supersedes the last.
+    """
     rolled_up = candles.roll_up(candles_1m(spark, data_dir)).drop("minutes")
     layout = ["interval_name"]
     return publish(clustered(rolled_up, layout), output or scratch_folder(spark, "candles"), layout)
 
 
 def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A regular minute series: silences of up to an hour get flat candles at the last close."""
+    """Minute candles with pauses of up to an hour padded at the previous close.
+
+    Charts and models expect even spacing. A longer pause is more likely an outage than a quiet
+    market, so no prices are made up for it.
+    """
     return candles.fill_gaps(candles_1m(spark, data_dir))
 
 
 def candles_resume_from_commits(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the minute candles that the candle job's unread trades touch; save its position."""
+    """The minute candles that the candle job has yet to finish, rebuilt whole.
+
+    After an outage this is far less to rewrite than a backfill. The new positions are saved below
+    `output`, and the next run starts from them.
+    """
     return catch_up(
         read_topic(spark, data_dir, "trade"),
         read_table(spark, data_dir, "group_commits"),
@@ -41,34 +56,55 @@ def candles_resume_from_commits(
 
 
 def rolling_24h_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour ticker, computed from collected trades at the end of every active minute."""
+    """Each symbol's last 24 hours of trading, as of the end of every minute with trades.
+
+    Our own counterpart of the exchange's ticker, also for times when that feed was not collected.
+    """
     return candles.rolling_ticker(candles_1m(spark, data_dir))
 
 
 def notional_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One bar for every million of a symbol's turnover."""
+    """Bars that each hold about a million of turnover, however long that takes.
+
+    They sample a busy market often and a quiet one rarely, which evens out their statistics.
+    """
     return bars.notional_bars(_trades(spark, data_dir))
 
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars that close once their prices span half a percent."""
+    """Bars that each last until their high is half a percent above their low.
+
+    They leave out the stretches in which nothing moves. Only a symbol's last bar can be incomplete.
+    """
     return bars.range_bars(_trades(spark, data_dir))
 
 
 def candle_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Our minute candles against the exchange's closed ones, field by field."""
+    """Each minute candle of ours beside the exchange's, with a verdict.
+
+    One row per symbol and minute on either side. This is the proof that collection and aggregation
+    are right; `differing` names the values that are not.
+    """
     return reconcile.compare(candles_1m(spark, data_dir), _exchange_minutes(spark, data_dir))
 
 
 def reconcile_daily_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily score of our candles, telling mismatches by retries and by missed trades apart."""
+    """Why candles did or did not match the exchange's, counted per symbol and day.
+
+    Retries call for de-duplication and missed trades for a better collector, so the two are kept
+    apart.
+    """
     return reconcile.daily_causes(_trades(spark, data_dir), _exchange_minutes(spark, data_dir))
 
 
 def candles_repair_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store our minute candles, then insert missed and correct wrong ones from the exchange's."""
+    """Our minute candles, stored below `output` and then overruled by the exchange's.
+
+    The exchange sees every trade, so its values win wherever they are sound. `outcome` says what
+    the merge did to each row.
+    """
     output = output or scratch_folder(spark, "repaired")
     table = repair.store_unverified(candles_1m(spark, data_dir), output)
     repair.merge_exchange_candles(table, _exchange_minutes(spark, data_dir))
@@ -76,10 +112,22 @@ def candles_repair_merge(
 
 
 def kline_interval_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the exchange's longer closed candles against its own minute candles."""
+    """Whether the exchange's longer candles equal the sum of its minute candles.
+
+    One row per closed candle longer than a minute. We treat these candles as the truth, so they are
+    checked too.
+    """
     return reconcile.interval_consistency(feeds.closed_klines(read_topic(spark, data_dir, "kline")))
 
 
+def kline_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candles that the exchange changed after closing them, and what changed.
+
+    One row per symbol, interval and start. Anything computed from the first version is out of date.
+    """
+    return reconcile.restatements(feeds.closed_klines(read_topic(spark, data_dir, "kline")))
+
+
 def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.trades(read_topic(spark, data_dir, "trade"))
 

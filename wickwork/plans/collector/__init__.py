@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.operators import collector
-from wickwork.sources.tables import read_table
+from wickwork.operators import collector, feeds, quality
+from wickwork.sources.tables import read_table, read_topic
 from wickwork.streaming import ingest
 from wickwork.streaming.replay import replay
 
 
 def collect_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Socket frames streamed into keyed envelopes, one output per topic, as published."""
+    """Socket frames as the envelopes that were published for them.
+
+    One row per accepted frame. The run's symbol is the key, which keeps a symbol's messages in
+    order, and words in the stream name pick the topic. Frames of unknown runs and broken ones are
+    set aside, so that they cannot stop the job.
+    """
     return replay(spark, data_dir, ingest.collect, batches=1).select(
         "frame_id",
         "topic",
@@ -22,22 +27,53 @@ def collect_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collector_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total messages, unreadable frames and average rate of every run."""
+    """How much each collector run received, and how fast.
+
+    One row per run, also without frames. A low rate or many bad frames point to a poor connection.
+    """
     return collector.run_report(*_runs_and_frames(spark, data_dir))
 
 
 def collector_rate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's throughput reports, a second or more apart, with the total so far."""
+    """Each run's message rate over time, sampled about once a second.
+
+    A frame makes a row if a second or more has passed since the run's last row. Shows the bursts
+    and lulls that a run's average hides.
+    """
     return collector.rate_reports(*_runs_and_frames(spark, data_dir))
 
 
 def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's stream names, to find subscriptions that never delivered a frame."""
+    """What each subscribed stream delivered.
+
+    One row per run and stream name. The exchange accepts a misspelt name without complaint, so a
+    `silent` row is the only sign of one.
+    """
     return collector.subscription_coverage(*_runs_and_frames(spark, data_dir))
 
 
+def collector_run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that collected a stream at the same time as another, and so published it twice.
+
+    One row per run and stream, with the seconds of overlap. Volumes from those times are too high.
+    """
+    return collector.overlapping_runs(*_runs_and_frames(spark, data_dir))
+
+
+def collector_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a collector's clock ran behind the exchange's.
+
+    One row per symbol and hour. Latencies and as-of matches from those hours are off by the skew.
+    """
+    trades = feeds.trades(read_topic(spark, data_dir, "trade"), feeds.COLLECTOR_CLOCK)
+    return quality.clock_skew(trades)
+
+
 def run_first_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten readable frames of every run, to see what its feeds send."""
+    """The opening ten readable frames of each run, cut to 500 characters.
+
+    A quick look at a feed's payload before writing a decoder for it.
+    """
     return collector.first_samples(read_table(spark, data_dir, "socket_frames"))
 
 

@@ -8,69 +8,104 @@ from wickwork.sources.tables import read_topic
 
 
 def trades_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade topic as a tick table with the exchange's, collector's and producer's clock."""
+    """Every trade record as typed columns, null where unreadable.
+
+    Nothing is dropped, and the exchange's, collector's and producer's time all stay, so this is the
+    table to start from when a candle looks wrong.
+    """
     return feeds.ticks(read_topic(spark, data_dir, "trade"))
 
 
 def depth_update_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bid and ask levels each order-book message changes."""
+    """The number of entries on each side of every order-book message.
+
+    Every entry counts, sound or not, since this measures the load that the feed puts on its
+    readers.
+    """
     return feeds.depth_sizes(read_topic(spark, data_dir, "depth"))
 
 
 def kline_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange's current candle of every symbol and interval, closed or in progress."""
+    """The newest exchange candle per symbol and interval, as a chart would show it.
+
+    A candle that has closed stays closed, even if one of its earlier updates arrives afterwards.
+    """
     return reconcile.latest_klines(feeds.klines(read_topic(spark, data_dir, "kline")))
 
 
 def feed_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 24-hour ticker and mini ticker messages."""
+    """Last price, 24-hour volume and change, one row per ticker or mini ticker record.
+
+    Mini tickers carry no change.
+    """
     return _feed(spark, data_dir, "ticker")
 
 
 def feed_book_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best bid and ask messages, locked and crossed ones included."""
+    """Best bid and ask with their quantities, one row per record.
+
+    Rows are as sent. `feeds.quotes` keeps only those that are fit for analysis.
+    """
     return _feed(spark, data_dir, "book_ticker")
 
 
 def feed_mark_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mark price messages, with funding rate and next funding time."""
+    """The price at which positions are valued, one row per record.
+
+    It comes with the current funding rate and the time at which that is next paid.
+    """
     return _feed(spark, data_dir, "mark_price")
 
 
 def feed_funding_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funding rate messages."""
+    """The rate that longs pay shorts and when it is next due, one row per record."""
     return _feed(spark, data_dir, "funding_rate")
 
 
 def feed_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forced liquidation orders."""
+    """Side, quantity and price of positions closed by force, one row per record."""
     return _feed(spark, data_dir, "liquidation")
 
 
 def feed_open_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open interest readings, each beside the one before it."""
+    """The number of open contracts, one row per record, with the symbol's previous reading.
+
+    The change between the two tells new positions from closed ones.
+    """
     return futures.with_previous_interest(_feed(spark, data_dir, "open_interest"))
 
 
 def feed_long_short_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The takers' long to short ratio readings."""
+    """Takers' buying relative to their selling, one row per record."""
     return _feed(spark, data_dir, "long_short")
 
 
 def funding_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last announced rate for each funding time, and what a position has cost so far."""
+    """The rate that applies at each funding time, with its yearly equivalent and running total.
+
+    Rates are revised until they fall due, so the last announcement before that counts. The total is
+    the cost of having stayed long throughout.
+    """
     announcements = feeds.funding_announcements(read_topic(spark, data_dir, "other"))
     return futures.funding_settlements(announcements)
 
 
 def market_minute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each traded minute beside mark price, open interest, long to short ratio and liquidations."""
+    """A feature table: each traded minute with the state of the futures market at its end.
+
+    Readings older than an hour are null rather than stale. `basis_bps` is the close's premium over
+    the mark price.
+    """
     candles = minute_candles(feeds.trades(read_topic(spark, data_dir, "trade")))
     return futures.minute_panel(candles, read_topic(spark, data_dir, "other"))
 
 
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated hourly latency percentiles from exchange to collector and on to the producer."""
+    """How long trades took over each of two hops, as estimated percentiles per hour.
+
+    Tells a slow exchange link from a slow collector. Negative delays, from skewed clocks, are kept
+    and counted.
+    """
     return sketches.latency_percentiles(feeds.ticks(read_topic(spark, data_dir, "trade")))
 
 

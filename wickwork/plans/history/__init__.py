@@ -10,7 +10,11 @@ from wickwork.sources.tables import read_table
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one current row per stored candle to a table laid out by date, marking unsound ones."""
+    """The history reduced to each candle's newest version, stored by date below `output`.
+
+    Spares readers the search through old versions. Candles with impossible values stay, with
+    `is_sound` false.
+    """
     current = history.compacted(read_table(spark, data_dir, "candle_history"))
     layout = ["trade_date"]
     dated = clustered(current.withColumn("trade_date", utc_date("window_start")), layout)
@@ -18,42 +22,74 @@ def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def warehouse_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored minute candles rolled up to hours, days, weeks and months."""
+    """Hourly, daily, weekly and monthly candles from the stored minutes.
+
+    Their trades have expired from the topics, so the minutes are the only source left.
+    """
     return candles.roll_up(_candles(spark, data_dir), ["1h", "1d", "1w", "1M"])
 
 
+def warehouse_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges to backfill: where a symbol lacks usable candles although others have them.
+
+    One row per hole, between the candles at `after_ts` and `before_ts`.
+    """
+    return history.missing_ranges(_candles(spark, data_dir))
+
+
 def candle_moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty-candle moving average with volatility bands and breakouts."""
+    """Bands two deviations either side of the mean of the last twenty closes.
+
+    One row per candle. A close outside them marks a move that is large by recent standards.
+    """
     return indicators.moving_bands(_candles(spark, data_dir))
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential moving averages and their convergence over each symbol's whole history."""
+    """The 12- and 26-candle exponential averages, their difference and its signal line.
+
+    One row per candle. The difference crossing its signal is read as a change of trend.
+    """
     return indicators.ema_macd(_candles(spark, data_dir))
 
 
 def wilder_rsi_atr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relative strength and average true range, smoothed over each symbol's whole history."""
+    """Two 14-candle gauges: the share of movement that was upward, and the typical range.
+
+    One row per candle. The first flags one-way markets, and the second sizes stops and positions.
+    """
     return indicators.rsi_atr(_candles(spark, data_dir))
 
 
 def daily_risk_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily realised volatility, worst minute and deepest drawdown of every symbol."""
+    """Three measures of each symbol's risk per day.
+
+    How much it moved in all, its worst minute, and its largest fall from a peak of that day.
+    """
     return indicators.daily_risk(_candles(spark, data_dir))
 
 
 def top_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's five biggest gainers and five biggest losers."""
+    """Two leader boards per day: the five symbols that rose most and the five that fell most.
+
+    Turnover is shown beside the move, since a thin market moves easily.
+    """
     return indicators.top_movers(_candles(spark, data_dir))
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every symbol, the five others whose minute returns move most like its own."""
+    """Each symbol's five closest companions, by correlation of minute returns.
+
+    Candidates for a hedge. Every pair with thirty minutes in common is considered.
+    """
     return correlation.correlated_peers(_candles(spark, data_dir))
 
 
 def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbols that move together, directly or through others, to see concentrated risk."""
+    """Clusters of symbols chained by return correlations of 0.6 or more.
+
+    One row per symbol. Positions spread within one cluster are in effect a single bet.
+    """
     return correlation.correlation_groups(_candles(spark, data_dir))
 
 

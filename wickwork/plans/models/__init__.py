@@ -22,41 +22,65 @@ logger = logging.getLogger(__name__)
 
 
 def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each symbol, how far one-sided taker flow moves the price within a minute."""
+    """Per symbol, a straight line from a minute's taker imbalance to its price move.
+
+    The slope measures how thin the market is: the basis points that all-buy flow would cause.
+    """
     return price_impact.fit_price_impact(feeds.trades(read_topic(spark, data_dir, "trade")))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of each later minute's price range, from a model trained on earlier candles."""
+    """Forecasts of the high-to-low range of each later minute, beside what it turned out to be.
+
+    The model learns from the earlier period alone. Its error and those of two simple rivals are
+    logged.
+    """
     evaluation = volatility.forecast_range(_candles(spark, data_dir))
     logger.info("mean squared error of range forecasts on the later period: %s", evaluation.losses)
     return evaluation.scored
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that the next minute closes higher, from a model trained on earlier candles."""
+    """For each later candle, the modelled probability that the next one closes above it.
+
+    The model learns from the earlier period alone. Its log loss is logged beside that of always
+    guessing the base rate, the bar for being of any use.
+    """
     evaluation = direction.classify_direction(_candles(spark, data_dir))
     logger.info("log loss of direction forecasts on the later period: %s", evaluation.losses)
     return evaluation.scored
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candle in one of four market regimes, from calm to turbulent."""
+    """Each candle labelled with one of four kinds of market, 0 being the calmest.
+
+    Features are scaled per symbol first, so that a label means the same in every market.
+    """
     return regimes.market_regimes(_candles(spark, data_dir))
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three common factors behind all minute returns, with each symbol's loading."""
+    """The first three principal components of minute returns, one row per factor and symbol.
+
+    The first is usually the market as a whole. Loadings say how exposed each symbol is to it.
+    """
     return factors.return_factors(_candles(spark, data_dir))
 
 
 def garch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model of volatility clustering for every symbol, and its next minute's volatility."""
+    """A GARCH(1,1) model per symbol, with the volatility that it expects next.
+
+    Alpha is how sharply volatility reacts to a shock, and beta how slowly it fades.
+    """
     return garch.fit_garch(_candles(spark, data_dir))
 
 
 def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's minutes ranked by how far they depart from its normal mix of activity."""
+    """Each symbol's minutes, ranked by how unusual their activity was for that symbol.
+
+    Trades, book changes, quotes and liquidations are judged together, and `main_cause` says where
+    to look first.
+    """
     topics = read_each_topic(spark, data_dir)
     activity = anomalies.minute_activity(
         feeds.trades(topics["trade"]),
@@ -68,7 +92,11 @@ def market_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spoofing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whale-sized book levels that vanished untraded as the price came near, ranked per day."""
+    """Large orders that were withdrawn, unfilled, just as the market came towards them.
+
+    That is how an order behaves that was only placed to mislead. Ranked per day, for a person to
+    review.
+    """
     levels = feeds.levels(read_topic(spark, data_dir, "depth"))
     return spoofing.spoofing_suspects(levels, feeds.trades(read_topic(spark, data_dir, "trade")))
 

@@ -12,42 +12,68 @@ logger = logging.getLogger(__name__)
 
 
 def stream_depth_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first listed bid and ask price of every order-book message."""
+    """The bid and ask that head each order-book message, one row per record.
+
+    A cheap sign of life from the feed. For the best prices see `book_top_1m`.
+    """
     return replay(spark, data_dir, ingest.depth_top, batches=1)
 
 
 def stream_exchange_klines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange's own candle messages as typed rows, open and closed alike."""
+    """Every update of the exchange's candles, one row per record.
+
+    Shows a candle as it forms, to watch beside ours.
+    """
     return replay(spark, data_dir, ingest.exchange_klines, batches=1)
 
 
 def stream_closed_klines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exchange's candles as they close."""
+    """The exchange's closing messages alone, one row per record.
+
+    Only a closed candle is fit to compare with ours. Restated ones appear again.
+    """
     return replay(spark, data_dir, ingest.closed_klines, batches=1)
 
 
 def stream_feed_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mixed topic split into one typed table per kind of feed, counted per day."""
+    """Daily counts of the typed tables into which the mixed topic has been split.
+
+    Readers of one feed then need not parse the others. Records of unknown feeds keep their bytes.
+    """
     return replay(spark, data_dir, ingest.feed_fanout, batches=1)
 
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades without the copies that producer retries left."""
+    """Each distinct trade message once.
+
+    Trades have no id, so identical bytes are the only safe sign of a retry.
+    """
     return replay(spark, data_dir, ingest.distinct_trades)
 
 
 def stream_candles_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute candles, updated as trades arrive."""
+    """The live minute candles after the last batch.
+
+    Every message with a trade time counts, however late, and each batch writes only the candles
+    that it changed.
+    """
     return replay(spark, data_dir, candles.live_candles)
 
 
 def stream_candle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles from one minute to one day, all kept current from one trade stream."""
+    """The live candles of five intervals, up to a day, after the last batch.
+
+    One pass over the trades feeds them all, so they never disagree with each other.
+    """
     return replay(spark, data_dir, candles.candle_rollup)
 
 
 def stream_candles_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each minute candle once, when it is final; untimely trades are set aside and counted."""
+    """The minute candles that can no longer change, each written once.
+
+    For readers that cannot take corrections. Trades more than two minutes off their record's time
+    are set aside, and their number is logged.
+    """
     settings = replay_settings(spark, data_dir)
     final = replay_in_time_order(spark, data_dir, candles.final_candles, "trade", settings)
     untimely = spark.read.schema("symbol string").parquet(f"{settings.output}/untimely")
@@ -56,57 +82,93 @@ def stream_candles_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse table after streamed minute candles have been upserted over its history."""
+    """The warehouse's candles after the trade stream has been loaded over the stored history.
+
+    One row per symbol and minute; `origin` says which of the two it came from.
+    """
     history = read_table(spark, data_dir, "candle_history")
     return replay(spark, data_dir, candles.warehouse, history=history)
 
 
 def stream_sliding_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sliding five-minute window of every symbol, with moves of one percent flagged."""
+    """High, low and average price over five minutes, starting at every minute.
+
+    `is_alert` marks a span of one percent. Overlapping windows catch the moves that straddle a
+    candle's border.
+    """
     return replay(spark, data_dir, candles.sliding_moves)
 
 
 def stream_reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The disagreements between live candles and the exchange's that remain open."""
+    """The minutes in which our candle and the exchange's still disagree after the last batch.
+
+    Either side may come first, and an alert goes away once a later message settles it.
+    """
     return replay(spark, data_dir, candles.reconcile_alerts)
 
 
 def stream_whale_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for every trade worth 100,000 or more."""
+    """An alert for every trade worth 100,000 or more, with the taker's side.
+
+    The job keeps no state, so an alert leaves with the batch that brought its trade.
+    """
     return replay(spark, data_dir, market.whale_alerts, batches=1)
 
 
 def stream_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per symbol with its last trade, best quote and mark price."""
+    """A dashboard's table: the newest trade, quote and mark price of each symbol.
+
+    Newest is by the messages' own times, so a straggler cannot turn the clock back.
+    """
     return replay(spark, data_dir, market.market_state)
 
 
 def stream_book_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price levels that are live after all depth changes."""
+    """The order book as a table, after the last batch: one row per price with a quantity.
+
+    A message sets a level's quantity outright, and 0 deletes it.
+    """
     return replay(spark, data_dir, market.book_levels)
 
 
 def stream_liquidation_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts of three or more liquidations with pauses of at most 30 seconds."""
+    """Three or more liquidations in a row, at most 30 seconds apart.
+
+    Forced orders move the price and so force more. One row per cascade, finished or not.
+    """
     return replay(spark, data_dir, market.liquidation_cascades)
 
 
 def stream_liquidation_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each liquidation with its symbol's trading of the next ten seconds."""
+    """How the market absorbed each liquidation: its symbol's trades of the next ten seconds.
+
+    One row per liquidation, whichever of the two streams was ahead.
+    """
     return replay(spark, data_dir, market.liquidation_trades)
 
 
 def stream_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages and bytes per second on every topic, with the running total."""
+    """The load on each topic, in records and bytes for every second that had any.
+
+    For sizing brokers and jobs. `total_messages` is the topic's count so far.
+    """
     return replay(spark, data_dir, health.message_rates)
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silences of more than three minutes in a symbol's feed, ended or still lasting."""
+    """Stretches of over three minutes without a message for a symbol on a topic.
+
+    A collector that is cut off just stops, and nothing else would show it. `resumed_at` is null
+    while the silence lasts.
+    """
     return replay(spark, data_dir, health.feed_outages)
 
 
 def launch_and_restart_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: what the main jobs read and hold after resumed, idle and clean starts."""
+    """A restart drill for the three main jobs: records read and rows held in each phase.
+
+    Each job is stopped halfway and resumed, started with nothing new, and given a clean start. All
+    three phases must leave the same rows.
+    """
     topics = {"depth": "depth", "kline": "kline", "preprocess": "trade"}
     return restart_drill(spark, data_dir, topics)

@@ -18,34 +18,63 @@ FIRST_ARCHIVE_RUN = datetime(2024, 3, 1, 0, 2, tzinfo=timezone.utc)
 
 
 def topic_peek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten messages of each topic, as text."""
+    """The ten records at the head of each topic, unparsed.
+
+    The first check when a job reads nothing: is there data, and does it look right?
+    """
     return union_all(topics.peek(read_table(spark, data_dir, f"{name}_topic")) for name in TOPICS)
 
 
 def topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start and end offset, size and share of the load for every partition."""
+    """The extent and weight of each partition.
+
+    Records are keyed by symbol, so `topic_share` shows when one busy symbol overloads a partition.
+    """
     return topics.partition_stats(read_all_topics(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges lost from each topic, which streaming jobs pass over silently."""
+    """Holes in each partition's offsets, with the times on either side.
+
+    Streaming jobs carry on over lost records without a word. This says what they did not get.
+    """
     return topics.offset_gaps(read_all_topics(spark, data_dir))
 
 
+def symbol_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that have changed partition, which breaks the order of their messages.
+
+    One row per topic, symbol and partition, for symbols with more than one.
+    """
+    return topics.key_moves(read_all_topics(spark, data_dir))
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each consumer group is behind the end of every partition it reads."""
+    """Where each consumer group stands in each partition, by its latest commit.
+
+    `status` tells plain lag from the cases that need a person: an expired commit, a position past
+    the end, or records that were deleted unread.
+    """
     commits = read_table(spark, data_dir, "group_commits")
     return topics.consumer_lag(commits, read_all_topics(spark, data_dir))
 
 
 def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag in offsets and in time at every commit, to see when a job began to fall behind."""
+    """What the lag was at the moment of each commit.
+
+    One row per commit with an offset: the records then outstanding, and how long the oldest had
+    waited. Plotted over time, it dates the start of a backlog.
+    """
     commits = read_table(spark, data_dir, "group_commits")
     return topics.lag_history(commits, read_all_topics(spark, data_dir))
 
 
 def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write good and unusable records apart, and list the unusable ones with the reason."""
+    """The records that no job can use, each with its first fault.
+
+    Every record is written below `output` with its bytes unchanged, as good or in quarantine, so
+    that bad ones can be studied and replayed. The counts per topic are logged.
+    """
     output = output or scratch_folder(spark, "validated")
     validation = validate_topics(read_each_topic(spark, data_dir), output)
     for topic, good, bad in validation.counts.collect():
@@ -55,12 +84,20 @@ def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wrong keys, odd symbols, misrouted feeds and producer retries per topic and day."""
+    """Daily counts of the mistakes that collectors make, per topic.
+
+    Keys and stream names that disagree with the symbol break ordering and routing, and retries
+    inflate volumes.
+    """
     return quality.envelope_audit(union_all(read_each_topic(spark, data_dir).values()))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types each feed really sends, and since when."""
+    """An inventory of the payload fields that each feed has sent, by JSON type.
+
+    One row per topic, feed, field and type, with its first and last sighting. A new or retyped
+    field shows here before it turns a column null.
+    """
     return quality.schema_drift(union_all(read_each_topic(spark, data_dir).values()))
 
 
@@ -70,7 +107,11 @@ def topic_archive(
     output: str | None = None,
     first_run_until: datetime = FIRST_ARCHIVE_RUN,
 ) -> DataFrame:
-    """Archive the oldest records first, then all that are still lacking; return the manifest."""
+    """The manifest of an archive that has been filled in two overlapping runs.
+
+    The broker forgets records after a week, and the archive keeps them for replays. The first run
+    takes the records before `first_run_until`; the second is offered all and adds only the rest.
+    """
     records = read_all_topics(spark, data_dir)
     archive = Archive(spark, output or scratch_folder(spark, "archive"))
     archive.add(records.where(F.col("msg_ts") < F.lit(first_run_until)))

@@ -7,47 +7,78 @@ from wickwork.sources.tables import read_topic
 
 
 def whale_volume_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly whale volume per symbol, by side and as a share of all turnover."""
+    """How much of each hour's turnover came from trades worth 100,000 or more.
+
+    One row per symbol and hour with trades. The split by side shows which way large money leans.
+    """
     return whales.hourly_volume(_trades(spark, data_dir))
 
 
 def whale_relative_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades worth at least twenty times the mean of their symbol's last hundred."""
+    """Trades worth at least twenty times the mean of their symbol's last hundred.
+
+    A fixed threshold never fires in a thin market and always does in a deep one.
+    """
     return whales.relative_size(_trades(spark, data_dir))
 
 
 def whale_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Large orders that were filled as a quick run of smaller trades on one side."""
+    """Whale orders in disguise: rapid trades on one side that add up to 100,000 or more.
+
+    A large order fills against many resting ones, and none of its pieces may be large. One row per
+    run, which a pause over 100 ms or the other side ends.
+    """
     return whales.sweeps(_trades(spark, data_dir))
 
 
 def whale_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the price moved within 1, 10, 60 and 300 seconds of each whale trade."""
+    """The last price within 1, 10, 60 and 300 seconds of each whale trade.
+
+    One row per whale and horizon. `impact_bps` is positive if the price went the whale's way, which
+    suggests that it knew something.
+    """
     return whales.price_impact(_trades(spark, data_dir))
 
 
 def taker_flow_1m(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume-weighted price and takers' buying and selling, per minute and through the day."""
+    """Who crossed the spread, and at what average price: per minute and since midnight.
+
+    The day's volume-weighted price is the usual yardstick for an execution.
+    """
     return flow.taker_flow(_trades(spark, data_dir))
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's busiest price and the band that holds the middle 70 percent of the volume."""
+    """Where in price each symbol's day was traded.
+
+    Gives the price with most volume and those at 15, 50 and 85 percent of it, which traders read as
+    support and resistance.
+    """
     return flow.volume_profile(_trades(spark, data_dir))
 
 
 def trade_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each candidate wait for late trades would lose, to choose a job's lateness limit."""
+    """The trades, candles and turnover lost at each of eight lateness limits.
+
+    A limit trades completeness for memory. This shows the price before one is set.
+    """
     return flow.disorder_profile(_trades(spark, data_dir))
 
 
 def approx_whale_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each symbol's trade value, to set whale thresholds that suit it."""
+    """Estimated percentiles of trade value, one row per symbol.
+
+    A high percentile makes an alert threshold that fires equally often in every market.
+    """
     return sketches.size_percentiles(_trades(spark, data_dir))
 
 
 def approx_frequent_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order sizes that recur unusually often, a sign of a large order worked in equal slices."""
+    """Quantities that make up more than about 1.5 percent of a symbol's trades.
+
+    Execution algorithms slice an order evenly and leave this trace. Counts are estimates, for
+    symbols with a hundred trades or more.
+    """
     return sketches.frequent_sizes(_trades(spark, data_dir))
 
 

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A cell is made of 2**3 cells of the level below.
-_FAN_OUT_BITS = 3
-
 
 def aggregate_covering(
     points: DataFrame, spans: DataFrame, key: str, aggregates: Sequence[Column], last_point: int
@@ -17,46 +14,34 @@ def aggregate_covering(
     Points have `at`, from 1 to `last_point`. Spans have `start` and an excluded `stop`, null if
     they never end. `aggregates` must also merge their own output, as `sum("n").alias("n")` does.
 
-    The axis is tiled with cells of length 1, 8, 64 and so on. A span is filed under the few cells
-    that tile it, and a point asks the one cell of each length that holds it. Work therefore grows
-    with the logarithm of a span's length, not with the number of points it covers.
+    The axis is tiled with cells of length 1, 2, 4 and so on, numbered as the nodes of a binary
+    tree. A span is filed under the few cells that tile it, and a point asks the one cell of each
+    length that holds it. Work therefore grows with the logarithm of a span's length, not with the
+    number of points it covers.
     """
-    shifts = range(0, max(last_point.bit_length(), 1), _FAN_OUT_BITS)
-    axis_end = 1 << (shifts[-1] + _FAN_OUT_BITS)
-    shift = F.explode(F.array(*map(F.lit, shifts)))
+    levels = max(last_point.bit_length(), 1)
+    first_leaf = 1 << levels
+
+    def cell(place: Column) -> Column:
+        return F.call_function("shiftright", place + first_leaf, F.col("_level"))
+
+    # At each level, a span takes the cells at its two ends whose parent it does not cover.
+    first, stop = cell(F.col("start") - 1) + 1, cell(F.col("stop"))
+    ends = F.array(F.when(first % 2 == 1, first), F.when(stop % 2 == 1, stop - 1))
+    level = F.explode(F.lit(list(range(levels))))
     cells = (
-        spans.withColumn("stop", F.coalesce("stop", F.lit(axis_end)))
-        .withColumn("_shift", shift)
-        .withColumn("_run", F.explode(_runs_of_cells()))
-        .where(F.col("_run.first") <= F.col("_run.last"))
-        .withColumn("_cell", F.explode(F.sequence("_run.first", "_run.last")))
-        .groupBy("_cell", "_shift", key)
+        spans.withColumn("stop", F.coalesce("stop", F.lit(first_leaf)))
+        .withColumn("_level", level)
+        .where(first < stop)
+        .withColumn("_cell", F.explode(ends))
+        .dropna(subset=["_cell"])
+        .groupBy("_cell", key)
         .agg(*aggregates)
     )
     return (
-        points.withColumn("_shift", shift)
-        .withColumn("_cell", _cell_of(F.col("at")))
-        .join(cells, ["_cell", "_shift", key], "left")
+        points.withColumn("_level", level)
+        .withColumn("_cell", cell(F.col("at")))
+        .join(cells, ["_cell", key], "left")
         .groupBy("at", key)
         .agg(*aggregates)
     )
-
-
-def _cell_of(place: Column) -> Column:
-    return F.call_function("shiftright", place, F.col("_shift"))
-
-
-def _runs_of_cells() -> Column:
-    """At one level, the cells at a span's ends that it covers but whose parent it does not."""
-
-    def parent_start(cell: Column) -> Column:
-        return F.shiftleft(F.shiftright(cell, _FAN_OUT_BITS), _FAN_OUT_BITS)
-
-    def run(first: Column, stop: Column) -> Column:
-        return F.struct(first.alias("first"), (stop - 1).alias("last"))
-
-    first = _cell_of(F.col("start") - 1) + 1
-    stop = _cell_of(F.col("stop"))
-    parents_first = parent_start(first + (1 << _FAN_OUT_BITS) - 1)
-    parents_stop = F.greatest(parent_start(stop), parents_first)
-    return F.array(run(first, F.least(parents_first, stop)), run(parents_stop, stop))

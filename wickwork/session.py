@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
+# Unlike the default INT96, this type has the statistics that let time filters skip data.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 DEFAULT_CONF = {
+    **SKIPPABLE_TIMES,
     "spark.ui.enabled": "false",
     # Results never depend on the session's zone; UTC only makes printed times match them.
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has the statistics that let time filters skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,11 +1,19 @@
 """Folders on any file system that Spark can reach, and scratch space that executors share."""
 
 import tempfile
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Usage(NamedTuple):
+    """A size in bytes and a number of files."""
+
+    size: int
+    files: int
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under `spark.checkpoint.dir`, removed when the application ends."""
     path = f"{_scratch_root(spark).rstrip('/')}/wickwork-{label}-{uuid4().hex}"
@@ -27,6 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -53,12 +66,13 @@ def numbered(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(number) for prefix, _, number in pairs if prefix == label)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file or of all that a folder holds, 0 if it does not exist."""
+def usage(spark: SparkSession, path: str) -> Usage:
+    """What a file or folder holds, nothing if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
+        return Usage(0, 0)
+    summary = file_system.getContentSummary(location)
+    return Usage(summary.getLength(), summary.getFileCount())
 
 
 def make(spark: SparkSession, path: str) -> None:
@@ -78,11 +92,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -80,7 +80,7 @@ class ReplaySource(FileSource):
         per_batch = min(ceil(len(rows.inputFiles()) / self.batches), MAX_FILES_PER_REPLAY_BATCH)
         stream = FileSource(data_dir).stream_table(spark, name, intake_cap or per_batch)
         if name.endswith("_topic"):
-            return spread(stream, table_path(self.data_dir, name))
+            return spread(stream, table_path(self.data_dir, name), self.batches)
         return stream
 
 

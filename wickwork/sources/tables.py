@@ -63,16 +63,17 @@ def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_table(spark, data_dir, f"{topic}_topic") for topic in TOPICS)
 
 
-def spread(records: DataFrame, path: str) -> DataFrame:
-    """Deal the records out if the table at `path` is too small for Spark to give every core a part.
+def spread(records: DataFrame, path: str, batches: int = 1) -> DataFrame:
+    """Deal records out if their table, read in `batches`, is too small to give every core a part.
 
     Decoding costs far more than this shuffle. Larger tables are left as they are.
     """
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = folders.size_in_bytes(spark, path)
+    size, files = folders.usage(spark, path)
+    splits = max(files, size // _SMALLEST_FILE_SPLIT) // batches
     parts = min(size // _MIN_BYTES_PER_TASK, cores)
-    if parts < 2 or size >= cores * _SMALLEST_FILE_SPLIT:
+    if parts <= max(splits, 1):
         return records
     return records.repartition(parts, "partition_id", "msg_offset")
 

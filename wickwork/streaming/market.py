@@ -101,6 +101,7 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
 
     A join of the two streams would hold every trade in state and emit every matching pair. Instead
     both are logged by date, and each batch recomputes just the liquidations that it can affect.
+    With time cut into slots of one `span`, these lie in a new trade's slot or the one before.
     """
     liquidations = feeds.liquidations(runner.read("other")).select(
         *RECORD_ID, "symbol", F.col("msg_ts").alias("event_ts"), "price"
@@ -131,13 +132,14 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
         fresh = log.versions([batch_id])
-        dates = {row.event_date for row in fresh.select("event_date").distinct().collect()}
+        dates, first_slot = fresh.agg(F.collect_set("event_date"), F.min(slot)).first()
         nearby_dates = {date + days * DAY for date in dates for days in (-1, 0, 1)}
-        nearby = log.read().where(F.col("event_date").isin(*nearby_dates))
+        is_nearby = F.col("event_date").isin(*nearby_dates) & (slot >= (first_slot or 0) - 1)
+        nearby = log.read().where(is_nearby)
         touched = in_slots(nearby.where(~is_trade), fresh, F.when(is_trade, slot - 1))
         with cached(touched):
-            recent = nearby.where(is_trade & (F.col("event_ts") >= earliest(touched, "event_ts")))
-            table.upsert(matches(touched, in_slots(recent, touched, slot + 1)), batch_id)
+            their_trades = in_slots(nearby.where(is_trade), touched, slot + 1)
+            table.upsert(matches(touched, their_trades), batch_id)
 
     runner.each_batch("matches", events, write, table.log)
     return table.read

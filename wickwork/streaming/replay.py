@@ -17,6 +17,14 @@ STATEFUL_BATCHES = 3
 
 _INPUT_BYTES_PER_STATE_PARTITION = 2 * 2**20
 _MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE = 256 * 2**20
+# On a local disk, the default checkpoint writer starts a process for every file that it renames.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def replay(
@@ -88,12 +96,14 @@ def restart_drill(spark: SparkSession, data_dir: str, topics: Mapping[str, str])
 
 def replay_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
     """Settings for one pass over all records into scratch space, with state sized to the input."""
-    size = sum(folders.size_in_bytes(spark, table_path(data_dir, f"{t}_topic")) for t in TOPICS)
+    size = sum(folders.usage(spark, table_path(data_dir, f"{t}_topic")).size for t in TOPICS)
     most = max(spark.sparkContext.defaultParallelism, size // 2**28)
     partitions = min(ceil(size / _INPUT_BYTES_PER_STATE_PARTITION) or 1, most)
     conf = {"spark.sql.shuffle.partitions": str(partitions)}
     if size <= _MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE:
         conf[STATE_STORE] = IN_MEMORY_STATE
+    if folders.is_local(spark):
+        conf |= _LOCAL_CHECKPOINTS
     folder = folders.scratch_folder(spark, "stream")
     return StreamSettings(
         f"{folder}/output", f"{folder}/progress", start="earliest", until_drained=True, conf=conf

@@ -1,5 +1,6 @@
 """What all streaming jobs share: settings, sources, checkpoints and exactly-once outputs."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickwork.functions.clock import SECOND, interval_text, shift
-from wickwork.session import scoped_conf
+from wickwork.session import SKIPPABLE_TIMES, scoped_conf
 from wickwork.sinks import folders
 from wickwork.sinks.jdbc import JdbcTable
 from wickwork.sinks.tables import DELETED, BatchLog, KeyedTable, no_rows
 from wickwork.sources.files import FileSource
 from wickwork.sources.kafka import Broker
 
+logger = logging.getLogger(__name__)
+
 Result = Callable[[], DataFrame]
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -24,6 +27,7 @@ ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 STREAM_CONF = {
+    **SKIPPABLE_TIMES,
     STATE_STORE: ON_DISK_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -69,6 +73,7 @@ class JobRunner:
         self.source = source
         self.settings = settings
         self.queries: list[StreamingQuery] = []
+        self._logged_batches: dict[str, int] = {}
         self._resumes = folders.exists(spark, f"{settings.progress}/queries")
 
     def read(self, topic: str, default_start: str = "latest") -> DataFrame:
@@ -179,15 +184,16 @@ class JobRunner:
         self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_once))
 
     def start(self, name: str, writer: DataStreamWriter, default_trigger: str = "1 minute") -> None:
-        """Start a query with its own checkpoint."""
+        """Start a query with its own checkpoint, which also names it."""
         settings = self.settings
         if settings.until_drained:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=settings.trigger or default_trigger)
         checkpoint = f"{settings.progress}/queries/{name}"
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
         with scoped_conf(self.spark, {**STREAM_CONF, **settings.conf}):
-            self.queries.append(writer.start(checkpointLocation=checkpoint))
+            self.queries.append(writer.start())
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
@@ -195,6 +201,8 @@ class JobRunner:
             running = self.queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if logger.isEnabledFor(logging.INFO):
+                    self._log_progress()
         finally:
             self.stop()
 
@@ -203,6 +211,24 @@ class JobRunner:
         for query in self.queries:
             query.stop()
 
+    def _log_progress(self) -> None:
+        """Log each query's newest batch once: its size and pace, its state and what it left out."""
+        for query in self.queries:
+            batch = query.lastProgress
+            if batch is None or self._logged_batches.get(query.name) == batch.batchId:
+                continue
+            self._logged_batches[query.name] = batch.batchId
+            logger.info(
+                "%s: batch %d, %d records at %.0f/s, %d state rows, %d behind the watermark, %s",
+                query.name,
+                batch.batchId,
+                batch.numInputRows,
+                batch.processedRowsPerSecond,
+                sum(state.numRowsTotal for state in batch.stateOperators),
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+                {label: counts["rows"] for label, counts in batch.observedMetrics.items()},
+            )
+
     def _path(self, name: str) -> str:
         if self.settings.output is None:
             raise ValueError("this job keeps tables and needs an output folder")
