@@ -48,6 +48,21 @@ def test_numbers(spark):
     assert values(spark, json_fields.number, list(expected)) == expected
 
 
+def test_what_a_bare_cast_would_take_is_no_number(spark):
+    readable = {'"+1"': 1, '".5"': 0.5, '"5."': 5, f'"0.{"0" * 400}"': 0, f'"1{"0" * 308}"': 1e308}
+    unreadable = ['"1 "', '"1\\n"', '"1f"', '"0x1p3"', '"-Infinity"', '"-"', '"."', '"1e"']
+    expected = readable | dict.fromkeys([*unreadable, f'"{"9" * 309}"'])
+    assert values(spark, json_fields.number, list(expected)) == expected
+
+
+def test_a_quoted_or_oversized_count_leaves_its_neighbours_readable(spark):
+    documents = [f'{{"d": {{"n": {n}, "p": "2"}}, "s": "a"}}' for n in ('"7"', 2**70, "[1]", 1.5)]
+    fields = {"n": json_fields.count("d.n"), "p": json_fields.number("d.p")}
+    rows = read(spark, documents, **fields, s=json_fields.text("s"))
+    assert [row["n"] for row in rows] == [7, None, None, None]
+    assert {(row["p"], row["s"]) for row in rows} == {(2, "a")}
+
+
 def test_counts(spark):
     readable = {"7": 7, '"007"': 7, "0": 0, str(2**63 - 1): 2**63 - 1}
     expected = readable | dict.fromkeys([str(2**63), "-1", '"+1"', "1.0", "1e3", '"1 "', "true"])
@@ -91,6 +106,7 @@ def test_a_default_stands_in_for_an_absent_key_only(spark):
 
 def test_json_text_keeps_any_value(spark):
     spellings = ['{"z": [1, 2.5], "a": null}', "null", '"12"', "12", '"青\\n"', "[]", "false"]
+    spellings += [json.dumps('{"a": 1}'), '"{\\u0022a\\u0022: 1}"', '"{}"', '{"a": "\\""}']
     found = values(spark, json_fields.json_text, spellings)
     assert list(map(json.loads, found.values())) == list(map(json.loads, spellings))
 

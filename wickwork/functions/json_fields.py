@@ -4,7 +4,8 @@ A document has fields only if it is one whole JSON object in UTF-8. A field that
 the wrong kind is null and does not spoil the others. Keys are case-sensitive.
 
 `from_json` does the work. The few things it cannot tell (5 from "5", null from absent) are settled
-by a second look through a variant, evaluated only for the rows that leave room for doubt.
+by a second look through a variant, evaluated only for the rows that leave room for doubt. The
+readings are SQL text, which Spark takes in far faster than hundreds of `Column` calls.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,170 +18,195 @@ from pyspark.sql import functions as F
 YEAR_2100_MS = 4_102_444_800_000
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-# Too short to overflow, which spares nearly every number a second conversion.
-_EVERYDAY_DECIMAL = r"\A-?\d{1,30}+(?:\.\d++)?\z"
 _DIGITS = r"\A\d++\z"
+_MAX_FINITE_DIGITS = 308
 # How from_json spells values that are no JSON strings when it is asked for a string.
 _LIKE_NON_STRING = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
 _WHITE_SPACE = " \t\r\n"
 _END_MARK = "_end_of_document"
 _ERRORS = "_unparsed_document"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _ERRORS,
-}
+_HAS_ERRORS = f"_parsed.{_ERRORS} IS NOT NULL"
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', '{_ERRORS}')"""
 
 
 class Field(NamedTuple):
-    """A dotted path, the type it is parsed as, and a reader of (parsed value, exact variant)."""
+    """A dotted path, the type that it is parsed as, and the SQL that reads the final value."""
 
     path: str
     parsed_as: str
-    read: Callable[[Column, Column], Column]
+    reading: str
+    default: Column | None = None
 
     def if_absent(self, default: Column) -> "Field":
         """The same field with a default for a missing key. A key set to null stays null."""
-
-        def read(parsed: Column, exact: Column) -> Column:
-            return F.coalesce(self.read(parsed, exact), F.when(exact.isNull(), default))
-
-        return self._replace(read=read)
+        return self._replace(default=default)
 
 
 def text(path: str) -> Field:
     """A JSON string, unchanged."""
-
-    def read(parsed: Column, exact: Column) -> Column:
-        return F.when(~parsed.rlike(_LIKE_NON_STRING) | _casts_to(exact, "binary"), parsed)
-
-    return Field(path, "string", read)
+    word = _parsed(path)
+    # Most texts start with a letter, and comparisons see that faster than the pattern does.
+    reading = f"""CASE
+        WHEN {word} IS NULL OR {_starts_in(word, "A", "Z")} THEN {word}
+        WHEN {_starts_in(word, "a", "z")} AND {word} NOT IN ('true', 'false') THEN {word}
+        WHEN {word} NOT RLIKE r'{_LIKE_NON_STRING}' THEN {word}
+        ELSE {_exact_string(path)} END"""
+    return Field(path, "string", reading)
 
 
 def number(path: str) -> Field:
     """A finite decimal, sent as JSON string or number, as a double."""
-    return Field(path, "string", lambda parsed, _: to_number(parsed))
+    return Field(path, "string", _number(_parsed(path)))
 
 
-def count(path: str) -> Field:
-    """Digits only, sent as JSON string or number, within 64 bits."""
-    return Field(path, "string", lambda parsed, _: _to_count(parsed))
+def count(path: str, most: int = 2**63 - 1) -> Field:
+    """Digits only, sent as JSON string or number, up to `most`."""
+    plain = _parsed(path)
+    quoted = f"try_cast(regexp_substr({_exact_string(path)}, r'{_DIGITS}') AS bigint)"
+    reading = f"""CASE
+        WHEN {plain} >= 0 AND {plain} <= {most} THEN {plain}
+        WHEN {_HAS_ERRORS} AND {quoted} <= {most} THEN {quoted} END"""
+    return Field(path, "bigint", reading)
 
 
 def time(path: str) -> Field:
     """A count of epoch milliseconds before the year 2100, as a timestamp."""
-
-    def read(parsed: Column, _: Column) -> Column:
-        return F.when(_to_count(parsed) < YEAR_2100_MS, F.timestamp_millis(parsed.try_cast("long")))
-
-    return Field(path, "string", read)
+    millis = count(path, YEAR_2100_MS - 1)
+    return millis._replace(reading=f"timestamp_millis({millis.reading})")
 
 
 def flag(path: str) -> Field:
     """JSON true or false."""
-    return Field(path, "boolean", lambda parsed, _: parsed)
+    return Field(path, "boolean", _parsed(path))
 
 
 def nested_list(path: str) -> Field:
     """A list of lists with their items as text. An entry that is no list is null."""
     shape = "array<array<string>>"
-    return Field(path, shape, lambda parsed, exact: F.coalesce(parsed, exact.try_cast(shape)))
+    reading = f"coalesce({_parsed(path)}, if({_HAS_ERRORS}, {_exact(path, shape)}, NULL))"
+    return Field(path, shape, reading)
 
 
 def members(path: str) -> Field:
     """An object as a map from key to variant."""
-    return Field(path, "map<string,variant>", lambda parsed, _: parsed)
+    return Field(path, "map<string,variant>", _parsed(path))
 
 
 def json_text(path: str) -> Field:
     """Any value as JSON text, keys in the order sent. Null only if the key is absent."""
-
-    def read(parsed: Column, exact: Column) -> Column:
-        unquoted = parsed.isNull() | _casts_to(exact, "binary")
-        return F.when(unquoted, F.to_json(exact)).otherwise(parsed)
-
-    return Field(path, "string", read)
+    value = _parsed(path)
+    # A JSON string cannot hold a quotation mark unless the document has a backslash, character 92.
+    reading = f"""CASE
+        WHEN contains({value}, '"') AND NOT contains(_body, chr(92)) THEN {value}
+        WHEN {value} IS NOT NULL AND {_exact_string(path)} IS NULL THEN {value}
+        ELSE to_json({_exact(path)}) END"""
+    return Field(path, "string", reading)
 
 
 def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add `is_object` and one column per field, read from the text or bytes in `source`."""
-    body, parsed = F.col("_body"), F.col("_parsed")
-    values = (
-        field.read(_descend(parsed, field.path), exact_value("_body", field.path)).alias(name)
-        for name, field in fields.items()
-    )
+    values = (_read(field).alias(name) for name, field in fields.items())
     found = F.struct(F.lit(1).alias("is_object"), *values)
-    if_whole = F.when(_is_whole_object(body, parsed), found)
     return (
-        rows.select("*", F.col(source).cast("string").alias("_body"))
-        .select("*", _parse(body, fields).alias("_parsed"))
-        .select("*", if_whole.alias("_values"))
+        rows.selectExpr("*", f"cast({source} AS string) AS _body")
+        .selectExpr("*", f"{_parse(fields)} AS _parsed")
+        .select("*", F.when(F.expr(_is_whole_object()), found).alias("_values"))
         # Filters cannot pass a generator. Without one, each would get its own copy of the parse.
-        .select(*rows.columns, F.inline(F.array("_values")))
-        .withColumn("is_object", F.col("is_object").isNotNull())
+        .selectExpr("* EXCEPT (_body, _parsed, _values)", "inline(array(_values))")
+        .withColumn("is_object", F.expr("is_object IS NOT NULL"))
     )
 
 
 def exact_value(source: str, path: str) -> Column:
     """The value at a path as a variant, SQL null if absent. Parses anew: keep it for rare rows."""
-    return F.try_variant_get(F.try_parse_json(F.col(source).cast("string")), f"$.{path}", "variant")
+    return F.expr(_exact(path, document=f"cast({source} AS string)"))
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: object, array, string, boolean, null or number."""
-    scalar_names = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean")))
+    """The JSON type of a variant: string, null, object, array, boolean or number."""
+
+    def casts_to(data_type: str) -> Column:
+        return F.try_variant_get(value, "$", data_type).isNotNull()
+
     return (
-        F.when(F.is_variant_null(value), "null")
-        .when(_casts_to(value, "struct<>"), "object")
-        .when(_casts_to(value, "array<struct<>>"), "array")
-        .when(
-            value.isNotNull(),
-            F.coalesce(F.try_element_at(scalar_names, F.schema_of_variant(value)), F.lit("number")),
-        )
+        F.when(casts_to("binary"), "string")
+        .when(F.is_variant_null(value), "null")
+        .when(casts_to("struct<>"), "object")
+        .when(casts_to("array<struct<>>"), "array")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
     )
 
 
-def to_number(spelling: Column) -> Column:
-    """The double that a text spells, or null unless it is a finite decimal."""
-    value = spelling.try_cast("double")
-    is_finite_decimal = spelling.rlike(_DECIMAL) & (F.abs(value) < float("inf"))
-    return F.when(spelling.rlike(_EVERYDAY_DECIMAL) | is_finite_decimal, value)
+def to_number(spelling: str) -> Column:
+    """The double spelt by a text, given as SQL; null unless that is a finite decimal."""
+    return F.expr(_number(spelling))
 
 
-def _to_count(spelling: Column) -> Column:
-    return F.when(spelling.rlike(_DIGITS), spelling.try_cast("long"))
+def _read(field: Field) -> Column:
+    value = F.expr(field.reading)
+    if field.default is None:
+        return value
+    return F.coalesce(value, F.when(F.expr(f"{_exact(field.path)} IS NULL"), field.default))
 
 
-def _casts_to(value: Column, data_type: str) -> Column:
-    """Whether a variant fits a type. Only JSON strings fit `binary`."""
-    return F.try_variant_get(value, "$", data_type).isNotNull()
+def _number(spelling: str) -> str:
+    # A bare cast also takes "1 ", "1d" and "0x1p3", but none of them once an exponent is added.
+    # That settles everyday numbers for a fraction of what the pattern costs.
+    is_short = f"octet_length({spelling}) <= {_MAX_FINITE_DIGITS}"
+    is_everyday = f"{_starts_in(spelling, '-', '9')} AND {is_short}"
+    value = f"try_cast({spelling} AS double)"
+    return f"""coalesce(
+        if({is_everyday}, try_cast({spelling} || 'e0' AS double), NULL),
+        if({spelling} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL))"""
 
 
-def _parse(body: Column, fields: Mapping[str, Field]) -> Column:
+def _starts_in(word: str, first: str, last: str) -> str:
+    """Whether a text starts with one of the characters from `first` to `last`."""
+    return f"({word} >= '{first}' AND {word} < '{chr(ord(last) + 1)}')"
+
+
+def _parsed(path: str) -> str:
+    return ".".join(["_parsed", *(f"`{_column_name(key)}`" for key in path.split("."))])
+
+
+def _exact(path: str, data_type: str = "variant", document: str = "_body") -> str:
+    return f"try_variant_get(try_parse_json({document}), '$.{path}', '{data_type}')"
+
+
+def _exact_string(path: str) -> str:
+    """The text at a path, null unless it is a JSON string: nothing else casts to bytes."""
+    return f"cast({_exact(path, 'binary')} AS string)"
+
+
+def _parse(fields: Mapping[str, Field]) -> str:
     tree: dict = {_END_MARK: "boolean", _ERRORS: "string"}
     for field in fields.values():
         *parents, leaf = field.path.split(".")
         reduce(lambda node, key: node.setdefault(key, {}), parents, tree)[leaf] = field.parsed_as
-    parsed = F.from_json(_with_end_mark(body), _struct_type(tree, str), _STRICT)
-    return parsed.cast(_struct_type(tree, _column_name))
+    trimmed = f"trim(TRAILING '{_WHITE_SPACE}' FROM _body)"
+    marked = f"coalesce({_with_end_mark('_body')}, {_with_end_mark(trimmed)})"
+    parsed = f"from_json({marked}, '{_struct_type(tree, str)}', {_STRICT})"
+    return f"cast({parsed} AS {_struct_type(tree, _column_name)})"
 
 
-def _with_end_mark(body: Column) -> Column:
+def _with_end_mark(document: str) -> str:
     """Put a member before the final brace. The parser ignores whatever follows the first value,
     so it reaches this member only if that value runs to the end of the text."""
-    trimmed = F.when(body.endswith("}"), body).otherwise(F.rtrim(body, F.lit(_WHITE_SPACE)))
-    without_brace = trimmed.cast("binary").substr(F.lit(1), F.octet_length(trimmed) - 1)
-    marked = F.concat(without_brace.cast("string"), F.lit(f',"{_END_MARK}":true}}'))
-    return F.when(trimmed.endswith("}"), marked)
+    opened = f"cast(substr(cast({document} AS binary), 1, octet_length({document}) - 1) AS string)"
+    return f"""if(endswith({document}, '}}'), {opened} || ',"{_END_MARK}":true}}', NULL)"""
 
 
-def _is_whole_object(body: Column, parsed: Column) -> Column:
+def _is_whole_object() -> str:
     # An error may be no more than a field of the wrong kind; a parse without fields tells.
-    valid_syntax = F.from_json(body, f"{_ERRORS} string", _STRICT)[_ERRORS].isNull()
-    is_empty_object = F.translate(body, _WHITE_SPACE, "") == "{}"
-    return F.when(
-        parsed[_END_MARK], F.is_valid_utf8(body) & (parsed[_ERRORS].isNull() | valid_syntax)
-    ).otherwise(is_empty_object)
+    has_valid_syntax = f"from_json(_body, '{_ERRORS} string', {_STRICT}).{_ERRORS} IS NULL"
+    return f"""CASE
+        WHEN _parsed.{_END_MARK}
+        THEN is_valid_utf8(_body) AND (NOT {_HAS_ERRORS} OR {has_valid_syntax})
+        ELSE translate(_body, '{_WHITE_SPACE}', '') = '{{}}' END"""
 
 
 def _struct_type(tree: dict, name_of: Callable[[str], str]) -> str:
@@ -194,7 +220,3 @@ def _struct_type(tree: dict, name_of: Callable[[str], str]) -> str:
 def _column_name(key: str) -> str:
     """A name that keeps keys like b and B apart, although Spark resolves names without case."""
     return "".join(f"^{letter}" if letter.isupper() else letter for letter in key)
-
-
-def _descend(document: Column, path: str) -> Column:
-    return reduce(lambda node, key: node[_column_name(key)], path.split("."), document)

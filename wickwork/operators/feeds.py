@@ -137,7 +137,7 @@ def first_listed_prices(records: DataFrame) -> DataFrame:
     """The first listed bid and ask of every depth record. They need not be the best prices."""
 
     def first_price(side: str) -> Column:
-        return json.to_number(F.get(F.get(side, 0), 0))
+        return json.to_number(f"get(get({side}, 0), 0)")
 
     return decode(records, DEPTH_FIELDS).select(
         *RECORD_ID,
@@ -167,8 +167,8 @@ def levels(records: DataFrame) -> DataFrame:
     """One row per changed price level; quantity 0 removes it. `entry_no` is its list position."""
     sides = F.explode(F.create_map(F.lit("bid"), "bids", F.lit("ask"), "asks"))
     amounts = F.struct(
-        json.to_number(F.get("entry", 0)).alias("price"),
-        json.to_number(F.get("entry", 1)).alias("quantity"),
+        json.to_number("get(entry, 0)").alias("price"),
+        json.to_number("get(entry, 1)").alias("quantity"),
     )
     message = ("symbol", "window_start", *MESSAGE_ORDER)
     return (
