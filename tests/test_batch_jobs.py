@@ -10,7 +10,10 @@ from wickwork.operators import feeds
 from wickwork.operators.candles import minute_candles
 from wickwork.operators.reconcile import exchange_minutes
 from wickwork.plans.candles import candles_all_intervals
+from wickwork.sinks.tables import read_output
+from wickwork.sources.archive import ArchiveSource
 from wickwork.sources.tables import SCHEMAS
+from wickwork.streaming.runner import JobRunner, StreamSettings
 
 
 def test_the_archive_holds_each_record_once_and_unchanged(spark, tmp_path):
@@ -28,6 +31,30 @@ def test_the_archive_holds_each_record_once_and_unchanged(spark, tmp_path):
     assert_same_rows(archive.records(), topic)
 
 
+def test_the_archive_finds_holes_at_the_edges_of_its_masks(spark, tmp_path):
+    offsets = [0, 62, 63, 64, 127, 2**32 + 63, 2**40]
+    rows = [(None, None, "trade", 0, offset, at(0), 0) for offset in offsets]
+    topic = frame(spark, SCHEMAS["trade_topic"], rows)
+    archive = Archive(spark, str(tmp_path))
+    archive.add(topic.where(f"msg_offset in (62, 127, {2**40})"))
+    archive.add(topic.where("msg_offset != 62"))
+    assert_same_rows(archive.records(), topic)
+
+
+def test_archived_days_are_read_and_streamed_alike(spark, tmp_path):
+    trades = records(spark, "trade", *(trade(ms, 1) for ms in (-1, 0, DAY - 1, DAY)))
+    Archive(spark, f"{tmp_path}/a").add(trades.union(records(spark, "other", Message(None))))
+    source = ArchiveSource(f"{tmp_path}/a", first_day=at(0).date(), last_day=at(0).date())
+    expected = trades.where("msg_offset in (1, 2)")
+    assert_same_rows(source.read(spark, "trade"), expected)
+
+    settings = StreamSettings(f"{tmp_path}/o", f"{tmp_path}/p", until_drained=True)
+    runner = JobRunner(spark, source, settings)
+    streamed = runner.append("records", runner.read("trade").union(runner.read("depth")))
+    runner.wait()
+    assert_same_rows(streamed(), expected)
+
+
 def test_catching_up_rebuilds_touched_candles_once(spark, tmp_path):
     messages = [trade(0, 1), trade(MINUTE, 2), trade(MINUTE + 1, 3), trade(1, 4, sent=DAY)]
     topic = records(spark, "trade", *messages)
@@ -40,6 +67,7 @@ def test_catching_up_rebuilds_touched_candles_once(spark, tmp_path):
     assert rebuilt(topic.where("msg_offset < 3")) == [(at(MINUTE), 2, 3, 1)]
     assert rebuilt(topic) == [(at(0), 1, 4, 1)]
     assert rebuilt(topic) == []
+    assert tuples_of(read_output(spark, f"{tmp_path}/candles"), "close") == [(3,), (4,)]
 
 
 def test_good_and_quarantined_records_add_up(spark, tmp_path):
@@ -71,6 +99,9 @@ def test_repairing_again_changes_no_row(spark, tmp_path):
     assert [row[1:] for row in found] == outcomes
     assert table.log.read_last().isEmpty()
 
+    repair.store_unverified(minute_candles(ours), str(tmp_path))
+    assert tuples_of(table.read(), "window_start", "close", "outcome") == found
+
 
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     data, output = Landing(tmp_path / "data"), str(tmp_path / "candles")

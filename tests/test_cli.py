@@ -3,16 +3,18 @@
 import pytest
 
 from tests.comparison import tuples_of
-from tests.market import Landing, at, trade
+from tests.market import Landing, at, kline, trade
 from wickwork import cli
 
 
 @pytest.fixture
 def data(spark, tmp_path, monkeypatch) -> str:
-    monkeypatch.setattr(cli, "create_session", lambda **_: spark)
+    monkeypatch.setattr(cli.shared, "create_session", lambda **_: spark)
     landing = Landing(tmp_path / "data")
     landing.publish("trade", trade(0, 10, 1), trade(1, 20, 3))
     landing.add("group_commits", [(1, "readers", "trade", 0, 1, at(0))])
+    landing.publish("kline", kline(0, [10, 25, 10, 25, 5]))
+    landing.add("candle_history", [(1, at(0), "AAA", 1.0, 1.0, 1.0, 1.0, 4.0, 2)])
     return landing.path
 
 
@@ -47,6 +49,42 @@ def test_topic_reports(data, tmp_path, capsys):
         assert text in capsys.readouterr().out
 
 
+def test_whale_thresholds_can_come_from_the_history(spark, data, tmp_path):
+    folders = ["--data", data, "--progress", f"{tmp_path}/p", "--output", f"{tmp_path}/o"]
+    settings = ["--start", "earliest", "--until-drained", "--history", data]
+    cli.main(["stream", "whales", *folders, *settings])
+    alerts = spark.read.parquet(f"{tmp_path}/o/whales/run=0/whales")
+    assert tuples_of(alerts, "notional", "threshold") == [(60, 40)]
+
+
+@pytest.mark.parametrize(
+    "command, table, column, expected",
+    [
+        (["backfill", "--intervals", "1h"], "", "close", [20]),
+        (["catch-up", "--group", "readers"], "/candles", "unread_trades", [1]),
+        (["repair"], "", "outcome", ["corrected"]),
+        (["compact-history"], "", "is_sound", [True]),
+        (["validate", "--topics", "trade"], "", "verdict", ["good", "good"]),
+    ],
+)
+def test_a_batch_job_run_twice_leaves_its_rows_once(
+    spark, data, tmp_path, command, table, column, expected
+):
+    for _ in range(2):
+        cli.main([*command, "--data", data, "--output", f"{tmp_path}/job"])
+    cli.main(["compact", f"{tmp_path}/job{table}"])
+    cli.main(["show", f"{tmp_path}/job{table}", "--export", f"{tmp_path}/rows"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/rows"), column) == list(zip(expected))
+
+
+def test_a_job_is_replayed_from_the_archive(data, tmp_path, capsys):
+    cli.main(["archive", "--data", data, "--output", f"{tmp_path}/a"])
+    folders = ["--archive", f"{tmp_path}/a", "--progress", f"{tmp_path}/p"]
+    cli.main(["stream", "preprocess", *folders, "--output", f"{tmp_path}/o", "--until-drained"])
+    cli.main(["show", f"{tmp_path}/o/preprocess/run=0/candles"])
+    assert "|AAA   |10.0|20.0|10.0|20.0 |4.0   |2 " in capsys.readouterr().out
+
+
 def test_a_source_must_be_named():
     with pytest.raises(SystemExit, match="--brokers or --data"):
         cli.main(["offsets"])

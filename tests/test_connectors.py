@@ -1,14 +1,21 @@
 """What is handed to Spark's Kafka and JDBC connectors. No broker or database is involved."""
 
+import struct
+
 from pyspark.sql import DataFrameWriter
 
 from tests.comparison import assert_same_rows, tuples_of
 from tests.market import at, frame, records, trade
 from wickwork.sinks.jdbc import JdbcTable
 from wickwork.sources.kafka import Broker, from_connector
+from wickwork.sources.tables import SCHEMAS
 
 # A made-up address.
 BROKER = Broker("broker.invalid:9092", "futures-", {"kafka.session.timeout.ms": "5"})
+CONNECTOR_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, "
+    "timestamp timestamp, timestampType int"
+)
 
 
 def test_read_options():
@@ -23,17 +30,40 @@ def test_read_options():
 
 def test_connector_rows_become_records(spark):
     message = trade(0, 1)
-    connector_schema = (
-        "key binary, value binary, topic string, partition int, offset bigint, "
-        "timestamp timestamp, timestampType int"
-    )
     row = (b"AAA", message.value, "futures-trade", 0, 0, at(0), 0)
-    rows = frame(spark, connector_schema, [row])
+    rows = frame(spark, CONNECTOR_SCHEMA, [row])
     converted, expected = from_connector(rows, "trade"), records(spark, "trade", message)
     assert converted.dtypes == expected.dtypes
     assert_same_rows(converted, expected)
 
 
+def test_commits_are_read_from_the_brokers_own_topic(spark):
+    def key(version: int, *names: str, partition: int = 7) -> bytes:
+        texts = (struct.pack(">h", len(name.encode())) + name.encode() for name in names)
+        return struct.pack(">h", version) + b"".join(texts) + struct.pack(">i", partition)
+
+    def value(offset: int) -> bytes:
+        return struct.pack(">hqihq", 3, offset, -1, 0, 0)
+
+    group_metadata = key(2, "readers")[:-4]
+    messages = [
+        (key(1, "青雾", "futures-trade"), value(2**40)),
+        (key(0, "expired", "futures-depth", partition=300), None),
+        (key(1, "unset", "futures-trade"), value(-1)),
+        (key(1, "readers", "payments"), value(1)),
+        (group_metadata, b"\x00\x03"),
+        (None, None),
+    ]
+    rows = [(*pair, "commits", number, 0, at(0), 0) for number, pair in enumerate(messages)]
+    commits = BROKER.decode_commits(frame(spark, CONNECTOR_SCHEMA, rows))
+    assert commits.dtypes == frame(spark, SCHEMAS["group_commits"], []).dtypes
+    assert tuples_of(commits, *commits.columns[:5]) == [
+        (0, "青雾", "trade", 7, 2**40),
+        (1, "expired", "depth", 300, None),
+        (2, "unset", "trade", 7, None),
+    ]
+
+
 def test_records_are_published_under_their_key_and_prefixed_topic(spark):
     message = trade(0, 1)
     outgoing = BROKER.to_connector(records(spark, "trade", message))

@@ -18,7 +18,6 @@ from wickwork.operators.history import usable_candles
 from wickwork.sinks.folders import materialize
 from wickwork.sources.tables import SCHEMAS
 
-PRICES = ["open", "high", "low", "close"]
 # How strongly each symbol follows two common factors.
 EXPOSURES = {"AAA": (2, 0), "aaa": (2, 0), "BBB": (1, 1.5), "CCC": (0, 2), "青雾": (-1, 0)}
 TRAINING_END = at(100 * MINUTE)

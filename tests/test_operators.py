@@ -27,6 +27,7 @@ from wickwork.operators import (
     bars,
     book,
     candles,
+    capacity,
     collector,
     feeds,
     history,
@@ -242,6 +243,28 @@ def test_every_lag_status(spark):
     assert found == [(name, name) for name in (*positions, "no_records")]
 
 
+def test_the_backlog_counts_records_not_offsets(spark):
+    times = {5: 0, 9: 30, 70_000: 20, 70_001: 40}
+    rows = [(None, b"xy", "trade", 0, offset, at(ms), 0) for offset, ms in times.items()]
+    positions = {"done": 70_002, "expired": None, "midway": 6}
+    commits = [(n, group, "trade", 0, positions[group], at(0)) for n, group in enumerate(positions)]
+    found = capacity.backlog(
+        frame(spark, SCHEMAS["group_commits"], commits), frame(spark, SCHEMAS["trade_topic"], rows)
+    )
+    assert tuples_of(found, "group_name", "unread_records", "unread_bytes", "expires_at") == [
+        ("done", 0, 0, None),
+        ("midway", 3, 6, at(7 * DAY + 20)),
+    ]
+
+
+def test_a_backlog_drains_in_silent_minutes_but_spare_capacity_is_not_saved(spark):
+    arrivals = {0: 7, 2: 5, 60: 3, 61: 1}
+    messages = [Message(None, n * MINUTE) for n, count in arrivals.items() for _ in range(count)]
+    profile = capacity.intake_profile(records(spark, "trade", *messages), caps=[2, 7])
+    columns = ("intake_cap", "batches_behind", "max_backlog", "max_delay_batches")
+    assert tuples_of(profile, *columns) == [(2, 3, 6, 3), (7, 0, 0, 0)]
+
+
 def test_the_first_reason_for_rejection_is_given(spark):
     expected = {
         b"": "empty",

@@ -30,6 +30,7 @@ from wickwork.sources.files import FileSource
 from wickwork.sources.tables import SCHEMAS
 from wickwork.streaming import candles
 from wickwork.streaming.launcher import job_name, launch
+from wickwork.streaming.replay import state_partitions
 from wickwork.streaming.runner import JobRunner, StreamSettings
 
 CANDLE = ("window_start", "open", "high", "low", "close", "volume", "trades_count")
@@ -156,6 +157,11 @@ def test_output_of_other_progress_is_refused(pipeline, tmp_path):
         candles.live_candles(JobRunner(pipeline.spark, FileSource(pipeline.path), settings))
 
 
+def test_state_stores_grow_with_the_input_but_not_past_what_the_cores_can_hold():
+    sizes = (0, 5 * 2**20, 2**30, 2**35, 100 * 2**40)
+    assert [state_partitions(size, cores=64) for size in sizes] == [1, 3, 64, 128, 512]
+
+
 def test_job_names():
     requested = ("preprocess", "stream_preprocess", "kline", "anything", None)
     assert list(map(job_name, requested)) == ["preprocess", "preprocess", "kline", "depth", "depth"]

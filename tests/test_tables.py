@@ -1,5 +1,6 @@
 """Batch logs, keyed tables and scratch space."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import tuples_of
 from tests.market import frame
 from wickwork.sinks import folders
-from wickwork.sinks.tables import BatchLog, KeyedTable, publish
+from wickwork.sinks.tables import BatchLog, DatedLog, KeyedTable, publish, read_output
 
 ROWS = "key string, value int, is_deleted boolean"
 
@@ -79,6 +80,30 @@ def test_a_new_edition_supersedes_the_last(spark, tmp_path):
     assert tuples_of(second, "key", "value") == [("a", 3)]
 
 
+def test_tables_are_read_by_their_path_alone(spark, log, tmp_path):
+    appended = BatchLog(spark, f"{tmp_path}/appended", log.schema, ["key"])
+    for batch in (rows(spark, a=1, b=2), rows(spark, a=3)):
+        KeyedTable(log, ["key"]).upsert(batch)
+        appended.append(batch)
+        publish(batch, f"{tmp_path}/editions")
+        batch.write.parquet(f"{tmp_path}/plain", mode="append")
+    expected = {"table": [2, 3], "appended": [1, 2, 3], "editions": [3], "plain": [1, 2, 3]}
+    for name, values in expected.items():
+        assert tuples_of(read_output(spark, f"{tmp_path}/{name}"), "value") == list(zip(values))
+
+
+def test_a_dated_log_completes_an_interrupted_batch_and_opens_only_wanted_days(spark, tmp_path):
+    first, second = date(2024, 2, 29), date(2024, 3, 1)
+    batch = spark.createDataFrame([(first, 1), (second, 2)], "day date, value int")
+    dated = DatedLog(spark, str(tmp_path), batch.schema)
+    dated.append(batch.where("value = 1"), 0)
+    assert sorted(dated.append(batch, 0)) == [first, second]
+    dated.append(batch.where("value = 2"), 1)
+    assert tuples_of(dated.read([first, second]), "batch", "value") == [(0, 1), (0, 2), (1, 2)]
+    assert all(str(first) in file for file in dated.read([first, date.min]).inputFiles())
+    assert not list(tmp_path.glob("_pending*"))
+
+
 def test_moving_never_replaces(spark, tmp_path):
     for name in ("source", "target"):
         (tmp_path / name).mkdir()

@@ -59,6 +59,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(epoch_count(time, DAY).cast("int"))
 
 
+def midnight(date: Column) -> Column:
+    """The start of a UTC date."""
+    return F.timestamp_micros(F.unix_date(date) * micros(DAY))
+
+
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """Whole milliseconds from `start` to `end`."""
     return floor_div(F.unix_micros(end) - F.unix_micros(start), micros(MILLISECOND))
@@ -72,7 +77,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def interval_start(time: Column | str, interval: str) -> Column:
     """The start of the candle that holds `time`. Weeks start on Monday, months on the first."""
     if interval == "1M":
-        return _midnight(F.trunc(utc_date(time), "month"))
+        return midnight(F.trunc(utc_date(time), "month"))
     if interval == "1w":
         return shift(floor_time(shift(time, -_EPOCH_TO_MONDAY), WEEK), _EPOCH_TO_MONDAY)
     return floor_time(time, _fixed_length(interval))
@@ -91,7 +96,3 @@ def _fixed_length(interval: str) -> timedelta:
     if interval not in INTERVALS:
         raise ValueError(f"unknown interval {interval!r}; choose from {', '.join(INTERVALS)}")
     return int(interval[:-1]) * _UNITS[interval[-1]]
-
-
-def _midnight(date: Column) -> Column:
-    return F.timestamp_micros(F.unix_date(date) * micros(DAY))

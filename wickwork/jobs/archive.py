@@ -1,25 +1,22 @@
 """Keep raw records beyond the broker's retention, in folders by topic and date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wickwork.functions.clock import utc_date
-from wickwork.functions.measures import is_true, total_value_bytes
+from wickwork.functions.measures import earliest, is_true, total_value_bytes
 from wickwork.operators.topics import PARTITION, offset_ranges
 from wickwork.sinks.folders import materialize
-from wickwork.sinks.tables import BATCH, BatchLog
-from wickwork.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
-
-_RECORD_KEY = [*PARTITION, "msg_offset"]
+from wickwork.sinks.tables import BATCH
+from wickwork.sources.archive import archive_increments
+from wickwork.sources.tables import RECORD_COLUMNS, union_all
 
 
 class Archive:
     """Holds each record exactly once. An interrupted run adds nothing and can be repeated."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType.fromDDL(f"{RECORD_SCHEMA}, msg_date date")
-        self._increments = BatchLog(spark, path, schema, ["topic", "msg_date"])
+        self._increments = archive_increments(spark, path)
 
     def add(self, records: DataFrame) -> None:
         """Store, as one increment, those of the records that the archive lacks."""
@@ -47,13 +44,38 @@ class Archive:
         )
 
     def _lacking(self, records: DataFrame) -> DataFrame:
-        """Records past a partition's archived end are new as they stand. Only the others are
-        compared, and by key alone, so message bytes are not shuffled unless many were missed."""
-        archived = self.records()
-        ends = materialize(offset_ranges(archived))
+        """The records that are not archived. Only the days that they reach back to are searched.
+
+        Records past a partition's archived end are new as they stand. The others are compared as
+        bit masks of 64 offsets, so message bytes are not shuffled unless very many were missed.
+        """
+        first_day = utc_date(earliest(records, "msg_ts"))
+        archived = self._increments.read().where(F.col("msg_date") >= first_day)
+        placed = records.join(materialize(offset_ranges(archived)), list(PARTITION), "left")
         is_past_end = ~is_true(F.col("msg_offset") < F.col("end_offset"))
-        placed = records.join(ends, list(PARTITION), "left")
-        older = placed.where(~is_past_end).select(_RECORD_KEY)
-        holes = materialize(older.join(archived, _RECORD_KEY, "left_anti"))
-        missed = records.join(holes, _RECORD_KEY, "left_semi")
-        return placed.where(is_past_end).select(*RECORD_COLUMNS).unionByName(missed)
+        holes = materialize(_missing_bits(placed.where(~is_past_end), archived))
+        missed = (
+            records.withColumn("word", _word())
+            .join(holes, [*PARTITION, "word"])
+            .where(F.col("missing").bitwiseAND(_bit()) != 0)
+        )
+        return union_all([placed.where(is_past_end), missed]).select(*RECORD_COLUMNS)
+
+
+def _missing_bits(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """Per partition and `word` of 64 offsets, the mask of those that are offered but not held."""
+    sides = {"offered": offered, "held": held}
+    bits = union_all(
+        rows.select(*PARTITION, _word().alias("word"), _bit().alias(side))
+        for side, rows in sides.items()
+    )
+    missing = F.bit_or("offered").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("held"), F.lit(0))))
+    return bits.groupBy(*PARTITION, "word").agg(missing.alias("missing")).where("missing != 0")
+
+
+def _word() -> Column:
+    return F.shiftright("msg_offset", 6)
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(msg_offset & 63))")

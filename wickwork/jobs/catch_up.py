@@ -6,16 +6,18 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.measures import is_true
 from wickwork.operators import feeds
-from wickwork.operators.candles import minute_candles
+from wickwork.operators.candles import CANDLE_KEY, minute_candles
 from wickwork.operators.topics import last_commits, offset_ranges
 from wickwork.sinks.folders import materialize
-from wickwork.sinks.tables import BatchLog, publish
+from wickwork.sinks.tables import BatchLog, KeyedTable
+
+CANDLE_GROUP = "candles-1m"
 
 
 def catch_up(
-    records: DataFrame, commits: DataFrame, output: str, group: str = "candles-1m"
+    records: DataFrame, commits: DataFrame, output: str, group: str = CANDLE_GROUP
 ) -> DataFrame:
-    """Write and return the candles touched by unread trades, each from all of its trades.
+    """Upsert and return the candles touched by unread trades, each from all of its trades.
 
     The first run starts from the group's commits, later ones from the positions saved in `output`.
     Positions are saved after the candles, so a failure in between repeats work and loses none.
@@ -36,7 +38,8 @@ def catch_up(
     unread = F.count_if(~is_true(offset < F.col("committed_offset"))).alias("unread_trades")
     touched = minute_candles(trades, unread).where(F.col("unread_trades") > 0)
 
-    rebuilt = publish(touched, f"{output}/candles")
+    rebuilt = BatchLog(records.sparkSession, f"{output}/candles", touched.schema)
+    KeyedTable(rebuilt, CANDLE_KEY).upsert(touched)
     new_position = F.coalesce("end_offset", "committed_offset")
     saved.append(bounds.withColumn("committed_offset", new_position))
-    return rebuilt
+    return rebuilt.read_last()

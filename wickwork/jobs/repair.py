@@ -6,17 +6,29 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.candles import CANDLE_KEY
+from wickwork.operators import feeds
+from wickwork.operators.candles import CANDLE_KEY, minute_candles
 from wickwork.operators.feeds import OHLCV
-from wickwork.operators.reconcile import EXCHANGE_OHLCV, all_agree
+from wickwork.operators.reconcile import EXCHANGE_OHLCV, all_agree, exchange_minutes
 from wickwork.sinks.tables import BatchLog, KeyedTable
 
 
+def repair_candles(trade_records: DataFrame, kline_records: DataFrame, output: str) -> DataFrame:
+    """Store the trades' minute candles, merge the exchange's into them and return the table."""
+    table = store_unverified(minute_candles(feeds.trades(trade_records)), output)
+    merge_exchange_candles(table, exchange_minutes(feeds.closed_klines(kline_records)))
+    return table.read()
+
+
 def store_unverified(candles: DataFrame, path: str) -> KeyedTable:
-    """Upsert computed candles into the table at `path`, marked as not yet checked."""
+    """Upsert computed candles into the table at `path`, marked as not yet checked.
+
+    Minutes that the exchange has settled stay as they are: its messages may have expired since.
+    """
     rows = candles.select("symbol", "window_start", *OHLCV, F.lit("unverified").alias("outcome"))
     table = KeyedTable(BatchLog(rows.sparkSession, path, rows.schema), CANDLE_KEY)
-    table.upsert(rows)
+    settled = table.read().where(F.col("outcome") != "unverified")
+    table.upsert(rows.join(settled, list(CANDLE_KEY), "left_anti"))
     return table
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import HOUR, MILLISECOND, SECOND, floor_time, micros
@@ -21,14 +21,25 @@ _TRADES_PER_BLOCK = 4_000
 
 def whale_trades(trades: DataFrame, threshold: float = WHALE_NOTIONAL) -> DataFrame:
     """The trades worth at least `threshold`, with the taker's side. Works on streams too."""
-    return trades.where(notional() >= threshold).select(
-        *RECORD_ID,
-        "symbol",
-        "event_ts",
-        "price",
-        "quantity",
-        notional().alias("notional"),
-        taker_side().alias("side"),
+    return trades.where(notional() >= threshold).select(*_alert_columns())
+
+
+def thresholds_from_history(candles: DataFrame, multiple: float = 20.0) -> DataFrame:
+    """A `threshold` per symbol: a multiple of the mean trade value in its stored candles."""
+    turnover, trade_count = F.sum(F.col("close") * F.col("volume")), F.try_sum("trades_count")
+    traded = candles.where(F.col("trades_count") > 0)
+    return traded.groupBy("symbol").agg((multiple * turnover / trade_count).alias("threshold"))
+
+
+def whales_per_symbol(
+    trades: DataFrame, thresholds: DataFrame, fallback: float = WHALE_NOTIONAL
+) -> DataFrame:
+    """The trades worth their symbol's `threshold`, or `fallback` without one. Works on streams."""
+    return (
+        trades.join(materialize(thresholds), "symbol", "left")
+        .fillna(float(fallback), ["threshold"])
+        .where(notional() >= F.col("threshold"))
+        .select(*_alert_columns(), "threshold")
     )
 
 
@@ -160,3 +171,8 @@ def price_impact(
         later_price.alias("later_price"),
         F.when(side == "BUY", rise).when(side == "SELL", 0 - rise).alias("impact_bps"),
     )
+
+
+def _alert_columns() -> list[Column | str]:
+    trade = (*RECORD_ID, "symbol", "event_ts", "price", "quantity")
+    return [*trade, notional().alias("notional"), taker_side().alias("side")]

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.jobs import repair
 from wickwork.jobs.catch_up import catch_up
+from wickwork.jobs.repair import repair_candles
+from wickwork.jobs.warehouse import backfill
 from wickwork.operators import bars, candles, feeds, reconcile
 from wickwork.sinks.folders import scratch_folder
-from wickwork.sinks.tables import clustered, publish
 from wickwork.sources.tables import read_table, read_topic
 
 
@@ -23,12 +23,11 @@ def candles_all_intervals(
 ) -> DataFrame:
     """Candles in every interval that the exchange offers, stored by interval below `output`.
 
-    Trades are read once, into minutes, and the longer candles are merged from those. Running it
-    again writes a new edition that supersedes the last.
+    Fills the charts for the time before the live jobs were started. Running it again writes a new
+    edition that supersedes the last.
     """
-    rolled_up = candles.roll_up(candles_1m(spark, data_dir)).drop("minutes")
-    layout = ["interval_name"]
-    return publish(clustered(rolled_up, layout), output or scratch_folder(spark, "candles"), layout)
+    records = read_topic(spark, data_dir, "trade")
+    return backfill(records, output or scratch_folder(spark, "candles"))
 
 
 def candles_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +104,11 @@ def candles_repair_merge(
     The exchange sees every trade, so its values win wherever they are sound. `outcome` says what
     the merge did to each row.
     """
-    output = output or scratch_folder(spark, "repaired")
-    table = repair.store_unverified(candles_1m(spark, data_dir), output)
-    repair.merge_exchange_candles(table, _exchange_minutes(spark, data_dir))
-    return table.read()
+    return repair_candles(
+        read_topic(spark, data_dir, "trade"),
+        read_topic(spark, data_dir, "kline"),
+        output or scratch_folder(spark, "repaired"),
+    )
 
 
 def kline_interval_consistency(spark: SparkSession, data_dir: str) -> DataFrame:

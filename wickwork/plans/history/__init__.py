@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.functions.clock import utc_date
+from wickwork.jobs.warehouse import compact_history
 from wickwork.operators import candles, correlation, history, indicators
 from wickwork.sinks.folders import scratch_folder
-from wickwork.sinks.tables import clustered, publish
 from wickwork.sources.tables import read_table
 
 
@@ -15,10 +14,8 @@ def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = N
     Spares readers the search through old versions. Candles with impossible values stay, with
     `is_sound` false.
     """
-    current = history.compacted(read_table(spark, data_dir, "candle_history"))
-    layout = ["trade_date"]
-    dated = clustered(current.withColumn("trade_date", utc_date("window_start")), layout)
-    return publish(dated, output or scratch_folder(spark, "compacted"), layout).drop(*layout)
+    versions = read_table(spark, data_dir, "candle_history")
+    return compact_history(versions, output or scratch_folder(spark, "compacted"))
 
 
 def warehouse_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

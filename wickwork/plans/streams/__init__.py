@@ -4,6 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.operators.history import usable_candles
+from wickwork.operators.whales import thresholds_from_history
 from wickwork.sources.tables import read_table
 from wickwork.streaming import candles, health, ingest, market
 from wickwork.streaming.replay import replay, replay_in_time_order, replay_settings, restart_drill
@@ -115,6 +117,17 @@ def stream_whale_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, market.whale_alerts, batches=1)
 
 
+def stream_whales_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every trade worth twenty times its symbol's mean trade in the stored history.
+
+    One fixed threshold floods deep markets with alerts and ignores thin ones. Symbols without a
+    history keep the threshold of 100,000.
+    """
+    history = usable_candles(read_table(spark, data_dir, "candle_history"))
+    thresholds = thresholds_from_history(history)
+    return replay(spark, data_dir, market.whale_alerts, batches=1, own_thresholds=thresholds)
+
+
 def stream_market_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dashboard's table: the newest trade, quote and mark price of each symbol.
 

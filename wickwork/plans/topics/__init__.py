@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.jobs.archive import Archive
 from wickwork.jobs.quarantine import validate_topics
-from wickwork.operators import quality, topics
+from wickwork.operators import capacity, quality, topics
 from wickwork.sinks.folders import scratch_folder
 from wickwork.sources.tables import TOPICS, read_all_topics, read_each_topic, read_table, union_all
 
@@ -69,6 +69,25 @@ def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.lag_history(commits, read_all_topics(spark, data_dir))
 
 
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each group has yet to read in each partition, and when the broker starts to delete it.
+
+    Offsets have holes and messages differ in size, so the lag alone misjudges the work. Unless the
+    group has moved on by `expires_at`, a week after its oldest unread record, data is lost.
+    """
+    commits = read_table(spark, data_dir, "group_commits")
+    return capacity.backlog(commits, read_all_topics(spark, data_dir))
+
+
+def intake_cap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog that each of five intake caps would have caused, at one batch a minute.
+
+    A cap keeps batches small after an outage, but one below the arrival rate leaves a job behind
+    for good. One row per topic and cap, over the minutes in which records arrived.
+    """
+    return capacity.intake_profile(read_all_topics(spark, data_dir))
+
+
 def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records that no job can use, each with its first fault.
 

@@ -39,6 +39,11 @@ def max_of(value: Column | str) -> Fold:
     return Fold(value, lambda column, _: F.max(column), F.max)
 
 
+def min_of(value: Column | str) -> Fold:
+    """The running minimum."""
+    return Fold(value, lambda column, _: F.min(column), F.min)
+
+
 def last_of(value: Column | str) -> Fold:
     """The last value that is not null."""
     return Fold(

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, and scratch space that executors share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,6 +25,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+@contextmanager
+def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder to write into. What is not moved out of it is removed at the end."""
+    path = f"{parent}/_pending-{uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
@@ -60,10 +73,15 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def labelled(spark: SparkSession, path: str, label: str) -> list[str]:
+    """The values of the subfolders named `<label>=<value>`."""
+    pairs = (name.partition("=") for name in names(spark, path))
+    return [value for prefix, _, value in pairs if prefix == label]
+
+
 def numbered(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers of the subfolders named `<label>=<number>`, rising."""
-    pairs = (name.partition("=") for name in names(spark, path))
-    return sorted(int(number) for prefix, _, number in pairs if prefix == label)
+    return sorted(map(int, labelled(spark, path, label)))
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
@@ -91,6 +109,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_note(spark: SparkSession, folder: str, name: str, note: str) -> None:
+    """Create a small text file, whole or not at all."""
+    with pending_folder(spark, folder) as pending:
+        file_system, location = _resolve(spark, f"{pending}/{name}")
+        with closing(file_system.create(location)) as file:
+            file.write(note.encode())
+        move(spark, f"{pending}/{name}", f"{folder}/{name}")
+
+
+def read_note(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The content of a small text file, None if it does not exist."""
+    file_system, location = _resolve(spark, f"{folder}/{name}")
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
 def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -4,11 +4,14 @@ A table is a folder of `batch=<n>` partitions. A batch is written aside and rena
 readers see all of it or none, and a replayed batch finds its folder and changes nothing. Nothing
 is ever overwritten. A table has one writer at a time and, like Spark's own checkpoints, needs
 storage with atomic renames.
+
+Each table notes its columns and keys beside its batches, so `read_output` needs only its path.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from wickwork.sinks import folders
 BATCH = "batch"
 DELETED = "is_deleted"
 
+_DESCRIPTION = "_table.json"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -43,19 +48,29 @@ class BatchLog:
             batch_id = max(self.batch_ids(), default=-1) + 1
         if self.has(batch_id):
             return
-        pending = f"{self.path}/_pending-{uuid4().hex}"
-        rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(pending)
-        folders.move(self.spark, pending, f"{self.path}/{BATCH}={batch_id}")
+        self.describe()
+        with folders.pending_folder(self.spark, self.path) as pending:
+            rows.select(*self.schema.names).write.partitionBy(*self.partition_by).parquet(pending)
+            folders.move(self.spark, pending, f"{self.path}/{BATCH}={batch_id}")
+
+    def describe(self, keys: Sequence[str] = (), has_editions: bool = False) -> None:
+        """Note how the table is to be read, unless that has been done."""
+        if folders.exists(self.spark, f"{self.path}/{_DESCRIPTION}"):
+            return
+        description = {
+            "schema": self.schema.toNullable().jsonValue(),
+            "partition_by": list(self.partition_by),
+            "keys": list(keys),
+            "has_editions": has_editions,
+        }
+        folders.write_note(self.spark, self.path, _DESCRIPTION, json.dumps(description))
 
     def versions(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their `batch` number."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        if not batch_ids:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = (f"{self.path}/{BATCH}={batch_id}" for batch_id in batch_ids)
-        return reader.parquet(*paths).select(*schema.names)
+        subfolders = [f"{BATCH}={batch_id}" for batch_id in batch_ids]
+        return _read_folders(self.spark, self.path, subfolders, schema)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -80,8 +95,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or wholly replace rows. A batch holds each key at most once."""
+        self.log.describe(self.keys)
         self.log.append(rows, batch_id)
-        if batch_id and self.compact_every and batch_id % self.compact_every == 0:
+        if self.compact_every and (batch_id or 0) > 0 and batch_id % self.compact_every == 0:
             self.compact()
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int | None = None) -> None:
@@ -104,6 +120,13 @@ class KeyedTable:
         """The current rows."""
         return self._current(self.log.batch_ids()).drop(DELETED)
 
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows that a stream's batches from 0 up to `batch_id`, excluded, have left.
+
+        Unlike `read`, this does not list the table's folder, which grows with the stream's age.
+        """
+        return self._current(range(batch_id)).drop(DELETED)
+
     def compact(self) -> list[str]:
         """Store the current rows as one snapshot that later reads start from.
 
@@ -112,7 +135,10 @@ class KeyedTable:
         batch_ids = self.log.batch_ids()
         if not batch_ids:
             return []
-        self._snapshots.append(self._current(batch_ids), batch_ids[-1])
+        current = self._current(batch_ids)
+        if self.log.partition_by:
+            current = clustered(current, self.log.partition_by)
+        self._snapshots.append(current, batch_ids[-1])
         return [
             f"{log.path}/{BATCH}={batch_id}"
             for log in (self.log, self._snapshots)
@@ -125,7 +151,7 @@ class KeyedTable:
         log = self.log
         return BatchLog(log.spark, f"{log.path}/_snapshots", log.schema, log.partition_by)
 
-    def _current(self, batch_ids: list[int]) -> DataFrame:
+    def _current(self, batch_ids: Sequence[int]) -> DataFrame:
         if snapshot := self._snapshots.batch_ids()[-1:]:
             newer = [batch_id for batch_id in batch_ids if batch_id > snapshot[0]]
             versions = self._snapshots.versions(snapshot).unionByName(self.log.versions(newer))
@@ -137,6 +163,39 @@ class KeyedTable:
         return rows.where(~F.col(DELETED)) if DELETED in columns else rows
 
 
+@dataclass(frozen=True)
+class DatedLog:
+    """A job's own record of its input, filed by the date in column `day` and only then by batch.
+
+    Reading a few days costs the same however old the job is. A batch appears day by day, and
+    appending it again completes it.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Add a batch and return the days that it touches."""
+        with folders.pending_folder(self.spark, self.path) as pending:
+            rows.write.partitionBy("day", *self.partition_by).parquet(pending)
+            days = folders.labelled(self.spark, pending, "day")
+            for day in days:
+                target = f"{self.path}/day={day}/{BATCH}={batch_id}"
+                if not folders.exists(self.spark, target):
+                    folders.make(self.spark, f"{self.path}/day={day}")
+                    folders.move(self.spark, f"{pending}/day={day}", target)
+        return list(map(date.fromisoformat, days))
+
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the given days, with their `batch` number."""
+        stored = set(folders.labelled(self.spark, self.path, "day"))
+        subfolders = [f"day={day}" for day in sorted(stored & set(map(str, days)))]
+        schema = StructType([*self.schema, StructField(BATCH, LongType())])
+        return _read_folders(self.spark, self.path, subfolders, schema)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -151,5 +210,43 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the new edition of a table, superseding the last one, and read them back."""
     editions = BatchLog(rows.sparkSession, path, rows.schema, partition_by)
+    editions.describe(has_editions=True)
     editions.append(rows)
     return editions.read_last()
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    log, description = _open(spark, path)
+    if log is None:
+        return spark.read.parquet(path)
+    if description["keys"]:
+        return KeyedTable(log, description["keys"]).read()
+    return log.read_last() if description["has_editions"] else log.read()
+
+
+def compact_output(spark: SparkSession, path: str) -> list[str]:
+    """Take a snapshot of a table of upserts, and name the folders that a table no longer reads."""
+    log, description = _open(spark, path)
+    if description.get("keys"):
+        return KeyedTable(log, description["keys"]).compact()
+    superseded = log.batch_ids()[:-1] if description.get("has_editions") else []
+    return [f"{path}/{BATCH}={batch_id}" for batch_id in superseded]
+
+
+def _open(spark: SparkSession, path: str) -> tuple[BatchLog | None, dict]:
+    """A table's batches and its description; None and nothing for a plain Parquet folder."""
+    description = json.loads(folders.read_note(spark, path, _DESCRIPTION) or "{}")
+    if not description:
+        return None, description
+    schema = StructType.fromJson(description["schema"])
+    return BatchLog(spark, path, schema, description["partition_by"]), description
+
+
+def _read_folders(
+    spark: SparkSession, path: str, subfolders: Sequence[str], schema: StructType
+) -> DataFrame:
+    if not subfolders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in subfolders)).select(*schema.names)

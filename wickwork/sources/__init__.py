@@ -1 +1,20 @@
-"""Where records come from: Parquet tables, folders of arriving files, or a Kafka broker."""
+"""Where records come from: Parquet tables, landing folders, an archive or a Kafka broker."""
+
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Source(Protocol):
+    """Gives topics in the record schema, so that a job runs unchanged on any of them."""
+
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """All records that the topic holds now."""
+
+    def stream(
+        self, spark: SparkSession, topic: str, start: str, intake_cap: int | None, progress: str
+    ) -> DataFrame:
+        """A topic as a stream from its "earliest" or "latest" record, as of the job's first start.
+
+        `progress` is the job's folder, for a source that has to remember that point itself.
+        """

@@ -5,6 +5,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wickwork.sinks import folders
 from wickwork.sinks.tables import BatchLog
@@ -12,6 +13,16 @@ from wickwork.sources.tables import SCHEMAS, read_table, read_topic, spread, tab
 
 MAX_FILES_PER_REPLAY_BATCH = 20_000
 
+_SLICE = "slice"
+
+
+def file_stream_reader(
+    spark: SparkSession, schema: str, intake_cap: int | None
+) -> DataStreamReader:
+    """A reader of at most `intake_cap` files per batch, which skips no file for its age."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", intake_cap) if intake_cap else reader
+
 
 @dataclass(frozen=True)
 class FileSource:
@@ -42,10 +53,7 @@ class FileSource:
         if folders.is_file(spark, path):
             # A file stream takes a folder or a pattern, so name the file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if intake_cap:
-            reader = reader.option("maxFilesPerTrigger", intake_cap)
-        return reader.parquet(path)
+        return file_stream_reader(spark, SCHEMAS[name], intake_cap).parquet(path).drop(_SLICE)
 
     def _present_at_first_start(self, spark: SparkSession, topic: str, path: str) -> DataFrame:
         """The last offsets when the job first started. Restarts get the saved ones."""
@@ -100,12 +108,12 @@ class TimedDelivery:
         shares = [step / slices for step in range(1, slices)]
         cuts = records.select(F.percentile_approx(time, shares, 100)).first()[0] or []
         slice_no = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-        sliced = records.withColumn("slice", slice_no)
-        sliced.write.partitionBy("slice").parquet(f"{self._folder}/waiting")
+        sliced = records.withColumn(_SLICE, slice_no)
+        sliced.write.partitionBy(_SLICE).parquet(f"{self._folder}/waiting")
         folders.make(self._spark, self._landing)
 
     def deliver(self, slice_no: int) -> None:
-        """Let one slice arrive."""
-        waiting = f"{self._folder}/waiting/slice={slice_no}"
-        for name in folders.names(self._spark, waiting):
-            folders.move(self._spark, f"{waiting}/{name}", f"{self._landing}/{slice_no}-{name}")
+        """Let one slice arrive, with a single rename however many files it has."""
+        waiting = f"{self._folder}/waiting/{_SLICE}={slice_no}"
+        if folders.exists(self._spark, waiting):
+            folders.move(self._spark, waiting, f"{self._landing}/{_SLICE}={slice_no}")

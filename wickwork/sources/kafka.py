@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Consumer timeouts and back-off in milliseconds, patient enough for a broker that is restarting.
@@ -23,6 +23,11 @@ PRODUCER_OPTIONS = {
     "kafka.enable.idempotence": "true",
 }
 
+# The topic in which a broker keeps its consumer groups' commits.
+COMMITS_TOPIC = "__consumer_offsets"
+
+_MAX_COMMIT_PARTITIONS = 2**12
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -64,6 +69,31 @@ class Broker:
         options = self.read_options(topic, start, intake_cap)
         return from_connector(spark.readStream.format("kafka").options(**options).load(), topic)
 
+    def read_commits(self, spark: SparkSession) -> DataFrame:
+        """The commits that the broker still holds, in the columns of `group_commits`."""
+        options = {**self.read_options("", "earliest"), "subscribe": COMMITS_TOPIC}
+        return self.decode_commits(spark.read.format("kafka").options(**options).load())
+
+    def decode_commits(self, rows: DataFrame) -> DataFrame:
+        """The commits for our topics among the connector's rows of `COMMITS_TOPIC`.
+
+        A commit's key holds a version of 0 or 1, the group, the topic and the partition, and its
+        value starts with a version and the offset. A commit that has expired has no value.
+        """
+        group_at = F.lit(3)
+        topic_at = group_at + 2 + _whole_number("key", group_at, 2)
+        partition_at = topic_at + 2 + _whole_number("key", topic_at, 2)
+        is_commit = _whole_number("key", F.lit(1), 2) <= 1
+        topic = _short_text("key", topic_at)
+        return rows.where(is_commit & topic.startswith(self.topic_prefix)).select(
+            (F.col("offset") * _MAX_COMMIT_PARTITIONS + F.col("partition")).alias("commit_id"),
+            _short_text("key", group_at).alias("group_name"),
+            F.substr(topic, F.lit(len(self.topic_prefix) + 1)).alias("topic"),
+            _whole_number("key", partition_at, 4).alias("partition_id"),
+            _whole_number("value", F.lit(3), 8).alias("committed_offset"),
+            F.col("timestamp").alias("committed_at"),
+        )
+
     def publish(self, records: DataFrame) -> None:
         """Send each record's key and value to its topic."""
         self.to_connector(records).write.format("kafka").options(**self.write_options()).save()
@@ -88,3 +118,15 @@ def from_connector(rows: DataFrame, topic: str) -> DataFrame:
         F.col("timestamp").alias("msg_ts"),
         F.col("timestampType").alias("ts_type"),
     )
+
+
+def _whole_number(source: str, at: Column, size: int) -> Column:
+    """The big-endian number in `size` bytes from place `at`. Null for -1, "none", in 8 bytes."""
+    digits = F.hex(F.substring(source, at.cast("int"), size))
+    return F.conv(digits, 16, 10).try_cast("long")
+
+
+def _short_text(source: str, at: Column) -> Column:
+    """The text that follows its two-byte length at place `at`."""
+    length = _whole_number(source, at, 2)
+    return F.substring(source, (at + 2).cast("int"), length.cast("int")).cast("string")

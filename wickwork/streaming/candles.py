@@ -85,11 +85,12 @@ def warehouse(
     trades = runner.expiring(feeds.trades(records), "window_start", MINUTE)
     candles = stored(minute_candles(trades), "stream")
     layout = ["trade_date"]
+    keys = [*CANDLE_KEY, *layout]
     if history is not None:
         earlier = clustered(stored(current_candles(history), "history"), layout)
-        runner.table("candles", candles, layout).append(earlier, _HISTORY_BATCH)
+        runner.keyed_table("candles", candles, keys, layout).upsert(earlier, _HISTORY_BATCH)
     runner.append("quarantine", with_rejection_reason(records, "trade").dropna(subset=["reason"]))
-    return runner.upsert("candles", candles, [*CANDLE_KEY, *layout], layout, database)
+    return runner.upsert("candles", candles, keys, layout, database)
 
 
 def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result:

@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from wickwork.sinks import folders
-from wickwork.sources.files import FileSource
-from wickwork.sources.kafka import Broker
+from wickwork.sources import Source
 from wickwork.streaming import candles, health, ingest, market
 from wickwork.streaming.runner import JobRunner, Result, StreamSettings
 
@@ -63,7 +62,7 @@ def job_name(requested: str | None) -> str:
 def launch(
     spark: SparkSession,
     requested: str | None,
-    source: Broker | FileSource,
+    source: Source,
     settings: StreamSettings,
     clean: bool = False,
     **options,

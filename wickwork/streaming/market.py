@@ -11,16 +11,25 @@ from wickwork.operators import feeds
 from wickwork.operators.book import LEVEL_KEY, latest_levels
 from wickwork.operators.feeds import MESSAGE_ORDER, RECORD_ID, TRADE_ORDER, notional
 from wickwork.operators.futures import trading_after
-from wickwork.operators.whales import WHALE_NOTIONAL, whale_trades
+from wickwork.operators.whales import WHALE_NOTIONAL, whale_trades, whales_per_symbol
 from wickwork.sequences.sessions import merge_spans
-from wickwork.sinks.tables import DELETED
+from wickwork.sinks.tables import BATCH, DELETED
 from wickwork.sources.tables import union_all
 from wickwork.streaming.runner import JobRunner, Result, cached
 
 
-def whale_alerts(runner: JobRunner, threshold: float = WHALE_NOTIONAL) -> Result:
-    """Append an alert for every trade worth at least `threshold`."""
-    alerts = whale_trades(feeds.trades(runner.read("trade")), threshold)
+def whale_alerts(
+    runner: JobRunner, threshold: float = WHALE_NOTIONAL, own_thresholds: DataFrame | None = None
+) -> Result:
+    """Append an alert for every trade worth at least `threshold`.
+
+    Symbols listed in `own_thresholds` are held against their own `threshold` instead.
+    """
+    trades = feeds.trades(runner.read("trade"))
+    if own_thresholds is None:
+        alerts = whale_trades(trades, threshold)
+    else:
+        alerts = whales_per_symbol(trades, own_thresholds, threshold)
     return runner.append("whales", alerts, default_trigger="1 second")
 
 
@@ -103,6 +112,8 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     both are logged by date, and each batch recomputes just the liquidations that it can affect.
     With time cut into slots of one `span`, these lie in a new trade's slot or the one before.
     """
+    if span > DAY:
+        raise ValueError(f"the span must be a day or less, not {span}")
     liquidations = feeds.liquidations(runner.read("other")).select(
         *RECORD_ID, "symbol", F.col("msg_ts").alias("event_ts"), "price"
     )
@@ -111,7 +122,7 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     events = union_all([liquidations, trades]).withColumns(
         {
             "kind": F.when(F.col("msg_offset").isNull(), "trade").otherwise("liquidation"),
-            "event_date": utc_date("event_ts"),
+            "day": utc_date("event_ts"),
             "slot": epoch_count("event_ts", span),
         }
     )
@@ -125,17 +136,15 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
         slots = wanted.select("symbol", F.explode(F.array(slot, neighbour)).alias("slot"))
         return rows.join(slots.distinct(), ["slot", "symbol"], "left_semi")
 
-    log = runner.table("events", events, ["kind", "event_date"])
-    no_events = log.versions([])
+    log = runner.dated_log("events", events, ["kind"])
+    no_events = log.read([])
     table = runner.keyed_table("matches", matches(no_events, no_events), RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        fresh = log.versions([batch_id])
-        dates, first_slot = fresh.agg(F.collect_set("event_date"), F.min(slot)).first()
-        nearby_dates = {date + days * DAY for date in dates for days in (-1, 0, 1)}
-        is_nearby = F.col("event_date").isin(*nearby_dates) & (slot >= (first_slot or 0) - 1)
-        nearby = log.read().where(is_nearby)
+        days = log.append(batch, batch_id)
+        logged = log.read(day + step * DAY for day in days for step in (-1, 0, 1))
+        fresh = logged.where(F.col(BATCH) == batch_id)
+        nearby = logged.where(F.col("event_ts") >= shift(earliest(fresh, "event_ts"), -span))
         touched = in_slots(nearby.where(~is_trade), fresh, F.when(is_trade, slot - 1))
         with cached(touched):
             their_trades = in_slots(nearby.where(is_trade), touched, slot + 1)

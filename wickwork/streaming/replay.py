@@ -15,7 +15,9 @@ from wickwork.streaming.runner import IN_MEMORY_STATE, STATE_STORE, JobRunner, S
 # Jobs with state are replayed in several batches, so that the state is carried as it is live.
 STATEFUL_BATCHES = 3
 
-_INPUT_BYTES_PER_STATE_PARTITION = 2 * 2**20
+_MIN_INPUT_BYTES_PER_STORE = 2 * 2**20
+_AMPLE_INPUT_BYTES_PER_STORE = 256 * 2**20
+_MAX_STORES_PER_CORE = 8
 _MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE = 256 * 2**20
 # On a local disk, the default checkpoint writer starts a process for every file that it renames.
 _LOCAL_CHECKPOINTS = {
@@ -97,8 +99,7 @@ def restart_drill(spark: SparkSession, data_dir: str, topics: Mapping[str, str])
 def replay_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
     """Settings for one pass over all records into scratch space, with state sized to the input."""
     size = sum(folders.usage(spark, table_path(data_dir, f"{t}_topic")).size for t in TOPICS)
-    most = max(spark.sparkContext.defaultParallelism, size // 2**28)
-    partitions = min(ceil(size / _INPUT_BYTES_PER_STATE_PARTITION) or 1, most)
+    partitions = state_partitions(size, spark.sparkContext.defaultParallelism)
     conf = {"spark.sql.shuffle.partitions": str(partitions)}
     if size <= _MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE:
         conf[STATE_STORE] = IN_MEMORY_STATE
@@ -110,5 +111,12 @@ def replay_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
     )
 
 
+def state_partitions(input_bytes: int, cores: int) -> int:
+    """How many state stores to keep. Each costs a commit per batch, and memory while it is open."""
+    worthwhile = min(ceil(input_bytes / _MIN_INPUT_BYTES_PER_STORE), cores)
+    needed = min(input_bytes // _AMPLE_INPUT_BYTES_PER_STORE, _MAX_STORES_PER_CORE * cores)
+    return max(worthwhile, needed, 1)
+
+
 def _records_read(job: RunningJob) -> int:
     return sum(batch.numInputRows for query in job.runner.queries for batch in query.recentProgress)

@@ -14,9 +14,8 @@ from wickwork.functions.clock import SECOND, interval_text, shift
 from wickwork.session import SKIPPABLE_TIMES, scoped_conf
 from wickwork.sinks import folders
 from wickwork.sinks.jdbc import JdbcTable
-from wickwork.sinks.tables import DELETED, BatchLog, KeyedTable, no_rows
-from wickwork.sources.files import FileSource
-from wickwork.sources.kafka import Broker
+from wickwork.sinks.tables import DELETED, BatchLog, DatedLog, KeyedTable, no_rows
+from wickwork.sources import Source
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +67,7 @@ class StreamSettings:
 class JobRunner:
     """Connects one job to its source and outputs, and holds its running queries."""
 
-    def __init__(self, spark: SparkSession, source: Broker | FileSource, settings: StreamSettings):
+    def __init__(self, spark: SparkSession, source: Source, settings: StreamSettings):
         self.spark = spark
         self.source = source
         self.settings = settings
@@ -110,6 +109,10 @@ class JobRunner:
         """An output table with one current row per key."""
         return KeyedTable(self.table(name, like, partition_by), keys, self.settings.compact_every)
 
+    def dated_log(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> DatedLog:
+        """A table in which the job keeps its input by `day`, to look back at from later batches."""
+        return DatedLog(self.spark, self._path(name), like.schema, partition_by)
+
     def append(self, name: str, rows: DataFrame, default_trigger: str = "1 minute") -> Result:
         """Append each row to a Parquet table exactly once."""
         if self.settings.output is None:
@@ -157,7 +160,8 @@ class JobRunner:
         table = self.keyed_table(name, shape, keys)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch), cached(table.read().where(affected(batch))) as stored:
+            current = table.read_before(batch_id)
+            with cached(batch), cached(current.where(affected(batch))) as stored:
                 combined = combine(batch.unionByName(stored.select(*batch.columns)))
                 table.replace(stored, combined, batch_id)
 
@@ -212,18 +216,20 @@ class JobRunner:
             query.stop()
 
     def _log_progress(self) -> None:
-        """Log each query's newest batch once: its size and pace, its state and what it left out."""
+        """Log each query's newest batch once: its size, pace, lag, state and what it left out."""
         for query in self.queries:
             batch = query.lastProgress
             if batch is None or self._logged_batches.get(query.name) == batch.batchId:
                 continue
             self._logged_batches[query.name] = batch.batchId
+            lags = (source.metrics.get("maxOffsetsBehindLatest") for source in batch.sources)
             logger.info(
-                "%s: batch %d, %d records at %.0f/s, %d state rows, %d behind the watermark, %s",
+                "%s: batch %d, %d records at %.0f/s, lag %s, %d state rows, %d too late, %s",
                 query.name,
                 batch.batchId,
                 batch.numInputRows,
                 batch.processedRowsPerSecond,
+                max(map(int, filter(None, lags)), default="unknown"),
                 sum(state.numRowsTotal for state in batch.stateOperators),
                 sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
                 {label: counts["rows"] for label, counts in batch.observedMetrics.items()},
