@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: _plain(name, value) for name, value in row.items()} for row in table.to_pylist()]
 
 
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    """Rows as a pandas table, with times in plain UTC."""
+    return pd.DataFrame(rows_of(result), columns=result.columns)
+
+
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, sorted by all of them."""
     return sorted((tuple(row.values()) for row in rows_of(result.select(*columns))), key=_sort_key)

@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of, tuples_of
+from tests.brute_force import assert_best_of_grid, least_squares_by_restarts
+from tests.comparison import as_pandas, rows_of, tuples_of
 from tests.market import MINUTE, at, frame
 from wickwork.models import direction, factors, garch, regimes, volatility
 from wickwork.operators import correlation
@@ -70,10 +71,6 @@ def candles(spark, plain):
     return materialize(usable_candles(frame(spark, SCHEMAS["candle_history"], rows)))
 
 
-def as_pandas(result) -> pd.DataFrame:
-    return pd.DataFrame(rows_of(result))
-
-
 def returns_by_minute(plain: pd.DataFrame) -> pd.DataFrame:
     known = plain.dropna(subset=["log_return"])
     return known.pivot(index="window_start", columns="symbol", values="log_return")
@@ -145,24 +142,6 @@ def test_range_forecast_is_null_without_training(candles):
     assert set(tuples_of(scored, "forecast_bps")) == {(None,)}
 
 
-def garch_by_loop(returns: np.ndarray, alpha, beta) -> tuple:
-    long_run = variance = (returns**2).mean()
-    likelihood = 0.0
-    for value in returns:
-        likelihood -= (np.log(variance) + value**2 / variance) / 2
-        variance = long_run * (1 - alpha - beta) + alpha * value**2 + beta * variance
-    return likelihood, np.sqrt(variance)
-
-
-def assert_best_of_grid(fit: dict, returns: np.ndarray) -> None:
-    grid = np.array([pair for pair in product(range(50), repeat=2) if sum(pair) < 50]) / 50
-    best = garch_by_loop(returns, grid[:, 0], grid[:, 1] + np.zeros(len(grid)))[0].max()
-    own = garch_by_loop(returns, fit["alpha"], fit["beta"])
-    assert fit["returns_count"] == len(returns)
-    assert (fit["log_likelihood"], fit["next_vol"]) == pytest.approx(own, rel=1e-9)
-    assert fit["log_likelihood"] == pytest.approx(best, abs=1e-6)
-
-
 def test_garch_finds_the_likeliest_pair(candles, plain):
     fits = rows_of(garch.fit_garch(candles))
     assert {fit["symbol"] for fit in fits} == set(EXPOSURES)
@@ -203,18 +182,6 @@ def test_no_factors_in_flat_prices_and_one_for_a_single_symbol(candles):
     assert tuples_of(single, "factor", "explained_share", "loading") == [pytest.approx((1, 1, 1))]
 
 
-def least_squares_by_restarts(points: np.ndarray, clusters: int) -> float:
-    random, best = np.random.default_rng(9), inf
-    for _ in range(20):
-        centres = random.choice(np.unique(points, axis=0), clusters, replace=False)
-        for _ in range(40):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            nearest = distances.argmin(axis=1)
-            centres = np.array([points[nearest == k].mean(axis=0) for k in np.unique(nearest)])
-        best = min(best, distances.min(axis=1).sum())
-    return best
-
-
 def test_regimes_are_a_good_k_means_ordered_by_range(candles, plain):
     result = as_pandas(regimes.market_regimes(candles))
     both = plain.merge(result, on=["symbol", "window_start"])

@@ -1,12 +1,12 @@
 """The estimates against exact counts, on enough made-up data to make the sketches compress."""
 
 from collections import Counter
-from math import ceil, floor
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import assert_near_rank
 from tests.comparison import rows_of, tuples_of
 from tests.market import DAY, HOUR, ORIGIN_MS, Message, at, depth, records, trade
 from wickwork.operators import feeds, sketches
@@ -14,12 +14,6 @@ from wickwork.operators import feeds, sketches
 ROWS = 120_000
 
 
-def assert_near_rank(estimate, values, share: float, error: float) -> None:
-    ranked, count = np.sort(values), len(values)
-    low, high = floor((share - error) * count), ceil((share + error) * count) + 1
-    assert ranked[max(low, 1) - 1] <= estimate <= ranked[min(high, count) - 1]
-
-
 @pytest.fixture(scope="module")
 def trades(spark):
     """One busy symbol with heavy-tailed sizes, a few of which recur, and two thin symbols."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import HOUR, MILLISECOND, SECOND, floor_time, micros
 from wickwork.functions.measures import BASIS_POINTS, sum_if
 from wickwork.operators.feeds import RECORD_ID, TRADE_ORDER, notional, taker_side
-from wickwork.sequences.scan import last_of, lookup, number_block, time_block, with_position
+from wickwork.sequences.scan import last_of, number_block, scan, time_block, with_position
 from wickwork.sequences.windows import with_overlap
 from wickwork.sinks.folders import materialize
 
@@ -133,41 +133,35 @@ def sweeps(
 def price_impact(
     trades: DataFrame, threshold: float = WHALE_NOTIONAL, horizons_s: Sequence[int] = HORIZONS_S
 ) -> DataFrame:
-    """How far the price has moved in a whale's direction at the last trade within each horizon."""
-    trades = materialize(
-        trades.select("symbol", *TRADE_ORDER, "price", "quantity", "is_buyer_maker")
-    )
-    horizon_end = F.timestamp_micros(
-        F.unix_micros("whale.event_ts") + F.col("horizon_s").cast("long") * micros(SECOND)
-    )
-    probes = (
-        whale_trades(trades, threshold)
-        .select(
-            "symbol",
-            F.struct(*TRADE_ORDER, "side", "price").alias("whale"),
-            F.explode(F.lit(list(horizons_s))).alias("horizon_s"),
-        )
-        .withColumn("event_ts", horizon_end)
+    """How far the price has moved in a whale's direction at the last trade within each horizon.
+
+    Every trade stands at its own time, with no horizon, and a whale again at each horizon's end.
+    """
+    horizon = F.col("horizon_s")
+    itself = F.array(F.lit(None).cast("int"))
+    horizons = F.when(notional() >= threshold, F.concat(itself, F.lit(list(horizons_s))))
+    ahead = F.coalesce(horizon.cast("long") * micros(SECOND), F.lit(0))
+    moments = trades.select(
+        *RECORD_ID,
+        F.explode(horizons.otherwise(itself)).alias("horizon_s"),
+        "symbol",
+        "event_ts",
+        taker_side().alias("side"),
+        "price",
     )
-    answered = lookup(
-        probes,
-        trades,
+    scanned = scan(
+        moments.withColumn("at", F.timestamp_micros(F.unix_micros("event_ts") + ahead)),
         ["symbol"],
-        TRADE_ORDER,
-        time_block("event_ts"),
-        {"later": last_of(F.struct("event_ts", "price"))},
+        ["at", "horizon_s", *RECORD_ID],
+        time_block("at"),
+        {"later": last_of(F.when(horizon.isNull(), F.struct("event_ts", "price")))},
+        may_crowd=True,
     )
-    later_price = F.when(F.col("later.event_ts") > F.col("whale.event_ts"), F.col("later.price"))
-    rise = BASIS_POINTS * (later_price - F.col("whale.price")) / F.col("whale.price")
-    side = F.col("whale.side")
-    return answered.select(
-        "whale.partition_id",
-        "whale.msg_offset",
-        "horizon_s",
-        "symbol",
-        "whale.event_ts",
-        "whale.side",
-        "whale.price",
+    later_price = F.when(F.col("later.event_ts") > F.col("event_ts"), F.col("later.price"))
+    rise = BASIS_POINTS * (later_price - F.col("price")) / F.col("price")
+    side = F.col("side")
+    return scanned.where(horizon.isNotNull()).select(
+        *moments.columns,
         later_price.alias("later_price"),
         F.when(side == "BUY", rise).when(side == "SELL", 0 - rise).alias("impact_bps"),
     )

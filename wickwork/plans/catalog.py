@@ -40,9 +40,11 @@ def sql_definition(query: Query) -> str | None:
     It is written for clarity, not for scale, and serves to check the Spark result.
     """
     source = files(query.__module__) / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    statement = source.read_text(encoding="utf-8")
+    return with_relations(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def with_relations(statement: str) -> str:
+    """A statement preceded by the shared relations that its `-- uses:` line names."""
     relations = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _relations(statement).items())
     return f"WITH {relations}\nSELECT * FROM (\n{statement})" if relations else statement
 
