@@ -37,6 +37,14 @@ def test_query_writes_its_whole_result(spark, data, tmp_path):
     assert tuples_of(spark.read.parquet(f"{tmp_path}/result"), "open", "close") == [(10, 20)]
 
 
+def test_only_forecasts_take_a_training_period(data, capsys):
+    period = ["--data", data, "--training-end", "2024-03-01"]
+    cli.main(["query", "direction_classifier", *period])
+    assert "p_up" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="no training period"):
+        cli.main(["query", "candles_1m", *period])
+
+
 def test_topic_reports(data, tmp_path, capsys):
     expected = {
         ("peek", "trade", "1"): '"p": "10"',

@@ -4,7 +4,7 @@ import json
 import math
 import re
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -156,3 +156,41 @@ def test_random_documents_read_as_in_python(spark, documents):
     rows = read(spark, documents, **fields)
     found = [tuple(row[name] for name in ("is_object", *fields)) for row in rows]
     assert found == list(map(read_in_python, documents))
+
+
+def shape_in_python(text: str):
+    def shape(value):
+        if isinstance(value, dict):
+            return {key: shape(member) for key, member in value.items()}
+        if isinstance(value, list):
+            return list(map(shape, value))
+        return value.split("@")[1:] + [str] if isinstance(value, str) else type(value)
+
+    try:
+        return shape(json.loads(text))
+    except ValueError:
+        return "broken"
+
+
+def skeletons(spark, documents) -> list[str | None]:
+    encoded = (text.encode() if isinstance(text, str) else text for text in documents)
+    rows = frame(spark, "number int, body binary", enumerate(encoded)).orderBy("number")
+    return [row[0] for row in rows.select(json_fields.skeleton("body")).collect()]
+
+
+def test_messages_of_one_shape_share_a_skeleton(spark):
+    first = '{"s": "ab1@kline_1m", "d": {"p12": "0.25", "T": 1709251200000}}'
+    second = '{"s": "xyz@kline_1m", "d": {"p12": "-17", "T": 18}}'
+    shared = '{"s": "@kline_1m", "d": {"p12": "", "T": 1}}'
+    found = skeletons(spark, [first, second, b'{"s": "\xff"}', None])
+    assert found == [shared, shared, None, None]
+
+
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(documents=st.lists(DOCUMENTS, min_size=40, max_size=40))
+@example(documents=['{"a:12,": "\\"12", "b" \n: 1e400}', '{"a": 012}', '{"a": "\\u0041\\\\"}'])
+@example(documents=['{"a": "\\u12"}', '{"a": "12', json.dumps({"long": 'x\\"' * 50_000})])
+@example(documents=['{": 12,": 1, "s": "a@b\\"c"}', '{"x:"abc", "y": 1}', '{"a\\": 12": 1.5e3}'])
+def test_a_skeleton_keeps_keys_types_and_errors(spark, documents):
+    found = map(shape_in_python, skeletons(spark, documents))
+    assert list(found) == list(map(shape_in_python, documents))

@@ -1,6 +1,8 @@
 """Commands that list and run the ready-made queries."""
 
 from argparse import Namespace
+from datetime import datetime, timezone
+from inspect import signature
 
 from wickwork.cli.shared import Commands, session
 from wickwork.plans.catalog import all_queries
@@ -16,6 +18,7 @@ def add_commands(commands: Commands) -> None:
     add("--data", required=True, help="the folder of tables")
     add("--output", help="a new folder for the whole result; else rows are printed")
     add("--rows", type=int, default=20, help="how many rows to print")
+    add("--training-end", type=_utc_time, help="forecasts: the UTC time at which training ends")
 
 
 def _list(args: Namespace) -> None:
@@ -28,8 +31,17 @@ def _list(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a query over stored tables."""
-    result = all_queries()[args.name](session(args), args.data)
+    query = all_queries()[args.name]
+    options = {"training_end": args.training_end} if args.training_end else {}
+    if not options.keys() <= signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} has no training period")
+    result = query(session(args), args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)

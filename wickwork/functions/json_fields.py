@@ -22,6 +22,9 @@ _DIGITS = r"\A\d++\z"
 _MAX_FINITE_DIGITS = 308
 # How from_json spells values that are no JSON strings when it is asked for a string.
 _LIKE_NON_STRING = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
+# The start of a plain string that is no key, up to any @, and a key's whole number.
+_PLAIN_TEXT = r'"(?<!\\")[\w.+-]++(?=[\w@]*+"[,\]}])'
+_WHOLE_NUMBER = r'"(?<=\w"): ?[1-9]\d*+'
 _WHITE_SPACE = " \t\r\n"
 _END_MARK = "_end_of_document"
 _ERRORS = "_unparsed_document"
@@ -125,6 +128,16 @@ def exact_value(source: str, path: str) -> Column:
     return F.expr(_exact(path, document=f"cast({source} AS string)"))
 
 
+def skeleton(source: str) -> Column:
+    """A document with its values cut short, so that documents of one shape become equal.
+
+    Keys, JSON types, syntax errors and a string's text from its first @ on all stay as they are.
+    """
+    body = F.col(source).cast("string")
+    shortened = F.regexp_replace(F.regexp_replace(body, _PLAIN_TEXT, '"'), _WHOLE_NUMBER, '": 1')
+    return F.when(F.is_valid_utf8(body), shortened)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, null, object, array, boolean or number."""
 

@@ -1,10 +1,11 @@
 """Exact correlations between all symbols' minute returns, without a row per pair.
 
 Symbols are hashed into tiles. For two tiles and one day, six matrix products give the sums behind
-every correlation between them; the days are added up, and only the findings leave the task.
+every correlation between them. Days are added up into weeks before they are shuffled, weeks into
+the whole history, and only the findings leave that last task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -14,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.functions.clock import WEEK, floor_div, micros
 from wickwork.operators.components import component_roots
 from wickwork.operators.history import daily_return_series
 from wickwork.sinks.folders import materialize
@@ -23,11 +25,19 @@ TILE_SYMBOLS = 256
 
 # A variance this small beside the mean square is the rounding error of a constant series.
 _CONSTANT_SERIES = 1e-13
-# A history with more days than this is first added up in as many parallel shares.
+# A history with more weeks than this is first added up in as many parallel shares.
 _MAX_SHARES = 32
 _SUMS = "low long, high long, share long, left array<string>, right array<string>, sums binary"
 
 
+class _Sums(NamedTuple):
+    """Count, both sums, both sums of squares and the sum of products over each pair's minutes."""
+
+    left: np.ndarray
+    right: np.ndarray
+    sums: np.ndarray
+
+
 class _Tile(NamedTuple):
     """Correlations, NaN where undefined, of sorted `left` symbols with sorted `right` symbols."""
 
@@ -93,11 +103,12 @@ def _over_tile_pairs(
     schema: str,
 ) -> DataFrame:
     """Call `findings` for every two tiles, with their correlations seen from each of them."""
-    symbols, days = series.agg(F.count_distinct("symbol"), F.count_distinct("day")).first()
+    series = series.withColumn("week", floor_div(F.col("day"), micros(WEEK)))
+    symbols, weeks = series.agg(F.count_distinct("symbol"), F.count_distinct("week")).first()
     tiles = max(ceil(symbols / tile_symbols), 1)
 
     def conclude(pair: tuple, shares: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tile = _correlate(*_add_up(shares))
+        tile = _correlate(*_add_up(_from_rows(shares)))
         mirrored = _Tile(tile.right, tile.left, tile.correlation.T, tile.shared_minutes.T)
         yield findings([tile] if pair[0] == pair[1] else [tile, mirrored])
 
@@ -106,51 +117,63 @@ def _over_tile_pairs(
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .withColumn("share", F.pmod(F.xxhash64("day"), F.lit(_MAX_SHARES)))
-        .groupBy("low", "high", "share", "day")
-        .applyInPandas(_day_sums, _SUMS)
+        .withColumn("share", F.pmod("week", F.lit(_MAX_SHARES)))
+        .groupBy("low", "high", "share", "week")
+        .applyInPandas(_week_sums, _SUMS)
     )
-    if days > _MAX_SHARES:
+    if weeks > _MAX_SHARES:
         sums = sums.groupBy("low", "high", "share").applyInPandas(_share_sums, _SUMS)
     return sums.groupBy("low", "high").applyInPandas(conclude, schema)
 
 
-def _day_sums(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-    """Count, both sums, both sums of squares and the sum of products over each pair's minutes."""
+def _week_sums(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
     low, high, share, _ = key
+    days = (_day_sums(day, low, high) for _, day in series.groupby("day"))
+    return _to_row((low, high, share), _add_up(days))
+
+
+def _share_sums(key: tuple, weeks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    yield _to_row(key, _add_up(_from_rows(weeks)))
+
+
+def _day_sums(series: pd.DataFrame, low: int, high: int) -> _Sums:
     in_left, in_right = (series["tile"] == low).to_numpy(), (series["tile"] == high).to_numpy()
-    if not (in_left.any() and in_right.any()):
-        return pd.DataFrame()
     returns, present = return_matrices(series)
     x, has_x = returns[in_left], present[in_left]
     y, has_y = returns[in_right].T, present[in_right].T
     sums = np.stack([has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
     symbols = series["symbol"].to_numpy()
-    return pd.DataFrame([(low, high, share, symbols[in_left], symbols[in_right], sums.tobytes())])
+    return _Sums(symbols[in_left], symbols[in_right], sums)
+
+
+def _to_row(key: tuple, part: _Sums) -> pd.DataFrame:
+    """The sums as one row, or none if either tile had no symbols."""
+    row = (*key, part.left, part.right, part.sums.tobytes())
+    return pd.DataFrame([row] if part.sums.size else [])
 
 
-def _share_sums(key: tuple, days: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    left, right, sums = _add_up(days)
-    yield pd.DataFrame([(*key, left, right, sums.tobytes())])
+def _from_rows(batches: Iterator[pd.DataFrame]) -> Iterator[_Sums]:
+    for row in (row for batch in batches for row in batch.itertuples()):
+        yield _Sums(row.left, row.right, np.frombuffer(row.sums).reshape(6, len(row.left), -1))
 
 
-def _add_up(days: Iterator[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add the days' sums one at a time, making room as new symbols turn up."""
+def _add_up(parts: Iterable[_Sums]) -> _Sums:
+    """Add sums one at a time, making room as new symbols turn up. The symbols come out sorted."""
     rows: dict[str, int] = {}
     columns: dict[str, int] = {}
     total = np.zeros((6, 0, 0))
-    for day in (day for batch in days for day in batch.itertuples()):
+    for part in parts:
         at = np.ix_(
-            [rows.setdefault(symbol, len(rows)) for symbol in day.left],
-            [columns.setdefault(symbol, len(columns)) for symbol in day.right],
+            [rows.setdefault(symbol, len(rows)) for symbol in part.left],
+            [columns.setdefault(symbol, len(columns)) for symbol in part.right],
         )
         growth = np.subtract((6, len(rows), len(columns)), total.shape)
         if growth.any():
             total = np.pad(total, [(0, more) for more in growth])
-        total[:, at[0], at[1]] += np.frombuffer(day.sums).reshape(6, len(day.left), -1)
+        total[:, at[0], at[1]] += part.sums
     left, right = np.array(list(rows), dtype=object), np.array(list(columns), dtype=object)
     left_order, right_order = left.argsort(), right.argsort()
-    return left[left_order], right[right_order], total[:, left_order][:, :, right_order]
+    return _Sums(left[left_order], right[right_order], total[:, left_order][:, :, right_order])
 
 
 def _correlate(left: np.ndarray, right: np.ndarray, sums: np.ndarray) -> _Tile:

@@ -97,7 +97,10 @@ def clock_skew(trades: DataFrame) -> DataFrame:
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
-    """The fields and JSON types that each feed sends, two levels deep, and since when."""
+    """The fields and JSON types that each feed sends, two levels deep, and since when.
+
+    Messages come in few shapes, so they are counted by shape and only the shapes are parsed.
+    """
 
     def typed(path: Column, value: Column) -> Column:
         return F.struct(path.alias("field_path"), json.json_type(value).alias("json_type"))
@@ -110,17 +113,21 @@ def schema_drift(records: DataFrame) -> DataFrame:
         itself = typed(member["key"], member["value"])
         return F.array_prepend(F.coalesce(children, F.array()), itself)
 
-    shape = F.array_distinct(F.flatten(F.transform(F.map_entries("data"), with_children)))
-    feed = F.coalesce(feed_of("stream"), F.lit(UNKNOWN))
+    shapes = records.groupBy("topic", json.skeleton("msg_value").alias("shape")).agg(
+        F.count("*").alias("records"),
+        F.min("msg_ts").alias("first_seen"),
+        F.max("msg_ts").alias("last_seen"),
+    )
+    fields = F.array_distinct(F.flatten(F.transform(F.map_entries("data"), with_children)))
     return (
-        json.with_fields(records, "msg_value", {**feeds.STREAM, **_DATA_MEMBERS})
-        .withColumn("feed", feed)
-        .select("topic", "feed", "msg_ts", F.inline(shape))
+        json.with_fields(shapes, "shape", {**feeds.STREAM, **_DATA_MEMBERS})
+        .withColumn("feed", F.coalesce(feed_of("stream"), F.lit(UNKNOWN)))
+        .select("*", F.inline(fields))
         .groupBy("topic", "feed", "field_path", "json_type")
         .agg(
-            F.count("*").alias("records"),
-            F.min("msg_ts").alias("first_seen"),
-            F.max("msg_ts").alias("last_seen"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Models fitted to trades, the book and the candle history."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from wickwork.models import (
     spoofing,
     volatility,
 )
+from wickwork.models.linear import TRAINING_END
 from wickwork.operators import feeds
 from wickwork.operators.history import usable_candles
 from wickwork.sources.tables import read_each_topic, read_table, read_topic
@@ -29,24 +31,28 @@ def price_impact_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_impact.fit_price_impact(feeds.trades(read_topic(spark, data_dir, "trade")))
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Forecasts of the high-to-low range of each later minute, beside what it turned out to be.
 
-    The model learns from the earlier period alone. Its error and those of two simple rivals are
-    logged.
+    The model learns from the candles before `training_end` alone. Its error and those of two simple
+    rivals are logged.
     """
-    evaluation = volatility.forecast_range(_candles(spark, data_dir))
+    evaluation = volatility.forecast_range(_candles(spark, data_dir), training_end)
     logger.info("mean squared error of range forecasts on the later period: %s", evaluation.losses)
     return evaluation.scored
 
 
-def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_classifier(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """For each later candle, the modelled probability that the next one closes above it.
 
-    The model learns from the earlier period alone. Its log loss is logged beside that of always
-    guessing the base rate, the bar for being of any use.
+    The model learns from the candles before `training_end` alone. Its log loss is logged beside
+    that of always guessing the base rate, the bar for being of any use.
     """
-    evaluation = direction.classify_direction(_candles(spark, data_dir))
+    evaluation = direction.classify_direction(_candles(spark, data_dir), training_end)
     logger.info("log loss of direction forecasts on the later period: %s", evaluation.losses)
     return evaluation.scored
 

@@ -165,7 +165,7 @@ def stream_message_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For sizing brokers and jobs. `total_messages` is the topic's count so far.
     """
-    return replay(spark, data_dir, health.message_rates)
+    return replay(spark, data_dir, health.message_rates, decodes=False)
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,12 @@ class ReplaySource(FileSource):
     """Stored tables, streamed in about `batches` batches.
 
     A table with enough files is read in place. One with fewer is first split into `staging`.
+    For a job that `decodes` messages, small batches are dealt out over the cores.
     """
 
     staging: str
     batches: int
+    decodes: bool = True
 
     def stream_table(self, spark: SparkSession, name: str, intake_cap: int | None) -> DataFrame:
         data_dir = self.data_dir
@@ -87,7 +89,7 @@ class ReplaySource(FileSource):
             rows = read_table(spark, data_dir, name)
         per_batch = min(ceil(len(rows.inputFiles()) / self.batches), MAX_FILES_PER_REPLAY_BATCH)
         stream = FileSource(data_dir).stream_table(spark, name, intake_cap or per_batch)
-        if name.endswith("_topic"):
+        if self.decodes and name.endswith("_topic"):
             return spread(stream, table_path(self.data_dir, name), self.batches)
         return stream
 

@@ -30,10 +30,15 @@ _LOCAL_CHECKPOINTS = {
 
 
 def replay(
-    spark: SparkSession, data_dir: str, job: Job, batches: int = STATEFUL_BATCHES, **options
+    spark: SparkSession,
+    data_dir: str,
+    job: Job,
+    batches: int = STATEFUL_BATCHES,
+    decodes: bool = True,
+    **options,
 ) -> DataFrame:
     """Stream the tables of `data_dir` through a job and return its final result."""
-    source = ReplaySource(data_dir, folders.scratch_folder(spark, "replay"), batches)
+    source = ReplaySource(data_dir, folders.scratch_folder(spark, "replay"), batches, decodes)
     runner = JobRunner(spark, source, replay_settings(spark, data_dir))
     result = job(runner, **options)
     runner.wait()
