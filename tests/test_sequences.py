@@ -13,7 +13,7 @@ from tests.market import at, frame
 from wickwork.functions.clock import floor_to
 from wickwork.sequences import scan
 from wickwork.sequences.segments import SpreadRule, with_segments
-from wickwork.sequences.sessions import merge_spans
+from wickwork.sequences.sessions import Sessions
 from wickwork.sequences.smoothing import with_decayed_sums
 from wickwork.sequences.spans import aggregate_covering
 from wickwork.sequences.windows import MAX, SUM, aggregate_ahead, latest_within, with_overlap
@@ -187,12 +187,9 @@ def test_looking_back_and_ahead_includes_the_right_ends(spark):
 def test_spans_merge_across_a_pause_of_exactly_the_limit(spark):
     spans = [(0, 0), (10, 10), (20, 100), (30, 40), (110, 110), (120.001, 121), (120.001, 121)]
     rows = [(1, at(start), at(end), 1) for start, end in spans] + [(2, at(115), at(115), 1)]
-    merged = merge_spans(
-        frame(spark, "key int, start_ts timestamp, end_ts timestamp, n bigint", rows),
-        ["key"],
-        timedelta(milliseconds=10),
-        [F.sum("n").alias("n")],
-    )
+    singles = frame(spark, "key int, start_ts timestamp, end_ts timestamp, n bigint", rows)
+    sessions = Sessions(["key"], timedelta(milliseconds=10), [F.sum("n").alias("n")])
+    merged = sessions.merge(sessions.condense(singles))
     assert tuples_of(merged, "key", "start_ts", "end_ts", "n") == [
         (1, at(0), at(110), 5),
         (1, at(120.001), at(121), 2),

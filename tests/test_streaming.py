@@ -25,6 +25,8 @@ from tests.market import (
     quote,
     trade,
 )
+from wickwork.operators.book import top_of_book
+from wickwork.operators.candles import minute_candles
 from wickwork.sinks.tables import BatchLog
 from wickwork.sources.files import FileSource
 from wickwork.sources.tables import SCHEMAS
@@ -293,6 +295,18 @@ def test_liquidations_meet_trades_of_earlier_and_later_batches(pipeline):
     assert found == [(at(-1), 2, 1, 2), (at(-1), 2, 1, 2), (at(HOUR), 0, None, None)]
 
 
+def test_operators_take_the_typed_tables_in_the_place_of_decoded_topics(pipeline):
+    pipeline.publish("trade", trade(-1, 3), trade(0, 1), trade(1, 2), trade(2, "n/a"))
+    pipeline.run("trades")
+    one_day = pipeline.job.result().where("trade_date = '2024-03-01'")
+    assert tuples_of(minute_candles(one_day), *CANDLE) == [(at(0), 1, 2, 1, 2, 2, 2)]
+
+    pipeline.publish("depth", depth(-1, [(9, 1), (10, 1)]), depth(0, [(10, 0)]), Message(None))
+    pipeline.run("levels")
+    tops = tuples_of(top_of_book(pipeline.job.result()), "window_start", "best_bid")
+    assert tops == [(at(-MINUTE), 10), (at(0), 9)]
+
+
 def test_fanout_keeps_unknown_records_with_their_bytes(pipeline):
     pipeline.publish("other", quote(0, 1, 2), Message(b"\xff"))
     found = pipeline.run("fanout", "target", "records", "complete")

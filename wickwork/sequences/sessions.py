@@ -1,6 +1,7 @@
 """Sessions: a key's activity, cut wherever it pauses for too long."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +10,33 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import floor_time, micros
 
 
-def merge_spans(
-    spans: DataFrame, keys: Sequence[str], max_pause: timedelta, aggregates: Sequence[Column] = ()
-) -> DataFrame:
-    """Merge a key's spans, from `start_ts` to `end_ts`, that lie at most `max_pause` apart.
+@dataclass(frozen=True)
+class Sessions:
+    """Merges a key's spans, from `start_ts` to `end_ts`, that lie at most `max_pause` apart.
 
     A span may be a single event or an earlier session, so sessions can be extended step by step.
     `aggregates` must also merge their own output, as `sum("n").alias("n")` does.
     """
-    merged = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *aggregates]
-    # Spans that start in one slot are bound to merge, which leaves even a hot key few rows.
-    slots = spans.groupBy(floor_time("start_ts", max_pause).alias("_slot"), *keys).agg(*merged)
-    reach = F.unix_micros("end_ts") - F.unix_micros("start_ts") + micros(max_pause)
-    session = F.session_window("start_ts", F.concat(reach.cast("string"), F.lit(" microseconds")))
-    return slots.groupBy(*keys, session).agg(*merged).drop("session_window")
+
+    keys: Sequence[str]
+    max_pause: timedelta
+    aggregates: Sequence[Column] = ()
+
+    def condense(self, spans: DataFrame) -> DataFrame:
+        """Merge the spans that start in one slot of `max_pause`, as they are bound to be.
+
+        This happens before the shuffle, and leaves even a hot key few rows for `merge`.
+        """
+        slot = floor_time("start_ts", self.max_pause).alias("_slot")
+        return spans.groupBy(slot, *self.keys).agg(*self._merged()).drop("_slot")
+
+    def merge(self, condensed: DataFrame) -> DataFrame:
+        """One row per session."""
+        reach = F.unix_micros("end_ts") - F.unix_micros("start_ts") + micros(self.max_pause)
+        gap = F.concat(reach.cast("string"), F.lit(" microseconds"))
+        sessions = condensed.groupBy(*self.keys, F.session_window("start_ts", gap))
+        return sessions.agg(*self._merged()).drop("session_window")
+
+    def _merged(self) -> list[Column]:
+        ends = [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts")]
+        return [*ends, *self.aggregates]

@@ -9,7 +9,7 @@ from wickwork.functions.clock import HOUR, MINUTE, SECOND, floor_time, micros, m
 from wickwork.functions.measures import earliest, total_value_bytes
 from wickwork.operators import feeds
 from wickwork.sequences.scan import scan, sum_of, time_block
-from wickwork.sequences.sessions import merge_spans
+from wickwork.sequences.sessions import Sessions
 from wickwork.sources.tables import TOPICS, union_all
 from wickwork.streaming.runner import JobRunner, Result
 
@@ -49,6 +49,7 @@ def feed_outages(runner: JobRunner, max_silence: timedelta = 3 * MINUTE) -> Resu
     record that arrives late inside a silence splits or cancels it.
     """
     feed = ["topic", "symbol"]
+    stretches = Sessions(feed, max_silence)
     messages = (
         feeds.decode(union_all(map(runner.read, STEADY_TOPICS)), {})
         .dropna(subset=["symbol"])
@@ -63,12 +64,14 @@ def feed_outages(runner: JobRunner, max_silence: timedelta = 3 * MINUTE) -> Resu
         until = F.coalesce("resumed_at", spans.select(F.max("end_ts")).scalar())
         is_silent = F.unix_micros(until) - F.unix_micros("end_ts") > micros(max_silence)
         return (
-            merge_spans(spans, feed, max_silence)
+            stretches.merge(spans)
             .withColumn("resumed_at", next_start)
             .withColumn("silent_ms", F.when(is_silent, millis_between("end_ts", until)))
         )
 
     keys = ["resumed_at", *feed]
-    read_stretches = runner.merge("stretches", messages, keys, not_over_before, with_silences)
+    read_stretches = runner.merge(
+        "stretches", messages, keys, stretches.condense, not_over_before, with_silences
+    )
     report = (*feed, F.col("end_ts").alias("last_seen"), "resumed_at", "silent_ms")
     return lambda: read_stretches().dropna(subset=["silent_ms"]).select(*report)

@@ -65,6 +65,34 @@ def closed_klines(runner: JobRunner) -> Result:
     return runner.append("closed_klines", feeds.closed_kline_rows(runner.read("kline")))
 
 
+def trade_table(runner: JobRunner) -> Result:
+    """Append the usable trades as typed rows, laid out by date.
+
+    Decoding is most of what a query over trades costs. The operators take this table in the place
+    of `feeds.trades`, and then read only the days and columns that they need.
+    """
+    trades = feeds.trades(runner.read("trade"), feeds.COLLECTOR_CLOCK).select(
+        *RECORD_ID,
+        "symbol",
+        *feeds.TRADE_FIELDS,
+        *feeds.COLLECTOR_CLOCK,
+        "msg_ts",
+        "window_start",
+        utc_date("event_ts").alias("trade_date"),
+    )
+    return runner.append("trades", trades, partition_by=["trade_date"])
+
+
+def level_table(runner: JobRunner) -> Result:
+    """Append every changed price level as a typed row, laid out by date.
+
+    The book's operators take this table in the place of `feeds.levels`.
+    """
+    levels = feeds.levels(runner.read("depth", default_start="earliest"))
+    dated = levels.withColumn("msg_date", utc_date("msg_ts"))
+    return runner.append("levels", dated, partition_by=["msg_date"])
+
+
 def distinct_trades(runner: JobRunner) -> Result:
     """Append each trade once, however often the producer's retries have repeated its bytes.
 

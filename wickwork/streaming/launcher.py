@@ -22,6 +22,8 @@ JOBS: dict[str, Job] = {
     "kline": ingest.exchange_klines,
     "closed_klines": ingest.closed_klines,
     "collect": ingest.collect,
+    "trades": ingest.trade_table,
+    "levels": ingest.level_table,
     "dedup": ingest.distinct_trades,
     "fanout": ingest.feed_fanout,
     "rollup": candles.candle_rollup,

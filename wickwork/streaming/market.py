@@ -12,7 +12,7 @@ from wickwork.operators.book import LEVEL_KEY, latest_levels
 from wickwork.operators.feeds import MESSAGE_ORDER, RECORD_ID, TRADE_ORDER, notional
 from wickwork.operators.futures import trading_after
 from wickwork.operators.whales import WHALE_NOTIONAL, whale_trades, whales_per_symbol
-from wickwork.sequences.sessions import merge_spans
+from wickwork.sequences.sessions import Sessions
 from wickwork.sinks.tables import BATCH, DELETED
 from wickwork.sources.tables import union_all
 from wickwork.streaming.runner import JobRunner, Result, cached
@@ -95,12 +95,14 @@ def liquidation_cascades(
         F.min("low").alias("low"),
         F.max("high").alias("high"),
     ]
+    bursts = Sessions(["symbol"], max_pause, totals)
     read_bursts = runner.merge(
         "bursts",
         singles,
         ["end_ts", "symbol"],
+        bursts.condense,
         lambda batch: F.col("end_ts") >= shift(earliest(batch, "start_ts"), -max_pause),
-        lambda spans: merge_spans(spans, ["symbol"], max_pause, totals),
+        bursts.merge,
     )
     return lambda: read_bursts().where(F.col("liquidations") >= min_liquidations)
 

@@ -113,13 +113,20 @@ class JobRunner:
         """A table in which the job keeps its input by `day`, to look back at from later batches."""
         return DatedLog(self.spark, self._path(name), like.schema, partition_by)
 
-    def append(self, name: str, rows: DataFrame, default_trigger: str = "1 minute") -> Result:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        default_trigger: str = "1 minute",
+        partition_by: Sequence[str] = (),
+    ) -> Result:
         """Append each row to a Parquet table exactly once."""
         if self.settings.output is None:
             return self._print(name, rows, "append", default_trigger)
         path = self._path(name)
         self._refuse_foreign(path, folders.exists(self.spark, f"{path}/_spark_metadata"))
-        self.start(name, rows.writeStream.format("parquet").option("path", path), default_trigger)
+        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        self.start(name, writer, default_trigger)
         return lambda: self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(
@@ -148,21 +155,23 @@ class JobRunner:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
+        condense: Callable[[DataFrame], DataFrame],
         affected: Callable[[DataFrame], Column],
         combine: Callable[[DataFrame], DataFrame],
     ) -> Result:
         """Keep a keyed table that serves as its own state, for results whose keys come and go.
 
-        `affected` gives the condition on the keys of the stored rows that a batch may change. Only
-        those are read. `combine` gets them together with the batch and returns what replaces them.
+        `condense` reduces a batch to few rows. From those, `affected` gives the condition on the
+        keys of the stored rows that may change, and only these are read. `combine` gets both
+        together and returns what replaces the stored ones.
         """
         shape = combine(no_rows(self.spark, rows.schema)).withColumn(DELETED, F.lit(False))
         table = self.keyed_table(name, shape, keys)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             current = table.read_before(batch_id)
-            with cached(batch), cached(current.where(affected(batch))) as stored:
-                combined = combine(batch.unionByName(stored.select(*batch.columns)))
+            with cached(condense(batch)) as fresh, cached(current.where(affected(fresh))) as stored:
+                combined = combine(fresh.unionByName(stored.select(*fresh.columns)))
                 table.replace(stored, combined, batch_id)
 
         self.each_batch(name, rows, write, table.log)
