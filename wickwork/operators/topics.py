@@ -128,32 +128,44 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def lag_history(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """At every commit: the lag in offsets, and how long the next unread record had been waiting."""
-    commits = commits.where(F.col("committed_offset").isNotNull())
+    """At every commit: the lag in offsets, and how long the next unread record had been waiting.
+
+    Both are looked up once per distinct time or offset, so no block of either lookup is crowded.
+    """
+    commits = commits.where(F.col("committed_offset").isNotNull()).withColumns(
+        {"msg_ts": F.col("committed_at"), "countdown": -F.col("committed_offset")}
+    )
+    instant, position = [*PARTITION, "msg_ts"], [*PARTITION, "countdown"]
     ends = lookup(
-        commits.withColumn("msg_ts", F.col("committed_at")),
-        records,
+        commits.select(instant).distinct(),
+        records.groupBy(instant).agg(F.max("msg_offset").alias("msg_offset")),
         PARTITION,
         ["msg_ts"],
         time_block("msg_ts"),
         {"end_offset": max_of(F.col("msg_offset") + 1)},
+        may_crowd=False,
     )
     # Going down the offsets, the last record before a commit is the next one to be read.
     next_records = lookup(
-        commits.select("commit_id", *PARTITION, (-F.col("committed_offset")).alias("countdown")),
+        commits.select(position).distinct(),
         records.withColumn("countdown", -F.col("msg_offset")),
         PARTITION,
         ["countdown"],
         number_block(F.col("countdown")),
         {"next_ts": last_of("msg_ts")},
+        may_crowd=False,
     )
     waited = millis_between("next_ts", "committed_at")
-    return ends.join(next_records.select("commit_id", "next_ts"), "commit_id").select(
-        "commit_id",
-        "group_name",
-        *PARTITION,
-        "committed_at",
-        "end_offset",
-        (F.col("end_offset") - F.col("committed_offset")).alias("offset_lag"),
-        F.when(waited < 0, 0).otherwise(waited).alias("wait_ms"),
+    return (
+        commits.join(ends, instant)
+        .join(next_records, position)
+        .select(
+            "commit_id",
+            "group_name",
+            *PARTITION,
+            "committed_at",
+            "end_offset",
+            (F.col("end_offset") - F.col("committed_offset")).alias("offset_lag"),
+            F.when(waited < 0, 0).otherwise(waited).alias("wait_ms"),
+        )
     )

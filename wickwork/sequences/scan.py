@@ -137,17 +137,18 @@ def lookup(
     order: Sequence[str],
     block: Column,
     folds: Mapping[str, Fold],
+    may_crowd: bool = True,
 ) -> DataFrame:
     """An as-of join: give each probe the folds over the key's events up to its place, included.
 
     Both sides have the keys and the first `order` column. The other `order` columns break ties
-    among events. Each side is read once.
+    among events. With `may_crowd`, see `scan`, each side is read once.
     """
     values = events.withColumns(_values(folds)).select(*keys, *order, *folds)
     both = probes.withColumn("_is_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
     of_values = {name: fold._replace(value=name) for name, fold in folds.items()}
     events_first = [order[0], "_is_probe", *order[1:]]
-    scanned = scan(both, keys, events_first, block, of_values, may_crowd=True)
+    scanned = scan(both, keys, events_first, block, of_values, may_crowd=may_crowd)
     return scanned.where("_is_probe").select(*probes.columns, *folds)
 
 

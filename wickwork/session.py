@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 import pyspark
 from pyspark.sql import SparkSession
@@ -20,6 +21,8 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CONF_LOCK = RLock()
+
 
 def create_session(
     app_name: str = "wickwork",
@@ -38,15 +41,19 @@ def create_session(
 
 @contextmanager
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. A stream started inside it keeps them."""
-    previous = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply settings for the length of a block. A stream started inside it keeps them.
+
+    Blocks take turns, so jobs started from several threads do not get each other's settings.
+    """
+    with _CONF_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in conf}
+        try:
+            for key, value in conf.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
