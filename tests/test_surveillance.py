@@ -7,7 +7,18 @@ import pandas as pd
 import pytest
 
 from tests.comparison import rows_of, tuples_of
-from tests.market import MINUTE, SECOND, Message, at, depth, liquidation, quote, records, trade
+from tests.market import (
+    MINUTE,
+    ORIGIN_MS,
+    SECOND,
+    Message,
+    at,
+    depth,
+    liquidation,
+    quote,
+    records,
+    trade,
+)
 from wickwork.models import anomalies
 from wickwork.models.spoofing import spoofing_suspects
 from wickwork.operators import feeds
@@ -17,7 +28,8 @@ from wickwork.operators import feeds
 def scores(spark) -> pd.DataFrame:
     """Two steady symbols. The small one once trades like the large, which has one liquidation."""
     random = Random(1)
-    trades, changes, others = [Message(b"{"), trade(0, "n/a")], [], []
+    at_time_zero = trade(-ORIGIN_MS, 100, symbol="SMALL", sent=0)
+    trades, changes, others = [Message(b"{"), trade(0, "n/a"), at_time_zero], [], []
     for minute in range(120):
         for symbol, size in (("SMALL", 1), ("LARGE", 5_000)):
             size = 5_000 if minute == 70 else size
@@ -81,6 +93,7 @@ def test_only_large_untraded_walls_that_the_price_approached_are_suspects(spark)
         wall("NIBBLED", filled=100),
         wall("SMALL", size=10),
         wall("FILLED", filled=1_500),
+        (wall("UNTIMED")[0], [*wall("UNTIMED")[1], trade(-ORIGIN_MS, 100, 900, "UNTIMED", sent=0)]),
         wall("RECEDING", prices=(101, 102)),
         wall("PASSED", prices=(101, 99)),
         wall("LASTING", life=6 * MINUTE),

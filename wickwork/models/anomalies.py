@@ -9,7 +9,7 @@ from wickwork.functions.clock import MINUTE, floor_time
 from wickwork.functions.measures import BASIS_POINTS
 from wickwork.models.linear import product_sums, symmetric
 from wickwork.operators.candles import CANDLE_KEY
-from wickwork.operators.feeds import notional
+from wickwork.operators.feeds import notional, plausible_time
 from wickwork.operators.quotes import spread_bps
 from wickwork.sequences.scan import with_rank
 from wickwork.sinks.folders import materialize
@@ -38,16 +38,19 @@ _NORM = "mean array<double>, deviation array<double>, whitening array<double>"
 def minute_activity(
     trades: DataFrame, levels: DataFrame, quotes: DataFrame, liquidations: DataFrame
 ) -> DataFrame:
-    """The features of every symbol and minute with any activity; what did not occur is 0."""
+    """The features of every symbol and minute with any activity; what did not occur is 0.
 
-    def per_minute(rows: DataFrame, time: str, **features: Column) -> DataFrame:
+    A trade with a broken time counts when it was recorded, or it would make up a minute of its own.
+    """
+
+    def per_minute(rows: DataFrame, time: Column | str, **features: Column) -> DataFrame:
         grouped = rows.groupBy(floor_time(time, MINUTE).alias("window_start"), "symbol")
         return grouped.agg(*(feature.alias(name) for name, feature in features.items()))
 
     parts = [
         per_minute(
             trades,
-            "event_ts",
+            plausible_time(),
             trades=F.count("*"),
             turnover=F.sum(notional()),
             range_bps=BASIS_POINTS * F.log(F.max("price") / F.min("price")),

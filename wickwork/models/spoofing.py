@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import MINUTE, seconds_between, utc_date
 from wickwork.functions.measures import BASIS_POINTS
 from wickwork.operators.book import LEVEL_KEY, LEVEL_ORDER
-from wickwork.operators.feeds import TRADE_ORDER, notional
+from wickwork.operators.feeds import TRADE_ORDER, notional, plausible_time
 from wickwork.operators.whales import WHALE_NOTIONAL
 from wickwork.sequences.scan import last_of, lookup, sum_of, time_block, with_rank
 from wickwork.sequences.windows import with_time_overlap
@@ -56,7 +56,9 @@ def spoofing_suspects(
     the share left untraded. `rank` 1 is the day's strongest suspect. These are leads, not proof.
     """
     walls = materialize(pulled_walls(levels, threshold))
-    trades = materialize(trades.select("symbol", *TRADE_ORDER, "price", "quantity"))
+    # A fill with a broken time would otherwise leave its wall looking untraded.
+    timed = trades.withColumn("event_ts", plausible_time())
+    trades = materialize(timed.select("symbol", *TRADE_ORDER, "price", "quantity"))
 
     def distance_bps(market: str) -> Column:
         gap = BASIS_POINTS * (F.col(market) - F.col("price")) / F.col("price")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions import json_fields as json
-from wickwork.functions.clock import MINUTE, SECOND, floor_time
+from wickwork.functions.clock import DAY, MINUTE, SECOND, floor_time, shift
 from wickwork.functions.json_fields import Field
 from wickwork.functions.routing import feed_of
 
@@ -110,6 +110,12 @@ def has_positive_amounts() -> Column:
     return (F.col("price") > 0) & (F.col("quantity") > 0)
 
 
+def plausible_time() -> Column:
+    """A trade's time, or its record's if the two are over a day apart, as for a time of 0."""
+    is_plausible = F.col("event_ts").between(shift("msg_ts", -DAY), shift("msg_ts", DAY))
+    return F.when(is_plausible, F.col("event_ts")).otherwise(F.col("msg_ts"))
+
+
 def decode(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """All records with the envelope's `symbol` and the given fields, null where unreadable."""
     return json.with_fields(records, "msg_value", {"symbol": json.text("symbol"), **fields})

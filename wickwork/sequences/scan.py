@@ -80,11 +80,11 @@ def scan(
     Set `may_crowd` where nothing limits the rows of a block, as with raw messages in a span of
     time. The input is then materialized here, and crowded blocks are split further.
     """
-    added = {"_block": block, **_values(folds)}
     if may_crowd:
-        placed = _split_crowded(materialize(rows).withColumns(added), keys, order)
+        blocked = _split_crowded(materialize(rows).withColumn("_block", block), keys, order)
     else:
-        placed = rows.withColumns(added)
+        blocked = rows.withColumn("_block", block)
+    placed = blocked.withColumns(_values(folds))
     group = ["_block", *keys]
 
     def running(window: Window, last_row: int) -> dict[str, Column]:

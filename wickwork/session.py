@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
-# Unlike the default INT96, this type has the statistics that let time filters skip data.
-SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+WRITE_CONF = {
+    # Unlike the default INT96, this type has the statistics that let time filters skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to this few folders need not first sort its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 DEFAULT_CONF = {
-    **SKIPPABLE_TIMES,
+    **WRITE_CONF,
     "spark.ui.enabled": "false",
     # Results never depend on the session's zone; UTC only makes printed times match them.
     "spark.sql.session.timeZone": "UTC",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickwork.functions.clock import SECOND, interval_text, shift
-from wickwork.session import SKIPPABLE_TIMES, scoped_conf
+from wickwork.session import WRITE_CONF, scoped_conf
 from wickwork.sinks import folders
 from wickwork.sinks.jdbc import JdbcTable
 from wickwork.sinks.tables import DELETED, BatchLog, DatedLog, KeyedTable, no_rows
@@ -26,7 +26,7 @@ ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 STREAM_CONF = {
-    **SKIPPABLE_TIMES,
+    **WRITE_CONF,
     STATE_STORE: ON_DISK_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
