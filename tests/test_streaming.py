@@ -91,6 +91,15 @@ def test_an_unfinished_candle_survives_a_crash_and_takes_late_trades(pipeline):
     assert tuples_of(written, "batch", "window_start") == changed_only
 
 
+def test_many_state_stores_do_not_make_many_files(pipeline):
+    pipeline.configure(conf={"spark.sql.shuffle.partitions": "17"})
+    pipeline.publish("trade", *(trade(minute * MINUTE, 1) for minute in range(50)))
+    assert pipeline.run("preprocess", "trades_count") == [(1,)] * 50
+    pipeline.publish("trade", *(trade(minute * MINUTE, 1) for minute in range(50)))
+    assert pipeline.run("preprocess", "trades_count") == [(2,)] * 50
+    assert len(pipeline.job.result().inputFiles()) == 2
+
+
 def test_a_replayed_batch_is_not_appended_twice(pipeline):
     pipeline.publish("depth", depth(0, [(9, 0), (10, 1)], [(11, 1)]), Message(None))
     pipeline.run("depth")

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tests.comparison import tuples_of
 from tests.market import frame
 from wickwork.sinks import folders
-from wickwork.sinks.tables import BatchLog, DatedLog, KeyedTable, publish, read_output
+from wickwork.sinks.tables import (
+    BatchLog,
+    DatedLog,
+    KeyedTable,
+    compact_output,
+    publish,
+    read_output,
+)
 
 ROWS = "key string, value int, is_deleted boolean"
 
@@ -79,6 +86,11 @@ def test_a_new_edition_supersedes_the_last(spark, tmp_path):
     second = publish(rows(spark, a=3), str(tmp_path), ["key"])
     assert tuples_of(second, "key", "value") == [("a", 3)]
 
+    (tmp_path / "_pending-killed").mkdir()
+    unread = compact_output(spark, str(tmp_path))
+    assert [Path(folder).name for folder in unread] == ["_pending-killed", "batch=0"]
+    assert all(Path(folder).exists() for folder in unread)
+
 
 def test_tables_are_read_by_their_path_alone(spark, log, tmp_path):
     appended = BatchLog(spark, f"{tmp_path}/appended", log.schema, ["key"])

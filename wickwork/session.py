@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Results never depend on the session's zone; UTC only makes printed times match them.
     "spark.sql.session.timeZone": "UTC",
+    # Room for the generated code of jobs with many stages, so that no batch compiles it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

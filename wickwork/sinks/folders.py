@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+PENDING = "_pending-"
+
 
 class Usage(NamedTuple):
     """A size in bytes and a number of files."""
@@ -28,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def pending_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder to write into. What is not moved out of it is removed at the end."""
-    path = f"{parent}/_pending-{uuid4().hex}"
+    path = f"{parent}/{PENDING}{uuid4().hex}"
     file_system, location = _resolve(spark, path)
     try:
         yield path

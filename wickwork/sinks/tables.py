@@ -226,12 +226,18 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
 
 
 def compact_output(spark: SparkSession, path: str) -> list[str]:
-    """Take a snapshot of a table of upserts, and name the folders that a table no longer reads."""
+    """Take a snapshot of a table of upserts, and name the folders that a table no longer reads.
+
+    These include what killed writers have left, so the table's job must not be running.
+    """
     log, description = _open(spark, path)
+    names = folders.names(spark, path)
+    unread = [f"{path}/{name}" for name in names if name.startswith(folders.PENDING)]
     if description.get("keys"):
-        return KeyedTable(log, description["keys"]).compact()
-    superseded = log.batch_ids()[:-1] if description.get("has_editions") else []
-    return [f"{path}/{BATCH}={batch_id}" for batch_id in superseded]
+        unread += KeyedTable(log, description["keys"]).compact()
+    if description.get("has_editions"):
+        unread += [f"{path}/{BATCH}={batch_id}" for batch_id in log.batch_ids()[:-1]]
+    return unread
 
 
 def _open(spark: SparkSession, path: str) -> tuple[BatchLog | None, dict]:

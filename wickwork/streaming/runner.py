@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ STREAM_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FEW_FILES = 16
+_ROWS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -137,17 +141,27 @@ class JobRunner:
         partition_by: Sequence[str] = (),
         database: JdbcTable | None = None,
     ) -> Result:
-        """Keep a keyed table, and any `database`, current with the aggregates that change."""
+        """Keep a keyed table, and any `database`, current with the aggregates that change.
+
+        On a cluster, each of many state stores changes a few rows. They are gathered first, or
+        each store would write its own tiny file and open its own connection in every batch.
+        """
         if self.settings.output is None:
             return self._print(name, rows, "update")
         table = self.keyed_table(name, rows, keys, partition_by)
 
-        def write_both(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                database.append(batch, batch_id)
+        def write(batch: DataFrame, batch_id: int) -> None:
+            stores = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            if stores <= _FEW_FILES and not database:
                 table.upsert(batch, batch_id)
+                return
+            with cached(batch):
+                gathered = batch.repartition(ceil(batch.count() / _ROWS_PER_FILE) or 1, *keys)
+                if database:
+                    database.append(gathered, batch_id)
+                table.upsert(gathered, batch_id)
 
-        self.each_batch(name, rows, write_both if database else table.upsert, table.log, "update")
+        self.each_batch(name, rows, write, table.log, "update")
         return table.read
 
     def merge(
