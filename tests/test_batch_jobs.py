@@ -1,5 +1,7 @@
 """Batch jobs that maintain tables, each run more than once on made-up messages."""
 
+import pytest
+
 from tests.comparison import assert_same_rows, tuples_of
 from tests.market import DAY, MINUTE, Landing, Message, at, frame, kline, records, trade
 from wickwork.jobs import repair
@@ -55,6 +57,11 @@ def test_archived_days_are_read_and_streamed_alike(spark, tmp_path):
     assert_same_rows(streamed(), expected)
 
 
+def test_a_wrong_path_is_not_taken_for_an_empty_archive(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        ArchiveSource(f"{tmp_path}/misspelt").read(spark, "trade")
+
+
 def test_catching_up_rebuilds_touched_candles_once(spark, tmp_path):
     messages = [trade(0, 1), trade(MINUTE, 2), trade(MINUTE + 1, 3), trade(1, 4, sent=DAY)]
     topic = records(spark, "trade", *messages)

@@ -29,17 +29,25 @@ class ArchiveSource:
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         """A topic's records. The files of other topics and days are not opened."""
-        records = archive_increments(spark, self.path).read().where(F.col("topic") == topic)
+        records = self._increments(spark).read().where(F.col("topic") == topic)
         return self._within_days(records, midnight(F.col("msg_date"))).select(*RECORD_COLUMNS)
 
     def stream(
         self, spark: SparkSession, topic: str, start: str, intake_cap: int | None, progress: str
     ) -> DataFrame:
         """A topic's records file by file, not in time order. A replay always takes all of them."""
+        pattern = f"{self._increments(spark).path}/{BATCH}=*/topic={topic}"
         reader = file_stream_reader(spark, RECORD_SCHEMA, intake_cap)
-        records = reader.parquet(f"{self.path}/{BATCH}=*/topic={topic}", recursiveFileLookup=True)
+        records = reader.parquet(pattern, recursiveFileLookup=True)
         return self._within_days(records, F.col("msg_ts")).withColumn("topic", F.lit(topic))
 
+    def _increments(self, spark: SparkSession) -> BatchLog:
+        # A wrong path must not pass for an empty archive, or a backfill would publish no candles.
+        increments = archive_increments(spark, self.path)
+        if not increments.batch_ids():
+            raise FileNotFoundError(f"there is no archive at {self.path}")
+        return increments
+
     def _within_days(self, records: DataFrame, time: Column) -> DataFrame:
         if self.first_day:
             records = records.where(time >= midnight(F.lit(self.first_day)))
