@@ -3,23 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.operators.skew import look_up
 from wickwork.sinks.folders import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire edges (`node`, `root`), with root < node, until each root is its component's least.
+    """Rewire distinct edges (`node`, `root`), root < node, until each root is its component's least.
 
-    Those least nodes get no row. The number of steps grows only with the logarithm of the size.
+    Those least nodes get no row. The number of steps grows only with the logarithm of the size,
+    and the edges of a large star stay spread over tasks.
     """
-    while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        ends = materialize(_ends(edges))
+        # In a forest of stars, a node that has a root has no other edge.
+        if ends.where(F.col("least").isNotNull() & (F.col("degree") > 1)).isEmpty():
+            return edges
+        edges = materialize(_small_star(_large_star(edges, ends)))
+
+
+def _ends(edges: DataFrame) -> DataFrame:
+    """Every node, as `root`, with its number of edges and its least lesser neighbour."""
+    as_node = F.struct(F.col("node").alias("root"), F.col("root").alias("least"))
+    as_root = F.struct("root", F.lit(None).alias("least"))
+    return (
+        edges.select(F.inline(F.array(as_node, as_root)))
+        .groupBy("root")
+        .agg(F.min("least").alias("least"), F.count("*").alias("degree"))
+    )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, ends: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to the least of itself and its neighbours."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least")).toDF("root", "least")
-    rewired = edges.join(least, "root", "left")
+    rewired = look_up(edges, ends, "root", weight="degree", identity="node")
     return rewired.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
@@ -32,11 +47,3 @@ def _small_star(edges: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("root"))
         .distinct()
     )
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether no node has two roots, or both has a root and is one."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    roots, edge_count = F.sum("has_root"), F.count("*")
-    unsettled = ends.groupBy("end").agg(((roots > 0) & (edge_count > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()

@@ -63,7 +63,12 @@ def read_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(read_table(spark, data_dir, f"{topic}_topic") for topic in TOPICS)
 
 
-def spread(records: DataFrame, path: str, batches: int = 1) -> DataFrame:
+def spread(
+    records: DataFrame,
+    path: str,
+    batches: int = 1,
+    by: Iterable[str] = ("partition_id", "msg_offset"),
+) -> DataFrame:
     """Deal records out if their table, read in `batches`, is too small to give every core a part.
 
     Decoding costs far more than this shuffle. Larger tables are left as they are.
@@ -75,7 +80,7 @@ def spread(records: DataFrame, path: str, batches: int = 1) -> DataFrame:
     parts = min(size // _MIN_BYTES_PER_TASK, cores)
     if parts <= max(splits, 1):
         return records
-    return records.repartition(parts, "partition_id", "msg_offset")
+    return records.repartition(parts, *by)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
