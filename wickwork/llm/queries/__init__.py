@@ -1,10 +1,24 @@
 """The text operators over whole stored tables, each beside the SQL that states it, where SQL can."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.llm import jaccard, packing, quality, substrings, tokens
-from wickwork.llm.tables import read_documents
+from wickwork.llm import (
+    contamination,
+    jaccard,
+    language,
+    licenses,
+    packing,
+    pii,
+    quality,
+    substrings,
+    tokens,
+    toxicity,
+)
+from wickwork.llm.pii.patterns import BASE_KINDS
+from wickwork.llm.tables import read_documents, read_table
+
+TOXIC_FROM_SCORE = 0.3
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +59,73 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where links join documents that share 85 percent of their 4-grams."""
     docs = read_documents(spark, data_dir)
     return jaccard.jaccard_join(docs, shingle_words=4, threshold=0.85).groups
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the patterns' spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(parts, ",")
+
+    return pii.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the benchmark items that it contains and how closely."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return contamination.find_leaks(read_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.distance").alias("least_distance"),
+    )
+
+
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and the sentences that they were recognised by."""
+    return licenses.scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "license_family",
+        F.array_join("license_sentences", ",").alias("license_sentences"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by models that never saw the held-out quarter."""
+    docs = read_documents(spark, data_dir)
+    identifier = language.fit_identifier(docs.where(~_held_out()))
+    return identifier.identify(docs).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and the evidence for it, without the held-out quarter's labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    voters = F.transform(
+        "neighbours",
+        lambda one: F.concat_ws(":", one["doc_id"], one["toxic"], F.round(one["cosine"], 3)),
+    )
+    return toxicity.score_toxicity(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM_SCORE).cast("int").alias("predicted"),
+        F.array_join("stems", ",").alias("stems"),
+        F.array_join(voters, ",").alias("neighbours"),
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
