@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import by_block, settle, with_fields
+from wickwork.llm.frames import by_block, settle, share, with_fields
 from wickwork.llm.words import (
     RollingHash,
     SortedHashes,
@@ -61,7 +61,7 @@ def find_leaks(
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         pieces = _Pieces(part.toArrow(), error_percent, min_words)
-        search = partial(_search, pieces=docs.sparkSession.sparkContext.broadcast(pieces))
+        search = partial(_search, pieces=share(docs, pieces))
         new = by_block(search, f"leaks {_LEAKS}", F.col("text"))["leaks"]
         merged = F.struct(F.sort_array(F.concat("leaks", new)).alias("leaks"))
         found = with_fields(settle(found) if shard else found, merged)

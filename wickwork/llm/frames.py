@@ -1,10 +1,12 @@
 """The DataFrame idioms that the text operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -69,6 +71,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def share(rows: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model to the tasks on `rows`, with its code, so that they need no copy of it."""
+    return rows.sparkSession.sparkContext.broadcast(_WithCode(model))
+
+
 def join_by_id(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Left-join findings on `doc_id`, replacing columns of the same names.
 
@@ -83,3 +90,13 @@ def join_by_id(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just `doc_id`, as a long, and `text`, with null as empty."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+class _WithCode:
+    """Unpickles as the model itself. A plain broadcast would only name the model's classes."""
+
+    def __init__(self, model: object):
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)

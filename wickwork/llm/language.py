@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import by_block, let, settle, with_fields
+from wickwork.llm.frames import by_block, let, settle, share, with_fields
 from wickwork.llm.kneser_ney import CharacterModel, cross_entropies, fit_models
 
 UNDETERMINED = "und"
@@ -109,7 +109,7 @@ def _calibrated(
 
 def _measure(identifier: LanguageIdentifier, docs: DataFrame) -> Column:
     """The scored `characters` of `text`, and its `entropies` in the order of the languages."""
-    models = docs.sparkSession.sparkContext.broadcast(list(identifier.models.values()))
+    models = share(docs, list(identifier.models.values()))
     order = identifier.order
 
     def entropies(texts: pa.Array) -> tuple:

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import by_block, let, with_fields
+from wickwork.llm.frames import by_block, let, share, with_fields
 from wickwork.llm.pii.crf import SpanModel, train
 from wickwork.llm.pii.examples import PERSON_CUES, SECRET_CUES, made_up_examples
 from wickwork.llm.pii.patterns import Span, pattern_spans
@@ -51,7 +51,7 @@ def find_personal_data(
     gives none. A null or empty text has no spans and stays as it is. Other columns pass through,
     null or not, unless they are named like a result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model or built_in_model())
+    shared = share(docs, model or built_in_model())
     found = by_block(partial(_find, model=shared, anchor=anchor), _SCHEMA, F.col("text"))
     whole = let(
         found, lambda one: one.withField("redacted_text", F.coalesce(one["redacted_text"], "text"))

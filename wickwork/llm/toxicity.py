@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wickwork.llm.block_max import BlockMaxIndex, Vector
-from wickwork.llm.frames import ids_and_texts, settle
+from wickwork.llm.frames import ids_and_texts, settle, share
 from wickwork.llm.stems import marking_stems, stem_counts
 
 # The pooled term is kept light, so that it separates texts only where their stems do not.
@@ -63,7 +63,7 @@ def score_toxicity(
     counted = settle(texts.select("doc_id", stem_counts(F.col("text"), stems).alias("counts")))
     examples = counted.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
     jury = _Jury(examples.toArrow().to_pylist(), _term_weights(counted, len(stems)), neighbours)
-    shared = docs.sparkSession.sparkContext.broadcast(jury)
+    shared = share(docs, jury)
 
     left_out = examples.select(_ballot(shared, F.col("label"))["vote"], "label").toArrow()
     score = _calibration(*(column.to_numpy() for column in left_out.columns))
