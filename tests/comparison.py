@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -64,7 +65,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _plain(name: str, value):
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
-    return json.dumps(json.loads(value)) if name == "envelope" else value
+    if name == "envelope":
+        return repr(json.loads(value, parse_float=lambda digits: Decimal(digits).normalize()))
+    return value
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+from decimal import Decimal
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -31,6 +32,7 @@ def test_only_one_whole_object_in_utf8_has_fields(spark):
         *('{"x": "a"} more', '{"x": "a"}}', '{"x": "a"}{"x": "a"}', "{'x': 'a'}", '{x: "a"}'),
         *('{"x": "a", "y": NaN}', '{"x": "a", "y": 01}', '{"x": "a", "y": {"z": 1}'),
         b'{"x": "a", "y": "\xff"}',
+        '{"x": "a", "_end_of_document": true} more}',
     ]
     rows = read(spark, whole + broken, x=json_fields.text("x"))
     expected = [(True, "a")] * len(whole) + [(False, None)] * len(broken)
@@ -66,6 +68,7 @@ def test_a_quoted_or_oversized_count_leaves_its_neighbours_readable(spark):
 def test_counts(spark):
     readable = {"7": 7, '"007"': 7, "0": 0, str(2**63 - 1): 2**63 - 1}
     expected = readable | dict.fromkeys([str(2**63), "-1", '"+1"', "1.0", "1e3", '"1 "', "true"])
+    expected["-0"] = None
     assert values(spark, json_fields.count, list(expected)) == expected
 
 
@@ -111,6 +114,39 @@ def test_json_text_keeps_any_value(spark):
     assert list(map(json.loads, found.values())) == list(map(json.loads, spellings))
 
 
+def test_a_repeated_key_spoils_no_other_field(spark):
+    payload = '{"T": "7", "q": 1, "q": 2, "l": [[1], 2]}'
+    document = f'{{"z": 1, "z": 2, "s": "1000", "d": {payload}, "n": null}}'
+    fields = {
+        "word": json_fields.text("s"),
+        "count": json_fields.count("d.T"),
+        "levels": json_fields.nested_list("d.l"),
+        "quoted": json_fields.json_text("s"),
+        "nothing": json_fields.json_text("n"),
+        "present": json_fields.text("n").if_absent(F.lit("absent")),
+    }
+    (row,) = read(spark, [document], **fields)
+    assert [row[name] for name in fields] == ["1000", 7, [["1"], None], '"1000"', "null", None]
+
+
+SPELLINGS = st.recursive(
+    st.sampled_from(["12345678901234567.25", "1e400", "-0", "0.10", "true", "null"])
+    | st.text('a:"\\{[,1\n青', max_size=4).map(json.dumps),
+    lambda inner: st.builds("[{} ,{}]".format, inner, inner)
+    | st.builds('{{"z":{}, "a:\\"" : {},"z": {}}}'.format, inner, inner, inner),
+    max_leaves=6,
+)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, database=None)
+@given(spellings=st.lists(SPELLINGS, min_size=40, max_size=40))
+@example(spellings=[json.dumps('x\\"' * 50_000), str([[1.5]] * 20_000)])
+def test_json_text_keeps_digits_and_repeated_keys(spark, spellings):
+    exact = json.JSONDecoder(parse_float=Decimal, parse_int=Decimal, object_pairs_hook=tuple)
+    for spelling, found in values(spark, json_fields.json_text, spellings).items():
+        assert repr(exact.decode(found)) == repr(exact.decode(spelling))
+
+
 SCALARS = st.one_of(
     st.none(),
     st.booleans(),
@@ -123,7 +159,8 @@ VALUES = st.recursive(
 )
 MEMBERS = st.dictionaries(st.sampled_from(["t", "n", "N", "f"]), VALUES)
 DOCUMENTS = st.builds(
-    lambda members, cut, tail: json.dumps({"d": members}, ensure_ascii=False)[:cut] + tail,
+    lambda head, own, cut, tail: head + json.dumps({"d": own}, ensure_ascii=False)[1:cut] + tail,
+    st.sampled_from(["{", '{"z": 1e400, "z": 12345678901234567.25, ']),
     MEMBERS | VALUES,
     st.sampled_from([None] * 6 + [-1, -2]),
     st.sampled_from([""] * 6 + [" ", "}", ",1"]),

@@ -3,13 +3,16 @@
 A document has fields only if it is one whole JSON object in UTF-8. A field that is absent or of
 the wrong kind is null and does not spoil the others. Keys are case-sensitive.
 
-`from_json` does the work. The few things it cannot tell (5 from "5", null from absent) are settled
-by a second look through a variant, evaluated only for the rows that leave room for doubt. The
-readings are SQL text, which Spark takes in far faster than hundreds of `Column` calls.
+`from_json` does the work. The few things it cannot tell (5 from "5", null from absent, how a number
+was spelt) are settled by a second look, evaluated only for the rows that leave room for doubt. For
+that look the document is tagged: the string "abc" becomes ":abc", and any other scalar, such as
+1.50 or null, becomes the string "1.50:" or "null:". Of a repeated key, both looks take the last.
+The readings are SQL text, which Spark takes in far faster than hundreds of `Column` calls.
 """
 
 from collections.abc import Callable, Mapping
 from functools import reduce
+from secrets import token_hex
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 YEAR_2100_MS = 4_102_444_800_000
 
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_DIGITS = r"\A\d++\z"
+_TAGGED_DIGITS = r"(?<=\A:)\d++\z|\A\d++(?=:\z)"
 _MAX_FINITE_DIGITS = 308
 # How from_json spells values that are no JSON strings when it is asked for a string.
 _LIKE_NON_STRING = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
@@ -26,7 +29,15 @@ _LIKE_NON_STRING = r'\A(?:[\[{]|(?:true|false|-?\d[\d.eE+-]*+|"-?Infinity")\z)'
 _PLAIN_TEXT = r'"(?<!\\")[\w.+-]++(?=[\w@]*+"[,\]}])'
 _WHOLE_NUMBER = r'"(?<=\w"): ?[1-9]\d*+'
 _WHITE_SPACE = " \t\r\n"
-_END_MARK = "_end_of_document"
+# What stands between two scalars: keys, brackets, commas and white space.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_TO_NEXT_SCALAR = rf'\G((?:"{_CHARACTERS}"\s*+:|[\s{{}}\[\],])*+)'
+_SCALAR = rf'{_TO_NEXT_SCALAR}(?:"({_CHARACTERS})"|([^\s{{}}\[\],"]++))'
+_TAGGED_SCALAR = rf'{_TO_NEXT_SCALAR}(?:("):({_CHARACTERS}")|"([^":]++):")'
+# A number that from_json would spell differently, or something like it within a string.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+# Random, so that no document can bring its own.
+_END_MARK = f"_end_of_document_{token_hex(6)}"
 _ERRORS = "_unparsed_document"
 _HAS_ERRORS = f"_parsed.{_ERRORS} IS NOT NULL"
 _STRICT = f"""map(
@@ -68,10 +79,10 @@ def number(path: str) -> Field:
 def count(path: str, most: int = 2**63 - 1) -> Field:
     """Digits only, sent as JSON string or number, up to `most`."""
     plain = _parsed(path)
-    quoted = f"try_cast(regexp_substr({_exact_string(path)}, r'{_DIGITS}') AS bigint)"
+    spelt = f"try_cast(regexp_substr({_tagged(path)}, r'{_TAGGED_DIGITS}') AS bigint)"
     reading = f"""CASE
-        WHEN {plain} >= 0 AND {plain} <= {most} THEN {plain}
-        WHEN {_HAS_ERRORS} AND {quoted} <= {most} THEN {quoted} END"""
+        WHEN {plain} > 0 AND {plain} <= {most} THEN {plain}
+        WHEN ({plain} <=> 0 OR {_HAS_ERRORS}) AND {spelt} <= {most} THEN {spelt} END"""
     return Field(path, "bigint", reading)
 
 
@@ -89,23 +100,28 @@ def flag(path: str) -> Field:
 def nested_list(path: str) -> Field:
     """A list of lists with their items as text. An entry that is no list is null."""
     shape = "array<array<string>>"
-    reading = f"coalesce({_parsed(path)}, if({_HAS_ERRORS}, {_exact(path, shape)}, NULL))"
+    items = f"transform({_tagged_list('entry')}, item -> {_without_tag('item')})"
+    entries = f"transform({_tagged_list(_tagged(path))}, entry -> {items})"
+    reading = f"coalesce({_parsed(path)}, if({_HAS_ERRORS}, {entries}, NULL))"
     return Field(path, shape, reading)
 
 
 def members(path: str) -> Field:
-    """An object as a map from key to variant."""
-    return Field(path, "map<string,variant>", _parsed(path))
+    """An object as a map from key to text."""
+    return Field(path, "map<string,string>", _parsed(path))
 
 
 def json_text(path: str) -> Field:
-    """Any value as JSON text, keys in the order sent. Null only if the key is absent."""
+    """Any value as JSON text, with keys and digits as sent. Null only if the key is absent."""
     value = _parsed(path)
     # A JSON string cannot hold a quotation mark unless the document has a backslash, character 92.
+    is_container = f"""contains({value}, '"') AND NOT contains(_body, chr(92))"""
+    in_list = "if(left(one, 1) IN ('{', '['), '[' || one || ']', to_json(array(one)))"
+    restored = f"regexp_replace({in_list}, r'{_TAGGED_SCALAR}', '$1$2$3$4')"
+    unwrapped = f"regexp_extract({restored}, '(?s).(.*).')"
     reading = f"""CASE
-        WHEN contains({value}, '"') AND NOT contains(_body, chr(92)) THEN {value}
-        WHEN {value} IS NOT NULL AND {_exact_string(path)} IS NULL THEN {value}
-        ELSE to_json({_exact(path)}) END"""
+        WHEN {is_container} AND _body NOT RLIKE r'{_FRAGILE_NUMBER}' THEN {value}
+        ELSE transform(array({_tagged(path)}), one -> if(one IS NULL, NULL, {unwrapped}))[0] END"""
     return Field(path, "string", reading)
 
 
@@ -123,9 +139,14 @@ def with_fields(rows: DataFrame, source: str, fields: Mapping[str, Field]) -> Da
     )
 
 
-def exact_value(source: str, path: str) -> Column:
-    """The value at a path as a variant, SQL null if absent. Parses anew: keep it for rare rows."""
-    return F.expr(_exact(path, document=f"cast({source} AS string)"))
+def tagged_value(source: str, path: str) -> Column:
+    """The tagged value at a path, SQL null if absent. Parses anew: keep it for rare rows."""
+    return F.expr(_tagged(path, f"cast({source} AS string)"))
+
+
+def tagged_members(value: Column) -> Column:
+    """A tagged object as a map from key to tagged value; null for anything else."""
+    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
 
 
 def skeleton(source: str) -> Column:
@@ -139,17 +160,13 @@ def skeleton(source: str) -> Column:
 
 
 def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, null, object, array, boolean or number."""
-
-    def casts_to(data_type: str) -> Column:
-        return F.try_variant_get(value, "$", data_type).isNotNull()
-
+    """The JSON type of a tagged value: string, null, object, array, boolean or number."""
     return (
-        F.when(casts_to("binary"), "string")
-        .when(F.is_variant_null(value), "null")
-        .when(casts_to("struct<>"), "object")
-        .when(casts_to("array<struct<>>"), "array")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        F.when(value.startswith(":"), "string")
+        .when(value == "null:", "null")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true:", "false:"), "boolean")
         .when(value.isNotNull(), "number")
     )
 
@@ -163,7 +180,7 @@ def _read(field: Field) -> Column:
     value = F.expr(field.reading)
     if field.default is None:
         return value
-    return F.coalesce(value, F.when(F.expr(f"{_exact(field.path)} IS NULL"), field.default))
+    return F.coalesce(value, F.when(F.expr(f"{_tagged(field.path)} IS NULL"), field.default))
 
 
 def _number(spelling: str) -> str:
@@ -186,13 +203,24 @@ def _parsed(path: str) -> str:
     return ".".join(["_parsed", *(f"`{_column_name(key)}`" for key in path.split("."))])
 
 
-def _exact(path: str, data_type: str = "variant", document: str = "_body") -> str:
-    return f"try_variant_get(try_parse_json({document}), '$.{path}', '{data_type}')"
+def _tagged(path: str, document: str = "_body") -> str:
+    keys = path.split(".")
+    schema = reduce(lambda inner, key: f"struct<`{key}`:{inner}>", reversed(keys), "string")
+    tagged = f"""regexp_replace({document}, r'{_SCALAR}', '$1"$3:$2"')"""
+    return ".".join([f"from_json({tagged}, '{schema}')", *(f"`{key}`" for key in keys)])
+
+
+def _tagged_list(value: str) -> str:
+    return f"from_json({value}, 'array<string>')"
+
+
+def _without_tag(value: str) -> str:
+    return f"if(startswith({value}, ':'), substr({value}, 2), trim(TRAILING ':' FROM {value}))"
 
 
 def _exact_string(path: str) -> str:
-    """The text at a path, null unless it is a JSON string: nothing else casts to bytes."""
-    return f"cast({_exact(path, 'binary')} AS string)"
+    """The text at a path, null unless it is a JSON string."""
+    return f"substr(regexp_substr({_tagged(path)}, '(?s)^:.*'), 2)"
 
 
 def _parse(fields: Mapping[str, Field]) -> str:

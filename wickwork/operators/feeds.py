@@ -132,11 +132,13 @@ def trades(records: DataFrame, more_fields: Mapping[str, Field] | None = None) -
 
     `window_start` is the trade's UTC minute.
     """
-    return (
-        decode(records, {**TRADE_FIELDS, **(more_fields or {})})
-        .where(F.col("symbol").isNotNull() & F.col("event_ts").isNotNull() & has_positive_amounts())
-        .withColumn("window_start", floor_time("event_ts", MINUTE))
-    )
+    return usable_trades(decode(records, {**TRADE_FIELDS, **(more_fields or {})}))
+
+
+def usable_trades(decoded: DataFrame) -> DataFrame:
+    """`trades` of records whose `TRADE_FIELDS` have been decoded already."""
+    is_usable = F.col("symbol").isNotNull() & F.col("event_ts").isNotNull() & has_positive_amounts()
+    return decoded.where(is_usable).withColumn("window_start", floor_time("event_ts", MINUTE))
 
 
 def first_listed_prices(records: DataFrame) -> DataFrame:
@@ -156,7 +158,7 @@ def first_listed_prices(records: DataFrame) -> DataFrame:
 
 def depth_sizes(records: DataFrame) -> DataFrame:
     """How many entries each side of a depth message lists: 0 if absent, null if it is no list."""
-    data = json.exact_value("msg_value", "data")
+    data = json.tagged_value("msg_value", "data")
     may_lack_sides = data.isNull() | (json.json_type(data) == "object")
     no_entries = F.when(may_lack_sides, F.array())
     sides = {name: field.if_absent(no_entries) for name, field in DEPTH_FIELDS.items()}

@@ -12,19 +12,23 @@ from wickwork.functions.measures import is_true, value_digest
 from wickwork.functions.routing import FALLBACK_TOPIC, UNKNOWN, feed_of, stream_name, topic_of
 from wickwork.operators import feeds
 
-_DATA_MEMBERS = {"data": json.members("data")}
-
 # What a record of each topic must hold to be of use.
 _REQUIRED_FIELDS = {
     "trade": {name: feeds.TRADE_FIELDS[name] for name in ("event_ts", "price", "quantity")},
     "depth": feeds.DEPTH_FIELDS,
     "kline": feeds.KLINE_VALUES,
-    FALLBACK_TOPIC: {**feeds.STREAM, **_DATA_MEMBERS},
+    FALLBACK_TOPIC: {**feeds.STREAM, "data": json.members("data")},
 }
 
 
 def with_rejection_reason(records: DataFrame, topic: str) -> DataFrame:
     """A topic's records with the first `reason` that makes each unusable, null for good ones."""
+    decoded = feeds.decode(records, _REQUIRED_FIELDS[topic])
+    return decoded.select(*records.columns, rejection_reason(topic).alias("reason"))
+
+
+def rejection_reason(topic: str) -> Column:
+    """The first reason that makes a decoded record of a topic unusable, null for a good one."""
     fields = _REQUIRED_FIELDS[topic]
     is_complete = reduce(and_, (F.col(name).isNotNull() for name in fields))
     if topic == "trade":
@@ -32,16 +36,15 @@ def with_rejection_reason(records: DataFrame, topic: str) -> DataFrame:
     if "data" in fields:
         lacks_data = _is_empty(F.col("data"))
     else:
-        data = json.exact_value("msg_value", "data").try_cast("map<string,variant>")
+        data = json.tagged_members(json.tagged_value("msg_value", "data"))
         lacks_data = ~is_complete & _is_empty(data)
-    reason = (
+    return (
         F.when(~is_true(F.octet_length("msg_value") > 0), "empty")
         .when(~F.col("is_object"), "malformed")
         .when(F.col("symbol").isNull(), "no_symbol")
         .when(lacks_data, "no_data")
         .when(~is_complete, "bad_fields")
     )
-    return feeds.decode(records, fields).select(*records.columns, reason.alias("reason"))
 
 
 def envelope_audit(records: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     def with_children(member: Column) -> Column:
         children = F.transform(
-            F.map_entries(member["value"].try_cast("map<string,variant>")),
+            F.map_entries(json.tagged_members(member["value"])),
             lambda child: typed(F.concat_ws(".", member["key"], child["key"]), child["value"]),
         )
         itself = typed(member["key"], member["value"])
@@ -118,9 +121,11 @@ def schema_drift(records: DataFrame) -> DataFrame:
         F.min("msg_ts").alias("first_seen"),
         F.max("msg_ts").alias("last_seen"),
     )
-    fields = F.array_distinct(F.flatten(F.transform(F.map_entries("data"), with_children)))
+    data = json.tagged_members(json.tagged_value("shape", "data"))
+    fields = F.array_distinct(F.flatten(F.transform(F.map_entries(data), with_children)))
     return (
-        json.with_fields(shapes, "shape", {**feeds.STREAM, **_DATA_MEMBERS})
+        json.with_fields(shapes, "shape", feeds.STREAM)
+        .where("is_object")
         .withColumn("feed", F.coalesce(feed_of("stream"), F.lit(UNKNOWN)))
         .select("*", F.inline(fields))
         .groupBy("topic", "feed", "field_path", "json_type")
