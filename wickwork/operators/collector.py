@@ -9,7 +9,8 @@ from wickwork.functions import json_fields as json
 from wickwork.functions.clock import DAY, SECOND, micros, seconds_between
 from wickwork.functions.routing import UNKNOWN, stream_name, topic_of
 from wickwork.operators.feeds import STREAM
-from wickwork.sequences.scan import max_of, scan, sum_of, time_block, with_position
+from wickwork.operators.skew import join_in_lanes
+from wickwork.sequences.scan import max_of, number_block, scan, sum_of, time_block, with_position
 from wickwork.sequences.segments import SpreadRule, with_segments
 
 
@@ -32,7 +33,8 @@ def route_frames(frames: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("ts").cast("string"),
         F.lit("}"),
     )
-    keyed = frames.join(runs.select("run_id", F.upper("symbol").alias("symbol")), "run_id", "left")
+    symbols = runs.select("run_id", F.upper("symbol").alias("symbol"))
+    keyed = join_in_lanes(frames, symbols, "run_id", number_block(F.col("frame_id")))
     return (
         json.with_fields(keyed, "frame_text", fields)
         .withColumn("ts", F.unix_millis("received_at"))
@@ -144,7 +146,8 @@ def overlapping_runs(runs: DataFrame, frames: DataFrame) -> DataFrame:
     """Runs that subscribed to a stream while an earlier run still had it.
 
     Both then publish the same trades under different clocks, which no de-duplication by bytes can
-    undo. A killed run ends at its last frame.
+    undo. A killed run ends at its last frame. Of several earlier runs, the one that ends last is
+    named.
     """
     last_frames = frames.groupBy("run_id").agg(F.max("received_at").alias("last_frame_at"))
     subscriptions = runs.join(last_frames, "run_id", "left").select(
@@ -153,18 +156,24 @@ def overlapping_runs(runs: DataFrame, frames: DataFrame) -> DataFrame:
         "started_at",
         _run_end().alias("ended_at"),
     )
-    overlap = seconds_between("started_at", F.least("taken_until", "ended_at"))
+    overlap = seconds_between("started_at", F.least("earlier.ended_at", "ended_at"))
     return (
         scan(
             subscriptions,
             ["stream"],
             ["started_at", "run_id"],
             time_block("started_at", DAY),
-            {"taken_until": max_of("ended_at")},
+            {"earlier": max_of(F.struct("ended_at", "run_id"))},
             may_crowd=True,
         )
-        .where(F.col("taken_until").isNotNull() & (overlap > 0))
-        .select("run_id", "stream", "started_at", overlap.alias("overlap_s"))
+        .where(F.col("earlier").isNotNull() & (overlap > 0))
+        .select(
+            "run_id",
+            F.col("earlier.run_id").alias("earlier_run_id"),
+            "stream",
+            "started_at",
+            overlap.alias("overlap_s"),
+        )
     )
 
 

@@ -1,10 +1,13 @@
 """Joins in which one key may hold a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CROWDED_KEYS = 1000
 _LEAST_CROWD = 32
+_KEY_SLOTS = 2**22
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, identity: str) -> DataFrame:
@@ -30,3 +33,24 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, weight: str, identity:
         .join(others, [key, "_route"], "left")
         .select(*rows.columns, *(found[name].alias(name) for name in values))
     )
+
+
+def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, lane: Column) -> DataFrame:
+    """Left-join rows to a table, with each key's rows divided among tasks by `lane`.
+
+    The table's rows are copied to just the lanes that their key has. `rows` are read twice.
+    """
+    rows = rows.withColumn("_lane", lane)
+    copies = rows.select(key, "_lane").distinct().join(table, key)
+    return rows.join(copies, [key, "_lane"], "left").drop("_lane")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], keep: bool = True) -> DataFrame:
+    """All rows whose keys are among those `wanted`, and a few others, without shuffling them.
+
+    The keys are hashed into a fixed number of slots, which bounds what is broadcast. Without
+    `keep`, exactly the other rows are given.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_KEY_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), "left_semi" if keep else "left_anti")

@@ -55,7 +55,8 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def collector_run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that collected a stream at the same time as another, and so published it twice.
 
-    One row per run and stream, with the seconds of overlap. Volumes from those times are too high.
+    One row per later run and stream, with the earlier run and the seconds of overlap. Volumes from
+    those times are too high.
     """
     return collector.overlapping_runs(*_runs_and_frames(spark, data_dir))
 

@@ -6,7 +6,8 @@ WITH subscriptions AS (
         SELECT run_id, max(received_at) AS last_frame_at FROM socket_frames GROUP BY run_id
     ) USING (run_id)
 )
-SELECT later.run_id, stream, make_timestamp(later.started) AS started_at,
+SELECT later.run_id, arg_max(earlier.run_id, (earlier.ended, earlier.run_id)) AS earlier_run_id,
+    stream, make_timestamp(later.started) AS started_at,
     max(least(earlier.ended, later.ended) - later.started) / 1e6 AS overlap_s
 FROM subscriptions AS later JOIN subscriptions AS earlier USING (stream)
 WHERE (earlier.started, earlier.run_id) < (later.started, later.run_id)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE, floor_time, floor_to
+from wickwork.operators.skew import sieve
 from wickwork.sinks.folders import materialize
 
 MAX_BLOCK_ROWS = 100_000
@@ -170,15 +171,14 @@ def _split_crowded(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not crowded_rows:
         return rows
 
-    blocks = materialize(crowded.select(F.struct(*group).alias("_crowded")))
-    is_crowded = F.struct(*group) == F.col("_crowded")
+    blocks = materialize(crowded)
     ranges = min(ceil(2 * crowded_rows / MAX_BLOCK_ROWS), _MAX_RANGES)
     # The hash parts rows that tie in `order`, whose sequence is open anyway.
     ranged = materialize(
-        rows.join(blocks, is_crowded, "left_semi")
+        sieve(rows, blocks, group)
         .repartitionByRange(ranges, *group, *order, F.xxhash64(*rows.columns))
         .withColumn("_range", F.spark_partition_id())
     )
-    others = rows.join(blocks, is_crowded, "left_anti").withColumn("_range", F.lit(0))
+    others = sieve(rows, blocks, group, keep=False).withColumn("_range", F.lit(0))
     split = ranged.unionByName(others).withColumn("_block", F.struct("_block", "_range"))
     return split.drop("_range")
