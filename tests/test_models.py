@@ -159,13 +159,12 @@ def test_garch_chunks_add_up(spark):
     assert_best_of_grid(fit, np.log(close[1:] / close[:-1]))
 
 
-@pytest.mark.parametrize("max_dense_symbols", [1_000, 0])
-def test_factors_are_the_leading_eigenvectors(candles, plain, max_dense_symbols):
+def test_factors_are_the_leading_eigenvectors(candles, plain):
     returns = returns_by_minute(plain).fillna(0)
     covariance = np.cov(returns.T, bias=True)
     variances = np.linalg.eigvalsh(covariance)[::-1][:3]
 
-    result = as_pandas(factors.return_factors(candles, max_dense_symbols=max_dense_symbols))
+    result = as_pandas(factors.return_factors(candles))
     vectors = result.pivot(index="symbol", columns="factor", values="loading").loc[returns.columns]
     per_factor = result.groupby("factor").first(numeric_only=True)
     assert per_factor["factor_variance"].to_numpy() == pytest.approx(variances)
@@ -236,3 +235,20 @@ def test_a_long_chain_is_one_component(spark):
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(51, 50)]
     roots = component_roots(frame(spark, "node int, root int", links))
     assert tuples_of(roots, "node", "root") == [(node, 0) for node in range(1, 40)] + [(51, 50)]
+
+
+@pytest.mark.parametrize("distinct", [1, 3, 6])
+def test_points_too_close_for_the_grid_still_get_their_own_regimes(spark, distinct):
+    volumes = [1e6, *(1 + step * 1e-6 for step in range(distinct - 1))] * 2
+    rows = [("A", at(n * MINUTE), 1.0, 1.0, 1.0, 1.0, volume) for n, volume in enumerate(volumes)]
+    prices = "open double, high double, low double, close double"
+    stored = frame(spark, f"symbol string, window_start timestamp, {prices}, volume double", rows)
+    found = {regime for (regime,) in tuples_of(regimes.market_regimes(stored), "regime")}
+    assert found == set(range(min(distinct, 4)))
+
+
+def test_regimes_that_do_not_settle_are_an_error(candles, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_PASSES", 2)
+    monkeypatch.setattr(regimes, "_has_settled", lambda *_: False)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        regimes.market_regimes(candles)

@@ -61,7 +61,7 @@ def test_each_symbol_is_measured_against_its_own_norm(scores):
 def test_scores_are_mahalanobis_distances(scores):
     assert len(scores) == 2 * 120 + 1
     for _, minutes in scores.sort_values("rank").groupby("symbol"):
-        logs = np.log1p(minutes[list(anomalies.FEATURES)].to_numpy(float))
+        logs = np.log1p(minutes[list(anomalies.FEATURES)].dropna(axis=1).to_numpy(float))
         gaps = logs - logs.mean(axis=0)
         covariance = 0.9 * gaps.T @ gaps / len(gaps)
         np.fill_diagonal(covariance, gaps.var(axis=0).clip(0.01))
@@ -71,6 +71,21 @@ def test_scores_are_mahalanobis_distances(scores):
         assert list(minutes["rank"]) == list(range(1, len(minutes) + 1))
 
 
+def test_a_minute_without_quotes_is_not_blamed_on_its_spread(spark):
+    trades = [trade(minute * MINUTE, 100) for minute in range(60)]
+    quotes = [quote(minute * MINUTE, 100, 110) for minute in range(60) if minute % 10]
+    other = records(spark, "other", *quotes)
+    activity = anomalies.minute_activity(
+        feeds.trades(records(spark, "trade", *trades)),
+        feeds.levels(records(spark, "depth")),
+        feeds.quotes(other),
+        feeds.liquidations(other),
+    )
+    unquoted = anomalies.anomaly_scores(activity).where("quotes = 0")
+    found = tuples_of(unquoted, "spread_bps", "main_cause", "score")
+    assert found == [(None, "quotes", pytest.approx(3))] * 6
+
+
 def wall(symbol, side="bids", size=2_000, life=20 * SECOND, prices=(101, 100.1), filled=0):
     """A level at 100 that is shown and then removed, while the market goes through `prices`."""
     shown = -10 * SECOND
@@ -96,7 +111,6 @@ def test_only_large_untraded_walls_that_the_price_approached_are_suspects(spark)
         (wall("UNTIMED")[0], [*wall("UNTIMED")[1], trade(-ORIGIN_MS, 100, 900, "UNTIMED", sent=0)]),
         wall("RECEDING", prices=(101, 102)),
         wall("PASSED", prices=(101, 99)),
-        wall("LASTING", life=6 * MINUTE),
         wall("NO_MARKET", prices=("n/a", "n/a")),
     ]
     changes, trades = ([message for case in cases for message in case[side]] for side in (0, 1))
@@ -110,3 +124,31 @@ def test_only_large_untraded_walls_that_the_price_approached_are_suspects(spark)
         (2, "BID", "bid", 20, 0),
         (3, "NIBBLED", "bid", 20, 100),
     ]
+
+
+def test_a_wall_may_stand_long_be_resized_or_go_in_steps(spark):
+    sizes = {
+        "AGAIN": {0: 2_000, 10: 0, 15: 3_000, 20: 0},
+        "LASTING": {0: 2_000, 86_400: 0},
+        "RESIZED": {0: 2_000, 19: 2_001, 20: 0},
+        "STANDING": {0: 2_000, 20: 600},
+        "STEPWISE": {0: 2_000, 10: 600, 20: 0},
+    }
+    changes = [
+        depth(second * SECOND, [(100, size)], symbol=symbol)
+        for symbol, steps in sizes.items()
+        for second, size in steps.items()
+    ]
+    prices = {-1: 102, 9: 101, 18: 100.1}
+    trades = [trade(s * SECOND, prices[s], symbol=symbol) for symbol in sizes for s in prices]
+    suspects = spoofing_suspects(
+        feeds.levels(records(spark, "depth", *changes)),
+        feeds.trades(records(spark, "trade", *trades)),
+    )
+    assert tuples_of(suspects, "symbol", "quantity", "lifetime_s") == [
+        ("AGAIN", 2_000, 10),
+        ("AGAIN", 3_000, 5),
+        ("LASTING", 2_000, 86_400),
+        ("RESIZED", 2_001, 20),
+        ("STEPWISE", 2_000, 20),
+    ]

@@ -25,6 +25,8 @@ FEATURES = (
     "spread_bps",
     "liquidated_notional",
 )
+# A minute without trades has no range, and one without quotes no spread.
+OPTIONAL_FEATURES = ("range_bps", "spread_bps")
 # A normal sample in eight dimensions is this far from its mean once in a thousand times.
 ANOMALY_SCORE = 5.11
 
@@ -32,15 +34,16 @@ ANOMALY_SCORE = 5.11
 _SHRINKAGE = 0.1
 # Keeps a feature that hardly ever varies from turning its slightest change into an alarm.
 _MIN_VARIANCE = 0.01
-_NORM = "mean array<double>, deviation array<double>, whitening array<double>"
+_NORM = "mean array<double>, deviation array<double>, whitenings array<array<double>>"
 
 
 def minute_activity(
     trades: DataFrame, levels: DataFrame, quotes: DataFrame, liquidations: DataFrame
 ) -> DataFrame:
-    """The features of every symbol and minute with any activity; what did not occur is 0.
+    """The features of every symbol and minute with any activity.
 
-    A trade with a broken time counts when it was recorded, or it would make up a minute of its own.
+    What did not occur is 0, and what could not be measured is null. A trade with a broken time
+    counts when it was recorded, or it would make up a minute of its own.
     """
 
     def per_minute(rows: DataFrame, time: Column | str, **features: Column) -> DataFrame:
@@ -64,29 +67,36 @@ def minute_activity(
         per_minute(quotes, "msg_ts", quotes=F.count("*"), spread_bps=F.avg(spread_bps())),
         per_minute(liquidations, "msg_ts", liquidated_notional=F.sum(notional())),
     ]
-    merged = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in FEATURES)
-    return union_all(parts).groupBy(*CANDLE_KEY).agg(*merged)
+    merged = union_all(parts).groupBy(*CANDLE_KEY).agg(*(F.max(n).alias(n) for n in FEATURES))
+    return merged.fillna(0, [name for name in FEATURES if name not in OPTIONAL_FEATURES])
 
 
 def anomaly_scores(activity: DataFrame) -> DataFrame:
     """Score each minute by its Mahalanobis distance from its symbol's mean, on log features.
 
     That also catches odd combinations, such as heavy turnover in a still book. `rank` 1 is the
-    symbol's oddest minute, and `main_cause` names the feature furthest from its own norm.
+    symbol's oddest minute, and `main_cause` names the feature furthest from its own norm. A null
+    feature counts neither towards the norm nor towards the distance.
     """
     activity = materialize(activity)
     logs = [F.log1p(name) for name in FEATURES]
+    observed = [F.col(name).isNotNull().cast("int") for name in OPTIONAL_FEATURES]
+    filled = (F.coalesce(log, F.lit(0.0)) for log in logs)
     learn = F.pandas_udf(_norms, _NORM)
     norms = materialize(
         activity.groupBy("symbol")
-        .agg(product_sums([F.lit(1.0), *logs]).alias("sums"))
+        .agg(product_sums([*filled, F.lit(1.0), *observed]).alias("sums"))
         .select("symbol", learn("sums").alias("norm"))
     )
     size = len(FEATURES)
     gaps = [F.col(f"gap_{index}") for index in range(size)]
-    whitening, deviation = F.col("norm.whitening"), F.col("norm.deviation")
+    whitening, deviation = F.col("whitening"), F.col("norm.deviation")
+    pattern = sum(flag * 2**bit for bit, flag in enumerate(observed))
     whitened = (
-        sum(whitening[row * size + column] * gaps[column] for column in range(row + 1))
+        sum(
+            whitening[row * size + column] * F.coalesce(gaps[column], F.lit(0.0))
+            for column in range(row + 1)
+        )
         for row in range(size)
     )
     departures = (
@@ -95,6 +105,7 @@ def anomaly_scores(activity: DataFrame) -> DataFrame:
     )
     scored = (
         activity.join(norms, "symbol")
+        .withColumn("whitening", F.col("norm.whitenings")[pattern])
         .withColumns({f"gap_{i}": log - F.col("norm.mean")[i] for i, log in enumerate(logs)})
         .select(
             "symbol",
@@ -109,16 +120,35 @@ def anomaly_scores(activity: DataFrame) -> DataFrame:
 
 
 def _norms(sums: pd.Series) -> pd.DataFrame:
-    """From each symbol's moment sums: its means, deviations and triangular whitening matrix."""
+    """From each symbol's moment sums: its means, deviations and triangular whitening matrices.
+
+    There is one matrix for each pattern of optional features that a minute may have observed.
+    """
+    size, optional = len(FEATURES), [FEATURES.index(name) for name in OPTIONAL_FEATURES]
+    # The sums are over the features, a 1, and a flag for each optional feature being observed.
+    flags = np.full(size, size)
+    flags[optional] += 1 + np.arange(len(optional))
     norms = []
     for upper_triangle in sums:
-        moments = symmetric(upper_triangle, len(FEATURES) + 1)
-        moments /= moments[0, 0]
-        mean = moments[0, 1:]
-        covariance = moments[1:, 1:] - np.outer(mean, mean)
-        variance = covariance.diagonal().clip(_MIN_VARIANCE)
-        covariance *= 1 - _SHRINKAGE
+        moments = symmetric(upper_triangle, size + 1 + len(optional))
+        counts = moments[size, flags].clip(1)
+        mean = moments[size, :size] / counts
+        centring = np.eye(size, len(moments))
+        centring[np.arange(size), flags] = -mean
+        products = centring @ moments @ centring.T
+        variance = (products.diagonal() / counts).clip(_MIN_VARIANCE)
+        covariance = (1 - _SHRINKAGE) * products / np.sqrt(np.outer(counts, counts))
         np.fill_diagonal(covariance, variance)
-        whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-        norms.append((mean, np.sqrt(variance), whitening.ravel()))
-    return pd.DataFrame(norms, columns=["mean", "deviation", "whitening"])
+        whitenings = [
+            _whitening(covariance, [at for bit, at in enumerate(optional) if not pattern >> bit & 1])
+            for pattern in range(2 ** len(optional))
+        ]
+        norms.append((mean, np.sqrt(variance), whitenings))
+    return pd.DataFrame(norms, columns=["mean", "deviation", "whitenings"])
+
+
+def _whitening(covariance: np.ndarray, unobserved: list[int]) -> np.ndarray:
+    observed = np.delete(np.arange(len(covariance)), unobserved)
+    block, matrix = np.ix_(observed, observed), np.zeros_like(covariance)
+    matrix[block] = np.linalg.inv(np.linalg.cholesky(covariance[block]))
+    return matrix.ravel()

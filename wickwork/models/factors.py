@@ -1,27 +1,20 @@
 """Principal components of all symbols' minute returns. A missing return counts as 0."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.models.linear import linear_score
-from wickwork.operators.correlation import return_matrices
 from wickwork.operators.history import daily_return_series
 from wickwork.sinks.folders import materialize
 
-# Up to this many symbols the covariance matrix, 8 MB at most, is formed and solved outright.
-MAX_DENSE_SYMBOLS = 1_000
-
 _SPARE_VECTORS = 9
 _RESIDUAL = 5e-4
 _MAX_PASSES = 1_000
 _LOADINGS = "factor int, symbol string, factor_variance double, loading double"
 
 
-def return_factors(
-    candles: DataFrame, factors: int = 3, max_dense_symbols: int = MAX_DENSE_SYMBOLS
-) -> DataFrame:
+def return_factors(candles: DataFrame, factors: int = 3) -> DataFrame:
     """The leading eigenvalues of the return covariance, and each symbol's loading on them.
 
     A factor's loadings form a unit vector whose sum is not negative.
@@ -40,8 +33,6 @@ def return_factors(
     factors = min(factors, count)
     if not count or trace <= 1e-13 * scale:
         loadings = candles.sparkSession.createDataFrame([], _LOADINGS)
-    elif count <= max_dense_symbols:
-        loadings = _from_covariance(series, minutes, factors)
     else:
         width = min(factors + _SPARE_VECTORS, count)
         loadings = _by_subspace_iteration(returns, symbols, minutes, factors, width)
@@ -49,45 +40,10 @@ def return_factors(
     return loadings.select("factor", "symbol", "factor_variance", share, "loading")
 
 
-def _from_covariance(series: DataFrame, minutes: int, factors: int) -> DataFrame:
-    """Multiply each day's returns, add the days up per symbol, and decompose the small matrix."""
-    symbols = pd.Index(sorted(row.symbol for row in series.select("symbol").distinct().collect()))
-    schema = "symbol string, moments array<double>"
-    totals = (
-        series.groupBy("day")
-        .applyInPandas(lambda day: _day_moments(day, symbols), schema)
-        .groupBy("symbol")
-        .applyInPandas(_summed_moments, schema)
-    )
-    moments = np.array([row.moments for row in sorted(totals.collect())]) / minutes
-    means = moments[:, -1]
-    variances, vectors = np.linalg.eigh(moments[:, :-1] - np.outer(means, means))
-    vectors *= np.where(vectors.sum(axis=0) < 0, -1, 1)
-    loadings = [
-        (factor, symbol, max(float(variances[-factor]), 0.0), float(loading))
-        for factor in range(1, factors + 1)
-        for symbol, loading in zip(symbols, vectors[:, -factor])
-    ]
-    return series.sparkSession.createDataFrame(loadings, _LOADINGS)
-
-
-def _day_moments(series: pd.DataFrame, symbols: pd.Index) -> pd.DataFrame:
-    """Per symbol of a day: its summed products with each of `symbols`, then its plain sum."""
-    returns, _ = return_matrices(series)
-    moments = np.zeros((len(series), len(symbols) + 1))
-    moments[:, symbols.get_indexer(series["symbol"])] = returns @ returns.T
-    moments[:, -1] = returns.sum(axis=1)
-    return pd.DataFrame({"symbol": series["symbol"], "moments": list(moments)})
-
-
-def _summed_moments(days: pd.DataFrame) -> pd.DataFrame:
-    return days.head(1).assign(moments=[np.stack(days["moments"]).sum(axis=0)])
-
-
 def _by_subspace_iteration(
     returns: DataFrame, symbols: DataFrame, minutes: int, factors: int, width: int
 ) -> DataFrame:
-    """For any number of symbols: the covariance is never formed, and the vectors stay in Spark."""
+    """The covariance is never formed, and the vectors stay in Spark."""
     symbols = materialize(symbols)
     noise = (F.xxhash64("symbol", F.lit(index)) / 2.0**63 for index in range(width))
     basis = symbols.select("symbol", "mean", F.array(*noise).alias("vector"))

@@ -1,7 +1,7 @@
 """Cluster candles into market regimes by their range, move and volume."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickwork.sinks.folders import materialize
@@ -9,9 +9,9 @@ from wickwork.sinks.folders import materialize
 FEATURES = ("range_z", "move_z", "volume_z")
 
 _MIN_DEVIATION = 1e-12
-_MIN_CELLS, _MAX_CELLS = 200, 20_000
+_GRID_STEP = 0.2
 _RESTARTS = 16
-_MAX_PASSES = 50
+_MAX_PASSES = 300
 # Centres that move by less than this share of their distance apart have settled.
 _SETTLED = 0.005
 
@@ -29,12 +29,7 @@ def market_regimes(candles: DataFrame, regimes: int = 4, seed: int = 0) -> DataF
     random = np.random.default_rng(seed)
     attempts = (_weighted_k_means(cells, regimes, random) for _ in range(_RESTARTS))
     _, means = min(attempts, key=lambda attempt: attempt[0])
-    for _ in range(_MAX_PASSES):
-        centres = means
-        clusters = sorted(points.groupBy(_nearest(centres)).avg(*FEATURES).collect())
-        means = np.array([cluster[1:] for cluster in clusters])
-        if len(means) == len(centres) and _has_settled(centres, means):
-            break
+    centres, clusters = _refined(points, means, regimes)
     by_range = [cluster[0] for cluster in sorted(clusters, key=lambda cluster: cluster[1:])]
     regime = F.array_position(F.lit(by_range), _nearest(centres)) - 1
     return points.withColumn("regime", regime.cast("int"))
@@ -63,28 +58,41 @@ def standardised_features(candles: DataFrame) -> DataFrame:
 
 
 def _grid_summary(points: DataFrame) -> np.ndarray:
-    """Rows of (count, mean point) for at most `_MAX_CELLS` cells that together hold all points."""
-
-    def summarise(cell: list[Column]) -> np.ndarray:
-        summary = F.array(F.count("*"), *map(F.avg, FEATURES)).alias("summary")
-        rows = points.groupBy(*cell).agg(summary).select("summary").take(_MAX_CELLS + 1)
-        return np.array(sorted(row.summary for row in rows))
-
-    def on_grid(step: float) -> np.ndarray:
-        # Cells widen with the distance from the mean, where points are few.
-        return summarise([F.rint(F.asinh(name) / step) for name in FEATURES])
-
-    step = 0.2
-    cells = on_grid(step)
-    if len(cells) < _MIN_CELLS:
-        distinct = summarise([F.col(name) for name in FEATURES])
-        if len(distinct) <= _MAX_CELLS:
-            return distinct
-    while len(cells) < _MIN_CELLS and step > _MIN_DEVIATION:
-        cells = on_grid(step := step / 4)
-    while len(cells) > _MAX_CELLS:
-        cells = on_grid(step := step * 1.5)
-    return cells
+    """Rows of (count, mean point) for the cells of a fixed grid that hold any point.
+
+    Cells widen with the distance from the mean. No standard score within a century of minutes
+    reaches 10,000, so the grid has a million cells at most, and real data fill a few thousand.
+    """
+    cell = (F.rint(F.asinh(name) / _GRID_STEP) for name in FEATURES)
+    cells = points.groupBy(*cell).agg(F.array(F.count("*"), *map(F.avg, FEATURES)).alias("summary"))
+    return np.array(sorted(row.summary for row in cells.select("summary").collect()))
+
+
+def _refined(points: DataFrame, means: np.ndarray, regimes: int) -> tuple[np.ndarray, list[Row]]:
+    """Lloyd's passes over all rows: the settled centres, and each cluster's number and mean."""
+    for _ in range(_MAX_PASSES):
+        centres = means
+        clusters = sorted(points.groupBy(_nearest(centres)).avg(*FEATURES).collect())
+        means = np.array([cluster[1:] for cluster in clusters])
+        if len(means) < regimes and (split := _with_cluster_split(points, centres)) is not None:
+            means = split
+        elif len(means) == len(centres) and _has_settled(centres, means):
+            return centres, clusters
+    raise RuntimeError(f"the regimes did not settle in {_MAX_PASSES} passes")
+
+
+def _with_cluster_split(points: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """The means, with the widest cluster's two ends for its own; None if all are single points."""
+    point = F.array(*FEATURES)
+    clusters = points.groupBy(_nearest(centres)).agg(
+        F.array(*map(F.avg, FEATURES)), F.min(point), F.max(point)
+    )
+    means, firsts, lasts = np.array([row[1:] for row in sorted(clusters.collect())]).swapaxes(0, 1)
+    widths = np.linalg.norm(lasts - firsts, axis=1)
+    if widths.max() <= _MIN_DEVIATION:
+        return None
+    widest = widths.argmax()
+    return np.vstack([np.delete(means, widest, axis=0), firsts[widest], lasts[widest]])
 
 
 def _weighted_k_means(

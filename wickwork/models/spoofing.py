@@ -1,49 +1,62 @@
 """Find very large book levels that are pulled, untraded, as the price comes near."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE, seconds_between, utc_date
+from wickwork.functions.clock import seconds_between, utc_date
 from wickwork.functions.measures import BASIS_POINTS
 from wickwork.operators.book import LEVEL_KEY, LEVEL_ORDER
 from wickwork.operators.feeds import TRADE_ORDER, notional, plausible_time
+from wickwork.operators.skew import sieve
 from wickwork.operators.whales import WHALE_NOTIONAL
-from wickwork.sequences.scan import last_of, lookup, sum_of, time_block, with_rank
-from wickwork.sequences.windows import with_time_overlap
+from wickwork.sequences.scan import last_of, lookup, scan, sum_of, time_block, with_rank
 from wickwork.sinks.folders import materialize
 
 # A level has vanished when at most this share is left, and is untraded if at most this was filled.
 NEGLIGIBLE_SHARE = 0.1
 
 
-def pulled_walls(
-    levels: DataFrame, threshold: float = WHALE_NOTIONAL, max_life: timedelta = 5 * MINUTE
-) -> DataFrame:
-    """Levels worth `threshold` or more whose next change, within `max_life`, all but removes them.
+def pulled_walls(levels: DataFrame, threshold: float = WHALE_NOTIONAL) -> DataFrame:
+    """Levels that came to be worth `threshold` or more, and were then all but removed.
 
-    Of a level's simultaneous changes only the last was ever on show.
+    A wall lasts from when it is first that large until a negligible share of its last such size is
+    left, however long that takes and however often it is resized. Its `quantity` is its peak. Of a
+    level's simultaneous changes only the last was ever on show.
     """
-    shown = levels.groupBy("msg_ts", *LEVEL_KEY).agg(
-        F.max_by("quantity", F.struct(*LEVEL_ORDER)).alias("quantity")
+    quantity, is_large = F.col("quantity"), notional() >= threshold
+    shown = materialize(
+        levels.groupBy("msg_ts", *LEVEL_KEY).agg(
+            F.max_by(quantity, F.struct(*LEVEL_ORDER)).alias("quantity")
+        )
+    )
+
+    def with_last(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        return scan(rows, LEVEL_KEY, ["msg_ts"], time_block("msg_ts"), {name: last_of(value)})
+
+    ever_large = sieve(shown, shown.where(is_large), LEVEL_KEY)
+    pulled_at = F.when(quantity <= NEGLIGIBLE_SHARE * F.col("last_large"), F.col("msg_ts"))
+    events = materialize(
+        with_last(ever_large, "last_large", F.when(is_large, quantity))
+        .withColumn("pulled_at", pulled_at)
+        .where(is_large | F.col("pulled_at").isNotNull())
+    )
+    # A wall is known by the pull before it. What a pull leaves may be large enough to be the next.
+    events = with_last(events, "since", F.col("pulled_at"))
+    sizes = events.where(is_large).select(
+        *LEVEL_KEY, F.coalesce("pulled_at", "since").alias("since"), "msg_ts", quantity
     )
-    in_order = Window.partitionBy("block", *LEVEL_KEY).orderBy("msg_ts")
-    before = {"size": F.lag("quantity").over(in_order), "shown_at": F.lag("msg_ts").over(in_order)}
     return (
-        with_time_overlap(shown, "msg_ts", 6 * max_life, max_life)
-        .withColumns(before)
-        .where(F.col("is_own") & (F.col("quantity") <= NEGLIGIBLE_SHARE * F.col("size")))
-        .select(
-            "symbol",
-            "side",
-            "price",
-            F.col("size").alias("quantity"),
-            "shown_at",
-            F.col("msg_ts").alias("pulled_at"),
-            seconds_between("shown_at", "msg_ts").alias("lifetime_s"),
+        events.select(*LEVEL_KEY, "since", "pulled_at")
+        .unionByName(sizes, allowMissingColumns=True)
+        .groupBy("symbol", "side", "price", "since")
+        .agg(
+            F.max(quantity).alias("quantity"),
+            F.min("msg_ts").alias("shown_at"),
+            F.max("pulled_at").alias("pulled_at"),
         )
-        .where((notional() >= threshold) & (F.col("lifetime_s") <= max_life.total_seconds()))
+        .drop("since")
+        .dropna()
+        .withColumn("lifetime_s", seconds_between("shown_at", "pulled_at"))
     )
 
 
@@ -94,7 +107,7 @@ def _with_trading(walls: DataFrame, trades: DataFrame) -> DataFrame:
     block = time_block("event_ts")
     last_price = {"market": last_of("trade_price")}
     market = lookup(moments, fills, ["symbol"], TRADE_ORDER, block, last_price)
-    at_walls = fills.join(walls, ["symbol", "price"], "left_semi")
+    at_walls = sieve(fills, walls, ["symbol", "price"])
     traded = lookup(
         moments, at_walls, ["symbol", "price"], TRADE_ORDER, block, {"traded": sum_of("quantity")}
     )
