@@ -1,6 +1,7 @@
 """Batch jobs that maintain tables, each run more than once on made-up messages."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, tuples_of
 from tests.market import DAY, MINUTE, Landing, Message, at, frame, kline, records, trade
@@ -77,6 +78,14 @@ def test_catching_up_rebuilds_touched_candles_once(spark, tmp_path):
     assert tuples_of(read_output(spark, f"{tmp_path}/candles"), "close") == [(3,), (4,)]
 
 
+def test_catching_up_parses_nothing_when_nothing_is_unread(spark, tmp_path):
+    commits = frame(spark, SCHEMAS["group_commits"], [(1, "candles-1m", "trade", 0, 1, at(0))])
+    records(spark, "trade", trade(0, 1)).write.parquet(f"{tmp_path}/topic")
+    untouchable = F.raise_error(F.col("topic")).cast("binary")
+    topic = spark.read.parquet(f"{tmp_path}/topic").withColumn("msg_value", untouchable)
+    assert catch_up(topic, commits, f"{tmp_path}/output").collect() == []
+
+
 def test_good_and_quarantined_records_add_up(spark, tmp_path):
     topics = {
         "trade": records(spark, "trade", trade(0, 1), Message(b"{cut")),

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from wickwork.plans import candles, collector, feeds, history, topics, trading
+from wickwork.plans import book, candles, collector, feeds, history, topics, trading
 
 
 @pytest.fixture
@@ -53,3 +53,17 @@ def test_ordered_work_needs_no_product_and_no_single_task(plan, query):
     text = plan(query)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(text))
     assert "SinglePartition" not in text
+
+
+def test_a_peek_fetches_values_with_a_pushed_filter(plan):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*msg_value", plan(topics.topic_peek))
+    assert len(scans) == 4 and all("LessThanOrEqual(msg_offset" in scan for scan in scans)
+
+
+def test_trades_meet_their_quotes_from_one_decoding_and_without_a_copy(spark, data_dir, capsys):
+    matched = book.trades_with_quotes(spark, data_dir)
+    assert all(data_dir in file for file in matched.inputFiles())
+    matched.collect()
+    matched.explain()
+    final = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from wickwork.functions.measures import is_true
 from wickwork.operators import feeds
 from wickwork.operators.candles import CANDLE_KEY, minute_candles
+from wickwork.operators.skew import sieve
 from wickwork.operators.topics import last_commits, offset_ranges
 from wickwork.sinks.folders import materialize
 from wickwork.sinks.tables import BatchLog, KeyedTable
@@ -33,13 +34,26 @@ def catch_up(
     # The ends are fixed first: what arrives during this run is left for the next.
     ends = offset_ranges(records).select("partition_id", "end_offset")
     bounds = materialize(ends.join(positions, "partition_id", "full"))
-    offset = F.col("msg_offset")
-    trades = feeds.trades(records).join(bounds, "partition_id").where(offset < F.col("end_offset"))
-    unread = F.count_if(~is_true(offset < F.col("committed_offset"))).alias("unread_trades")
-    touched = minute_candles(trades, unread).where(F.col("unread_trades") > 0)
+    touched = _touched_candles(records, bounds)
 
     rebuilt = BatchLog(records.sparkSession, f"{output}/candles", touched.schema)
     KeyedTable(rebuilt, CANDLE_KEY).upsert(touched)
     new_position = F.coalesce("end_offset", "committed_offset")
     saved.append(bounds.withColumn("committed_offset", new_position))
     return rebuilt.read_last()
+
+
+def _touched_candles(records: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Parse the unread records, and the others only if there is a candle for them to complete."""
+    offset, is_read = F.col("msg_offset"), is_true(F.col("msg_offset") < F.col("committed_offset"))
+    placed = records.join(bounds, "partition_id").where(offset < F.col("end_offset"))
+    columns = (*CANDLE_KEY, *feeds.TRADE_ORDER, "price", "quantity", is_read.alias("is_read"))
+    is_behind = F.col("end_offset") > F.coalesce("committed_offset", F.col("end_offset") - 1)
+    if bounds.where(is_behind).isEmpty():
+        placed = placed.limit(0)
+    trades = materialize(feeds.trades(placed.where(~is_read)).select(*columns))
+    if not trades.isEmpty():
+        earlier = feeds.trades(placed.where(is_read)).select(*columns)
+        trades = trades.union(sieve(earlier, trades, CANDLE_KEY))
+    unread = F.count_if(~F.col("is_read")).alias("unread_trades")
+    return minute_candles(trades, unread).where(F.col("unread_trades") > 0)

@@ -5,15 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE, SECOND, micros
+from wickwork.functions.clock import MINUTE, SECOND, floor_to, micros
 from wickwork.functions.measures import BASIS_POINTS
 from wickwork.operators.feeds import RECORD_ID, TRADE_ORDER
-from wickwork.sequences.scan import last_of, lookup, time_block
+from wickwork.sequences.scan import number_block
 from wickwork.sequences.windows import with_time_overlap
 
 # A quote older than this says nothing about the market any more.
 QUOTE_LIFETIME = MINUTE
 
+_LIFETIMES_PER_BLOCK = 5
+
 
 def mid_price() -> Column:
     """Halfway between bid and ask."""
@@ -28,16 +30,42 @@ def spread_bps() -> Column:
 def with_prevailing_quote(
     trades: DataFrame, quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME
 ) -> DataFrame:
-    """Every trade with the last quote at or before its time, and its effective spread."""
-    quote = F.struct(F.col("msg_ts").alias("quote_ts"), "bid_price", "ask_price")
+    """Every trade with the last quote at or before its time, and its effective spread.
+
+    Trades are cut into blocks of time, and those into lanes by offset, so that even a pile of
+    simultaneous trades is spread over tasks. Each lane gets the quotes that can apply to it.
+    """
+    size, lane = _LIFETIMES_PER_BLOCK * lifetime, ["block", "symbol", "lane"]
     trade_columns = (*RECORD_ID, "symbol", "event_ts", "price")
-    matched = lookup(
-        trades.select(*trade_columns),
-        quotes.withColumn("event_ts", F.col("msg_ts")),
-        ["symbol"],
-        TRADE_ORDER,
-        time_block("event_ts"),
-        {"quote": last_of(quote)},
+    # Both uses of these rows need all their columns, so they share one decoding and one shuffle.
+    placed = (
+        trades.select(
+            floor_to(F.unix_micros("event_ts"), micros(size)).alias("block"),
+            "symbol",
+            F.xxhash64("partition_id", number_block(F.col("msg_offset"))).alias("lane"),
+            F.struct(*TRADE_ORDER, "price").alias("trade"),
+        )
+        .where(F.col("block").isNotNull() & F.col("symbol").isNotNull())
+        .repartition(*lane)
+    )
+    lanes = placed.groupBy(*lane).agg(F.max("trade").alias("last_trade"))
+    quote = F.struct(F.col("msg_ts").alias("quote_ts"), "bid_price", "ask_price")
+    nearby = (
+        with_time_overlap(_standing(quotes), "msg_ts", size, lifetime)
+        .join(lanes, ["block", "symbol"])
+        .where(F.col("msg_ts") <= F.col("last_trade.event_ts"))
+        .select(*lane, quote.alias("quote"))
+    )
+    so_far = (
+        Window.partitionBy(*lane)
+        .orderBy(F.coalesce("trade.event_ts", "quote.quote_ts"), F.col("quote").isNull())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    matched = (
+        placed.unionByName(nearby, allowMissingColumns=True)
+        .withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+        .where(F.col("trade").isNotNull())
+        .select("symbol", "trade.*", "quote")
     )
     age = F.unix_micros("event_ts") - F.unix_micros("quote.quote_ts")
     effective_spread = 2 * BASIS_POINTS * F.abs(F.col("price") - mid_price()) / mid_price()
@@ -53,12 +81,6 @@ def time_weighted_spread(quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME
 
     A quote stands until the next one, and for `lifetime`, a minute or less, at most.
     """
-    # Of simultaneous quotes only the last ever stands, so no minute holds more than its instants.
-    standing = (
-        quotes.groupBy("msg_ts", "symbol")
-        .agg(F.max(F.struct(*RECORD_ID, "bid_price", "ask_price")).alias("quote"))
-        .select("msg_ts", "symbol", "quote.bid_price", "quote.ask_price")
-    )
     time, minute = F.unix_micros("msg_ts"), F.col("block")
     next_quote = F.lead(time).over(Window.partitionBy("block", "symbol").orderBy("msg_ts"))
     stands_until = F.least(next_quote, time + micros(lifetime), minute + micros(MINUTE))
@@ -67,7 +89,7 @@ def time_weighted_spread(quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME
         return F.sum(value * F.col("stood")) / F.sum("stood")
 
     minutes = (
-        with_time_overlap(standing, "msg_ts", MINUTE, lifetime)
+        with_time_overlap(_standing(quotes), "msg_ts", MINUTE, lifetime)
         .withColumn("stood", stands_until - F.greatest(time, minute))
         .where(F.col("stood") > 0)
         .groupBy("symbol", "block")
@@ -79,3 +101,12 @@ def time_weighted_spread(quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME
     )
     window_start = F.timestamp_micros(minute).alias("window_start")
     return minutes.select("symbol", window_start, "covered_s", "avg_mid", "avg_spread_bps")
+
+
+def _standing(quotes: DataFrame) -> DataFrame:
+    """Of simultaneous quotes only the last ever stands, so no span holds more than its instants."""
+    return (
+        quotes.groupBy("msg_ts", "symbol")
+        .agg(F.max(F.struct(*RECORD_ID, "bid_price", "ask_price")).alias("quote"))
+        .select("msg_ts", "symbol", "quote.bid_price", "quote.ask_price")
+    )

@@ -1,5 +1,8 @@
 """Topics as logs: offsets, holes and how far consumers are behind. No value is parsed here."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +15,17 @@ PARTITION = ("topic", "partition_id")
 
 
 def peek(records: DataFrame, count: int = 10) -> DataFrame:
-    """The first records of one topic, with key and value as text."""
+    """The first records of one topic, with key and value as text.
+
+    Their ids are found first, so that the scan for the values can skip nearly all of the topic.
+    """
+    ids = records.select(*RECORD_ID).orderBy(*RECORD_ID).take(count)
+    ranges = (
+        (F.col("partition_id") == partition) & (F.col("msg_offset") <= last)
+        for partition, last in dict(ids).items()
+    )
     peek_no = F.row_number().over(Window.partitionBy("topic").orderBy(*RECORD_ID))
-    first = records.orderBy(*RECORD_ID).limit(count)
+    first = records.where(reduce(or_, ranges, F.lit(False))).orderBy(*RECORD_ID).limit(count)
     return first.select(
         "topic",
         peek_no.alias("peek_no"),
