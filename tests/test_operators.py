@@ -1,6 +1,6 @@
 """Operators on a few made-up messages whose results can be worked out by hand."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from tests.market import (
 from wickwork.functions.clock import INTERVALS, interval_start
 from wickwork.functions.routing import topic_of
 from wickwork.operators import (
+    backtest,
     bars,
     book,
     candles,
@@ -31,6 +32,7 @@ from wickwork.operators import (
     collector,
     feeds,
     history,
+    liquidity,
     quality,
     quotes,
     reconcile,
@@ -224,12 +226,13 @@ def test_a_clock_is_behind_if_most_trades_precede_it(spark):
 
 
 def test_minutes_are_missing_only_while_other_symbols_have_them(spark):
-    stored = {"AAA": (-2, 0, 1, 900), "BBB": (-2, -1, 900), "LATE": (900,)}
+    stored = {"AAA": (-2, 0, 1, 900), "BBB": (-2, -1, 900), "LATE": (900,), "GONE": (-2, -1)}
     rows = [(symbol, at(n * MINUTE)) for symbol, minutes in stored.items() for n in minutes]
     holes = history.missing_ranges(frame(spark, "symbol string, window_start timestamp", rows))
-    assert tuples_of(holes, "symbol", "after_ts", "missing_minutes") == [
-        ("AAA", at(-2 * MINUTE), 1),
-        ("BBB", at(-MINUTE), 2),
+    assert tuples_of(holes, "symbol", "after_ts", "before_ts", "missing_minutes") == [
+        ("AAA", at(-2 * MINUTE), at(0), 1),
+        ("BBB", at(-MINUTE), at(900 * MINUTE), 2),
+        ("GONE", at(-MINUTE), None, 3),
     ]
 
 
@@ -253,8 +256,10 @@ def test_the_backlog_counts_records_not_offsets(spark):
     )
     assert tuples_of(found, "group_name", "unread_records", "unread_bytes", "expires_at") == [
         ("done", 0, 0, None),
+        ("expired", 4, 8, at(7 * DAY)),
         ("midway", 3, 6, at(7 * DAY + 20)),
     ]
+    assert tuples_of(found.where("is_expired"), "group_name") == [("expired",)]
 
 
 def test_a_backlog_drains_in_silent_minutes_but_spare_capacity_is_not_saved(spark):
@@ -277,3 +282,66 @@ def test_the_first_reason_for_rejection_is_given(spark):
     topic = records(spark, "trade", *map(Message, expected))
     checked = quality.with_rejection_reason(topic, "trade")
     assert dict(tuples_of(checked, "msg_value", "reason")) == expected
+
+
+def test_every_restatement_is_listed_even_if_it_is_taken_back(spark):
+    highs = {1: 2, 2: 2, 3: 5, 4: 2}
+    closings = [kline(0, [1, high, 1, 2, 9], sent=sent * MINUTE) for sent, high in highs.items()]
+    topic = records(spark, "kline", *closings, closings[2], kline(0, [1, 7, 1, 2, 9], closed=False))
+    found = reconcile.restatements(feeds.closed_klines(topic))
+    assert tuples_of(found, "restated_at", "changed", "old_high", "high", "old_low", "low") == [
+        (at(3 * MINUTE), "high", 2, 5, 1, 1),
+        (at(4 * MINUTE), "high", 5, 2, 1, 1),
+    ]
+
+
+def test_an_overlap_names_both_runs(spark):
+    spans = {1: (0, 60), 2: (10, 20), 3: (50, 70), 4: (70, 80)}
+    runs = [(n, "aaa", ["trade"], at(a * SECOND), at(b * SECOND)) for n, (a, b) in spans.items()]
+    overlaps = collector.overlapping_runs(
+        frame(spark, SCHEMAS["collector_runs"], runs), frame(spark, SCHEMAS["socket_frames"], [])
+    )
+    assert tuples_of(overlaps, "run_id", "earlier_run_id", "overlap_s") == [(2, 1, 10), (3, 1, 10)]
+
+
+def test_a_move_to_another_partition_may_overlap_the_time_in_the_old_one(spark):
+    stays = {0: (0, 10), 2: (5, 20), 1: (21, 30)}
+    moving = [Message(None, ms, b"AAA", part) for part, times in stays.items() for ms in times]
+    moves = topics.key_moves(records(spark, "trade", *moving, Message(None, 0, b"BBB")))
+    assert tuples_of(moves, "symbol", "move_no", "partition_id", "is_overlap") == [
+        ("AAA", 1, 0, False),
+        ("AAA", 2, 2, True),
+        ("AAA", 3, 1, False),
+    ]
+
+
+def test_stale_levels_show_as_a_book_that_beats_the_quotes(spark):
+    changes = [depth(n * MINUTE, [(bid, 1)], [(11, 1)]) for n, bid in enumerate((9, 10, 12))]
+    tops = book.top_of_book(feeds.levels(records(spark, "depth", *changes)))
+    quoted = records(spark, "other", *(quote(minute * MINUTE, 9, 11) for minute in range(4)))
+    score = book.quote_agreement(tops, feeds.quotes(quoted))
+    columns = ("minutes", "agreeing", "better_than_quoted", "crossed")
+    assert tuples_of(score, *columns) == [(3, 1, 2, 1)]
+
+
+def test_an_order_walks_the_book_and_reaches_levels_that_were_long_out_of_reach(spark):
+    opening = depth(0, asks=[(10, 5), (20, 100), (40, 1)])
+    quiet = [depth(minute * MINUTE, bids=[(1, 0)]) for minute in range(1, 40)]
+    topic = records(spark, "depth", opening, *quiet, depth(40 * MINUTE, asks=[(20, 0)]))
+    costs = liquidity.fill_costs(feeds.levels(topic), orders=[150])
+    assert tuples_of(costs, "side", "filled_notional", "avg_price", "slippage_bps") == [
+        ("BUY", 90, 15, 5_000),
+        *[("BUY", 150, 15, 5_000)] * 40,
+        *[("SELL", 0, None, None)] * 41,
+    ]
+
+
+def test_a_strategy_trades_at_the_open_after_its_signal_across_block_borders(spark, monkeypatch):
+    monkeypatch.setattr(backtest, "_CANDLES_PER_BLOCK", 4)
+    prices = [10.0, 20.0, 40.0, 20.0, 10.0, 5.0, 5.0, 5.0]
+    rows = [("AAA", at(n * DAY), price, price) for n, price in enumerate(prices)]
+    stored = frame(spark, "symbol string, window_start timestamp, open double, close double", rows)
+    end = at(4 * DAY).replace(tzinfo=timezone.utc)
+    result = backtest.crossover_backtest(stored, end, [1], [2], fee=0.01)
+    (found,) = tuples_of(result, "train_return", "test_return", "position_changes")
+    assert found == pytest.approx((-0.5 - 0.5 - 0.01, 0.5 - 0.02 - 0.01, 3))

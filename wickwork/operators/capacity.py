@@ -8,39 +8,37 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE, WEEK, epoch_count, shift
 from wickwork.functions.measures import total_value_bytes
-from wickwork.operators.topics import PARTITION, last_commits
+from wickwork.operators.topics import PARTITION, last_commits, offset_ranges
 from wickwork.sequences.scan import lookup, max_of, min_of, number_block, scan, sum_of
 from wickwork.sinks.folders import materialize
 
 RETENTION = WEEK
 CANDIDATE_CAPS = (100, 1_000, 10_000, 100_000, 1_000_000)
 
+_BEFORE_ALL_OFFSETS = -(2**62)
+
 
 def backlog(commits: DataFrame, records: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """The records and bytes past each group's position, and when the oldest of them expires.
 
-    Records are summed in blocks of offsets, and kept apart only in the blocks with a position.
+    A group whose commit `is_expired` has all retained records yet to read.
     """
-    positions = materialize(last_commits(commits).dropna(subset=["committed_offset"]))
-    entered = positions.select(*PARTITION, number_block(F.col("committed_offset")).alias("block"))
-    first_offset = F.when(F.col("is_entered"), F.col("msg_offset")).otherwise(F.col("block"))
-    pieces = (
-        records.withColumn("block", number_block(F.col("msg_offset")))
-        .join(entered.distinct().withColumn("is_entered", F.lit(True)), entered.columns, "left")
-        .groupBy(*PARTITION, (-first_offset).alias("countdown"))
-        .agg(F.count("*").alias("records"), total_value_bytes(), F.min("msg_ts").alias("oldest"))
-    )
-    totals = {
-        "unread_records": sum_of("records"),
-        "unread_bytes": sum_of("value_bytes"),
-        "oldest_unread_ts": min_of("oldest"),
-    }
-    probes = positions.withColumn("countdown", -F.col("committed_offset"))
-    return (
-        lookup(probes, pieces, PARTITION, ["countdown"], number_block(F.col("countdown")), totals)
-        .fillna(0, ["unread_records", "unread_bytes"])
-        .withColumn("expires_at", shift("oldest_unread_ts", retention))
-        .drop("countdown")
+    is_expired = F.col("committed_offset").isNull()
+    unread = _with_unread(last_commits(commits).withColumn("is_expired", is_expired), records)
+    return unread.withColumn("expires_at", shift("oldest_unread_ts", retention))
+
+
+def partition_lag(commits: DataFrame, records: DataFrame, group: str) -> DataFrame:
+    """How far one group is behind in every partition with records, committed for or not."""
+    own = last_commits(commits.where(F.col("group_name") == group))
+    positions = offset_ranges(records).join(own, list(PARTITION), "left")
+    return _with_unread(positions, records.withColumn("msg_value", F.lit(b""))).select(
+        F.lit(group).alias("group_name"),
+        *PARTITION,
+        "committed_offset",
+        "end_offset",
+        (F.col("end_offset") - F.col("committed_offset")).alias("offset_lag"),
+        "unread_records",
     )
 
 
@@ -73,3 +71,28 @@ def intake_profile(
             F.ceil(F.max(waiting) / cap).alias("max_delay_batches"),
         )
     )
+
+
+def _with_unread(positions: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the totals of the records from each `committed_offset` on; of all, where it is null.
+
+    Records are summed in blocks of offsets, and kept apart only in the blocks with a position.
+    """
+    positions = materialize(positions)
+    position = F.coalesce("committed_offset", F.lit(_BEFORE_ALL_OFFSETS))
+    entered = positions.select(*PARTITION, number_block(position).alias("block"))
+    first_offset = F.when(F.col("is_entered"), F.col("msg_offset")).otherwise(F.col("block"))
+    pieces = (
+        records.withColumn("block", number_block(F.col("msg_offset")))
+        .join(entered.distinct().withColumn("is_entered", F.lit(True)), entered.columns, "left")
+        .groupBy(*PARTITION, (-first_offset).alias("countdown"))
+        .agg(F.count("*").alias("records"), total_value_bytes(), F.min("msg_ts").alias("oldest"))
+    )
+    totals = {
+        "unread_records": sum_of("records"),
+        "unread_bytes": sum_of("value_bytes"),
+        "oldest_unread_ts": min_of("oldest"),
+    }
+    probes, block = positions.withColumn("countdown", -position), number_block(F.col("countdown"))
+    unread = lookup(probes, pieces, PARTITION, ["countdown"], block, totals)
+    return unread.fillna(0, ["unread_records", "unread_bytes"]).drop("countdown")

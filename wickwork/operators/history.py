@@ -33,7 +33,13 @@ def current_candles(history: DataFrame) -> DataFrame:
 
 def usable_candles(history: DataFrame) -> DataFrame:
     """Current candles with finite, positive prices and volume. Older versions never stand in."""
-    return current_candles(history).where(_is_usable())
+    return current_candles(history).where(is_usable())
+
+
+def is_usable() -> Column:
+    """Whether a candle's prices and volume are all finite and positive."""
+    # Spark sorts NaN above infinity, so the upper bound excludes both.
+    return reduce(and_, ((F.col(name) > 0) & (F.col(name) < inf) for name in OHLCV))
 
 
 def compacted(history: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def compacted(history: DataFrame) -> DataFrame:
             F.count_distinct("batch_id").alias("versions"),
             F.count("*").alias("stored_rows"),
         )
-        .withColumn("is_sound", is_true(F.col("symbol").isNotNull() & _is_usable() & in_range))
+        .withColumn("is_sound", is_true(F.col("symbol").isNotNull() & is_usable() & in_range))
         .withColumnsRenamed(STORED_NAMES)
     )
 
@@ -57,6 +63,7 @@ def missing_ranges(candles: DataFrame) -> DataFrame:
     """The holes in each symbol's series: minutes that it lacks although other symbols have them.
 
     Minutes in which nothing at all was stored are not counted, since no job was running then.
+    A hole that lasts to the end of the history has no `before_ts`.
     """
     present = materialize(candles.select("symbol", "window_start"))
     day = time_block("window_start", DAY)
@@ -64,15 +71,21 @@ def missing_ranges(candles: DataFrame) -> DataFrame:
     numbered = materialize(with_position(running, [], ["window_start"], day))
     before = {"after_ts": last_of("window_start"), "after_position": last_of("position")}
     missing = F.col("position") - F.col("after_position") - 1
+    placed = present.join(numbered, "window_start")
+    trailing = placed.groupBy("symbol").agg(
+        F.max("window_start").alias("after_ts"),
+        (numbered.count() - 1 - F.max("position")).alias("missing_minutes"),
+    )
     return (
-        scan(present.join(numbered, "window_start"), ["symbol"], ["window_start"], day, before)
-        .where(missing > 0)
+        scan(placed, ["symbol"], ["window_start"], day, before)
         .select(
             "symbol",
             "after_ts",
             F.col("window_start").alias("before_ts"),
             missing.alias("missing_minutes"),
         )
+        .unionByName(trailing, allowMissingColumns=True)
+        .where(F.col("missing_minutes") > 0)
     )
 
 
@@ -114,8 +127,3 @@ def daily_return_series(candles: DataFrame) -> DataFrame:
 def _newest_values() -> list[Column]:
     # A write holds one version of a candle, so the columns all come from the same version.
     return [F.max_by(stored, "batch_id").alias(name) for name, stored in STORED_NAMES.items()]
-
-
-def _is_usable() -> Column:
-    # Spark sorts NaN above infinity, so the upper bound excludes both.
-    return reduce(and_, ((F.col(name) > 0) & (F.col(name) < inf) for name in OHLCV))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import (
@@ -61,27 +61,28 @@ def latest_klines(klines: DataFrame) -> DataFrame:
 
 
 def restatements(closed_klines: DataFrame) -> DataFrame:
-    """The exchange's candles whose last closing message differs from their first.
+    """Every closing message that differs from its candle's previous one, with both sets of values.
 
-    Whatever was derived from the first has to be worked out again.
+    Messages of one time and content are retries, and count once.
     """
-    statement = F.struct(*MESSAGE_ORDER, *OHLCV)
-    first, last = F.col("first"), F.col("last")
-    changed = (F.when(~first[name].eqNullSafe(last[name]), name) for name in OHLCV)
+    candle = (*CANDLE_KEY, "interval_name")
+    in_order = Window.partitionBy(*candle).orderBy("msg_ts", "record")
+    old = F.col("old")
+    changed = (F.when(~old[name].eqNullSafe(F.col(name)), name) for name in OHLCV)
     return (
-        closed_klines.groupBy(*CANDLE_KEY, "interval_name")
-        .agg(F.min(statement).alias("first"), F.max(statement).alias("last"))
+        closed_klines.groupBy(*candle, "msg_ts", *OHLCV)
+        .agg(F.min(F.struct(*RECORD_ID)).alias("record"))
+        .withColumn("old", F.lag(F.struct("msg_ts", *OHLCV)).over(in_order))
+        .where(old.isNotNull())
         .select(
             "symbol",
             "interval_name",
             "window_start",
-            first["msg_ts"].alias("closed_at"),
-            last["msg_ts"].alias("restated_at"),
+            old["msg_ts"].alias("stated_at"),
+            F.col("msg_ts").alias("restated_at"),
             F.concat_ws(",", *changed).alias("changed"),
-            first["close"].alias("first_close"),
-            last["close"].alias("close"),
-            first["volume"].alias("first_volume"),
-            last["volume"].alias("volume"),
+            *(old[name].alias(f"old_{name}") for name in OHLCV),
+            *OHLCV,
         )
         .where(F.col("changed") != "")
     )

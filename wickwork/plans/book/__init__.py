@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators import book, feeds, quotes, sketches
+from wickwork.operators import book, feeds, liquidity, quotes, sketches
 from wickwork.sources.tables import read_topic
 
 
@@ -23,6 +23,15 @@ def book_top_1m(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.top_of_book(_levels(spark, data_dir))
 
 
+def book_fill_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a market order of 10,000, 100,000 or a million would pay, at the end of each minute.
+
+    The order walks the rebuilt book from its best price. The spread alone says little about the
+    cost of trading in size, and a thin book may not fill the order at all.
+    """
+    return liquidity.fill_costs(_levels(spark, data_dir))
+
+
 def book_quote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the rebuilt books can be trusted: a daily score against the exchange's own quotes.
 

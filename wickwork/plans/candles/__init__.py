@@ -123,7 +123,7 @@ def kline_interval_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def kline_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candles that the exchange changed after closing them, and what changed.
 
-    One row per symbol, interval and start. Anything computed from the first version is out of date.
+    One row per change, with all old and new values. Anything computed from the old is out of date.
     """
     return reconcile.restatements(feeds.closed_klines(read_topic(spark, data_dir, "kline")))
 
