@@ -27,4 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Stored tables with every kind of dirt that the feeds are known for."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of stored tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

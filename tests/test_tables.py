@@ -1,6 +1,5 @@
 """Batch logs, keyed tables and scratch space."""
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,7 @@ from tests.market import frame
 from wickwork.sinks import folders
 from wickwork.sinks.tables import (
     BatchLog,
-    DatedLog,
+    HourlyLog,
     KeyedTable,
     compact_output,
     publish,
@@ -73,6 +72,20 @@ def test_reads_start_from_the_last_snapshot(spark, log):
     assert read_folders == {"batch=2", "batch=3"}
 
 
+def test_compaction_leaves_untouched_partitions_alone_and_reads_them_unshuffled(spark, log, capsys):
+    table = KeyedTable(BatchLog(spark, log.path, log.schema, ["key"]), ["key"])
+    table.upsert(rows(spark, a=1, b=1, c=1))
+    table.compact()
+    table.upsert(rows(spark, deleted="c", b=2))
+    expired = [Path(folder).parts[-2:] for folder in table.compact() if "_snapshots" in folder]
+    assert sorted(expired) == [("batch=0", "key=b"), ("batch=0", "key=c")]
+    assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 2)]
+    read = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
+    assert read == {("batch=0", "key=a"), ("batch=1", "key=b"), ("batch=1", "key=c")}
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_compaction_names_superseded_folders_but_leaves_them(spark, log):
     table = KeyedTable(log, ["key"])
     table.upsert(rows(spark, a=1))
@@ -104,15 +117,14 @@ def test_tables_are_read_by_their_path_alone(spark, log, tmp_path):
         assert tuples_of(read_output(spark, f"{tmp_path}/{name}"), "value") == list(zip(values))
 
 
-def test_a_dated_log_completes_an_interrupted_batch_and_opens_only_wanted_days(spark, tmp_path):
-    first, second = date(2024, 2, 29), date(2024, 3, 1)
-    batch = spark.createDataFrame([(first, 1), (second, 2)], "day date, value int")
-    dated = DatedLog(spark, str(tmp_path), batch.schema)
-    dated.append(batch.where("value = 1"), 0)
-    assert sorted(dated.append(batch, 0)) == [first, second]
-    dated.append(batch.where("value = 2"), 1)
-    assert tuples_of(dated.read([first, second]), "batch", "value") == [(0, 1), (0, 2), (1, 2)]
-    assert all(str(first) in file for file in dated.read([first, date.min]).inputFiles())
+def test_an_hourly_log_completes_an_interrupted_batch_and_opens_only_wanted_hours(spark, tmp_path):
+    batch = spark.createDataFrame([(71, 1), (72, 2)], "hour long, value int")
+    hourly = HourlyLog(spark, str(tmp_path), batch.schema)
+    hourly.append(batch.where("value = 1"), 0)
+    assert tuples_of(hourly.append(batch, 0), "hour") == [(71,), (72,)]
+    hourly.append(batch.where("value = 2"), 1)
+    assert tuples_of(hourly.read([71, 72]), "batch", "value") == [(0, 1), (0, 2), (1, 2)]
+    assert all("hour=71" in file for file in hourly.read([71, 0]).inputFiles())
     assert not list(tmp_path.glob("_pending*"))
 
 

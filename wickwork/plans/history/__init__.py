@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.jobs.warehouse import compact_history
 from wickwork.operators import candles, correlation, history, indicators
 from wickwork.sinks.folders import scratch_folder
-from wickwork.sources.tables import read_table
+from wickwork.sources.history import read_history
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -14,7 +14,7 @@ def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = N
     Spares readers the search through old versions. Candles with impossible values stay, with
     `is_sound` false.
     """
-    versions = read_table(spark, data_dir, "candle_history")
+    versions = read_history(spark, data_dir)
     return compact_history(versions, output or scratch_folder(spark, "compacted"))
 
 
@@ -29,7 +29,8 @@ def warehouse_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges to backfill: where a symbol lacks usable candles although others have them.
 
-    One row per hole, between the candles at `after_ts` and `before_ts`.
+    One row per hole, between the candles at `after_ts` and `before_ts`. The latter is null where
+    a symbol has not come back.
     """
     return history.missing_ranges(_candles(spark, data_dir))
 
@@ -91,4 +92,4 @@ def correlation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.usable_candles(read_table(spark, data_dir, "candle_history"))
+    return history.usable_candles(read_history(spark, data_dir))

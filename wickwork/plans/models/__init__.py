@@ -16,9 +16,10 @@ from wickwork.models import (
     volatility,
 )
 from wickwork.models.linear import TRAINING_END
-from wickwork.operators import feeds
+from wickwork.operators import backtest, feeds
 from wickwork.operators.history import usable_candles
-from wickwork.sources.tables import read_each_topic, read_table, read_topic
+from wickwork.sources.history import read_history
+from wickwork.sources.tables import read_each_topic, read_topic
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +58,16 @@ def direction_classifier(
     return evaluation.scored
 
 
+def strategy_backtest(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
+    """Nine moving-average crossover strategies per symbol, after fees, in and out of sample.
+
+    The `chosen` one did best before `training_end`. Only its later return says whether it is good.
+    """
+    return backtest.crossover_backtest(_candles(spark, data_dir), training_end)
+
+
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candle labelled with one of four kinds of market, 0 being the calmest.
 
@@ -108,4 +119,4 @@ def spoofing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_candles(read_table(spark, data_dir, "candle_history"))
+    return usable_candles(read_history(spark, data_dir))

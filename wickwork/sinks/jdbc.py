@@ -3,16 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """Takes row versions, each marked with the `batch_id` that wrote it.
+    """Takes row versions, see `wickwork.sinks.versions`.
 
-    A replayed batch repeats its rows exactly, so readers that take the greatest `batch_id` per key
-    see every row once. `options` go to Spark's JDBC source; `numPartitions` limits connections.
+    `options` go to Spark's JDBC source: `driver`, `user`, `numPartitions` and so on.
     """
 
     url: str
@@ -23,3 +22,7 @@ class JdbcTable:
         """Insert one batch."""
         versions = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         versions.write.jdbc(self.url, self.name, mode="append", properties=dict(self.options))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All versions."""
+        return spark.read.jdbc(self.url, self.name, properties=dict(self.options))

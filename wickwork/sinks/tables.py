@@ -11,7 +11,6 @@ Each table notes its columns and keys beside its batches, so `read_output` needs
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ class BatchLog:
 
     def describe(self, keys: Sequence[str] = (), has_editions: bool = False) -> None:
         """Note how the table is to be read, unless that has been done."""
-        if folders.exists(self.spark, f"{self.path}/{_DESCRIPTION}"):
+        if is_output(self.spark, self.path):
             return
         description = {
             "schema": self.schema.toNullable().jsonValue(),
@@ -68,9 +67,23 @@ class BatchLog:
     def versions(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their `batch` number."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        subfolders = [f"{BATCH}={batch_id}" for batch_id in batch_ids]
-        return _read_folders(self.spark, self.path, subfolders, schema)
+        return self.parts((batch_id, "") for batch_id in batch_ids)
+
+    def partitions(self, batch_id: int) -> list[str]:
+        """The innermost folders of a batch, like "/date=2024-03-01"; just "" without a layout."""
+        batch, found = f"{self.path}/{BATCH}={batch_id}", [""]
+        for column in self.partition_by:
+            found = [
+                f"{parent}/{column}={value}"
+                for parent in found
+                for value in folders.labelled(self.spark, batch + parent, column)
+            ]
+        return found
+
+    def parts(self, wanted: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows of the given batches' given partitions, with their `batch` number."""
+        subfolders = [f"{BATCH}={batch_id}{partition}" for batch_id, partition in wanted]
+        return _read_folders(self.spark, self.path, subfolders, self.schema)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -86,7 +99,8 @@ class KeyedTable:
     """A batch log read as one current row per key: the one from the newest batch.
 
     An upsert costs only the rows it changes. If the rows have an `is_deleted` column, a row with
-    it set removes its key. With `compact_every`, each so many numbered batches end in a snapshot.
+    it set removes its key. With `compact_every`, each so many numbered batches end in a snapshot
+    of the partitions that they touched. A key must stay in one partition.
     """
 
     log: BatchLog
@@ -118,32 +132,31 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.log.batch_ids()).drop(DELETED)
+        return self._current(self.log.batch_ids())
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows that a stream's batches from 0 up to `batch_id`, excluded, have left.
 
         Unlike `read`, this does not list the table's folder, which grows with the stream's age.
         """
-        return self._current(range(batch_id)).drop(DELETED)
+        return self._current(range(batch_id))
 
     def compact(self) -> list[str]:
-        """Store the current rows as one snapshot that later reads start from.
+        """Store the current rows of the partitions that changed since their last snapshot.
 
         Returns the folders that are no longer read, for the storage's retention rules to expire.
         """
         batch_ids = self.log.batch_ids()
         if not batch_ids:
             return []
-        current = self._current(batch_ids)
-        if self.log.partition_by:
-            current = clustered(current, self.log.partition_by)
-        self._snapshots.append(current, batch_ids[-1])
-        return [
-            f"{log.path}/{BATCH}={batch_id}"
-            for log in (self.log, self._snapshots)
-            for batch_id in log.batch_ids()
-            if batch_id < batch_ids[-1]
+        _, changed = self._split(batch_ids)
+        self._snapshots.append(clustered(changed, self.log.partition_by), batch_ids[-1])
+        stored = self._snapshot_parts()
+        newest = {partition: snapshot for snapshot, partition in stored}
+        return [f"{self.log.path}/{BATCH}={batch_id}" for batch_id in batch_ids[:-1]] + [
+            f"{self._snapshots.path}/{BATCH}={snapshot}{partition}"
+            for snapshot, partition in stored
+            if snapshot < newest[partition]
         ]
 
     @property
@@ -151,23 +164,43 @@ class KeyedTable:
         log = self.log
         return BatchLog(log.spark, f"{log.path}/_snapshots", log.schema, log.partition_by)
 
+    def _snapshot_parts(self) -> list[tuple[int, str]]:
+        snapshots = self._snapshots
+        return [(one, part) for one in snapshots.batch_ids() for part in snapshots.partitions(one)]
+
     def _current(self, batch_ids: Sequence[int]) -> DataFrame:
-        if snapshot := self._snapshots.batch_ids()[-1:]:
-            newer = [batch_id for batch_id in batch_ids if batch_id > snapshot[0]]
-            versions = self._snapshots.versions(snapshot).unionByName(self.log.versions(newer))
-        else:
-            versions = self.log.versions(batch_ids)
-        columns = self.log.schema.names
-        newest = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
-        rows = versions.groupBy(*self.keys).agg(*newest).select(*columns)
-        return rows.where(~F.col(DELETED)) if DELETED in columns else rows
+        settled, changed = self._split(batch_ids)
+        return self._live(settled.union(changed)).drop(DELETED)
+
+    def _split(self, batch_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        """The newest rows of the partitions that a snapshot holds as they are, and of the others.
+
+        Only the latter take a shuffle. Their new deletions stay, so that even a partition that has
+        been emptied gets a folder in the next snapshot.
+        """
+        snapshots, columns = self._snapshots, self.log.schema.names
+        last = snapshots.batch_ids()[-1:]
+        newer = [batch_id for batch_id in batch_ids if [batch_id] > last]
+        touched = {partition for batch_id in newer for partition in self.log.partitions(batch_id)}
+        newest = {partition: snapshot for snapshot, partition in self._snapshot_parts()}
+
+        def stored(partitions: Iterable[str]) -> DataFrame:
+            return self._live(snapshots.parts((newest[part], part) for part in sorted(partitions)))
+
+        versions = stored(newest.keys() & touched).union(self.log.versions(newer))
+        values = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
+        changed = versions.groupBy(*self.keys).agg(*values)
+        return stored(newest.keys() - touched).select(*columns), changed.select(*columns)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)) if DELETED in self.log.schema.names else rows
 
 
 @dataclass(frozen=True)
-class DatedLog:
-    """A job's own record of its input, filed by the date in column `day` and only then by batch.
+class HourlyLog:
+    """A job's own record of its input, filed by the number in column `hour` and then by batch.
 
-    Reading a few days costs the same however old the job is. A batch appears day by day, and
+    Reading a few hours costs the same however old the job is. A batch appears hour by hour, and
     appending it again completes it.
     """
 
@@ -176,30 +209,30 @@ class DatedLog:
     schema: StructType
     partition_by: Sequence[str] = ()
 
-    def append(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Add a batch and return the days that it touches."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch and read it back."""
         with folders.pending_folder(self.spark, self.path) as pending:
-            rows.write.partitionBy("day", *self.partition_by).parquet(pending)
-            days = folders.labelled(self.spark, pending, "day")
-            for day in days:
-                target = f"{self.path}/day={day}/{BATCH}={batch_id}"
+            rows.write.partitionBy("hour", *self.partition_by).parquet(pending)
+            hours = folders.labelled(self.spark, pending, "hour")
+            for hour in hours:
+                target = f"{self.path}/hour={hour}/{BATCH}={batch_id}"
                 if not folders.exists(self.spark, target):
-                    folders.make(self.spark, f"{self.path}/day={day}")
-                    folders.move(self.spark, f"{pending}/day={day}", target)
-        return list(map(date.fromisoformat, days))
+                    folders.make(self.spark, f"{self.path}/hour={hour}")
+                    folders.move(self.spark, f"{pending}/hour={hour}", target)
+        subfolders = [f"hour={hour}/{BATCH}={batch_id}" for hour in hours]
+        return _read_folders(self.spark, self.path, subfolders, self.schema)
 
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The rows of the given days, with their `batch` number."""
-        stored = set(folders.labelled(self.spark, self.path, "day"))
-        subfolders = [f"day={day}" for day in sorted(stored & set(map(str, days)))]
-        schema = StructType([*self.schema, StructField(BATCH, LongType())])
-        return _read_folders(self.spark, self.path, subfolders, schema)
+    def read(self, hours: Iterable[int]) -> DataFrame:
+        """The rows of the given hours, with their `batch` number."""
+        wanted = (f"hour={hour}" for hour in sorted(set(hours)))
+        subfolders = [name for name in wanted if folders.exists(self.spark, f"{self.path}/{name}")]
+        return _read_folders(self.spark, self.path, subfolders, self.schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -215,6 +248,11 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return editions.read_last()
 
 
+def is_output(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is a table of batches."""
+    return folders.exists(spark, f"{path}/{_DESCRIPTION}")
+
+
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has written."""
     log, description = _open(spark, path)
@@ -252,6 +290,7 @@ def _open(spark: SparkSession, path: str) -> tuple[BatchLog | None, dict]:
 def _read_folders(
     spark: SparkSession, path: str, subfolders: Sequence[str], schema: StructType
 ) -> DataFrame:
+    schema = StructType([*schema, StructField(BATCH, LongType())])
     if not subfolders:
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("basePath", path)
