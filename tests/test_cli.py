@@ -1,6 +1,7 @@
 """The command line, over a folder of made-up messages."""
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.comparison import tuples_of
 from tests.market import Landing, at, kline, trade
@@ -96,3 +97,35 @@ def test_a_job_is_replayed_from_the_archive(data, tmp_path, capsys):
 def test_a_source_must_be_named():
     with pytest.raises(SystemExit, match="--brokers or --data"):
         cli.main(["offsets"])
+
+
+def test_lag_sees_a_stopped_job_by_its_own_positions(data, tmp_path, capsys):
+    folders = ["--data", data, "--progress", f"{tmp_path}/p"]
+    cli.main(["stream", "preprocess", *folders, "--start", "earliest", "--until-drained"])
+    cli.main(["lag", "preprocess", *folders])
+    assert "caught_up" in capsys.readouterr().out
+
+
+def test_history_queries_read_the_warehouse_that_the_stream_fills(spark, data, tmp_path):
+    folders = ["--data", data, "--progress", f"{tmp_path}/p", "--output", f"{tmp_path}/o"]
+    cli.main(["stream", "warehouse", *folders, "--start", "earliest", "--until-drained"])
+    table = f"{tmp_path}/o/warehouse/run=0/candles"
+    cli.main(["query", "ema_macd", "--data", table, "--output", f"{tmp_path}/result"])
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/result"), "ema_26") == [(20,)]
+
+
+def test_database_options_and_the_history_reach_the_connector(spark, data, tmp_path, monkeypatch):
+    calls, stand_in = set(), f"{tmp_path}/database"
+
+    def insert(writer, *target, mode, properties):
+        calls.add((*target, *properties.items()))
+        writer.parquet(stand_in, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert)
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda reader, *_, **__: reader.parquet(stand_in))
+    folders = ["--data", data, "--progress", f"{tmp_path}/p", "--output", f"{tmp_path}/o"]
+    target = ["--jdbc", "jdbc:made-up", "candles", "--jdbc-option", "numPartitions=2"]
+    settings = ["--start", "earliest", "--until-drained", "--history", data]
+    cli.main(["stream", "warehouse", *folders, *target, *settings])
+    assert calls == {("jdbc:made-up", "candles", ("numPartitions", "2"))}
+    assert tuples_of(spark.read.parquet(stand_in), "load_no", "close") == [(0, 1), (1, 20)]

@@ -2,7 +2,7 @@
 
 import struct
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.comparison import assert_same_rows, tuples_of
 from tests.market import at, frame, records, trade
@@ -80,3 +80,17 @@ def test_database_rows_are_appended_with_their_batch(spark, monkeypatch):
     JdbcTable("jdbc:made-up", "candles", {"numPartitions": "4"}).append(spark.range(1), 7)
     settings = {"mode": "append", "properties": {"numPartitions": "4"}}
     assert calls == [([(0, 7)], "jdbc:made-up", "candles", settings)]
+
+
+def test_a_brokers_offsets_become_positions(spark):
+    positions = BROKER.positions(spark, "", {"futures-trade": {"0": 2**40, "2": 5}})
+    assert tuples_of(positions, *positions.columns) == [("trade", 0, 2**40), ("trade", 2, 5)]
+
+
+def test_a_lag_report_asks_only_for_the_records_from_the_positions_on(spark, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(DataFrameReader, "options", lambda own, **more: asked.update(more) or own)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _: frame(spark, CONNECTOR_SCHEMA, []))
+    BROKER.read_from(spark, "trade", {0: 10, 2: 0})
+    assert asked["assign"] == '{"futures-trade": [0, 2]}' and "subscribe" not in asked
+    assert asked["startingOffsets"] == '{"futures-trade": {"0": 9, "2": 0}}'

@@ -4,9 +4,12 @@ import json
 import logging
 from dataclasses import replace
 from datetime import timedelta
+from math import log
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparison import tuples_of
 from tests.market import (
@@ -27,11 +30,13 @@ from tests.market import (
 )
 from wickwork.operators.book import top_of_book
 from wickwork.operators.candles import minute_candles
-from wickwork.sinks.tables import BatchLog
+from wickwork.sinks.tables import BatchLog, HourlyLog, read_output
+from wickwork.sinks.versions import FileTable, current_versions
 from wickwork.sources.files import FileSource
 from wickwork.sources.tables import SCHEMAS
 from wickwork.streaming import candles
 from wickwork.streaming.launcher import job_name, launch
+from wickwork.streaming.positions import recorded_commits
 from wickwork.streaming.replay import state_partitions
 from wickwork.streaming.runner import JobRunner, StreamSettings
 
@@ -71,6 +76,11 @@ class Pipeline(Landing):
                 file.unlink(missing_ok=True)
 
 
+def spy(owner: type, method: str):
+    """Note the calls of a method, which goes on working."""
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 @pytest.fixture
 def pipeline(spark, tmp_path) -> Pipeline:
     return Pipeline(spark, tmp_path)
@@ -113,6 +123,7 @@ def test_the_candle_job_starts_at_the_latest_offset_by_default(pipeline):
     pipeline.configure(start=None)
     pipeline.publish("trade", trade(0, 1))
     assert pipeline.run("preprocess", "open") == []
+    assert [batch.numInputRows for batch in pipeline.progress()] == [0]
     pipeline.publish("trade", trade(1, 2))
     assert pipeline.run("preprocess", "open", "trades_count") == [(2, 1)]
 
@@ -187,6 +198,8 @@ def test_a_lateness_limit_frees_state_and_counts_what_it_leaves_out(pipeline, jo
     pipeline.run(job)
     first = pipeline.progress()[0]
     assert first.observedMetrics["untimely_trade"]["rows"] == 2
+    set_aside = read_output(pipeline.spark, f"{pipeline.job.runner.settings.output}/untimely_trade")
+    assert tuples_of(set_aside, "price") == [(7,), (7,)]
 
     pipeline.publish("trade", trade(3 * DAY, 2))
     pipeline.publish("kline", kline(3 * DAY, [2] * 5))
@@ -216,27 +229,19 @@ def test_copies_are_recognised_across_batches_and_replays(pipeline):
     assert pipeline.run("dedup", "price") == [(1,), (1,), (2,)]
 
 
-class RecordingDatabase:
-    """Stands in for a JDBC table."""
-
-    def __init__(self):
-        self.rows = []
-
-    def append(self, rows, batch_id):
-        self.rows += [(batch_id, *row) for row in tuples_of(rows, "volume")]
-
-
 def test_a_streamed_candle_replaces_the_stored_one(pipeline):
     stored = [(1, at(ms), "AAA", 5.0, 5.0, 5.0, 5.0, 100.0, 9) for ms in (-MINUTE, 0)]
     history = frame(pipeline.spark, SCHEMAS["candle_history"], stored)
-    options = {"history": history, "database": RecordingDatabase()}
+    options = {"history": history, "database": FileTable(f"{pipeline.path}/versions")}
     pipeline.publish("trade", trade(0, 1, 2), trade(1, -1))
     pipeline.run("warehouse", **options)
     pipeline.forget_last_commits()
     pipeline.publish("trade", trade(2, 1, 3))
     found = pipeline.run("warehouse", "window_start", "volume", "origin", **options)
     assert found == [(at(-MINUTE), 100, "history"), (at(0), 5, "stream")]
-    assert options["database"].rows == [(0, 2), (1, 5)]
+    inserted = options["database"].read(pipeline.spark).distinct()
+    assert tuples_of(inserted, "batch_id", "volume") == [(-1, 100), (-1, 100), (0, 2), (1, 5)]
+    assert len(pipeline.job.runner.queries) == 1
 
     output = Path(pipeline.job.runner.settings.output)
     dates = {folder.name for folder in output.glob("candles/batch=*/trade_date=*")}
@@ -245,6 +250,95 @@ def test_a_streamed_candle_replaces_the_stored_one(pipeline):
     assert tuples_of(quarantine, "msg_offset", "reason") == [(1, "bad_fields")]
 
 
+def test_a_database_serves_the_newest_candle_after_any_fresh_start(pipeline, tmp_path):
+    database = FileTable(f"{tmp_path}/versions")
+
+    def current_after_trade(**options) -> list[tuple]:
+        pipeline.publish("trade", trade(0, 1))
+        pipeline.run("warehouse", database=database, **options)
+        current = current_versions(database.read(pipeline.spark), ["symbol", "window_start"])
+        return tuples_of(current, "volume", "load_no", "loads")
+
+    assert current_after_trade() == [(1, 1, 1)]
+    assert current_after_trade() == [(2, 1, 1)]
+    assert current_after_trade(clean=True) == [(3, 2, 2)]
+    pipeline.configure(output=f"{tmp_path}/new-output", progress=f"{tmp_path}/new-progress")
+    assert current_after_trade() == [(4, 3, 3)]
+
+
+def test_a_late_trade_corrects_its_day_of_the_report_and_the_later_ones(pipeline):
+    def report() -> list[tuple]:
+        return pipeline.run("warehouse", "close", "realized_vol", "ema_26", report=True)
+
+    pipeline.publish("trade", trade(0, 54), trade(DAY, 108))
+    assert report() == [(54, None, pytest.approx(54)), (108, None, pytest.approx(58))]
+    pipeline.publish("trade", trade(-1, 27, sent=DAY))
+    corrected = [(27, None, 27), (54, log(2), 29), (108, None, 29 + 79 * 2 / 27)]
+    assert report() == list(map(pytest.approx, corrected))
+    pipeline.forget_last_commits()
+    assert report() == list(map(pytest.approx, corrected))
+
+
+def test_a_late_trade_rebuilds_only_the_longer_candles_that_hold_it(pipeline):
+    pipeline.publish("trade", trade(MINUTE, 5), trade(20 * MINUTE, 6), trade(3 * HOUR, 7))
+    pipeline.run("rollup")
+    pipeline.publish("trade", trade(0, 9, sent=DAY))
+    found = pipeline.run("rollup", "interval_name", *CANDLE)
+    assert ("1d", at(0), 9, 9, 5, 7, 4, 4) in found and ("1h", at(0), 9, 9, 5, 6, 3, 3) in found
+    output = pipeline.job.runner.settings.output
+    assert pipeline.spark.read.parquet(f"{output}/candles/batch=1").count() == 5
+    assert pipeline.progress()[0].stateOperators[0].numRowsTotal == 4
+
+
+def test_positions_are_recorded_once_per_batch_and_never_fall(pipeline):
+    pipeline.configure(intake_cap=1)
+    for partition, offset in [(0, 7), (1, 3), (0, 5)]:
+        pipeline.add("kline_topic", [(None, None, "kline", partition, offset, at(0), 0)])
+        pipeline.run("kline")
+        pipeline.forget_last_commits()
+    commits = recorded_commits(pipeline.spark, pipeline.settings.progress)
+    assert commits.dtypes == frame(pipeline.spark, SCHEMAS["group_commits"], []).dtypes
+    found = tuples_of(commits, "commit_id", "group_name", "partition_id", "committed_offset")
+    assert [row[1:] for row in found] == [("kline", 0, 8), *[("kline", 0, 8), ("kline", 1, 4)] * 2]
+
+
+@pytest.mark.parametrize(
+    ("job", "unit"),
+    [("depth", "second"), ("whales", "second"), ("preprocess", "minute"), ("kline", "minute")],
+)
+def test_default_triggers(pipeline, job, unit):
+    pipeline.configure(until_drained=False)
+    with spy(DataStreamWriter, "trigger") as trigger:
+        launch(pipeline.spark, job, FileSource(pipeline.path), pipeline.settings).runner.stop()
+    assert trigger.call_args.kwargs == {"processingTime": f"1 {unit}"}
+
+
+def test_a_trade_at_time_zero_opens_no_unrelated_hours(pipeline):
+    pipeline.publish("other", *(liquidation(hour * HOUR + MINUTE) for hour in range(4)))
+    pipeline.run("liquidation_trades")
+    pipeline.publish("trade", trade(-ORIGIN_MS, 1, sent=3 * HOUR), trade(3 * HOUR + MINUTE, 1))
+    with spy(HourlyLog, "read") as read:
+        assert pipeline.run("liquidation_trades", "trades_count") == [(0,), (0,), (0,), (1,)]
+    opened = {hour for call in read.call_args_list for hour in call.args[1]}
+    assert opened == {-1, 0, ORIGIN_MS // HOUR + 3}
+
+
+def test_the_whole_chain_resumes_in_every_stage(pipeline):
+    def frames(first_id: int, *messages: Message) -> None:
+        rows = [(n, 1, at(one.ms), one.value.decode()) for n, one in enumerate(messages, first_id)]
+        pipeline.add("socket_frames", rows)
+
+    pipeline.add("collector_runs", [(1, "aaa", [], at(0), None)])
+    frames(0, kline(0, [1] * 5, closed=False, sent=1), trade(5, 2), Message(b"{"))
+    columns = ("open", "close", "trades_count", "ex_close", "ex_closed")
+    assert pipeline.run("collect_candles", *columns) == [(2, 2, 1, 1, False)]
+    pipeline.forget_last_commits()
+    frames(3, trade(5, 3), kline(0, [3] * 5), kline(MINUTE, [4] * 5))
+    assert pipeline.run("collect_candles", *columns) == [(2, 3, 2, 3, True)]
+    counts = read_output(pipeline.spark, f"{pipeline.job.runner.settings.output}/counts")
+    assert counts.groupBy().sum("frames_read", "rejected", "published").first() == (6, 1, 5)
+
+
 def test_an_alert_is_withdrawn_when_later_messages_settle_it(pipeline):
     pipeline.publish("kline", kline(0, [1, 2, 1, 2, 2]))
     assert pipeline.run("reconcile", "status") == [("only_exchange",)]

@@ -12,6 +12,7 @@ from wickwork.sources.archive import ArchiveSource
 from wickwork.sources.files import FileSource
 from wickwork.sources.kafka import Broker
 from wickwork.sources.tables import read_table, union_all
+from wickwork.streaming.positions import recorded_commits
 
 
 class Commands:
@@ -40,14 +41,25 @@ class Commands:
         return parser
 
 
+def add_commit_options(parser: ArgumentParser) -> None:
+    """Declare where a command finds consumer groups' commits."""
+    parser.add_argument("--commits", help="a folder with group_commits.parquet, if not the source")
+    parser.add_argument("--progress", help="streaming jobs' progress folder, for their own commits")
+
+
 def session(args: Namespace) -> SparkSession:
     """The session, with the broker connector if the command needs it."""
     return create_session(with_kafka=bool(args.brokers))
 
 
+def key_values(options: list[str]) -> dict[str, str]:
+    """Options that were given as KEY=VALUE."""
+    return dict(option.split("=", 1) for option in options)
+
+
 def broker(args: Namespace) -> Broker | None:
     """The broker that the options name, if any."""
-    options = dict(option.split("=", 1) for option in args.broker_option)
+    options = key_values(args.broker_option)
     return Broker(args.brokers, args.topic_prefix, options) if args.brokers else None
 
 
@@ -69,7 +81,9 @@ def records(args: Namespace, *topics: str) -> DataFrame:
 
 
 def commits(args: Namespace) -> DataFrame:
-    """The consumer groups' commits: from `--commits` if given, else from the source."""
+    """The consumer groups' commits: from `--progress` or `--commits`, else from the source."""
+    if args.progress:
+        return recorded_commits(session(args), args.progress)
     if folder := args.commits or args.data:
         return read_table(session(args), folder, "group_commits")
     if args.brokers:

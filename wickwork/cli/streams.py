@@ -3,12 +3,13 @@
 from argparse import Namespace
 from datetime import timedelta
 
-from wickwork.cli.shared import Commands, broker, session, source
+from wickwork.cli.shared import Commands, broker, key_values, session, source
 from wickwork.operators.history import usable_candles
 from wickwork.operators.whales import WHALE_NOTIONAL, thresholds_from_history
 from wickwork.sinks.jdbc import JdbcTable
+from wickwork.sinks.versions import FileTable
 from wickwork.sources.files import FileSource
-from wickwork.sources.tables import read_table
+from wickwork.sources.history import read_history
 from wickwork.streaming.launcher import DEFAULT_JOB, JOBS, job_name, launch
 from wickwork.streaming.runner import StreamSettings
 
@@ -28,6 +29,9 @@ def add_commands(commands: Commands) -> None:
     add("--threshold", type=float, default=WHALE_NOTIONAL, help="whales: the least alerted value")
     add("--history", help="warehouse, whales: the folder with candle_history.parquet")
     add("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="warehouse: also insert candles here")
+    add("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="such as driver=")
+    add("--versions", metavar="FOLDER", help="warehouse: files in the place of --jdbc")
+    add("--report", action="store_true", help="warehouse: also keep the daily report")
 
 
 def _stream(args: Namespace) -> None:
@@ -49,11 +53,13 @@ def _stream(args: Namespace) -> None:
 
 
 def _job_options(name: str, args: Namespace) -> dict:
-    history = read_table(session(args), args.history, "candle_history") if args.history else None
+    history = read_history(session(args), args.history) if args.history else None
     if name == "collect":
         return {"broker": broker(args)}
     if name == "warehouse":
-        return {"history": history, "database": args.jdbc and JdbcTable(*args.jdbc)}
+        database = args.jdbc and JdbcTable(*args.jdbc, key_values(args.jdbc_option))
+        files = args.versions and FileTable(args.versions)
+        return {"history": history, "database": database or files, "report": args.report}
     if name == "whales":
         learnt = None if history is None else thresholds_from_history(usable_candles(history))
         return {"threshold": args.threshold, "own_thresholds": learnt}

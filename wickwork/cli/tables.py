@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
-from wickwork.cli.shared import Commands, commits, records, session
+from wickwork.cli.shared import Commands, add_commit_options, commits, records, session
 from wickwork.functions.clock import INTERVALS
 from wickwork.jobs.archive import Archive
 from wickwork.jobs.catch_up import CANDLE_GROUP, catch_up
@@ -27,7 +27,7 @@ def add_commands(commands: Commands) -> None:
     fill.add_argument("--intervals", nargs="+", choices=INTERVALS, default=INTERVALS)
     resume = commands.add_with_source("catch-up", _catch_up)
     resume.add_argument("--group", default=CANDLE_GROUP, help="whose commits to start from")
-    resume.add_argument("--commits", help="a folder with group_commits.parquet, if not the source")
+    add_commit_options(resume)
     repair = commands.add_with_source("repair", _repair)
     history = commands.add("compact-history", _compact_history)
     history.add_argument("--data", required=True, help="the folder with candle_history.parquet")

@@ -2,11 +2,12 @@
 
 from argparse import Namespace
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.cli.shared import Commands, commits, records
+from wickwork.cli.shared import Commands, add_commit_options, broker, commits, records
 from wickwork.operators import topics
-from wickwork.sources.tables import TOPICS
+from wickwork.sources.tables import TOPICS, union_all
 
 
 def add_commands(commands: Commands) -> None:
@@ -18,7 +19,7 @@ def add_commands(commands: Commands) -> None:
     offsets = commands.add_with_source("offsets", _offsets)
     lag = commands.add_with_source("lag", _lag)
     lag.add_argument("group", nargs="?", help="by default, every group")
-    lag.add_argument("--commits", help="a folder with group_commits.parquet, if not the source")
+    add_commit_options(lag)
     for report in (offsets, lag):
         report.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
         report.add_argument("--rows", type=int, default=100, help="how many rows to print")
@@ -41,5 +42,16 @@ def _lag(args: Namespace) -> None:
     wanted = commits(args).where(~F.col("topic").isin(set(TOPICS) - set(args.topics)))
     if args.group:
         wanted = wanted.where(F.col("group_name") == args.group)
-    lag = topics.consumer_lag(wanted, records(args, *args.topics))
+    lag = topics.consumer_lag(wanted, union_all(_tail(args, name, wanted) for name in args.topics))
     lag.orderBy("group_name", *topics.PARTITION).show(args.rows, truncate=False)
+
+
+def _tail(args: Namespace, topic: str, wanted: DataFrame) -> DataFrame:
+    """A topic's records. From a broker, only those from the slowest group's position on."""
+    if not args.brokers:
+        return records(args, topic)
+    own = topics.last_commits(wanted.where(F.col("topic") == topic)).fillna(0, ["committed_offset"])
+    slowest = dict(own.groupBy("partition_id").min("committed_offset").collect())
+    if not slowest:
+        return records(args, topic).limit(0)
+    return broker(args).read_from(wanted.sparkSession, topic, slowest)

@@ -23,6 +23,11 @@ def earliest(rows: DataFrame, time: str) -> Column:
     return F.timestamp_micros(F.lit(least).cast("long"))
 
 
+def distinct_values(rows: DataFrame, *columns: Column) -> list[list]:
+    """The values of each column, as constants that scans can skip by. For dates and the like."""
+    return list(rows.select(*map(F.collect_set, columns)).first())
+
+
 def total_value_bytes() -> Column:
     """The summed length of record values, null counting 0."""
     return F.coalesce(F.sum(F.octet_length("msg_value")), F.lit(0)).alias("value_bytes")

@@ -38,13 +38,16 @@ def candle_aggregates(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
     ]
 
 
-def merged_candle_aggregates(order: str) -> list[Column]:
-    """Open, high, low, close and volume of candles that follow each other along `order`."""
+def merged_candle_aggregates(order: str, closing_order: str | None = None) -> list[Column]:
+    """Open, high, low, close and volume of candles that open along `order`.
+
+    They close along it too, unless they overlap and have a `closing_order`.
+    """
     return [
         F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", order).alias("close"),
+        F.max_by("close", closing_order or order).alias("close"),
         F.sum("volume").alias("volume"),
     ]
 

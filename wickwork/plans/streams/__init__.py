@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.operators.history import usable_candles
 from wickwork.operators.whales import thresholds_from_history
+from wickwork.sinks.folders import scratch_folder
+from wickwork.sinks.tables import is_output, read_output
+from wickwork.sinks.versions import FileTable, VersionTable
 from wickwork.sources.tables import read_table
-from wickwork.streaming import candles, health, ingest, market
-from wickwork.streaming.replay import replay, replay_in_time_order, replay_settings, restart_drill
+from wickwork.streaming import candles, drills, health, ingest, market, warehouse
+from wickwork.streaming.replay import replay, replay_in_time_order, replay_settings
 
 logger = logging.getLogger(__name__)
 
+_MAIN_JOBS = {"depth": "depth", "kline": "kline", "preprocess": "trade"}
+
 
 def stream_depth_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bid and ask that head each order-book message, one row per record.
@@ -78,8 +83,8 @@ def stream_candles_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     settings = replay_settings(spark, data_dir)
     final = replay_in_time_order(spark, data_dir, candles.final_candles, "trade", settings)
-    untimely = spark.read.schema("symbol string").parquet(f"{settings.output}/untimely")
-    logger.info("%d untimely trades were set aside", untimely.count())
+    if is_output(spark, untimely := f"{settings.output}/untimely"):
+        logger.info("%d untimely trades were set aside", read_output(spark, untimely).count())
     return final
 
 
@@ -89,7 +94,25 @@ def candle_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per symbol and minute; `origin` says which of the two it came from.
     """
     history = read_table(spark, data_dir, "candle_history")
-    return replay(spark, data_dir, candles.warehouse, history=history)
+    return replay(spark, data_dir, warehouse.warehouse, history=history)
+
+
+def warehouse_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's close, volume, volatility and trend per day, over stored and streamed candles.
+
+    The report is kept current while the stream fills the warehouse. A late trade corrects its own
+    day, and through the 26-candle average the days after it.
+    """
+    history = read_table(spark, data_dir, "candle_history")
+    return replay(spark, data_dir, warehouse.warehouse, history=history, report=True)
+
+
+def collect_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute candles at the end of the whole chain: socket frames, topics, warehouse.
+
+    Beside each stands the close of the exchange's last message on that minute, as a first check.
+    """
+    return replay(spark, data_dir, warehouse.collected_candles).drop("trade_date")
 
 
 def stream_sliding_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +206,25 @@ def launch_and_restart_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     Each job is stopped halfway and resumed, started with nothing new, and given a clean start. All
     three phases must leave the same rows.
     """
-    topics = {"depth": "depth", "kline": "kline", "preprocess": "trade"}
-    return restart_drill(spark, data_dir, topics)
+    return drills.restart_drill(spark, data_dir, _MAIN_JOBS)
+
+
+def stream_job_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the three main jobs are behind while they are stopped, and after they have resumed.
+
+    The jobs record their positions like consumer groups, so this needs none of them to be running.
+    One row per phase, job and partition.
+    """
+    return drills.lag_drill(spark, data_dir, _MAIN_JOBS)
+
+
+def candle_sink_across_runs(
+    spark: SparkSession, data_dir: str, target: VersionTable | None = None
+) -> DataFrame:
+    """The current candles of an insert-only table, fed by the history and two runs of the stream.
+
+    Between the runs the topic is recreated and the job starts afresh, with batch numbers from 0.
+    Readers must still get the newer run's candle; `load_no` says which load it is from.
+    """
+    target = target or FileTable(f"{scratch_folder(spark, 'versions')}/candles")
+    return drills.recreated_topic_drill(spark, data_dir, target)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
+from weakref import WeakKeyDictionary
 
 import pyspark
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ DEFAULT_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CONF_LOCK = RLock()
+_CONF_LOCKS: WeakKeyDictionary[SparkSession, RLock] = WeakKeyDictionary()
 
 
 def create_session(
@@ -49,9 +50,9 @@ def create_session(
 def scoped_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block. A stream started inside it keeps them.
 
-    Blocks take turns, so jobs started from several threads do not get each other's settings.
+    A session's blocks take turns, so jobs in several threads do not get each other's settings.
     """
-    with _CONF_LOCK:
+    with _CONF_LOCKS.setdefault(spark, RLock()):
         previous = {key: spark.conf.get(key, None) for key in conf}
         try:
             for key, value in conf.items():

@@ -18,3 +18,10 @@ class Source(Protocol):
 
         `progress` is the job's folder, for a source that has to remember that point itself.
         """
+
+    def positions(self, spark: SparkSession, log: str, offset: dict) -> DataFrame:
+        """The `committed_offset` per `topic` and `partition_id` that a stream's batch has reached.
+
+        `offset` is what Spark's checkpoint says of the batch, and `log` the source's folder there.
+        Partitions that the batch did not read may be left out.
+        """

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.functions.clock import DAY, midnight, shift
 from wickwork.sinks.tables import BATCH, BatchLog
-from wickwork.sources.files import file_stream_reader
+from wickwork.sources.files import file_positions, file_stream_reader
 from wickwork.sources.tables import RECORD_COLUMNS, RECORD_SCHEMA
 
 
@@ -41,6 +41,11 @@ class ArchiveSource:
         records = reader.parquet(pattern, recursiveFileLookup=True)
         return self._within_days(records, F.col("msg_ts")).withColumn("topic", F.lit(topic))
 
+    def positions(self, spark: SparkSession, log: str, offset: dict) -> DataFrame:
+        """The offsets that a batch has reached."""
+        topic = F.regexp_extract("_metadata.file_path", "/topic=([^/]+)/msg_date=", 1)
+        return file_positions(spark, log, offset, topic)
+
     def _increments(self, spark: SparkSession) -> BatchLog:
         # A wrong path must not pass for an empty archive, or a backfill would publish no candles.
         increments = archive_increments(spark, self.path)

@@ -1,19 +1,31 @@
 """Topics kept as Parquet files, read as streams: live landing folders and replays of archives."""
 
+import json
 from dataclasses import dataclass
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wickwork.sinks import folders
 from wickwork.sinks.tables import BatchLog
-from wickwork.sources.tables import SCHEMAS, read_table, read_topic, spread, table_path
+from wickwork.sources.tables import (
+    RECORD_SCHEMA,
+    SCHEMAS,
+    read_table,
+    read_topic,
+    spread,
+    table_path,
+)
 
 MAX_FILES_PER_REPLAY_BATCH = 20_000
 
 _SLICE = "slice"
+# A stream takes whole files, so a delivery needs several to be read in several batches.
+_LEAST_FILES = 8
 
 
 def file_stream_reader(
@@ -24,6 +36,17 @@ def file_stream_reader(
     return reader.option("maxFilesPerTrigger", intake_cap) if intake_cap else reader
 
 
+def file_positions(spark: SparkSession, log: str, offset: dict, topic: Column) -> DataFrame:
+    """The offsets after the records in one batch of a file stream, whose log lists its files."""
+    number = offset["logOffset"]
+    entry = folders.read_note(spark, log, f"{number}.compact")
+    _, *lines = (entry or folders.read_note(spark, log, str(number))).splitlines()
+    files = [unquote(file["path"]) for file in map(json.loads, lines) if file["batchId"] == number]
+    records = spark.read.schema(RECORD_SCHEMA).parquet(*files)
+    position = (F.max("msg_offset") + 1).alias("committed_offset")
+    return records.groupBy(topic.alias("topic"), "partition_id").agg(position)
+
+
 @dataclass(frozen=True)
 class FileSource:
     """The tables of `data_dir`. Files that land in a table's folder join its stream."""
@@ -41,11 +64,13 @@ class FileSource:
         records = self.stream_table(spark, f"{topic}_topic", intake_cap)
         if start == "earliest":
             return records
-        skipped = self._present_at_first_start(spark, topic, f"{progress}/start/{topic}")
-        is_old = (F.col("partition_id") == F.col("skipped_partition")) & (
-            F.col("msg_offset") <= F.col("last_skipped")
-        )
-        return records.join(skipped, is_old, "left_anti")
+        # A condition on the files' names keeps them from being opened at all.
+        present = self._files_at_first_start(spark, topic, f"{progress}/start/{topic}")
+        return records.where(~F.col("_metadata.file_path").isin(present))
+
+    def positions(self, spark: SparkSession, log: str, offset: dict) -> DataFrame:
+        """The offsets that a batch has reached."""
+        return file_positions(spark, log, offset, F.col("topic"))
 
     def stream_table(self, spark: SparkSession, name: str, intake_cap: int | None) -> DataFrame:
         """Any table as a stream, from its first row."""
@@ -53,18 +78,16 @@ class FileSource:
         if folders.is_file(spark, path):
             # A file stream takes a folder or a pattern, so name the file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return file_stream_reader(spark, SCHEMAS[name], intake_cap).parquet(path).drop(_SLICE)
+        reader = file_stream_reader(spark, SCHEMAS[name], intake_cap)
+        return reader.parquet(path, recursiveFileLookup=True)
 
-    def _present_at_first_start(self, spark: SparkSession, topic: str, path: str) -> DataFrame:
-        """The last offsets when the job first started. Restarts get the saved ones."""
-        ends = (
-            self.read(spark, topic)
-            .groupBy(F.col("partition_id").alias("skipped_partition"))
-            .agg(F.max("msg_offset").alias("last_skipped"))
-        )
-        saved = BatchLog(spark, path, ends.schema)
-        saved.append(ends, 0)
-        return saved.read()
+    def _files_at_first_start(self, spark: SparkSession, topic: str, path: str) -> list[str]:
+        """The topic's files when the job first started. Restarts get the saved list."""
+        records = read_table(spark, self.data_dir, f"{topic}_topic")
+        files = records.select("_metadata.file_path").distinct()
+        saved = BatchLog(spark, path, StructType.fromDDL("file_path string"))
+        saved.append(files, 0)
+        return [row.file_path for row in saved.read().collect()]
 
 
 @dataclass(frozen=True)
@@ -94,28 +117,38 @@ class ReplaySource(FileSource):
         return stream
 
 
-class TimedDelivery:
-    """A stored topic cut into slices by `msg_ts`, to be delivered to a landing folder one by one.
+class Delivery:
+    """A stored topic cut into numbered slices, to be delivered to a landing folder one by one.
 
     `source` reads what has been delivered so far.
     """
 
-    def __init__(self, records: DataFrame, topic: str, slices: int):
-        self._spark = records.sparkSession
-        self._folder = folders.scratch_folder(self._spark, "delivery")
-        self._landing = table_path(self._folder, f"{topic}_topic")
-        self.source = FileSource(self._folder)
-
+    def __init__(self, records: DataFrame, topic: str, slice_no: Column):
+        self._spark, self._table = records.sparkSession, f"{topic}_topic"
+        self._waiting = f"{folders.scratch_folder(self._spark, 'delivery')}/waiting"
+        sliced = records.withColumn(_SLICE, slice_no.cast("int"))
+        writer = sliced.write.option("maxRecordsPerFile", ceil(records.count() / _LEAST_FILES))
+        writer.partitionBy(_SLICE).parquet(self._waiting)
+        self.recreate_topic()
+
+    @classmethod
+    def in_time_order(cls, records: DataFrame, topic: str, slices: int) -> "Delivery":
+        """Slices of about equal size, along `msg_ts`."""
         time = F.unix_micros("msg_ts")
         shares = [step / slices for step in range(1, slices)]
         cuts = records.select(F.percentile_approx(time, shares, 100)).first()[0] or []
-        slice_no = sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-        sliced = records.withColumn(_SLICE, slice_no)
-        sliced.write.partitionBy(_SLICE).parquet(f"{self._folder}/waiting")
-        folders.make(self._spark, self._landing)
-
-    def deliver(self, slice_no: int) -> None:
-        """Let one slice arrive, with a single rename however many files it has."""
-        waiting = f"{self._folder}/waiting/{_SLICE}={slice_no}"
-        if folders.exists(self._spark, waiting):
-            folders.move(self._spark, waiting, f"{self._landing}/{_SLICE}={slice_no}")
+        return cls(records, topic, sum(((time > cut).cast("int") for cut in cuts), F.lit(0)))
+
+    def recreate_topic(self) -> None:
+        """Deliver to a new, empty topic from now on."""
+        self.source = FileSource(folders.scratch_folder(self._spark, "landing"))
+        folders.make(self._spark, table_path(self.source.data_dir, self._table))
+
+    def deliver(self, slice_no: int) -> int:
+        """Let one slice arrive, with a single rename, and return its number of files."""
+        name = f"{_SLICE}={slice_no}"
+        files = len(folders.names(self._spark, f"{self._waiting}/{name}"))
+        if files:
+            landing = table_path(self.source.data_dir, self._table)
+            folders.move(self._spark, f"{self._waiting}/{name}", f"{landing}/{name}")
+        return files

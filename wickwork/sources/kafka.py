@@ -1,5 +1,6 @@
 """Topics on a Kafka broker. Needs Spark's Kafka connector, see `create_session`."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -69,6 +70,26 @@ class Broker:
         options = self.read_options(topic, start, intake_cap)
         return from_connector(spark.readStream.format("kafka").options(**options).load(), topic)
 
+    def read_from(self, spark: SparkSession, topic: str, positions: Mapping[int, int]) -> DataFrame:
+        """The records of the given partitions, from the last one before each position.
+
+        That is all that a lag report needs, however much the topic retains.
+        """
+        name = self.topic_prefix + topic
+        starts = {partition: max(offset - 1, 0) for partition, offset in positions.items()}
+        options = self.read_options(topic, json.dumps({name: starts}))
+        options["assign"] = json.dumps({options.pop("subscribe"): list(positions)})
+        return from_connector(spark.read.format("kafka").options(**options).load(), topic)
+
+    def positions(self, spark: SparkSession, log: str, offset: dict) -> DataFrame:
+        """The offsets that a batch has reached. The connector notes them by topic and partition."""
+        rows = [
+            (topic.removeprefix(self.topic_prefix), int(partition), position)
+            for topic, partitions in offset.items()
+            for partition, position in partitions.items()
+        ]
+        return spark.createDataFrame(rows, "topic string, partition_id long, committed_offset long")
+
     def read_commits(self, spark: SparkSession) -> DataFrame:
         """The commits that the broker still holds, in the columns of `group_commits`."""
         options = {**self.read_options("", "earliest"), "subscribe": COMMITS_TOPIC}

@@ -7,36 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import (
-    DAY,
+    HOUR,
     INTERVALS,
     MINUTE,
+    epoch_count,
     floor_time,
+    interval_start,
     interval_text,
     shift,
     utc_date,
 )
-from wickwork.functions.measures import is_true
+from wickwork.functions.measures import distinct_values, is_true
 from wickwork.operators import feeds
 from wickwork.operators.candles import (
+    CANDLE_COLUMNS,
     CANDLE_KEY,
     candle_aggregates,
-    in_each_interval,
+    merged_candle_aggregates,
     minute_candles,
 )
 from wickwork.operators.feeds import MESSAGE_ORDER, TRADE_ORDER
-from wickwork.operators.history import current_candles
-from wickwork.operators.quality import with_rejection_reason
 from wickwork.operators.reconcile import all_agree, exchange_values
-from wickwork.sinks.jdbc import JdbcTable
 from wickwork.sinks.tables import DELETED, clustered
 from wickwork.sources.tables import union_all
-from wickwork.streaming.runner import JobRunner, Result
+from wickwork.streaming.runner import JobRunner, Result, cached
 
 ROLLUP_INTERVALS = ("1m", "5m", "15m", "1h", "1d")
 
-# Stored history goes in ahead of the stream's first batch, which is number 0.
-_HISTORY_BATCH = -1
 _TRADE_VALUES = ("price", "quantity", "msg_ts")
+_WINDOW = "struct<interval_name:string,window_start:timestamp>"
 
 
 def live_candles(runner: JobRunner) -> Result:
@@ -48,49 +47,35 @@ def live_candles(runner: JobRunner) -> Result:
 
 
 def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS) -> Result:
-    """Keep candles current in several intervals of up to a day, laid out by interval."""
-    if not set(intervals) <= set(INTERVALS[: INTERVALS.index("1d") + 1]):
+    """Keep candles current in several intervals of up to a day, laid out by interval and date.
+
+    Trades are aggregated once, into minutes. A batch then rebuilds just the longer candles that
+    its changed minutes lie in: up to an hour from the stored minutes, and beyond from the hours.
+    """
+    hour, day = INTERVALS.index("1h"), INTERVALS.index("1d")
+    if not set(intervals) <= set(INTERVALS[: day + 1]):
         raise ValueError(f"streamed candles take intervals from 1m to 1d, not {intervals}")
-    trades = feeds.trades(runner.read("trade")).withColumn("day", floor_time("event_ts", DAY))
-    keys = ["interval_name", "symbol", "window_start"]
-    candles = (
-        in_each_interval(runner.expiring(trades, "day", DAY), intervals)
-        .groupBy(*reversed(keys), "day")
-        .agg(*candle_aggregates())
-        .select(*keys, *feeds.OHLCV, "trades_count")
+    short = [*(name for name in INTERVALS[1:hour] if name in intervals), "1h"]
+    long = [name for name in INTERVALS[hour + 1 :] if name in intervals]
+    trades = runner.expiring(feeds.trades(runner.read("trade")), "window_start", MINUTE)
+    minutes = minute_candles(trades).withColumns(
+        {"interval_name": F.lit("1m"), "trade_date": utc_date("window_start")}
     )
-    return runner.upsert("candles", candles, keys, partition_by=["interval_name"])
+    layout = ["interval_name", "trade_date"]
+    table = runner.keyed_table("candles", minutes, [*CANDLE_KEY, *layout], layout)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read_before(batch_id)
+        with cached(batch):
+            date, hour_no = F.col("trade_date"), epoch_count("window_start", HOUR)
+            dates, hours = distinct_values(batch, date, hour_no)
+            stored = stored.where(date.isin(dates))
+            changed = _with_longer(batch, stored.where(hour_no.isin(hours)), "1m", short)
+            table.upsert(clustered(_with_longer(changed, stored, "1h", long), layout), batch_id)
 
-def warehouse(
-    runner: JobRunner, history: DataFrame | None = None, database: JdbcTable | None = None
-) -> Result:
-    """Upsert minute candles into a table laid out by date, which starts from `history`.
-
-    A streamed candle wholly replaces the stored one. Records that are no trades are quarantined.
-    A `database` gets every streamed version of a candle as well.
-    """
-
-    def stored(candles: DataFrame, origin: str) -> DataFrame:
-        return candles.select(
-            "symbol",
-            "window_start",
-            utc_date("window_start").alias("trade_date"),
-            *feeds.OHLCV,
-            "trades_count",
-            F.lit(origin).alias("origin"),
-        )
-
-    records = runner.read("trade")
-    trades = runner.expiring(feeds.trades(records), "window_start", MINUTE)
-    candles = stored(minute_candles(trades), "stream")
-    layout = ["trade_date"]
-    keys = [*CANDLE_KEY, *layout]
-    if history is not None:
-        earlier = clustered(stored(current_candles(history), "history"), layout)
-        runner.keyed_table("candles", candles, keys, layout).upsert(earlier, _HISTORY_BATCH)
-    runner.append("quarantine", with_rejection_reason(records, "trade").dropna(subset=["reason"]))
-    return runner.upsert("candles", candles, keys, layout, database)
+    runner.each_batch("candles", minutes, write, table.log, "update")
+    is_wanted = F.col("interval_name").isin(*intervals)
+    return lambda: table.read().where(is_wanted).select("interval_name", *CANDLE_COLUMNS)
 
 
 def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result:
@@ -98,16 +83,24 @@ def final_candles(runner: JobRunner, max_skew: timedelta = 2 * MINUTE) -> Result
 
     A trade is timely if its time is within `max_skew` of its record's. Two such trades can be out
     of order by twice that; the job waits a minute longer. The others go to the `untimely` table
-    and are counted in the query's progress.
+    and are counted in the query's progress. One stage decodes and sorts the trades, and a second
+    aggregates the `timely` ones.
     """
     trades = feeds.trades(runner.read("trade"))
     is_timely = F.col("msg_ts").between(shift("event_ts", -max_skew), shift("event_ts", max_skew))
-    untimely = trades.where(~is_timely).select("symbol", *TRADE_ORDER, *_TRADE_VALUES)
-    runner.append("untimely", untimely.observe("untimely_trade", F.count("*").alias("rows")))
+    counted = trades.observe("untimely_trade", F.count_if(~is_timely).alias("rows"))
+    decoded = counted.select("symbol", *TRADE_ORDER, *_TRADE_VALUES)
+    untimely, timely = runner.table("untimely", decoded), runner.table("timely", decoded)
 
+    def sort_out(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            untimely.append(clustered(batch.where(~is_timely), ()), batch_id)
+            timely.append(batch.where(is_timely), batch_id)
+
+    runner.each_batch("trades", decoded, sort_out, timely)
     wait = 2 * max_skew + MINUTE
     candles = (
-        trades.where(is_timely)
+        runner.follow(timely)
         .withWatermark("event_ts", interval_text(wait))
         .groupBy(F.window("event_ts", "1 minute"), "symbol")
         .agg(*candle_aggregates())
@@ -172,3 +165,29 @@ def reconcile_alerts(runner: JobRunner) -> Result:
         .withColumn(DELETED, F.col("status").isNull())
     )
     return runner.upsert("alerts", alerts, CANDLE_KEY)
+
+
+def _with_longer(
+    changed: DataFrame, stored: DataFrame, part: str, intervals: Sequence[str]
+) -> DataFrame:
+    """Add the candles of `intervals` that hold a changed one of interval `part`, from all parts."""
+    keys, is_part = (*CANDLE_KEY, "interval_name", "trade_date"), F.col("interval_name") == part
+    newest = F.max_by(F.struct(*feeds.OHLCV, "trades_count", "is_changed"), "is_changed")
+    itself = F.struct("interval_name", "window_start")
+    longer = (F.struct(F.lit(name), interval_start("window_start", name)) for name in intervals)
+    holders = F.array(itself, *(one.cast(_WINDOW) for one in longer))
+    windows = F.inline(F.when(is_part, holders).otherwise(F.array(itself)))
+    return (
+        changed.withColumn("is_changed", F.lit(True))
+        .unionByName(stored.where(is_part).withColumn("is_changed", F.lit(False)))
+        .groupBy(*keys)
+        .agg(newest.alias("newest"))
+        .select("symbol", "trade_date", "newest.*", F.col("window_start").alias("minute"), windows)
+        .groupBy(*keys)
+        .agg(
+            *merged_candle_aggregates("minute"),
+            F.sum("trades_count").alias("trades_count"),
+            F.max("is_changed").alias("is_changed"),
+        )
+        .where("is_changed")
+    )

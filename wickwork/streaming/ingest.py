@@ -12,41 +12,70 @@ from wickwork.functions.routing import UNKNOWN, feed_of
 from wickwork.operators import feeds
 from wickwork.operators.collector import route_frames
 from wickwork.operators.feeds import FEED_KINDS, RECORD_ID
+from wickwork.sinks.tables import BatchLog, no_rows
 from wickwork.sources.files import FileSource
 from wickwork.sources.kafka import Broker
 from wickwork.sources.tables import RECORD_COLUMNS, read_table, union_all
 from wickwork.streaming.runner import JobRunner, Result, cached
 
+TOPIC_PARTITIONS = 3
+
 
 def collect(runner: JobRunner, broker: Broker | None = None) -> Result:
     """Wrap socket frames in envelopes and publish them by topic; set bad ones aside with a reason.
 
     The `published` table gets each frame exactly once. A `broker` gets it too, at least once.
     """
+    return publish_frames(runner, broker).read
+
+
+def publish_frames(runner: JobRunner, broker: Broker | None = None) -> BatchLog:
+    """Start collecting, and give the table of published records, which is laid out by topic.
+
+    A record's partition follows from its key, and its offset is its frame's id. The table `counts`
+    says of each batch how many frames it read, rejected and published, by topic.
+    """
     spark, source = runner.spark, runner.source
     if not isinstance(source, FileSource):
         raise ValueError("socket frames are read from a data folder, not from a broker")
 
     def route(frames: DataFrame) -> DataFrame:
         # Read anew for each batch, since collectors keep starting while the job runs.
-        return route_frames(frames, read_table(spark, source.data_dir, "collector_runs"))
+        runs = read_table(spark, source.data_dir, "collector_runs")
+        return route_frames(frames, runs).withColumns(
+            {
+                "partition_id": F.crc32("msg_key") % TOPIC_PARTITIONS,
+                "msg_offset": F.col("frame_id"),
+                "msg_ts": F.col("received_at"),
+                "ts_type": F.lit(0),
+            }
+        )
+
+    def tally(routed: DataFrame) -> DataFrame:
+        return routed.groupBy(F.when(is_accepted, F.col("topic")).alias("topic")).agg(
+            F.count("*").alias("frames_read"),
+            F.count_if(~is_accepted).alias("rejected"),
+            F.count_if(is_accepted).alias("published"),
+        )
 
+    is_accepted = F.col("reason").isNull()
     frames = source.stream_table(spark, "socket_frames", runner.settings.intake_cap)
-    shape = route(frames)
-    record = ("frame_id", "topic", "msg_key", "stream", "ts", "msg_value")
-    published = runner.table("published", shape.select(*record), ["topic"])
+    shape = route(no_rows(spark, frames.schema))
+    record = shape.select(*RECORD_COLUMNS, "frame_id", "stream", "ts")
+    published = runner.table("published", record, ["topic"])
     rejected = runner.table("rejected", shape.select(*frames.columns, "reason"))
+    counts = runner.table("counts", tally(shape))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(route(batch)) as routed:
-            accepted = routed.where(F.col("reason").isNull())
-            rejected.append(routed.where(F.col("reason").isNotNull()), batch_id)
+        with cached(batch), cached(route(batch)) as routed:
+            rejected.append(routed.where(~is_accepted), batch_id)
+            counts.append(tally(routed), batch_id)
             if broker:
-                broker.publish(accepted)
-            published.append(accepted, batch_id)
+                broker.publish(routed.where(is_accepted))
+            published.append(routed.where(is_accepted), batch_id)
 
     runner.each_batch("collect", frames, write, published)
-    return published.read
+    return published
 
 
 def depth_top(runner: JobRunner) -> Result:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from wickwork.sinks import folders
 from wickwork.sources import Source
-from wickwork.streaming import candles, health, ingest, market
+from wickwork.streaming import candles, health, ingest, market, warehouse
 from wickwork.streaming.runner import JobRunner, Result, StreamSettings
 
 logger = logging.getLogger(__name__)
@@ -27,7 +27,8 @@ JOBS: dict[str, Job] = {
     "dedup": ingest.distinct_trades,
     "fanout": ingest.feed_fanout,
     "rollup": candles.candle_rollup,
-    "warehouse": candles.warehouse,
+    "warehouse": warehouse.warehouse,
+    "collect_candles": warehouse.collected_candles,
     "final_candles": candles.final_candles,
     "sliding_moves": candles.sliding_moves,
     "reconcile": candles.reconcile_alerts,
@@ -72,7 +73,8 @@ def launch(
     """Start a job, or resume it, in `<job>/run=<n>` below the output and progress folders.
 
     A `clean` start, needed once topics have been recreated, opens the next run: earlier progress
-    and output are not used, and not deleted either. `options` go to the job.
+    and output are not used, and not deleted either. `options` go to the job. It records its
+    positions as a consumer group of its own name, unless the settings name another.
     """
     name = job_name(requested)
     runs = folders.numbered(spark, f"{settings.progress}/{name}", "run")
@@ -81,6 +83,7 @@ def launch(
         settings,
         output=settings.output and f"{settings.output}/{run}",
         progress=f"{settings.progress}/{run}",
+        group=settings.group or name,
     )
     runner = JobRunner(spark, source, own)
     return RunningJob(name, runner, JOBS[name](runner, **options))

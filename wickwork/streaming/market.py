@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, SECOND, epoch_count, shift, utc_date
-from wickwork.functions.measures import earliest
+from wickwork.functions.clock import DAY, HOUR, SECOND, epoch_count, shift
+from wickwork.functions.measures import distinct_values, earliest
 from wickwork.operators import feeds
 from wickwork.operators.book import LEVEL_KEY, latest_levels
 from wickwork.operators.feeds import MESSAGE_ORDER, RECORD_ID, TRADE_ORDER, notional
 from wickwork.operators.futures import trading_after
+from wickwork.operators.skew import sieve
 from wickwork.operators.whales import WHALE_NOTIONAL, whale_trades, whales_per_symbol
 from wickwork.sequences.sessions import Sessions
-from wickwork.sinks.tables import BATCH, DELETED
+from wickwork.sinks.tables import DELETED, clustered
 from wickwork.sources.tables import union_all
 from wickwork.streaming.runner import JobRunner, Result, cached
 
@@ -111,7 +112,7 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     """Keep, for every liquidation, a summary of its symbol's trading in the next `span`.
 
     A join of the two streams would hold every trade in state and emit every matching pair. Instead
-    both are logged by date, and each batch recomputes just the liquidations that it can affect.
+    both are logged by hour, and each batch recomputes just the liquidations that it can affect.
     With time cut into slots of one `span`, these lie in a new trade's slot or the one before.
     """
     if span > DAY:
@@ -124,7 +125,7 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
     events = union_all([liquidations, trades]).withColumns(
         {
             "kind": F.when(F.col("msg_offset").isNull(), "trade").otherwise("liquidation"),
-            "day": utc_date("event_ts"),
+            "hour": epoch_count("event_ts", HOUR),
             "slot": epoch_count("event_ts", span),
         }
     )
@@ -134,22 +135,25 @@ def liquidation_trades(runner: JobRunner, span: timedelta = 10 * SECOND) -> Resu
         records = liquidations.select(*RECORD_ID, "symbol", msg_ts, "price")
         return trading_after(records, trades, span)
 
-    def in_slots(rows: DataFrame, wanted: DataFrame, neighbour: Column) -> DataFrame:
-        slots = wanted.select("symbol", F.explode(F.array(slot, neighbour)).alias("slot"))
-        return rows.join(slots.distinct(), ["slot", "symbol"], "left_semi")
+    def slots(rows: DataFrame, neighbour: Column) -> DataFrame:
+        return rows.select("symbol", F.explode(F.array(slot, neighbour)).alias("slot")).distinct()
 
-    log = runner.dated_log("events", events, ["kind"])
+    def logged_around(rows: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+        first, last = (epoch_count(shift("event_ts", by), HOUR) for by in (-before, after))
+        (hours,) = distinct_values(rows.select(F.explode(F.sequence(first, last))), F.col("col"))
+        return log.read(hours)
+
+    log = runner.hourly_log("events", events, ["kind"])
     no_events = log.read([])
     table = runner.keyed_table("matches", matches(no_events, no_events), RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = log.append(batch, batch_id)
-        logged = log.read(day + step * DAY for day in days for step in (-1, 0, 1))
-        fresh = logged.where(F.col(BATCH) == batch_id)
-        nearby = logged.where(F.col("event_ts") >= shift(earliest(fresh, "event_ts"), -span))
-        touched = in_slots(nearby.where(~is_trade), fresh, F.when(is_trade, slot - 1))
-        with cached(touched):
-            their_trades = in_slots(nearby.where(is_trade), touched, slot + 1)
+        fresh = log.append(clustered(batch, ["hour", "kind"]), batch_id)
+        earlier = logged_around(fresh, span, timedelta(0)).where(~is_trade)
+        reached = slots(fresh, F.when(is_trade, slot - 1))
+        with cached(sieve(earlier, reached, reached.columns)) as touched:
+            later = logged_around(touched, timedelta(0), span).where(is_trade)
+            their_trades = sieve(later, slots(touched, slot + 1), reached.columns)
             table.upsert(matches(touched, their_trades), batch_id)
 
     runner.each_batch("matches", events, write, table.log)

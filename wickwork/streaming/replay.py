@@ -1,16 +1,14 @@
 """Run streaming jobs over stored tables, from the first record to the last."""
 
-from collections.abc import Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickwork.sinks import folders
-from wickwork.sources.files import ReplaySource, TimedDelivery
-from wickwork.sources.tables import TOPICS, read_topic, table_path, union_all
-from wickwork.streaming.launcher import Job, RunningJob, launch
-from wickwork.streaming.runner import IN_MEMORY_STATE, STATE_STORE, JobRunner, StreamSettings
+from wickwork.sources.files import Delivery, ReplaySource
+from wickwork.sources.tables import TOPICS, read_topic, table_path
+from wickwork.streaming.launcher import Job
+from wickwork.streaming.runner import JobRunner, StreamSettings
 
 # Jobs with state are replayed in several batches, so that the state is carried as it is live.
 STATEFUL_BATCHES = 3
@@ -18,15 +16,6 @@ STATEFUL_BATCHES = 3
 _MIN_INPUT_BYTES_PER_STORE = 2 * 2**20
 _AMPLE_INPUT_BYTES_PER_STORE = 256 * 2**20
 _MAX_STORES_PER_CORE = 8
-_MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE = 256 * 2**20
-# On a local disk, the default checkpoint writer starts a process for every file that it renames.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 def replay(
@@ -49,7 +38,7 @@ def replay_in_time_order(
     spark: SparkSession, data_dir: str, job: Job, topic: str, settings: StreamSettings
 ) -> DataFrame:
     """Replay for a job with a watermark: a topic arrives slice by slice, oldest first."""
-    delivery = TimedDelivery(read_topic(spark, data_dir, topic), topic, STATEFUL_BATCHES)
+    delivery = Delivery.in_time_order(read_topic(spark, data_dir, topic), topic, STATEFUL_BATCHES)
     for slice_no in range(STATEFUL_BATCHES):
         delivery.deliver(slice_no)
         runner = JobRunner(spark, delivery.source, settings)
@@ -58,58 +47,11 @@ def replay_in_time_order(
     return result()
 
 
-def restart_drill(spark: SparkSession, data_dir: str, topics: Mapping[str, str]) -> DataFrame:
-    """Take jobs, given with the topic each reads, through a resumed, an idle and a clean start.
-
-    Reports the records that each job read in each phase and the rows then in its output.
-    """
-    settings = replay_settings(spark, data_dir)
-    deliveries = {
-        job: TimedDelivery(read_topic(spark, data_dir, topic), topic, slices=2)
-        for job, topic in topics.items()
-    }
-
-    def run_all(arriving: int | None = None, clean: bool = False) -> list[RunningJob]:
-        started = []
-        for job, delivery in deliveries.items():
-            if arriving is not None:
-                delivery.deliver(arriving)
-            started.append(launch(spark, job, delivery.source, settings, clean))
-        for job in started:
-            job.runner.wait()
-        return started
-
-    def report(phase: str, *runs: list[RunningJob]) -> DataFrame:
-        return union_all(
-            starts[-1]
-            .result()
-            .select(
-                F.lit(starts[-1].name).alias("job"),
-                F.lit(phase).alias("phase"),
-                F.lit(sum(map(_records_read, starts))).cast("long").alias("records_read"),
-                F.count("*").alias("output_rows"),
-            )
-            for starts in zip(*runs)
-        )
-
-    return union_all(
-        [
-            report("resumed", run_all(arriving=0), run_all(arriving=1)),
-            report("idle", run_all()),
-            report("clean", run_all(clean=True)),
-        ]
-    )
-
-
 def replay_settings(spark: SparkSession, data_dir: str) -> StreamSettings:
     """Settings for one pass over all records into scratch space, with state sized to the input."""
     size = sum(folders.usage(spark, table_path(data_dir, f"{t}_topic")).size for t in TOPICS)
     partitions = state_partitions(size, spark.sparkContext.defaultParallelism)
     conf = {"spark.sql.shuffle.partitions": str(partitions)}
-    if size <= _MAX_INPUT_BYTES_FOR_IN_MEMORY_STATE:
-        conf[STATE_STORE] = IN_MEMORY_STATE
-    if folders.is_local(spark):
-        conf |= _LOCAL_CHECKPOINTS
     folder = folders.scratch_folder(spark, "stream")
     return StreamSettings(
         f"{folder}/output", f"{folder}/progress", start="earliest", until_drained=True, conf=conf
@@ -121,7 +63,3 @@ def state_partitions(input_bytes: int, cores: int) -> int:
     worthwhile = min(ceil(input_bytes / _MIN_INPUT_BYTES_PER_STORE), cores)
     needed = min(input_bytes // _AMPLE_INPUT_BYTES_PER_STORE, _MAX_STORES_PER_CORE * cores)
     return max(worthwhile, needed, 1)
-
-
-def _records_read(job: RunningJob) -> int:
-    return sum(batch.numInputRows for query in job.runner.queries for batch in query.recentProgress)

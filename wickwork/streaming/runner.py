@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import timedelta
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +13,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wickwork.functions.clock import SECOND, interval_text, shift
 from wickwork.session import WRITE_CONF, scoped_conf
 from wickwork.sinks import folders
-from wickwork.sinks.jdbc import JdbcTable
-from wickwork.sinks.tables import DELETED, BatchLog, DatedLog, KeyedTable, no_rows
+from wickwork.sinks.tables import (
+    BATCH,
+    DELETED,
+    BatchLog,
+    HourlyLog,
+    KeyedTable,
+    clustered,
+    no_rows,
+)
 from wickwork.sources import Source
+from wickwork.sources.files import file_stream_reader
+from wickwork.streaming.positions import PositionRecorder
 
 logger = logging.getLogger(__name__)
 
 Result = Callable[[], DataFrame]
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
 STREAM_CONF = {
     **WRITE_CONF,
-    STATE_STORE: ON_DISK_STATE,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_FEW_FILES = 16
-_ROWS_PER_FILE = 500_000
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -46,10 +49,11 @@ class StreamSettings:
     trigger: the time between batches, such as "1 minute".
     intake_cap: the most offsets (broker) or files (folder) per batch and topic.
     until_drained: stop when the input that was there at the start has been read.
-    max_lateness: leave out events that are further than this from their record's time, and forget
+    max_lateness: set aside events that are further than this from their record's time, and forget
         the state that no other event can change. Without it nothing is ever too late, and state
         grows with the history.
     compact_every: how many batches a keyed table takes between two snapshots.
+    group: the consumer group under whose name the job records its positions, if any.
     conf: Spark settings for this job's queries alone.
     """
 
@@ -60,7 +64,8 @@ class StreamSettings:
     intake_cap: int | None = None
     until_drained: bool = False
     max_lateness: timedelta | None = None
-    compact_every: int = 500
+    compact_every: int = 60
+    group: str | None = None
     conf: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -76,6 +81,8 @@ class JobRunner:
         self.source = source
         self.settings = settings
         self.queries: list[StreamingQuery] = []
+        self._side_queries: list[StreamingQuery] = []
+        self._recorder: PositionRecorder | None = None
         self._logged_batches: dict[str, int] = {}
         self._resumes = folders.exists(spark, f"{settings.progress}/queries")
 
@@ -85,19 +92,36 @@ class JobRunner:
         start = settings.start or default_start
         return self.source.stream(self.spark, topic, start, settings.intake_cap, settings.progress)
 
+    def follow(self, log: BatchLog, **partition: str) -> DataFrame:
+        """What an earlier stage of the job appends to a table, or to one partition, as a stream.
+
+        A job that runs until it is drained first waits for the earlier stages to end.
+        """
+        if self.settings.until_drained:
+            self.wait()
+        folders.make(self.spark, log.path)
+        pattern = "/".join([log.path, f"{BATCH}=*", *map("=".join, partition.items())])
+        reader = file_stream_reader(self.spark, log.schema.toNullable().toDDL(), None)
+        rows = reader.parquet(pattern, recursiveFileLookup=True)
+        return rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+
     def expiring(
         self, rows: DataFrame, time: str, window: timedelta = timedelta(0), label: str = "trade"
     ) -> DataFrame:
         """Apply the lateness limit, if any, to state keyed by `time`, the start of a `window`.
 
         Rows too early are left out like rows too late, or one wrong clock would expire all state.
-        The query's progress counts them as `untimely_<label>`.
+        They go to the table `untimely_<label>`, under which name the progress counts them too.
         """
         limit = self.settings.max_lateness
         if limit is None:
             return rows
         is_timely = F.col("msg_ts").between(shift(time, -limit), shift(time, window + limit))
-        counted = rows.observe(f"untimely_{label}", F.count_if(~is_timely).alias("rows"))
+        name = f"untimely_{label}"
+        if self.settings.output:
+            aside = rows.where(~is_timely).writeStream.option("path", self._path(name))
+            self._side_queries.append(self._started(name, aside.format("parquet"), "1 minute"))
+        counted = rows.observe(name, F.count_if(~is_timely).alias("rows"))
         wait = window + 2 * limit + SECOND
         return counted.where(is_timely).withWatermark(time, interval_text(wait))
 
@@ -113,9 +137,9 @@ class JobRunner:
         """An output table with one current row per key."""
         return KeyedTable(self.table(name, like, partition_by), keys, self.settings.compact_every)
 
-    def dated_log(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> DatedLog:
-        """A table in which the job keeps its input by `day`, to look back at from later batches."""
-        return DatedLog(self.spark, self._path(name), like.schema, partition_by)
+    def hourly_log(self, name: str, like: DataFrame, partition_by: Sequence[str] = ()) -> HourlyLog:
+        """A table in which the job keeps its input by `hour`, to look back at in later batches."""
+        return HourlyLog(self.spark, self._path(name), like.schema, partition_by)
 
     def append(
         self,
@@ -134,32 +158,19 @@ class JobRunner:
         return lambda: self.spark.read.schema(rows.schema).parquet(path)
 
     def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        partition_by: Sequence[str] = (),
-        database: JdbcTable | None = None,
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> Result:
-        """Keep a keyed table, and any `database`, current with the aggregates that change.
+        """Keep a keyed table current with the aggregates that change.
 
-        On a cluster, each of many state stores changes a few rows. They are gathered first, or
-        each store would write its own tiny file and open its own connection in every batch.
+        Each of many state stores changes a few rows. They are gathered first, or each store would
+        write its own tiny file in every batch.
         """
         if self.settings.output is None:
             return self._print(name, rows, "update")
         table = self.keyed_table(name, rows, keys, partition_by)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            stores = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            if stores <= _FEW_FILES and not database:
-                table.upsert(batch, batch_id)
-                return
-            with cached(batch):
-                gathered = batch.repartition(ceil(batch.count() / _ROWS_PER_FILE) or 1, *keys)
-                if database:
-                    database.append(gathered, batch_id)
-                table.upsert(gathered, batch_id)
+            table.upsert(clustered(batch, partition_by), batch_id)
 
         self.each_batch(name, rows, write, table.log, "update")
         return table.read
@@ -206,28 +217,29 @@ class JobRunner:
                 # Spark commits a batch's state only when its rows are read.
                 batch.write.format("noop").mode("append").save()
             else:
-                write(batch, batch_id)
+                # Spark turns this off for the stream's own plan, which is fixed by now.
+                with scoped_conf(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    write(batch, batch_id)
 
         self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_once))
 
     def start(self, name: str, writer: DataStreamWriter, default_trigger: str = "1 minute") -> None:
-        """Start a query with its own checkpoint, which also names it."""
-        settings = self.settings
-        if settings.until_drained:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=settings.trigger or default_trigger)
-        checkpoint = f"{settings.progress}/queries/{name}"
-        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
-        with scoped_conf(self.spark, {**STREAM_CONF, **settings.conf}):
-            self.queries.append(writer.start())
+        """Start a query with its own checkpoint. The job's first one gives it its positions."""
+        query, settings = self._started(name, writer, default_trigger), self.settings
+        if settings.group and not self.queries:
+            self._recorder = PositionRecorder(
+                self.spark, self.source, query.name, settings.progress, settings.group
+            )
+        self.queries.append(query)
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            running = self.queries
+            running = self.queries + self._side_queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if self._recorder:
+                    self._recorder.catch_up()
                 if logger.isEnabledFor(logging.INFO):
                     self._log_progress()
         finally:
@@ -235,8 +247,21 @@ class JobRunner:
 
     def stop(self) -> None:
         """Stop all queries. The job can be resumed from its progress folder."""
-        for query in self.queries:
+        for query in self.queries + self._side_queries:
             query.stop()
+        if self._recorder:
+            self._recorder.catch_up()
+
+    def _started(self, name: str, writer: DataStreamWriter, default_trigger: str) -> StreamingQuery:
+        settings = self.settings
+        if settings.until_drained:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=settings.trigger or default_trigger)
+        checkpoint = f"{settings.progress}/queries/{name}"
+        writer = writer.queryName(checkpoint).option("checkpointLocation", checkpoint)
+        with scoped_conf(self.spark, {**STREAM_CONF, **settings.conf}):
+            return writer.start()
 
     def _log_progress(self) -> None:
         """Log each query's newest batch once: its size, pace, lag, state and what it left out."""
