@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, in_order, prose, with_clashes, with_ids
+from wickwork.llm import substrings
 from wickwork.llm.substrings import _parcels, remove_repeats
 
 
@@ -21,10 +22,13 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple[list[str], set[i
     return results
 
 
-@pytest.mark.parametrize("window", [1, 3, 20])
-def test_removal_equals_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "many_buckets"), [(1, False), (3, True), (20, False)])
+def test_removal_equals_brute_force(spark, monkeypatch, window, many_buckets):
+    if many_buckets:
+        monkeypatch.setattr(substrings, "_TEXT_BYTES_PER_BUCKET", 10_000)
+        monkeypatch.setattr(substrings, "_MAX_FAN_OUT", 5)
     dice, passage, long = random.Random(1), prose(1, 60), prose(2, 40_000)
-    jumbles = [" ".join(dice.choices(["a", "b", "é", "A\n"], k=dice.randrange(60))) for _ in range(80)]
+    jumbles = [" ".join(dice.choices(["a", "b", "é", "A\n"], k=size % 60)) for size in range(80)]
     quoting = [f"{prose(seed, seed)}\t{passage}\n{prose(-seed, 9)}" for seed in range(3, 40)]
     texts = [*ODD_TEXTS, *jumbles, *quoting, long, long, f"new {long[-900:]}", "x " * 99]
     rows = list(zip(dice.sample(range(-(2**40), 2**40), len(texts)), texts))

@@ -1,13 +1,15 @@
 """Substring de-duplication: keep the first occurrence of every passage and cut the later ones.
 
-Every window of words gets two Rabin-Karp hashes. One picks a bucket, and the other tells windows
-apart within it, so the chance of a false match stays below 1e-12 per window at any corpus size.
+Every window of words gets two Rabin-Karp hashes. One picks a bucket and the other tells windows
+apart within it, which keeps the chance of a false match under 1e-8 per window even at 100 TB.
 A block of documents settles its own repeats, and sends each bucket one parcel with the windows
-that are left. A passage thus reaches its bucket once per block, however common it is.
+that are left. A passage thus reaches its bucket once per block, however common it is. Where there
+are too many buckets for full parcels, they are reached in several steps, as in a radix sort.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,9 @@ WINDOW_WORDS = 20
 
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _TEXT_BYTES_PER_BLOCK = 4 * 2**20
+_MAX_FAN_OUT = 5_000
 _KNOWN_REPEAT = 0
+_PARCEL_SCHEMA = "bucket long, hashes binary, places binary"
 _PARCELS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "places": pa.binary()})
 
 
@@ -53,15 +57,15 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(size // _TEXT_BYTES_PER_BUCKET, partitions)
-    repeats = (
-        texts.mapInArrow(
-            partial(_parcels, window=window, buckets=buckets),
-            "bucket long, hashes binary, places binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda parcels: _later_windows(parcels, window), "doc_id long, start long, stop long"
-        )
+    steps = max(ceil(log(buckets, _MAX_FAN_OUT)), 1)
+    fan_out = ceil(buckets ** (1 / steps))
+
+    parcels = texts.mapInArrow(partial(_parcels, window=window, buckets=fan_out), _PARCEL_SCHEMA)
+    for step in range(1, steps):
+        gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        parcels = gathered.mapInArrow(partial(_divided, step=step, parts=fan_out), _PARCEL_SCHEMA)
+    repeats = parcels.groupBy("bucket").applyInArrow(
+        lambda bucket: _later_windows(bucket, window), "doc_id long, start long, stop long"
     )
     in_order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -96,26 +100,22 @@ def _block_parcels(ids: np.ndarray, texts: pa.Array, window: int, buckets: int)
     by_hash = np.argsort(hashes, kind="stable")
     known = by_hash[~run_starts(hashes[by_hash], routes[by_hash])]
     hashes[known], routes[known] = _KNOWN_REPEAT, ids[text[known]].view(np.uint64)
+    return _packed(hashes, ids[text], start, routes, range(buckets))
 
-    bucket = (mix(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    by_bucket = np.argsort(bucket, kind="stable")
-    parcels = [
-        {
-            "bucket": int(bucket[members[0]]),
-            "hashes": hashes[members].tobytes(),
-            "places": _pack_places(ids[text[members]], start[members]),
-        }
-        for members in np.split(by_bucket, np.flatnonzero(run_starts(bucket[by_bucket])))[1:]
-    ]
-    return pa.RecordBatch.from_pylist(parcels, _PARCELS)
+
+def _divided(batches: Iterator[pa.RecordBatch], step: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Pack the windows of each bucket anew, for the `parts` into which it is divided."""
+    for batch in batches:
+        buckets, rows, counts = np.unique(batch["bucket"], return_index=True, return_counts=True)
+        for bucket, row, count in zip(buckets.tolist(), rows, counts):
+            hashes, ids, starts = _unpacked(batch.slice(row, count))
+            routes = np.where(hashes == _KNOWN_REPEAT, ids.view(np.uint64), hashes) + step
+            yield _packed(hashes, ids, starts, routes, range(bucket * parts, (bucket + 1) * parts))
 
 
 def _later_windows(parcels: pa.Table, window: int) -> pa.Table:
     """The words under all windows of a bucket but the first of each hash, as intervals."""
-    parts = [np.frombuffer(part, np.uint64) for part in parcels["hashes"].to_pylist()]
-    hashes = np.concatenate(parts)
-    ids, starts = np.hstack([*map(_unpack_places, parcels["places"].to_pylist(), map(len, parts))])
-
+    hashes, ids, starts = _unpacked(parcels)
     _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     rows = np.flatnonzero((counts[kinds] > 1) | (hashes == _KNOWN_REPEAT))
     rows = rows[np.lexsort((starts[rows], ids[rows]))]
@@ -130,6 +130,30 @@ def _later_windows(parcels: pa.Table, window: int) -> pa.Table:
     return pa.table({"doc_id": ids[opens], "start": starts[opens], "stop": stops})
 
 
+def _packed(
+    hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray, routes: np.ndarray, buckets: range
+) -> pa.RecordBatch:
+    """Windows as one parcel for each of the buckets that their routes lead to."""
+    choice = (mix(routes) % len(buckets)).astype(np.min_scalar_type(len(buckets)))
+    order = np.argsort(choice, kind="stable")
+    parcels = [
+        {
+            "bucket": buckets[choice[members[0]]],
+            "hashes": hashes[members].tobytes(),
+            "places": _pack_places(ids[members], starts[members]),
+        }
+        for members in np.split(order, np.flatnonzero(run_starts(choice[order])))[1:]
+    ]
+    return pa.RecordBatch.from_pylist(parcels, _PARCELS)
+
+
+def _unpacked(parcels: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes, document ids and starts of the windows in some parcels."""
+    hashes = [np.frombuffer(part, np.uint64) for part in parcels["hashes"].to_pylist()]
+    ids, starts = np.hstack([*map(_unpack_places, parcels["places"].to_pylist(), map(len, hashes))])
+    return np.concatenate(hashes), ids, starts
+
+
 def _pack_places(ids: np.ndarray, starts: np.ndarray) -> bytes:
     """Places at about two bytes each: id differences and starts, compressed byte plane by plane."""
     numbers = np.concatenate([np.diff(ids, prepend=0), starts])
