@@ -1,5 +1,7 @@
 """The text operators over whole stored tables, each beside the SQL that states it, where SQL can."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,5 +129,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sql_definition(name: str) -> str:
+    """A DuckDB statement from this folder. It is written for clarity, not for scale."""
+    return (files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
