@@ -140,3 +140,11 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     stored = folders.materialize(spark.range(3))
     assert stored.count() == 3
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
+
+
+def test_only_materialized_rows_can_be_discarded(spark):
+    stored = folders.materialize(spark.range(3))
+    with pytest.raises(KeyError):
+        folders.discard(spark.read.parquet(*stored.inputFiles()))
+    folders.discard(stored)
+    assert not any(folders.exists(spark, file) for file in stored.inputFiles())

@@ -128,6 +128,10 @@ def _norms(sums: pd.Series) -> pd.DataFrame:
     # The sums are over the features, a 1, and a flag for each optional feature being observed.
     flags = np.full(size, size)
     flags[optional] += 1 + np.arange(len(optional))
+    unobserved = [
+        [feature for bit, feature in enumerate(optional) if not pattern >> bit & 1]
+        for pattern in range(2 ** len(optional))
+    ]
     norms = []
     for upper_triangle in sums:
         moments = symmetric(upper_triangle, size + 1 + len(optional))
@@ -139,10 +143,7 @@ def _norms(sums: pd.Series) -> pd.DataFrame:
         variance = (products.diagonal() / counts).clip(_MIN_VARIANCE)
         covariance = (1 - _SHRINKAGE) * products / np.sqrt(np.outer(counts, counts))
         np.fill_diagonal(covariance, variance)
-        whitenings = [
-            _whitening(covariance, [at for bit, at in enumerate(optional) if not pattern >> bit & 1])
-            for pattern in range(2 ** len(optional))
-        ]
+        whitenings = [_whitening(covariance, lacking) for lacking in unobserved]
         norms.append((mean, np.sqrt(variance), whitenings))
     return pd.DataFrame(norms, columns=["mean", "deviation", "whitenings"])
 

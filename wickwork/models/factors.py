@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wickwork.models.linear import linear_score
 from wickwork.operators.history import daily_return_series
-from wickwork.sinks.folders import materialize
+from wickwork.sinks.folders import discard, materialize
 
 _SPARE_VECTORS = 9
 _RESIDUAL = 5e-4
@@ -48,8 +48,11 @@ def _by_subspace_iteration(
     noise = (F.xxhash64("symbol", F.lit(index)) / 2.0**63 for index in range(width))
     basis = symbols.select("symbol", "mean", F.array(*noise).alias("vector"))
     vector, image = ([F.col(name)[i] for i in range(width)] for name in ("vector", "image"))
+    earlier = []
     for _ in range(_MAX_PASSES):
         basis = materialize(_with_covariance_image(basis, returns, minutes, width))
+        discard(*earlier)
+        earlier = [basis]
         variances, rotation, residuals = _best_rotation(_gram(basis, [*vector, *image, F.lit(1.0)]))
         if residuals[:factors].max() <= _RESIDUAL * variances[0]:
             rows = (

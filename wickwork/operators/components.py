@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.skew import look_up
-from wickwork.sinks.folders import materialize
+from wickwork.sinks.folders import discard, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """Rewire distinct edges (`node`, `root`), root < node, until each root is its component's least.
+    """Rewire distinct edges (`node` > `root`) until each root is its component's least node.
 
     Those least nodes get no row. The number of steps grows only with the logarithm of the size,
     and the edges of a large star stay spread over tasks.
     """
+    earlier = []
     while True:
         ends = materialize(_ends(edges))
         # In a forest of stars, a node that has a root has no other edge.
         if ends.where(F.col("least").isNotNull() & (F.col("degree") > 1)).isEmpty():
+            discard(ends)
             return edges
         edges = materialize(_small_star(_large_star(edges, ends)))
+        discard(ends, *earlier)
+        earlier = [edges]
 
 
 def _ends(edges: DataFrame) -> DataFrame:

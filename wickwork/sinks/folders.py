@@ -5,11 +5,14 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 PENDING = "_pending-"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class Usage(NamedTuple):
     """A size in bytes and a number of files."""
@@ -45,9 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     of executors, and has a known size when Spark decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(f"{folder}/data")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/data")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the scratch space of results of `materialize` that nothing will read again."""
+    for rows in stored:
+        file_system, location = _resolve(rows.sparkSession, _MATERIALIZED.pop(rows))
+        file_system.delete(location, True)
 
 
 def is_local(spark: SparkSession) -> bool:
