@@ -51,7 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind. Every row stays; a null text stays null."""
     return _with_text(find_personal_data(docs), F.col("redacted_text"))
 
 
