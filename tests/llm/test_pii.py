@@ -21,10 +21,12 @@ REDACTIONS = {
     "Pay by 4111 1111 1111 1111 or 4111111111111112.": "Pay by [CARD] or [ACCOUNT].",
     "Try +1 (202) 555-0143 or call (202) 555-0199 now.": "Try [PHONE] or call [LOCAL_PHONE] now.",
     f'Set token = "{"9f3a" * 10}" first.': 'Set token = "[SECRET]" first.',
-    "We met Dr. Mira Olvenko at 12 Quillon Street today.": "We met Dr. [PERSON] at [ADDRESS] today.",
-    "She was born on 1984-03-12, SSN 000-12-3456.": "She was born on [BIRTH_DATE], SSN [NATIONAL_ID].",
+    "We met Dr. Mira Olvenko at 12 Quillon Street.": "We met Dr. [PERSON] at [ADDRESS].",
+    "Was born on 1984-03-12, SSN 000-12-3456.": "Was born on [BIRTH_DATE], SSN [NATIONAL_ID].",
 }
+FRAGMENTS = [*"a@._+- (é", "0", "1.", "0255.", "256", "b@c.d", "0000000", "18"]
 HARMLESS = [
+    "So it is. Nobody came by. Later 3 of them did.",
     "Licensed under the Apache License, Version 2.0.",
     "In 2019 the town had 12,400 people and 3 schools.",
     "The meeting on 2031-04-17 at 10:30:00 is in room 204.",
@@ -37,7 +39,8 @@ def plain_spans(text: str) -> list[tuple]:
         return [int(char) for char in found if char in "0123456789"]
 
     def is_card(found: str) -> bool:
-        terms = (d if at % 2 == 0 else 2 * d - 9 * (d > 4) for at, d in enumerate(digits(found)[::-1]))
+        backwards = enumerate(digits(found)[::-1])
+        terms = (2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in backwards)
         return 13 <= len(digits(found)) <= 19 and sum(terms) % 10 == 0
 
     kinds = [
@@ -70,7 +73,7 @@ def adjacent(labelling: list[Segment]) -> list[tuple[int, int]]:
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@._+- (é", "0", "1.", "0255.", "256", "b@c.d", "0000000", "18"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_fast_patterns_equal_the_plain_ones(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -84,9 +87,8 @@ def test_search_and_chances_equal_an_enumeration_of_all_labellings(seed):
     dice = np.random.default_rng(seed)
     scores, transitions = dice.normal(size=(6, 3, 2)), dice.normal(size=(2, 2))
     every = list(labellings(scores))
-    totals = np.array(
-        [sum(s.score for s in one) + sum(transitions[pair] for pair in adjacent(one)) for one in every]
-    )
+    totals = np.array([sum(segment.score for segment in one) for one in every])
+    totals += [sum(transitions[pair] for pair in adjacent(one)) for one in every]
     assert best_labelling({s for one in every for s in one}, transitions) == every[totals.argmax()]
 
     chances, moves = np.zeros_like(scores), np.zeros_like(transitions)
@@ -104,7 +106,8 @@ def test_the_built_in_model_labels_unseen_sentences():
     right = found = true = 0
     for text, spans in made_up_examples(600, seed=1):
         guessed = built_in_model().spans(Tokens(text, [(0, len(text))]))
-        right, found, true = right + len({*guessed} & {*spans}), found + len(guessed), true + len(spans)
+        right += len({*guessed} & {*spans})
+        found, true = found + len(guessed), true + len(spans)
     assert right / found > 0.95 and right / true > 0.95
 
 

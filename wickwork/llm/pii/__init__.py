@@ -60,7 +60,7 @@ def find_personal_data(
 
 
 def fit_model(labelled: DataFrame, max_examples: int = 10_000) -> SpanModel:
-    """Train on sentences with their `text` and `spans`, of which at most `max_examples` are drawn."""
+    """Train on a draw of at most `max_examples` sentences, each with its `text` and `spans`."""
     rows = labelled.select("text", "spans").dropna().distinct()
     drawn = rows.orderBy(F.xxhash64("text", "spans")).take(max_examples)
     return train([(text, [Span(**span.asDict()) for span in spans]) for text, spans in drawn])
@@ -83,7 +83,8 @@ def _find(texts: pa.Array, model: Broadcast, anchor: str) -> tuple:
         for span in certain:
             covered[span.start : span.end] = True
         guessed = model.value.spans(Tokens(text, _surroundings(text, anchor)))
-        spans[row] = certain + sorted(one for one in guessed if not covered[one.start : one.end].all())
+        added = (span for span in guessed if not covered[span.start : span.end].all())
+        spans[row] = certain + sorted(added)
         if spans[row]:
             redacted[row] = _redact(text, spans[row])
     return spans, redacted

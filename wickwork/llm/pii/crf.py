@@ -125,10 +125,8 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 4) -> Sp
     ]
     for batch in batches * epochs if kinds else ():
         by_slot, by_transition = batch.gradients(model)
-        weight_squares[batch.slots] += by_slot**2
-        transition_squares += by_transition**2
-        model.weights[batch.slots] += _LEARNING_RATE * by_slot / np.sqrt(weight_squares[batch.slots])
-        model.transitions[:] += _LEARNING_RATE * by_transition / np.sqrt(transition_squares)
+        _ascend(model.weights, weight_squares, batch.slots, by_slot)
+        _ascend(model.transitions, transition_squares, np.arange(len(kinds)), by_transition)
     return model
 
 
@@ -167,6 +165,11 @@ class _Batch:
         return np.column_stack(by_kind), self._transitions - transitions
 
 
+def _ascend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, slope: np.ndarray) -> None:
+    squares[rows] += slope**2
+    weights[rows] += _LEARNING_RATE * slope / np.sqrt(squares[rows])
+
+
 def _log_sum(values: np.ndarray) -> np.ndarray:
     greatest = values.max(axis=0)
     return greatest + np.log(np.exp(values - greatest).sum(axis=0))

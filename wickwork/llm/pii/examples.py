@@ -6,6 +6,7 @@ Every name, number and key in them is drawn at random.
 import random
 import re
 import string
+from typing import NamedTuple
 
 from wickwork.llm.pii.patterns import Span
 
@@ -26,48 +27,87 @@ PERSON_CUES = (
 # The names of settings that hold a credential.
 SECRET_CUES = ("password", "passwd", "secret", "token", "key")
 
-_ASSIGNMENTS = [
+_INTRODUCTIONS = "|".join(f"{cue} {{}}" for cue in PERSON_CUES)
+_ASSIGNMENTS = "|".join(
     f"{prefix}{cue}{assignment}"
     for cue in SECRET_CUES
     for prefix in ("", "api_", "access_")
     for assignment in (' = "{}"', "='{}'", "={}", ": {}", '": "{}"')
-]
-
-# Kind, the phrases that it stands in, and its formats. Kind None is what only looks personal.
-RECIPES = (
-    ("account", ["{}", "{}", "card {}", "account number {}"],
-     ["d{16}", "d{16}", "d{15}", "d{4} d{4} d{4} d{4}", "d{4}-d{4}-d{4}-d{4}"]),
-    ("account", ["{}", "IBAN {}", "IBAN: {}"],
-     ["u{2}d{20}", "u{2}d{2} d{4} d{4} d{4} d{4} d{2}", "u{2}d{2} u{4} d{4} d{4} d{4} d{2}"]),
-    ("secret", _ASSIGNMENTS, ["h{32}", "h{40}", "h{64}", "h{8}-h{4}-h{4}-h{4}-h{12}"]),
-    ("secret", [*_ASSIGNMENTS, "Bearer {}"], ["w{20,48}", "w{6,12}d{1,2}", "@d{2,4}"]),
-    ("secret", ["{}", *_ASSIGNMENTS[:3]], ["AKIAk{16}", "ghp_w{36}", "sk-w{32,48}", "sk_live_w{24}"]),
-    ("national_id", ["{}", "SSN {}", "social security number: {}"], ["d{3}-d{2}-d{4}"]),
-    ("national_id", ["SSN: {}", "passport {}", "passport number {}"], ["d{9}", "u{1,2}d{7,8}"]),
-    ("local_phone", ["{}", "call {}", "Tel. {}", "phone: {}"],
-     ["(d{3}) d{3}-d{4}", "d{3}-d{3}-d{4}", "d{3}.d{3}.d{4}", "0d{2} d{4} d{4}", "0d{2,4} d{6,8}",
-      "0d{1} d{2} d{2} d{2} d{2}"]),
-    ("ipv6", ["{}", "from {}", "[{}]"],
-     ["h{4}:h{4}:h{4}:h{4}:h{4}:h{4}:h{4}:h{4}", "h{4}:h{3,4}:h{2,4}::h{4}:h{3,4}", "fe80::h{4}:h{4}"]),
-    ("birth_date", ["born {}", "born on {}", "DOB: {}", "date of birth: {}", "geboren am {}"],
-     ["19d{2}-0d{1}-d{2}", "d{2}/0d{1}/19d{2}", "d{2}.0d{1}.19d{2}", "d{1,2} @ 19d{2}"]),
-    ("address", ["{}", "at {}", "Address: {}"],
-     ["d{1,4} @ Street", "d{1,4} @ @ Street", "d{1,4} @ Road", "d{1,4} @ Avenue", "d{1,4} @ Lane",
-      "d{1,3} rue @", "Calle @ d{1,3}"]),
-    ("person", [f"{cue} {{}}" for cue in PERSON_CUES], ["@ @", "@ @", "@ u{1}. @", "@ @-@"]),
-    ("person", [f"{cue} {{}}" for cue in PERSON_CUES], ["@", "@ @"]),
-    (None, ["{}", "in {}", "on {}", "at {}", "page {}", "version {}", "Version {}", "${}", "({})"],
-     ["d{1,4}", "19d{2}", "20d{2}", "d{1}.d{1}", "d{1,2}.d{1,2}.d{1,2}", "d{1,3},d{3},d{3}",
-      "d{2}:d{2}:d{2}", "20d{2}-0d{1}-d{2}", "d{2}/0d{1}/19d{2}", "19d{2}-20d{2}", "d{1,2} @ 19d{2}",
-      "19d{2}-0d{1}-d{2}", "d{1,3} @ @", "d{1,3} d{1,3} d{1,3} d{1,3}", "d{1}.d{15}", "u{2}-u{2} d{1}"]),
-    (None, ["order {}", "invoice #{}", "ISBN {}", "size = {}", "id={}", "{}"],
-     ["d{5,10}", "978-d{1}-d{4}-d{4}-d{1}", "1d{12}", "u{1,3}d{1,4}", "d{3}.d{1,3}.d{1,3}.d{1,3}"]),
-    (None, ["commit {}", "sha256: {}", 'checksum = "{}"'], ["h{7}", "h{40}", "h{64}"]),
-    (None, ["{}", "the {}", "in {}", "Dear reader, {}", "the name is not {}", "the key: a {}"],
-     ["@", "@ @", "@ @ @"]),
 )
 
-_COMMON_WORDS = ("the", "of", "and", "a", "to", "in", "is", "on", "at", "by", "de", "la", "der", "und")
+
+class _Recipe(NamedTuple):
+    """The phrases that a kind of data stands in, and its formats, each separated by `|`."""
+
+    kind: str | None
+    phrases: str
+    formats: str
+
+
+_PERSONAL = (
+    _Recipe(
+        "account",
+        "{}|{}|card {}|account number {}",
+        "d{16}|d{16}|d{15}|d{4} d{4} d{4} d{4}|d{4}-d{4}-d{4}-d{4}",
+    ),
+    _Recipe(
+        "account",
+        "{}|IBAN {}|IBAN: {}",
+        "u{2}d{20}|u{2}d{2} d{4} d{4} d{4} d{4} d{2}|u{2}d{2} u{4} d{4} d{4} d{4} d{2}",
+    ),
+    _Recipe("secret", _ASSIGNMENTS, "h{16,32}|h{40}|h{64}|h{8}-h{4}-h{4}-h{4}-h{12}"),
+    _Recipe("secret", f"{_ASSIGNMENTS}|Bearer {{}}", "w{20,48}|w{6,12}d{1,2}|@d{2,4}"),
+    _Recipe("secret", "{}|{}|key: {}", "AKIAk{16}|ghp_w{36}|sk-w{32,48}|sk_live_w{24}"),
+    _Recipe("national_id", "{}|SSN {}|social security number: {}", "d{3}-d{2}-d{4}"),
+    _Recipe("national_id", "SSN: {}|passport {}|passport number {}", "d{9}|u{1,2}d{7,8}"),
+    _Recipe(
+        "local_phone",
+        "{}|call {}|Tel. {}|phone: {}",
+        "(d{3}) d{3}-d{4}|d{3}-d{3}-d{4}|d{3}.d{3}.d{4}|0d{2} d{4} d{4}|0d{2,4} d{6,8}|"
+        "0d{1} d{2} d{2} d{2} d{2}",
+    ),
+    _Recipe(
+        "ipv6",
+        "{}|from {}|[{}]",
+        "h{4}:h{4}:h{4}:h{4}:h{4}:h{4}:h{4}:h{4}|h{4}:h{3,4}:h{2,4}::h{4}:h{3,4}|fe80::h{4}:h{4}",
+    ),
+    _Recipe(
+        "birth_date",
+        "born {}|born on {}|DOB: {}|date of birth: {}|geboren am {}",
+        "19d{2}-0d{1}-d{2}|d{2}/0d{1}/19d{2}|d{2}.0d{1}.19d{2}|d{1,2} @ 19d{2}",
+    ),
+    _Recipe(
+        "address",
+        "{}|at {}|Address: {}",
+        "d{1,4} @ Street|d{1,4} @ @ Street|d{1,4} @ Road|d{1,4} @ Avenue|d{1,4} @ Lane|"
+        "d{1,3} rue @|Calle @ d{1,3}",
+    ),
+    _Recipe("person", _INTRODUCTIONS, "@ @|@ @|@ u{1}. @|@ @-@"),
+    _Recipe("person", _INTRODUCTIONS, "@|@ @"),
+)
+# What only looks personal.
+_HARMLESS = (
+    _Recipe(
+        None,
+        "{}|in {}|on {}|at {}|page {}|version {}|Version {}|${}|({})",
+        "d{1,4}|19d{2}|20d{2}|d{1}.d{1}|d{1,2}.d{1,2}.d{1,2}|d{1,3},d{3},d{3}|d{2}:d{2}:d{2}|"
+        "20d{2}-0d{1}-d{2}|d{2}/0d{1}/19d{2}|19d{2}-20d{2}|d{1,2} @ 19d{2}|19d{2}-0d{1}-d{2}|"
+        "d{1,3} @ @|d{1,3} d{1,3} d{1,3} d{1,3}|d{1}.d{15}|u{2}-u{2} d{1}",
+    ),
+    _Recipe(
+        None,
+        "order {}|invoice #{}|ISBN {}|size = {}|id={}|{}",
+        "d{5,10}|978-d{1}-d{4}-d{4}-d{1}|1d{12}|u{1,3}d{1,4}|d{3}.d{1,3}.d{1,3}.d{1,3}",
+    ),
+    _Recipe(None, 'commit {}|sha256: {}|checksum = "{}"', "h{7}|h{40}|h{64}"),
+    _Recipe(
+        None,
+        "{}|the {}|is {}|is. {}|by {}|by. {}|name. {}|Dear reader, {}|the key: a {}",
+        "@|@|@ @|@ @ @",
+    ),
+)
+
+_COMMON_WORDS = "the of and a to in is on at by de la der und".split()
 _PLACEHOLDER = re.compile(r"([dhukw])\{(\d+)(?:,(\d+))?\}|@")
 
 
@@ -81,11 +121,11 @@ def _example(dice: random.Random) -> tuple[str, list[Span]]:
     noise = dice.random() < 0.2
     text, spans = _filler(dice, noise), []
     for _ in range(2):
-        kind, phrases, formats = dice.choices(RECIPES, [1 if one[0] else 2 for one in RECIPES])[0]
-        before, after = dice.choice(phrases).split("{}")
+        kind, phrases, formats = dice.choice(_PERSONAL + 2 * _HARMLESS)
+        before, after = dice.choice(phrases.split("|")).split("{}")
         if noise and kind in ("secret", None):
             before = before.replace(" ", _separator(dice, noise))
-        value = _PLACEHOLDER.sub(lambda part: _draw(dice, part), dice.choice(formats))
+        value = _PLACEHOLDER.sub(lambda part: _draw(dice, part), dice.choice(formats.split("|")))
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -98,7 +138,8 @@ def _draw(dice: random.Random, placeholder: re.Match) -> str:
     alphabet, least, most = placeholder.groups()
     if not alphabet:
         return _word(dice).title()
-    return "".join(dice.choices(ALPHABETS[alphabet], k=dice.randint(int(least), int(most or least))))
+    size = dice.randint(int(least), int(most or least))
+    return "".join(dice.choices(ALPHABETS[alphabet], k=size))
 
 
 def _filler(dice: random.Random, noise: bool, least: int = 0) -> str:

@@ -2,7 +2,8 @@
 
 import re
 from bisect import bisect
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
@@ -36,17 +37,10 @@ class Tokens:
     """
 
     def __init__(self, text: str, stretches: Iterable[tuple[int, int]]):
-        blank = (0, 0, _NEW_LINE, 0, 0, len(_CLASSES), 0)
-        rows = [blank]
-        for stretch in stretches:
-            end = None
-            for token in _TOKEN.finditer(text, *stretch):
-                between = "\n" if end is None else text[end : token.start()]
-                gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
-                rows.append((*token.span(), gap, *_describe(token[0])))
-                end = token.end()
-        columns = np.array([*rows, blank], np.int64).T
-        self.starts, self.ends, self._gaps, self._words, self._shapes, self._classes, digits = columns
+        blank = [(0, 0, _NEW_LINE, 0, 0, len(_CLASSES), 0)]
+        rows = np.fromiter(chain(blank, _token_rows(text, stretches), blank), (np.int64, 7))
+        self.starts, self.ends, self._gaps = rows.T[:3]
+        self._words, self._shapes, self._classes, digits = rows.T[3:]
 
         places = np.arange(len(self.starts))
         breaks = np.flatnonzero(self._gaps == _NEW_LINE)
@@ -95,6 +89,7 @@ class Tokens:
             (words[last],),
             (words[cue],),
             (words[cue], classes),
+            (words[cue], shapes[first - 1], gaps[first]),
             (words[cue], words[self._word_before[cue]]),
             (shapes[first - 1], gaps[first]),
             (shapes[last + 1], gaps[last + 1]),
@@ -109,6 +104,16 @@ class Tokens:
         return (mix(hashes.T) % np.uint64(FEATURE_SLOTS)).astype(np.int32)
 
 
+def _token_rows(text: str, stretches: Iterable[tuple[int, int]]) -> Iterator[tuple]:
+    for stretch in stretches:
+        end = None
+        for token in _TOKEN.finditer(text, *stretch):
+            between = "\n" if end is None else text[end : token.start()]
+            gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
+            yield *token.span(), gap, *_describe(token[0])
+            end = token.end()
+
+
 def _describe(token: str) -> tuple[int, int, int, int]:
     """A token's word and shape, as hashes, its class and its number of digits."""
     word, size = token.lower(), bisect(_LENGTH_STEPS, len(token))
@@ -120,7 +125,8 @@ def _describe(token: str) -> tuple[int, int, int, int]:
         kind, size = _WORD_CLASSES[1 + cases.index(True)], len(token) > 1
     elif token.isalnum():
         kind = "hex" if _HEXADECIMAL.fullmatch(token) else "alphanumeric"
-        word = f"{kind} {size}"
+        # Some issuers open their keys with fixed letters.
+        word = word[:4] if kind != "hex" and word[:4].isalpha() else f"{kind} {size}"
     else:
         kind, size = token if token in _CLASSES else "other", token
     shape = f"{kind} {size}"
