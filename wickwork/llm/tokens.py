@@ -4,7 +4,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,16 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from wickwork.llm.frames import blocks, ids_and_texts
-from wickwork.llm.words import ragged
+from wickwork.llm.frames import blocks, ids_and_texts, share
+from wickwork.llm.words import Words, kinds_of, ragged, split_words
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _ID_BYTES = 4
-_REMEMBERED_WORDS = 800_000
-_LONG_WORD = 32
-_WORDS_PER_CALL = 5_000
+_REMEMBERED_BYTES = 48 * 2**20
+_WORDS_PER_CALL = 256
 # Made up, to see whether a tokenizer treats a word alike wherever it stands.
 _PROBE = "The  cat's\tmat,\n\nand 12 3 of the Öl-cans. \r\n ok "
 
@@ -49,26 +47,23 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encode(tokenizer, [_PROBE]) == [b"".join(_encode(tokenizer, _PROBE.split()))]
+    by_word, whole, probe = _WordEncoder(tokenizer), partial(_encode, tokenizer), pa.array([_PROBE])
     # A worker keeps a broadcast between tasks, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {} if by_word else None))
+    encoder = share(docs, by_word if by_word(probe) == whole(probe) else whole)
     return ids_and_texts(docs).mapInArrow(
-        partial(_pieces, shared=shared, capacity=capacity, end_id=end_id),
+        partial(_pieces, encoder=encoder, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, known_words = shared.value
+    # A task has one core, on which the tokenizer's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ending, step = end_id.to_bytes(_ID_BYTES, "little"), capacity * _ID_BYTES
     for docs in (batch[block] for batch in batches for block in blocks(batch["text"])):
-        if known_words is None:
-            encoded = _encode(tokenizer, docs["text"].to_pylist())
-        else:
-            encoded = _encode_by_word(tokenizer, docs["text"], known_words)
-        encoded = [ids + ending for ids in encoded]
+        encoded = [ids + ending for ids in encoder.value(docs["text"]).to_pylist()]
         lengths = np.array([len(ids) // _ID_BYTES for ids in encoded], np.int64)
         doc, piece = ragged(-(-lengths // capacity))
         parts = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
@@ -83,24 +78,70 @@ def _pieces(
         )
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    """The same ids as `_encode` gives, for a tokenizer that drops white space, but far sooner."""
-    lists = pc.ascii_split_whitespace(texts)
-    coded = pc.dictionary_encode(lists.flatten())
-    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(known.get, words))
-    unknown = (place for place, found in enumerate(ids) if found is None)
-    while places := list(islice(unknown, _WORDS_PER_CALL)):
-        new_words = [words[place] for place in places]
-        encoded = _encode(tokenizer, new_words)
-        for place, found in zip(places, encoded):
-            ids[place] = found
-        if len(known) < _REMEMBERED_WORDS:
-            known.update(pair for pair in zip(new_words, encoded) if len(pair[0]) < _LONG_WORD)
-    spelled = pa.ListArray.from_arrays(lists.offsets, pa.array(ids, pa.binary()).take(coded.indices))
-    return pc.binary_join(spelled, b"").to_pylist()
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([array("I", encoding.ids).tobytes() for encoding in encodings], pa.binary())
+
+
+def _with_marks_apart(words: Words) -> Words:
+    """Split off a word's closing comma or full stop after a letter, for fewer kinds of word."""
+    data = np.frombuffer(words.data, np.uint8)
+    last, lowered = data[words.ends - 1], data[words.ends - 2] | 0x20
+    is_mark = (last == ord(",")) | (last == ord("."))
+    marked = np.flatnonzero(is_mark & (lowered >= ord("a")) & (lowered <= ord("z")))
+    cuts = words.ends[marked] - 1
+    starts, ends = np.insert(words.starts, marked + 1, cuts), np.insert(words.ends, marked, cuts)
+    return Words(words.data, starts, ends, words.bounds + np.searchsorted(marked, words.bounds))
+
+
+class _WordEncoder:
+    """`_encode` for a tokenizer that drops white space. It encodes each word only once."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._ids = pa.array([], pa.binary())
+        # The known words' hashes, rising and closed by a sentinel, and their places in `_ids`.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(tokenizer.get_vocab().values()) + 1, bool)
+        for token, number in tokenizer.get_vocab().items() if suffix else ():
+            self._ends_word[number] = token.endswith(suffix)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = _with_marks_apart(split_words(texts))
+        every_hash = words.hashes()
+        kinds, examples = kinds_of(every_hash)
+        hashes, places = every_hash[examples], np.zeros_like(examples)
+
+        rising = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[rising])
+        is_new = self._hashes[slots] != hashes[rising]
+        new = rising[is_new]
+        places[rising], places[new] = self._places[slots], len(self._ids) + np.arange(len(new))
+        spans = zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
+        unknown = pa.array([words.data[start:end] for start, end in spans], pa.string())
+        ids = pa.concat_arrays([self._ids, self._encode_words(unknown)])
+        if ids.nbytes <= _REMEMBERED_BYTES:
+            self._ids = ids
+            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+            self._places = np.insert(self._places, slots[is_new], places[new])
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids.take(places[kinds])), b"")
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        order, parts = np.argsort(is_plain), [pa.array([], pa.binary())]
+        for first in range(0, len(order), _WORDS_PER_CALL):
+            some = order[first : first + _WORDS_PER_CALL]
+            together = is_plain[some].all() and self._encode_together(words.take(some))
+            parts.append(together or _encode(self._tokenizer, words.take(some)))
+        return pa.concat_arrays(parts).take(np.argsort(order))
+
+    def _encode_together(self, words: pa.Array) -> pa.Array | None:
+        """Encode words as one text, which is faster. None unless each closes with one word end."""
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        ids = _encode(self._tokenizer, line)[0].as_buffer()
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1
+        if len(ends) != len(words):
+            return None
+        offsets = pa.py_buffer((np.append(0, ends) * _ID_BYTES).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, offsets, ids])

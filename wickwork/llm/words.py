@@ -99,6 +99,14 @@ def ragged(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
+def kinds_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct values, without sorting: each value's number, and a place of each."""
+    coded = pa.array(values).dictionary_encode()
+    kinds, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+    examples[kinds] = np.arange(len(kinds))
+    return kinds, examples
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column."""
     starts = np.ones(len(columns[0]), bool)
