@@ -53,7 +53,7 @@ def by_block(function: Callable[..., Sequence], schema: str, text: Column, *more
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
         return pa.concat_arrays(parts)
 
-    return F.arrow_udf(apply, struct)(text, *more)
+    return F.arrow_udf(apply, struct)(F.make_valid_utf8(text), *more)
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -88,8 +88,9 @@ def join_by_id(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just `doc_id`, as a long, and `text`, with null as empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Just `doc_id`, as a long, and `text`, with null as empty and U+FFFD for broken bytes."""
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 class _WithCode:
