@@ -50,7 +50,7 @@ def with_ids(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Rows with a text column "mine" under each of the names that they lack, and under `odd.name`."""
+    """Rows with the text "mine" under each of the names that they lack, and under `odd.name`."""
     extra = {*names, "odd.name"} - set(rows.columns)
     return rows.withColumns({name: F.lit("mine") for name in sorted(extra)})
 

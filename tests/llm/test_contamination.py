@@ -24,7 +24,7 @@ def benchmark(spark, texts):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=90))
+@given(st.lists(st.integers(0, 2), min_size=1), st.lists(st.integers(0, 3)))
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert best_match(pattern, text) == plain_match(pattern, text)
 

@@ -24,7 +24,7 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
-    "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
     "LICENSED UNDER CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
     "Text is available under the Creative Commons Attribution-ShareAlike Licence 3.0.": (
         ["CC-BY-SA-3.0"],

@@ -5,7 +5,16 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, WORD, documents, in_order, plan, prose, with_clashes, with_ids
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    WORD,
+    documents,
+    in_order,
+    plan,
+    prose,
+    with_clashes,
+    with_ids,
+)
 from wickwork.llm.quality import LINE_RULES, QualityRules, judge_quality
 
 LINES = {

@@ -22,7 +22,11 @@ from wickwork.llm.tokens import TOKENIZER_FILE
 @pytest.fixture
 def joined(spark, data_dir):
     """A query's rows with the columns of a stored table."""
-    return lambda query, table: query(spark, data_dir).join(read_table(spark, data_dir, table), "doc_id")
+
+    def join(query, table: str):
+        return query(spark, data_dir).join(read_table(spark, data_dir, table), "doc_id")
+
+    return join
 
 
 @pytest.mark.parametrize(
@@ -77,7 +81,8 @@ def test_the_leaks_are_the_documents_that_quote_an_item(spark, data_dir, joined)
 
 def test_every_licence_line_is_recognised(joined):
     rows = joined(queries.stated_licenses, "documents").fillna("").collect()
-    stating = [bool(re.search("(?i)(licensed|released) under|all rights reserved", r.text)) for r in rows]
+    notice = re.compile("(?i)(licensed|released) under|all rights reserved")
+    stating = [bool(notice.search(row.text)) for row in rows]
     assert any(stating) and [bool(row.licenses) for row in rows] == stating
 
 

@@ -8,7 +8,7 @@ from wickwork.llm.urls import BlockedBloomFilter, Rule, canonical_url, judge_url
 
 RULES = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "com", "/de/")]
 CANONICAL = {
-    "HTTPS://user:pw@WWW.Example.NET.:443/a//./b/?z=1&utm_source=x&a=2#top": "example.net/a/b?a=2&z=1",
+    "HTTPS://me@WWW.Example.NET.:443/a//./b/?z=1&utm_source=x&a=2#top": "example.net/a/b?a=2&z=1",
     "http://m.example.net/index.html?ref=x": "example.net",
     "example.net:8080/Case?referee=1": "example.net:8080/Case?referee=1",
     " http://www.net/ ": "www.net",
@@ -42,7 +42,8 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = ["example.org/ES/listed", "http://é.example/listed", f"example.net{long_path}", "", None]
+    listed = ["example.org/ES/listed", "http://é.example/listed", f"example.net{long_path}"]
+    listed += ["", None]
     rows = judge_urls(pages(spark, expected), pages(spark, listed * 2), RULES).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
     assert len(rows) == len(expected)

@@ -98,7 +98,8 @@ class _Pieces:
         self.budgets = self.sizes * error_percent // 100
 
         item, piece = ragged(np.where(self.sizes >= min_words, self.budgets + 1, 0))
-        start, stop = ((piece + end) * self.sizes[item] // (self.budgets[item] + 1) for end in (0, 1))
+        size, pieces = self.sizes[item], self.budgets[item] + 1
+        start, stop = piece * size // pieces, (piece + 1) * size // pieces
         hashes = RollingHash(self.words).of(self.bounds[item] + start, stop - start)
         order = np.argsort(hashes)
         firsts = np.flatnonzero(run_starts(hashes[order]))
@@ -118,7 +119,7 @@ class _Pieces:
         order = np.argsort(places)
         return places[order], pieces[order]
 
-    def surroundings(self, places: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def surroundings(self, places: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
         """Items with the stretches of words in which these hits allow them, overlaps merged."""
         hit, holder = ragged(self._holders[pieces + 1] - self._holders[pieces])
         holder += self._holders[pieces[hit]]

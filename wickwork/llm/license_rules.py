@@ -24,7 +24,9 @@ LEGAL_STEMS = (
 )
 
 _CC = "(?:cc|creative commons)(?: license)? (?:by|attribution)"
-_NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv[a-z]*(?: works)?)"
+_NC = " (?:nc|non ?commercial)"
+_SA = " (?:sa|share ?alike)"
+_ND = " (?:nd|no ?deriv[a-z]*(?: works)?)"
 _GPL = "general public license"
 
 # The licences that one sentence can grant by name: identifier, family and spellings.
@@ -66,8 +68,7 @@ DENIAL = rf"\b(?:not|never|no longer)(?: be)? {_OFFERED} under"
 FIXED_SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice .{0,40}shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose "
-    "with or without fee",
+    "isc_grant": "distribute this software for any purpose with or without fee is hereby granted",
     "bsd_grant": "redistribution and use in source and binary forms",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",

@@ -106,7 +106,9 @@ def _verdict(identifiers: Column) -> Column:
 
     def apply(so_far: Column, rule: Column) -> Column:
         versions = F.regexp_extract_all(so_far["rest"], rule["pattern"], 1)
-        names = F.transform(versions, lambda v: F.concat_ws("-", rule["name"], F.nullif(v, F.lit(""))))
+        names = F.transform(
+            versions, lambda version: F.concat_ws("-", rule["name"], F.nullif(version, F.lit("")))
+        )
         matched = progress(
             F.regexp_replace(so_far["rest"], rule["pattern"], F.lit(f"<{UNKNOWN}>")),
             F.array_union(so_far["names"], names),

@@ -17,7 +17,7 @@ from wickwork.llm.tokens import SEQUENCE_TOKENS
 
 # The pieces of one length are numbered in this many parts, as a single length may be very common.
 _LANES = 1024
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -35,8 +35,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
     slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity))
 
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    lanes = rows.groupBy("length", "lane").count().withColumn("before", earlier_lanes)
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    lanes = rows.groupBy("length", "lane").count().withColumn("before", so_far - F.col("count"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
     ranked = rows.join(lanes, ["length", "lane"]).withColumn(
         "rank", F.col("before") + F.row_number().over(in_lane) - 1
@@ -54,12 +54,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `offsets` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -72,7 +72,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     lines = F.split(text, "\n")
     words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     worded_lines = F.filter(lines, lambda line: line.rlike(_WORD))
-    measured = with_fields(docs, let(words, lambda found: _word_measures(found, rules))).withColumns(
+    word_measures = let(words, lambda found: _word_measures(found, rules))
+    measured = with_fields(docs, word_measures).withColumns(
         {
             "n_symbols": _count_chars(text, _SYMBOL).cast("long"),
             "n_dup_lines": let(worded_lines, _surplus).cast("long"),
@@ -159,7 +160,7 @@ def _covered(hashes: Column, size: int) -> Column:
         )
         return F.aggregate(new_words, F.lit(0), lambda total, words: total + words)
 
-    windows = F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start")))
+    windows = F.transform(hashes, lambda one, at: F.struct(one.alias("hash"), at.alias("start")))
     return let(let(F.sort_array(windows), starts_of_twins), covered)
 
 

@@ -1,4 +1,4 @@
-"""The text operators over whole stored tables, each beside the SQL that states it, where SQL can."""
+"""The text operators over stored tables, beside SQL for the results that SQL can state."""
 
 from importlib.resources import files
 
@@ -17,7 +17,7 @@ from wickwork.llm import (
     tokens,
     toxicity,
 )
-from wickwork.llm.pii.patterns import BASE_KINDS
+from wickwork.llm.pii.patterns import BASE_KINDS, Span
 from wickwork.llm.tables import read_documents, read_table
 
 TOXIC_FROM_SCORE = 0.3
@@ -70,7 +70,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        fields = Span._fields
+        parts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
         return F.array_join(parts, ",")
 
     return pii.find_personal_data(read_documents(spark, data_dir)).select(

@@ -91,11 +91,11 @@ class BlockedBloomFilter:
 
     def probe(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `possible`, which is true for all strings of the set and for few others."""
-        set_bits = (
-            F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(self._bits(column))
-        )
+        bits = enumerate(self._bits(column))
+        set_bits = (F.col("_words")[word].bitwiseAND(bit) != 0 for word, bit in bits)
         possible = F.col(column).isNotNull() & F.coalesce(reduce(and_, set_bits), F.lit(False))
-        joined = rows.join(F.broadcast(self._blocks), self._block(column) == F.col("_block"), "left")
+        own_block = self._block(column) == F.col("_block")
+        joined = rows.join(F.broadcast(self._blocks), own_block, "left")
         return joined.withColumn("possible", possible).drop("_block", "_words")
 
     def _block(self, column: str) -> Column:
@@ -113,7 +113,8 @@ def _mark_listed(pages: DataFrame, block_list: DataFrame, max_filter_bytes: int)
     listed = settle(block_list.select(canonical).distinct().dropna())
     rows = pages.select("page_id", "url", F.struct("*").alias("page"))
     rows = with_fields(rows, F.struct(canonical)).drop("url")
-    probed = BlockedBloomFilter(listed, "canonical_url", max_filter_bytes).probe(rows, "canonical_url")
+    bloom = BlockedBloomFilter(listed, "canonical_url", max_filter_bytes)
+    probed = bloom.probe(rows, "canonical_url")
 
     suspects = probed.where("possible")
     distinct = suspects.groupBy("canonical_url").agg(F.count("*").alias("pages"))
@@ -127,11 +128,12 @@ def _mark_listed(pages: DataFrame, block_list: DataFrame, max_filter_bytes: int)
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     by_precedence = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != "block", r))
+    outcome = "struct<name:string,verdict:string>"
     fitting = (
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(outcome),
         )
         for rule in by_precedence
     )
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(outcome))
