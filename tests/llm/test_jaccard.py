@@ -52,7 +52,9 @@ def mixed_corpus() -> list[str | None]:
     return dice.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("size", "threshold", "tile_sets"), [(4, 0.85, 512), (5, 0.8, 6), (2, 0.4, 6)])
+@pytest.mark.parametrize(
+    ("size", "threshold", "tile_sets"), [(4, 0.85, 128), (5, 0.8, 1), (2, 0.4, 2)]
+)
 def test_groups_equal_brute_force_and_links_are_true(spark, size, threshold, tile_sets):
     texts = mixed_corpus()
     sets = [shingles(text, size) for text in texts]
@@ -68,6 +70,15 @@ def test_groups_equal_brute_force_and_links_are_true(spark, size, threshold, til
     assert linked == {doc for doc, label in enumerate(expected) if expected.count(label) > 1}
 
 
+def test_on_request_no_link_between_different_sets_is_left_out(spark):
+    texts = [edited(prose(1, 100), seed, 1 + seed % 3) + f" own{seed}" for seed in range(70)]
+    sets = [shingles(text, 5) for text in texts]
+    links = jaccard_join(documents(spark, texts), tile_sets=2, all_links=True).links.collect()
+    pairs = combinations(enumerate(sets), 2)
+    expected = [[a, b] for (a, one), (b, two) in pairs if 5 * len(one & two) >= 4 * len(one | two)]
+    assert len(expected) > len(texts) and sorted(sorted(link[:2]) for link in links) == expected
+
+
 def test_ties_repeated_rows_missing_ids_and_clashing_columns(spark):
     def words(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count))

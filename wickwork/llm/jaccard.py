@@ -27,10 +27,13 @@ from wickwork.llm.frames import by_block, ids_and_texts, join_by_id, settle
 from wickwork.llm.jaccard_tiles import LINK_SCHEMA, prefix_length, tile_links
 from wickwork.llm.words import RollingHash, mix, ragged, run_starts, split_words
 from wickwork.operators.components import component_roots
-from wickwork.operators.skew import look_up
+from wickwork.operators.skew import join_in_lanes, look_up
 
-TILE_SETS = 512
+TILE_SETS = 128
 _TILE_SHINGLES = 500_000
+# Comparing across tiles copies a set to many of them, so those are made larger and fewer.
+_CROSS_TILE_FACTOR = 8
+_TILES_PER_LANE = 1_000
 # The slice of the hash range that the first order counts, as a multiple of the prefix's share.
 _SLICE_MARGIN = Fraction(7, 4)
 
@@ -39,7 +42,8 @@ class SimilarityJoin(NamedTuple):
     """What `jaccard_join` finds.
 
     `groups` has `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
-    `links` has `doc_id`, `other_id` and `jaccard`: verified pairs that suffice to connect each group.
+    `links` has `doc_id`, `other_id` and `jaccard`. Each copy of a set is linked with the first
+    document that has it, and those with each other.
     """
 
     groups: DataFrame
@@ -47,13 +51,19 @@ class SimilarityJoin(NamedTuple):
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    tile_sets: int = TILE_SETS,
+    all_links: bool = False,
 ) -> SimilarityJoin:
     """Group the documents that are connected by a Jaccard similarity of `threshold` or more.
 
     A document's set holds its distinct runs of `shingle_words` words, with A-Z in lower case; a
     shorter text is one shingle, and a long one is read to its end. The threshold is compared in
     integers, so a pair exactly at it links. `tile_sets` bounds a task's work, not the result.
+    The links given suffice to connect each group. With `all_links`, none between different sets
+    is left out; their number then grows with the square of a group of near copies.
 
     Every input row gets a row of `groups`, and an empty table gives none. A null or wordless text
     links with nothing. So does a row without an id, whose `component_id` is null. Rows with one
@@ -72,7 +82,8 @@ def jaccard_join(
         )
     )
     records = settle(_rarest_first(distinct, least))
-    links, roots = _connect(records, settle(_followers(records, least)), least, tile_sets)
+    followers = settle(_followers(records, least))
+    links, roots = _connect(records, followers, least, tile_sets, all_links)
 
     originals = _with_component(distinct.select("fingerprint", "copies", "doc_id"), roots)
     copies = look_up(
@@ -163,31 +174,36 @@ def _followers(records: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _connect(
-    records: DataFrame, followers: DataFrame, least: Fraction, tile_sets: int
+    records: DataFrame, followers: DataFrame, least: Fraction, tile_sets: int, all_links: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The links that span the groups, and the `root` of each linked `node` but the least."""
 
     def verified(seats: DataFrame) -> DataFrame:
-        tiles = seats.join(records.drop("n_shared"), "doc_id").groupBy("leader", "low", "high")
-        return settle(tiles.applyInArrow(lambda tile: tile_links(tile, least), LINK_SCHEMA))
+        lane = _ceil_div(F.col("high") + 1, _TILES_PER_LANE)
+        tiles = join_in_lanes(seats, records, "doc_id", lane).groupBy("leader", "low", "high")
+        found = tiles.applyInArrow(lambda tile: tile_links(tile, least, all_links), LINK_SCHEMA)
+        return settle(found)
+
+    def load(sets: int) -> Column:
+        """How much of a tile for so many sets one of them takes up."""
+        return F.greatest("n_shared", F.lit(_TILE_SHINGLES // sets)).cast("long").alias("load")
 
     def edges(links: DataFrame) -> DataFrame:
         ends = "doc_id", "root"
         return links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
 
-    load = F.greatest("n_shared", F.lit(_TILE_SHINGLES // tile_sets)).cast("long")
-    followers = followers.select("leader", "doc_id", load.alias("load"))
-    groups = followers.groupBy("leader").agg(
-        F.count("*").alias("members"), _ceil_div(F.sum("load"), _TILE_SHINGLES).alias("chunks")
-    )
+    chunks = _ceil_div(F.sum(load(tile_sets)), _TILE_SHINGLES).alias("chunks")
+    groups = followers.groupBy("leader").agg(F.count("*").alias("members"), chunks)
     members = settle(look_up(followers, groups, "leader", weight="members", identity="doc_id"))
     links = verified(_own_tiles(members))
     roots = component_roots(edges(links).distinct())
 
-    divided = members.where("chunks > 1").select("leader", "doc_id", "load")
+    larger = load(_CROSS_TILE_FACTOR * tile_sets)
+    divided = members.where("chunks > 1").select("leader", "doc_id", larger)
     if divided.isEmpty():
         return links, roots
-    bridges = verified(_cross_tiles(settle(_with_component(divided, roots))))
+    connected = roots.limit(0) if all_links else roots
+    bridges = verified(_cross_tiles(settle(_with_component(divided, connected))))
     if bridges.isEmpty():
         return links, roots
     return links.union(bridges), component_roots(roots.unionByName(edges(bridges)).distinct())
@@ -195,12 +211,10 @@ def _connect(
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Seat every member in one tile of its group, and the leader in all of them."""
-    every = F.sequence(F.lit(0), F.col("chunks") - 1)
-    own = F.array(F.pmod(F.xxhash64("doc_id"), "chunks"))
-    seats = F.when(F.col("doc_id") == F.col("leader"), every).otherwise(own)
-    return members.select("leader", "doc_id", F.explode(seats).alias("chunk")).withColumns(
-        {"low": F.col("chunk"), "high": F.col("chunk"), "component": F.col("doc_id")}
-    )
+    chunk = F.pmod(F.xxhash64("doc_id"), "chunks").alias("chunk")
+    seated = F.explode(F.array("doc_id", "leader")).alias("doc_id")
+    seats = members.select("leader", chunk, seated).distinct()
+    return seats.withColumns({"low": seats.chunk, "high": seats.chunk, "component": seats.doc_id})
 
 
 def _cross_tiles(members: DataFrame) -> DataFrame:

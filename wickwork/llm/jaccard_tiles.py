@@ -4,7 +4,7 @@ Subsets of a tile are Python integers with one bit per set.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -38,11 +38,10 @@ def candidates(shared: list[np.ndarray], prefixes: list[int]) -> list[int]:
     return passed
 
 
-def tile_links(tile: pa.Table, least: Fraction) -> pa.Table:
-    """A spanning forest of the links in a tile, each with the `root` of its tree.
+def tile_links(tile: pa.Table, least: Fraction, all_links: bool) -> pa.Table:
+    """A spanning forest of the links in a tile, each with the `root` of its tree, or all links.
 
-    A pair is verified only while nothing else connects it; sets of one `component` start out
-    connected. A tile of two chunks looks only at pairs that have a set in each.
+    A tile of two chunks looks only at pairs that have a set in each.
     """
     tile = tile.sort_by("doc_id").combine_chunks()
     ids, sizes = tile["doc_id"].to_pylist(), tile["n_shingles"].to_numpy()
@@ -52,28 +51,41 @@ def tile_links(tile: pa.Table, least: Fraction) -> pa.Table:
     if tile["low"][0] != tile["high"][0]:
         same_chunk = _sharing([[chunk] for chunk in tile["chunk"].to_pylist()])
         passed = [others & ~own for others, own in zip(passed, same_chunk)]
-    connected = _sharing([[component] for component in tile["component"].to_pylist()])
     overlaps = _Overlaps(shingles, cuts)
 
-    links, unreached = [], 2 ** len(ids) - 1
-    for root in range(len(ids)):
+    def partners(one: int, among: int) -> Iterable[tuple[int, float]]:
+        if not passed[one] & among:
+            return ()
+        others = _members(passed[one] & among)
+        common = overlaps.between(one, others)
+        unions = sizes[one] + sizes[others] - common
+        linked = common * least.denominator >= unions * least.numerator
+        return zip(others[linked].tolist(), common[linked] / unions[linked])
+
+    if all_links:
+        pairs = ((one, *found) for one in range(len(ids)) for found in partners(one, 2**one - 1))
+        links = ((one, other, jaccard, other) for one, other, jaccard in pairs)
+    else:
+        links = _forest(tile["component"].to_pylist(), partners)
+    rows = [(ids[one], ids[other], jaccard, ids[root]) for one, other, jaccard, root in links]
+    return pa.Table.from_struct_array(pa.array(rows, _LINK))
+
+
+def _forest(components: list[int], partners: Callable) -> Iterator[tuple[int, int, float, int]]:
+    """Grow trees set by set, so that a pair is verified only while nothing else connects it."""
+    connected = _sharing([[component] for component in components])
+    unreached = 2 ** len(components) - 1
+    for root in range(len(components)):
         frontier = connected[root] & unreached
         unreached &= ~frontier
         while frontier:
             current = (frontier & -frontier).bit_length() - 1
             frontier ^= 1 << current
-            if not passed[current] & unreached:
-                continue
-            others = _members(passed[current] & unreached)
-            common = overlaps.between(current, others)
-            unions = sizes[current] + sizes[others] - common
-            linked = common * least.denominator >= unions * least.numerator
-            for other, jaccard in zip(others[linked], common[linked] / unions[linked]):
+            for other, jaccard in partners(current, unreached):
                 if connected[other] & unreached:
-                    links.append((ids[other], ids[current], jaccard, ids[root]))
+                    yield other, current, jaccard, root
                     frontier |= connected[other]
                     unreached &= ~connected[other]
-    return pa.Table.from_struct_array(pa.array(links, _LINK))
 
 
 class _Overlaps:
