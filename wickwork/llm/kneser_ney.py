@@ -15,6 +15,8 @@ from wickwork.llm.words import BASE, SortedHashes, ragged
 
 # A character that no order has seen is one of about this many.
 _ALPHABET = 2**16
+# Counts are pruned by bands, which keeps their histogram small. Up to 7, each is a band.
+_BANDS_PER_DOUBLING = 4
 
 
 class CharacterModel:
@@ -54,8 +56,8 @@ def estimate(texts: DataFrame, order: int, max_grams: int) -> DataFrame:
     level = Window.partitionBy("lang", "size")
     once, twice = (F.sum(F.when(n == k, grams).otherwise(0)).over(level) for k in (1, 2))
     affordable = (
-        counts.groupBy("lang", "size", "n")
-        .agg(F.count("*").alias("grams"))
+        counts.groupBy("lang", "size", F.floor(_BANDS_PER_DOUBLING * F.log2(n)))
+        .agg(F.min(n).alias("n"), F.count("*").alias("grams"))
         .withColumn("discount", (once + 1) / (once + 2 * twice + 2))
         .withColumn("as_common", F.sum(grams).over(level.orderBy(n.desc())))
         .where(F.col("as_common") <= max_grams)
