@@ -37,12 +37,13 @@ def plain_chance(counts: Counter, gram: str) -> float:
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = [(lang, prose(seed, 5 + seed, own)) for lang, own in LETTERS.items() for seed in range(200)]
+    rows = [(lang, prose(n, 5 + n, own)) for lang, own in LETTERS.items() for n in range(200)]
     unusable = [(None, prose(0, 500)), ("dd", None), ("dd", "123")]
     return fit_identifier(with_clashes(labelled(spark, rows + unusable), ["gram", "n", "measured"]))
 
 
-def test_cross_entropy_equals_the_recursion(spark):
+def test_cross_entropy_equals_the_recursion(spark, monkeypatch):
+    monkeypatch.setattr("wickwork.llm.kneser_ney._CHARACTERS_AT_ONCE", 50)
     taught = [prose(seed, 30, "abcé") for seed in range(5)]
     models = fit_models(labelled(spark, [("x", text) for text in taught]), order=3, max_grams=10**6)
     counts = Counter(gram for text in taught for gram in trigrams(text))
@@ -72,7 +73,8 @@ def test_unseen_texts_are_identified_with_honest_confidence(spark, identifier):
 
 def test_unknown_languages_are_rejected_and_letterless_texts_undetermined(spark, identifier):
     mostly_late = prose(1, 300, LETTERS["aa"]) + prose(2, 60_000, LETTERS["cc"])
-    *odd, last = in_order(identifier.identify(documents(spark, [*ODD_TEXTS, prose(1, 80), mostly_late])))
+    docs = documents(spark, [*ODD_TEXTS, prose(1, 80), mostly_late])
+    *odd, last = in_order(identifier.identify(docs))
     for row in odd:
         has_letter = any(map(str.isalpha, row.text or ""))
         assert row.rejected and row.lang_pred in (LETTERS if has_letter else ["und"])
@@ -84,7 +86,8 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark, identifier):
     text = prose(7, 50, LETTERS["bb"])
     docs = with_clashes(with_ids(spark, [(1, text), (1, text), (None, text)]), ["lang", "score"])
     rows = identifier.identify(docs).collect()
-    assert [(row.lang, row.lang_pred, row.score) for row in rows] == [("mine", "bb", rows[0].score)] * 3
+    found = [(row.lang, row.lang_pred, row.score) for row in rows]
+    assert found == [("mine", "bb", rows[0].score)] * 3
     assert identifier.identify(docs.limit(0)).collect() == []
 
 

@@ -1,7 +1,7 @@
 """Interpolated Kneser-Ney character models: estimated by Spark, applied from sorted hash arrays."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.frames import blocks, settle
-from wickwork.llm.words import BASE, SortedHashes, ragged
+from wickwork.llm.words import BASE, SortedHashes, kinds_of, run_starts
 
 # A character that no order has seen is one of about this many.
 _ALPHABET = 2**16
 # Counts are pruned by bands, which keeps their histogram small. Up to 7, each is a band.
 _BANDS_PER_DOUBLING = 4
+_CHARACTERS_AT_ONCE = 3_000_000
 
 
 class CharacterModel:
-    """One language's model. P(c | h) is the `share` of hc, plus the `backoff` of h times P(c | h')."""
+    """P(c | h) is the `share` of hc, plus the `backoff` of h times P(c | h without its start)."""
 
     def __init__(self, estimates: pa.Table):
         grams = estimates["gram"].to_pylist()
@@ -40,6 +41,8 @@ class CharacterModel:
 
 def fit_models(texts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
     """A model for each `lang`, from all its `text`, with at most `max_grams` n-grams per order."""
+    if order < 2:
+        raise ValueError(f"a Kneser-Ney model has an order of 2 or more, not {order}")
     table = estimate(texts, order, max_grams).toArrow()
     languages = sorted(table["lang"].unique().to_pylist())
     return {lang: CharacterModel(table.filter(pc.field("lang") == lang)) for lang in languages}
@@ -79,13 +82,13 @@ def cross_entropies(
     texts: pa.Array, models: Sequence[CharacterModel], order: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's number of scored characters, and its bits per character under each model."""
-    kinds, grams, lengths = _grams(texts, order)
-    orders = [(_hash(grams[:, -size:-1]), _hash(grams[:, -size:])) for size in range(1, order + 1)]
-    scored = np.flatnonzero(lengths)
-    firsts = (np.cumsum(lengths) - lengths)[scored]
-    entropies = np.zeros((len(texts), len(models)))
-    for column, model in enumerate(models):
-        entropies[scored, column] = np.add.reduceat(model.bits(orders)[kinds], firsts)
+    lengths, entropies = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(models)))
+    for owners, kinds, grams in _grams(texts, order):
+        orders = [(_hash(grams[:, -n:-1]), _hash(grams[:, -n:])) for n in range(1, order + 1)]
+        firsts = np.flatnonzero(run_starts(owners))
+        lengths[owners[firsts]] += np.diff(firsts, append=len(owners))
+        for column, model in enumerate(models):
+            entropies[owners[firsts], column] += np.add.reduceat(model.bits(orders)[kinds], firsts)
     return lengths, entropies / np.maximum(lengths, 1)[:, None]
 
 
@@ -111,38 +114,44 @@ def _block_counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for block in blocks(texts):
-                kinds, grams, _ = _grams(texts[block], order)
+            for _, kinds, grams in _grams(texts, order):
                 spelled = pa.array(grams.view(f"<U{order}").ravel(), pa.string())
                 yield pa.record_batch(
                     {"lang": pa.repeat(lang, len(grams)), "gram": spelled, "n": np.bincount(kinds)}
                 )
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which n-gram ends at each character, the distinct n-grams, and each text's character count.
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretch by stretch: each character's text, which n-gram it ends, and the distinct n-grams.
 
     A text is reduced to its words in lower case, each followed by a space.
     """
+    for block in blocks(texts):
+        words = _plain_words(texts[block])
+        padded = " " * (order - 1) + (" " * order).join(words.to_pylist()) + " "
+        windows = sliding_window_view(np.frombuffer(padded.encode("utf-32-le"), "<u4"), order)
+        sizes = pc.utf8_length(words).to_numpy() + order
+        owners = np.repeat(np.arange(block.start, block.stop, dtype=np.int32), sizes)
+        for first in range(0, len(windows), _CHARACTERS_AT_ONCE):
+            some = windows[first : first + _CHARACTERS_AT_ONCE]
+            # Two spaces in a row are padding between texts.
+            places = np.flatnonzero((some[:, -1] != ord(" ")) | (some[:, -2] != ord(" ")))
+            kinds, examples = kinds_of(_hash(some)[places])
+            yield owners[first + places], kinds, some[places[examples]]
+
+
+def _plain_words(texts: pa.Array) -> pa.Array:
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM]{2,}|[^\pL\pM ]", " ")
-    words = pc.if_else(pc.match_substring_regex(texts, r"\pL"), pc.ascii_trim(spaced, " "), "")
-    sizes = pc.utf8_length(words).to_numpy().astype(np.int64)
-    padded = " " * (order - 1) + (" " * order).join(words.to_pylist()) + " "
-    windows = sliding_window_view(np.frombuffer(padded.encode("utf-32-le"), "<u4"), order)
-
-    lengths = np.where(sizes > 0, sizes + 1, 0)
-    text, places = ragged(lengths)
-    places += (np.cumsum(sizes + order) - sizes - order)[text]
-    coded = pa.array(_hash(windows)[places]).dictionary_encode()
-    kinds, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-    examples[kinds] = places
-    return kinds, windows[examples], lengths
+    return pc.if_else(pc.match_substring_regex(texts, r"\pL"), pc.ascii_trim(spaced, " "), "")
 
 
 def _hash(code_points: np.ndarray) -> np.ndarray:
     """A polynomial hash of each row. Zeros at the end of a row, which pad it, do not count."""
-    start = np.zeros(len(code_points), np.uint64)
-    return reduce(lambda rest, column: (rest + column) * np.uint64(BASE), code_points.T[::-1], start)
+    hashes = np.zeros(len(code_points), np.uint64)
+    for column in code_points.T[::-1]:
+        hashes += column
+        hashes *= np.uint64(BASE)
+    return hashes
 
 
 def _hashed(grams: list[str], values: np.ndarray) -> tuple[SortedHashes, np.ndarray]:
