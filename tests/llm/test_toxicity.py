@@ -68,6 +68,13 @@ def test_unlabelled_insults_are_found_with_their_evidence(spark):
         assert any(stem.startswith(("zor", "ble")) for stem in row.stems)
 
 
+def test_a_handful_of_examples_is_enough_for_a_clear_case(spark):
+    texts = [prose(seed, 15) + " you zorg" * (seed % 2) for seed in range(12)]
+    taught = labels(spark, [(seed, seed % 2) for seed in range(8)])
+    rows = in_order(score_toxicity(documents(spark, texts), taught))
+    assert [round(row.score) for row in rows] == [0, 1] * 6
+
+
 def test_repeated_rows_odd_labels_and_clashing_columns(spark):
     docs = with_ids(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a")])
     docs = with_clashes(docs, ["score", "toxic", "label", "counts", "word"])

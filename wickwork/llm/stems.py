@@ -16,8 +16,9 @@ from wickwork.llm.frames import by_block, settle
 
 STEM_LETTERS = range(3, 8)
 
-# A stem must be this many times as common in marked texts, at a significance of 0.001.
+# A stem must be this many times as common in marked texts.
 _LEAST_LIFT = 5
+# A significance of 0.001. Where examples are too few for that, half the best stem's will do.
 _LEAST_G_STATISTIC = 10.83
 _CANDIDATES_PER_STEM = 20
 _VOTES_PER_TEXT = 3
@@ -52,8 +53,8 @@ def marking_stems(examples: DataFrame, max_stems: int) -> list[str]:
     candidates = (
         _with_stems(by_word)
         .groupBy("stem")
-        .agg(F.when(lifted, strength).alias("strength"))
-        .where(F.col("strength") >= _LEAST_G_STATISTIC)
+        .agg(F.when(lifted & (marked >= _LEAST_VOTES), strength).alias("strength"))
+        .dropna()
         .orderBy(F.desc("strength"), "stem")
         .limit(_CANDIDATES_PER_STEM * max_stems)
     )
@@ -69,7 +70,9 @@ def marking_stems(examples: DataFrame, max_stems: int) -> list[str]:
         .agg(F.count_distinct("doc_id").alias("votes"))
         .where(F.col("votes") >= _LEAST_VOTES)
     )
-    return [row["best"]["stem"] for row in elected.orderBy(F.desc("best")).take(max_stems)]
+    ranked = [row["best"] for row in elected.orderBy(F.desc("best")).take(max_stems)]
+    least = min([_LEAST_G_STATISTIC, *(best["strength"] / 2 for best in ranked[:1])])
+    return [stem for strength, stem in ranked if strength >= least]
 
 
 def stem_counts(text: Column, stems: Sequence[str]) -> Column:
