@@ -82,6 +82,7 @@ def test_compaction_leaves_untouched_partitions_alone_and_reads_them_unshuffled(
     assert tuples_of(table.read(), "key", "value") == [("a", 1), ("b", 2)]
     read = {Path(file).parts[-3:-1] for file in table.read().inputFiles()}
     assert read == {("batch=0", "key=a"), ("batch=1", "key=b"), ("batch=1", "key=c")}
+    assert [Path(file).parent.name for file in table.read(key=["a"]).inputFiles()] == ["key=a"]
     table.read().explain()
     assert "Exchange" not in capsys.readouterr().out
 

@@ -9,7 +9,8 @@ Each table notes its columns and keys beside its batches, so `read_output` needs
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from bisect import bisect
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ from wickwork.sinks import folders
 
 BATCH = "batch"
 DELETED = "is_deleted"
+# What a table starts from goes in ahead of the stream's first batch, which is number 0.
+SEED_BATCH = -1
 
 _DESCRIPTION = "_table.json"
+_NEWEST_SNAPSHOTS = "_newest.json"
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class BatchLog:
 
     def partitions(self, batch_id: int) -> list[str]:
         """The innermost folders of a batch, like "/date=2024-03-01"; just "" without a layout."""
-        batch, found = f"{self.path}/{BATCH}={batch_id}", [""]
+        batch, found = f"{self.path}/{BATCH}={batch_id}", [""] if self.has(batch_id) else []
         for column in self.partition_by:
             found = [
                 f"{parent}/{column}={value}"
@@ -130,16 +134,16 @@ class KeyedTable:
         )
         self.upsert(changes, batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self.log.batch_ids())
+    def read(self, **only: Iterable) -> DataFrame:
+        """The current rows; of just the folders with the given values of partition columns."""
+        return self._current(self.log.batch_ids(), only)
 
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows that a stream's batches from 0 up to `batch_id`, excluded, have left.
+    def read_before(self, batch_id: int, **only: Iterable) -> DataFrame:
+        """The rows that a stream's batches up to `batch_id`, excluded, have left.
 
         Unlike `read`, this does not list the table's folder, which grows with the stream's age.
         """
-        return self._current(range(batch_id))
+        return self._current(range(SEED_BATCH, batch_id), only)
 
     def compact(self) -> list[str]:
         """Store the current rows of the partitions that changed since their last snapshot.
@@ -149,10 +153,13 @@ class KeyedTable:
         batch_ids = self.log.batch_ids()
         if not batch_ids:
             return []
-        _, changed = self._split(batch_ids)
+        _, changed = self._split(batch_ids, {})
         self._snapshots.append(clustered(changed, self.log.partition_by), batch_ids[-1])
         stored = self._snapshot_parts()
         newest = {partition: snapshot for snapshot, partition in stored}
+        folder = f"{self._snapshots.path}/{BATCH}={batch_ids[-1]}"
+        if not folders.exists(self.log.spark, f"{folder}/{_NEWEST_SNAPSHOTS}"):
+            folders.write_note(self.log.spark, folder, _NEWEST_SNAPSHOTS, json.dumps(newest))
         return [f"{self.log.path}/{BATCH}={batch_id}" for batch_id in batch_ids[:-1]] + [
             f"{self._snapshots.path}/{BATCH}={snapshot}{partition}"
             for snapshot, partition in stored
@@ -168,11 +175,20 @@ class KeyedTable:
         snapshots = self._snapshots
         return [(one, part) for one in snapshots.batch_ids() for part in snapshots.partitions(one)]
 
-    def _current(self, batch_ids: Sequence[int]) -> DataFrame:
-        settled, changed = self._split(batch_ids)
+    def _newest_snapshots(self, last: int) -> dict[str, int]:
+        """Which snapshot holds each partition. The last one notes that, unless it was cut short."""
+        folder = f"{self._snapshots.path}/{BATCH}={last}"
+        if noted := folders.read_note(self.log.spark, folder, _NEWEST_SNAPSHOTS):
+            return json.loads(noted)
+        return {partition: snapshot for snapshot, partition in self._snapshot_parts()}
+
+    def _current(self, batch_ids: Sequence[int], only: Mapping[str, Iterable]) -> DataFrame:
+        settled, changed = self._split(batch_ids, only)
         return self._live(settled.union(changed)).drop(DELETED)
 
-    def _split(self, batch_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    def _split(
+        self, batch_ids: Sequence[int], only: Mapping[str, Iterable]
+    ) -> tuple[DataFrame, DataFrame]:
         """The newest rows of the partitions that a snapshot holds as they are, and of the others.
 
         Only the latter take a shuffle. Their new deletions stay, so that even a partition that has
@@ -180,14 +196,19 @@ class KeyedTable:
         """
         snapshots, columns = self._snapshots, self.log.schema.names
         last = snapshots.batch_ids()[-1:]
-        newer = [batch_id for batch_id in batch_ids if [batch_id] > last]
-        touched = {partition for batch_id in newer for partition in self.log.partitions(batch_id)}
-        newest = {partition: snapshot for snapshot, partition in self._snapshot_parts()}
+        newest = self._newest_snapshots(*last) if last else {}
+        choices = [{f"{column}={value}" for value in values} for column, values in only.items()]
+
+        def wanted(partitions: Iterable[str]) -> list[str]:
+            return sorted(p for p in partitions if all(c & {*p.split("/")} for c in choices))
 
         def stored(partitions: Iterable[str]) -> DataFrame:
-            return self._live(snapshots.parts((newest[part], part) for part in sorted(partitions)))
+            return self._live(snapshots.parts((newest[part], part) for part in wanted(partitions)))
 
-        versions = stored(newest.keys() & touched).union(self.log.versions(newer))
+        since = batch_ids[bisect(batch_ids, *last) :] if last else batch_ids
+        newer = [(batch, part) for batch in since for part in wanted(self.log.partitions(batch))]
+        touched = {partition for _, partition in newer}
+        versions = stored(newest.keys() & touched).union(self.log.parts(newer))
         values = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
         changed = versions.groupBy(*self.keys).agg(*values)
         return stored(newest.keys() - touched).select(*columns), changed.select(*columns)

@@ -44,7 +44,7 @@ def file_positions(spark: SparkSession, log: str, offset: dict, topic: Column) -
     files = [unquote(file["path"]) for file in map(json.loads, lines) if file["batchId"] == number]
     records = spark.read.schema(RECORD_SCHEMA).parquet(*files)
     position = (F.max("msg_offset") + 1).alias("committed_offset")
-    return records.groupBy(topic.alias("topic"), "partition_id").agg(position)
+    return records.groupBy(topic.alias("topic"), "partition_id").agg(position).dropna()
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ class FileSource:
         files = records.select("_metadata.file_path").distinct()
         saved = BatchLog(spark, path, StructType.fromDDL("file_path string"))
         saved.append(files, 0)
-        return [row.file_path for row in saved.read().collect()]
+        return [row.file_path for row in saved.read().dropna().collect()]
 
 
 @dataclass(frozen=True)

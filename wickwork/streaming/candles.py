@@ -65,11 +65,10 @@ def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS
     table = runner.keyed_table("candles", minutes, [*CANDLE_KEY, *layout], layout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read_before(batch_id)
         with cached(batch):
-            date, hour_no = F.col("trade_date"), epoch_count("window_start", HOUR)
-            dates, hours = distinct_values(batch, date, hour_no)
-            stored = stored.where(date.isin(dates))
+            hour_no = epoch_count("window_start", HOUR)
+            dates, hours = distinct_values(batch, F.col("trade_date"), hour_no)
+            stored = table.read_before(batch_id, interval_name=["1m", "1h"], trade_date=dates)
             changed = _with_longer(batch, stored.where(hour_no.isin(hours)), "1m", short)
             table.upsert(clustered(_with_longer(changed, stored, "1h", long), layout), batch_id)
 

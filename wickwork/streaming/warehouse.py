@@ -20,7 +20,7 @@ from wickwork.operators.feeds import MESSAGE_ORDER, TRADE_ORDER
 from wickwork.operators.history import current_candles
 from wickwork.operators.quality import rejection_reason
 from wickwork.sinks import folders
-from wickwork.sinks.tables import DELETED, KeyedTable, clustered, no_rows
+from wickwork.sinks.tables import DELETED, SEED_BATCH, KeyedTable, clustered, no_rows
 from wickwork.sinks.versions import VersionTable
 from wickwork.sources.tables import RECORD_COLUMNS, union_all
 from wickwork.streaming.ingest import publish_frames
@@ -30,8 +30,6 @@ WAREHOUSE_COLUMNS = ("symbol", "window_start", "trade_date", *feeds.OHLCV, "trad
 
 _LAYOUT = ("trade_date",)
 _KEYS = (*CANDLE_KEY, *_LAYOUT)
-# Stored history goes in ahead of the stream's first batch, which is number 0.
-_HISTORY_BATCH = -1
 _HISTORY_LOAD = 0
 
 
@@ -61,16 +59,15 @@ def warehouse(
     earlier = shape
     if history is not None:
         earlier = shape.unionByName(_dated(current_candles(history), "history"), True)
-        table.upsert(clustered(earlier, _LAYOUT), _HISTORY_BATCH)
+        table.upsert(clustered(earlier, _LAYOUT), SEED_BATCH)
     if days:
-        _update_report(days, table, _HISTORY_BATCH)
+        _update_report(days, table, SEED_BATCH)
     insert = database and _open_load(runner, database, earlier)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch), cached(_batch_candles(batch)) as fresh:
             quarantine.append(clustered(batch.dropna(subset=["reason"]), ()), batch_id)
-            completed = _completed(fresh, table.read_before(batch_id))
-            table.upsert(clustered(completed, _LAYOUT), batch_id)
+            table.upsert(clustered(_completed(fresh, table, batch_id), _LAYOUT), batch_id)
         if insert:
             insert(table.log.versions([batch_id]), batch_id)
         if days:
@@ -126,11 +123,12 @@ def _batch_candles(checked: DataFrame) -> DataFrame:
     return _dated(minute_candles(feeds.usable_trades(checked), *ends), "stream")
 
 
-def _completed(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+def _completed(fresh: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
     """A batch's candles merged with what earlier batches have streamed of the same minutes."""
-    date, hour = F.col("trade_date"), epoch_count("window_start", HOUR)
-    dates, hours = distinct_values(fresh, date, hour)
-    nearby = stored.where(date.isin(dates) & hour.isin(hours) & (F.col("origin") == "stream"))
+    hour = epoch_count("window_start", HOUR)
+    dates, hours = distinct_values(fresh, F.col("trade_date"), hour)
+    stored = table.read_before(batch_id, trade_date=dates)
+    nearby = stored.where(hour.isin(hours) & (F.col("origin") == "stream"))
     merged = (
         union_all([fresh.withColumn("is_fresh", F.lit(True)), nearby])
         .groupBy(*CANDLE_KEY)
@@ -159,10 +157,10 @@ def _open_load(
         return candles.select(*CANDLE_COLUMNS, F.lit(load_no).alias("load_no"))
 
     if (noted := folders.read_note(spark, progress, "load_no")) is None:
-        database.append(as_load(history.limit(0), _HISTORY_LOAD), _HISTORY_BATCH)
+        database.append(as_load(history.limit(0), _HISTORY_LOAD), SEED_BATCH)
         (loads,) = distinct_values(database.read(spark), F.col("load_no"))
         if _HISTORY_LOAD not in loads or len(loads) == 1:
-            database.append(as_load(history, _HISTORY_LOAD), _HISTORY_BATCH)
+            database.append(as_load(history, _HISTORY_LOAD), SEED_BATCH)
         noted = str(max(loads, default=_HISTORY_LOAD) + 1)
         folders.write_note(spark, progress, "load_no", noted)
     return lambda candles, batch_id: database.append(as_load(candles, int(noted)), batch_id)
@@ -174,13 +172,19 @@ def _report_table(runner: JobRunner, candles: DataFrame) -> KeyedTable:
 
 
 def _update_report(report: KeyedTable, candles: KeyedTable, batch_id: int) -> None:
-    """Sum up anew the days that changed since the last report, and correct all that follow."""
-    last = max(report.log.batch_ids(), default=_HISTORY_BATCH - 1)
-    if last >= batch_id:
+    """Sum up anew the days that a batch changed, and correct all that follow.
+
+    A report that has missed the batch before is made from all candles.
+    """
+    if report.log.has(batch_id):
         return
-    changed = candles.log.versions([number for number in candles.log.batch_ids() if number > last])
+    if report.log.has(batch_id - 1):
+        changed, reported = candles.log.versions([batch_id]), report.read_before(batch_id)
+    else:
+        changed, reported = candles.read_before(batch_id + 1), report.read()
     (dates,) = distinct_values(changed, F.col("trade_date"))
-    symbols, is_touched = changed.select("symbol").distinct(), F.col("trade_date").isin(dates)
-    fresh = day_summaries(candles.read().where(is_touched)).join(symbols, "symbol", "left_semi")
-    old = report.read().join(symbols, "symbol", "left_semi")
-    report.replace(old, chain_days(fresh.union(old.where(~is_touched)[fresh.columns])), batch_id)
+    symbols = changed.select("symbol").distinct()
+    days = day_summaries(candles.read_before(batch_id + 1, trade_date=dates))
+    fresh, old = (rows.join(symbols, "symbol", "left_semi") for rows in (days, reported))
+    untouched = old.where(~F.col("trade_date").isin(dates)).select(fresh.columns)
+    report.replace(old, chain_days(fresh.union(untouched)), batch_id)
