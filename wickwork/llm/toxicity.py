@@ -8,6 +8,7 @@ examples, and one pooled term for the rest of the text.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -67,7 +68,8 @@ def score_toxicity(
 
     left_out = examples.select(_ballot(shared, F.col("label"))["vote"], "label").toArrow()
     score = _calibration(*(column.to_numpy() for column in left_out.columns))
-    readable = F.lit([stem.strip() + "*" * (stem[-1] != " ") for stem in stems]).cast("array<string>")
+    spellings = [stem.strip() if stem.endswith(" ") else f"{stem.strip()}*" for stem in stems]
+    readable = F.lit(spellings).cast("array<string>")
     found = F.array_compact(F.transform("counts.terms", lambda term: F.get(readable, term)))
     return counted.withColumn("ballot", _ballot(shared, F.lit(None).cast("int"))).select(
         "doc_id", score.alias("score"), "ballot.*", found.alias("stems")
@@ -110,8 +112,7 @@ class _Jury:
         self._weights, self._seats = weights, seats
         holders = defaultdict(lambda: ([], []))
         for example in examples:
-            vector = tf_idf(**example["counts"], weights=weights)
-            holders[tuple(vector.items())][example["label"]].append(example["doc_id"])
+            holders[self.vector(example["counts"])][example["label"]].append(example["doc_id"])
         vectors = sorted(holders, key=lambda pairs: list(zip(*pairs)))
         self._index = BlockMaxIndex(list(map(dict, vectors)))
         self._benches = [
@@ -119,18 +120,22 @@ class _Jury:
             for ids in map(holders.get, vectors)
         ]
 
-    def ballot(self, terms: Sequence[int], counts: Sequence[int], own_label: int | None) -> tuple:
-        """The vote on a text and its voters. An example, known by `own_label`, has no say on itself."""
-        nearest = self._index.nearest(tf_idf(terms, counts, self._weights), self._seats + 1)
+    def vector(self, counted: dict) -> tuple[tuple[int, float], ...]:
+        """The terms and weights of a text, from its `terms` and their `counts`."""
+        return tuple(tf_idf(**counted, weights=self._weights).items())
+
+    def ballot(self, vector: tuple, own_label: int | None) -> tuple:
+        """The vote on a text, and its voters. An example gives `own_label`, and is left out."""
+        nearest = self._index.nearest(dict(vector), self._seats + 1)
         free, votes, voters = self._seats, [0.0, 0.0], []
         for rank, (row, cosine) in enumerate(nearest):
             sizes, ids = self._benches[row]
             sizes = [size - (rank == 0 and label == own_label) for label, size in enumerate(sizes)]
             seats = min(free, sum(sizes))
-            free -= seats
+            free, weight = free - seats, seats / (1 - cosine + _DISTANCE_OFFSET)
             for label in (0, 1):
                 if seats and sizes[label]:
-                    votes[label] += seats * sizes[label] / sum(sizes) / (1 - cosine + _DISTANCE_OFFSET)
+                    votes[label] += weight * sizes[label] / sum(sizes)
                     voters.append((ids[label], label, cosine))
         return votes[1] / sum(votes) if voters else 0.0, voters
 
@@ -145,8 +150,9 @@ def _term_weights(counted: DataFrame, stems: int) -> list[float]:
 
 def _ballot(jury: Broadcast, own_label: Column) -> Column:
     def ballots(counted: pa.Array, labels: pa.Array) -> pa.Array:
-        cases = zip(counted.to_pylist(), labels.to_pylist())
-        return pa.array([jury.value.ballot(**row, own_label=own) for row, own in cases], _BALLOT)
+        # Most texts have no stems, and so the same vector.
+        ballot, vectors = cache(jury.value.ballot), map(jury.value.vector, counted.to_pylist())
+        return pa.array(list(map(ballot, vectors, labels.to_pylist())), _BALLOT)
 
     return F.arrow_udf(ballots, from_arrow_type(_BALLOT))("counts", own_label)
 
