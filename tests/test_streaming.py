@@ -101,12 +101,13 @@ def test_an_unfinished_candle_survives_a_crash_and_takes_late_trades(pipeline):
     assert tuples_of(written, "batch", "window_start") == changed_only
 
 
-def test_many_state_stores_do_not_make_many_files(pipeline):
+@pytest.mark.parametrize("job", ["preprocess", "warehouse"])
+def test_many_state_stores_do_not_make_many_files(pipeline, job):
     pipeline.configure(conf={"spark.sql.shuffle.partitions": "17"})
     pipeline.publish("trade", *(trade(minute * MINUTE, 1) for minute in range(50)))
-    assert pipeline.run("preprocess", "trades_count") == [(1,)] * 50
+    assert pipeline.run(job, "trades_count") == [(1,)] * 50
     pipeline.publish("trade", *(trade(minute * MINUTE, 1) for minute in range(50)))
-    assert pipeline.run("preprocess", "trades_count") == [(2,)] * 50
+    assert pipeline.run(job, "trades_count") == [(2,)] * 50
     assert len(pipeline.job.result().inputFiles()) == 2
 
 
@@ -270,12 +271,14 @@ def test_a_late_trade_corrects_its_day_of_the_report_and_the_later_ones(pipeline
     def report() -> list[tuple]:
         return pipeline.run("warehouse", "close", "realized_vol", "ema_26", report=True)
 
+    pipeline.configure(compact_every=1)
     pipeline.publish("trade", trade(0, 54), trade(DAY, 108))
     assert report() == [(54, None, pytest.approx(54)), (108, None, pytest.approx(58))]
     pipeline.publish("trade", trade(-1, 27, sent=DAY))
     corrected = [(27, None, 27), (54, log(2), 29), (108, None, 29 + 79 * 2 / 27)]
     assert report() == list(map(pytest.approx, corrected))
     pipeline.forget_last_commits()
+    pipeline.publish("trade", trade(-2, 99, sent=DAY))
     assert report() == list(map(pytest.approx, corrected))
 
 

@@ -29,7 +29,7 @@ def add_commands(commands: Commands) -> None:
     add("--threshold", type=float, default=WHALE_NOTIONAL, help="whales: the least alerted value")
     add("--history", help="warehouse, whales: the folder with candle_history.parquet")
     add("--jdbc", nargs=2, metavar=("URL", "TABLE"), help="warehouse: also insert candles here")
-    add("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="such as driver=")
+    add("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="for --jdbc")
     add("--versions", metavar="FOLDER", help="warehouse: files in the place of --jdbc")
     add("--report", action="store_true", help="warehouse: also keep the daily report")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 class JdbcTable:
     """Takes row versions, see `wickwork.sinks.versions`.
 
-    `options` go to Spark's JDBC source: `driver`, `user`, `numPartitions` and so on.
+    `options` go to Spark's JDBC source as they are; `numPartitions` limits connections.
     """
 
     url: str
