@@ -28,6 +28,7 @@ from wickwork.llm.jaccard_tiles import LINK_SCHEMA, prefix_length, tile_links
 from wickwork.llm.words import RollingHash, mix, ragged, run_starts, split_words
 from wickwork.operators.components import component_roots
 from wickwork.operators.skew import join_in_lanes, look_up
+from wickwork.sinks.folders import discard
 
 TILE_SETS = 128
 _TILE_SHINGLES = 500_000
@@ -81,7 +82,7 @@ def jaccard_join(
             F.first("shingles").alias("shingles"),
         )
     )
-    records = settle(_rarest_first(distinct, least))
+    records = _rarest_first(distinct, least)
     followers = settle(_followers(records, least))
     links, roots = _connect(records, followers, least, tile_sets, all_links)
 
@@ -98,7 +99,9 @@ def jaccard_join(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
     equal = copies.where("doc_id != other_id").select("doc_id", "other_id", F.lit(1.0))
-    return SimilarityJoin(groups, links.drop("root").union(equal).distinct())
+    found = SimilarityJoin(settle(groups), settle(links.drop("root").union(equal).distinct()))
+    discard(sets, distinct, records, followers)
+    return found
 
 
 def _screened_sets(texts: DataFrame, size: int, least: Fraction) -> DataFrame:
@@ -133,7 +136,7 @@ def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
     counts = settle(held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"))
     ranked = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
     overlap = _ceil_div(F.col("n_shingles") * least.numerator, least.denominator)
-    return (
+    records = settle(
         look_up(held, counts, "shingle", weight="holders", identity="doc_id")
         .where(F.col("holders").isNotNull())
         .groupBy("doc_id", "n_shingles")
@@ -142,6 +145,8 @@ def _rarest_first(sets: DataFrame, least: Fraction) -> DataFrame:
         .withColumn("prefix", (F.col("n_shared") - overlap + 1).cast("int"))
         .where("prefix > 0")
     )
+    discard(counts)
+    return records
 
 
 def _followers(records: DataFrame, least: Fraction) -> DataFrame:
