@@ -71,7 +71,9 @@ def score_toxicity(
     spellings = [stem.strip() if stem.endswith(" ") else f"{stem.strip()}*" for stem in stems]
     readable = F.lit(spellings).cast("array<string>")
     found = F.array_compact(F.transform("counts.terms", lambda term: F.get(readable, term)))
-    return counted.withColumn("ballot", _ballot(shared, F.lit(None).cast("int"))).select(
+    # The vectors are so small that a scan alone would give each task far too many to search for.
+    queries = counted.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return queries.withColumn("ballot", _ballot(shared, F.lit(None).cast("int"))).select(
         "doc_id", score.alias("score"), "ballot.*", found.alias("stems")
     )
 
