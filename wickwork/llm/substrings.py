@@ -25,8 +25,8 @@ _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _TEXT_BYTES_PER_BLOCK = 4 * 2**20
 _MAX_FAN_OUT = 5_000
 _KNOWN_REPEAT = 0
-_PARCEL_SCHEMA = "bucket long, hashes binary, places binary"
-_PARCELS = pa.schema({"bucket": pa.int64(), "hashes": pa.binary(), "places": pa.binary()})
+_PARCEL_SCHEMA = "bucket int, hashes binary, places binary"
+_PARCELS = pa.schema({"bucket": pa.int32(), "hashes": pa.binary(), "places": pa.binary()})
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -56,7 +56,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(size // _TEXT_BYTES_PER_BUCKET, partitions)
+    buckets = partitions * (size // (_TEXT_BYTES_PER_BUCKET * partitions) + 1)
     steps = max(ceil(log(buckets, _MAX_FAN_OUT)), 1)
     fan_out = ceil(buckets ** (1 / steps))
 
@@ -64,7 +64,9 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     for step in range(1, steps):
         gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         parcels = gathered.mapInArrow(partial(_divided, step=step, parts=fan_out), _PARCEL_SCHEMA)
-    repeats = parcels.groupBy("bucket").applyInArrow(
+    # Buckets are equally large, so dealing them out in turn loads the tasks evenly.
+    by_bucket = parcels.repartitionById(partitions, "bucket").groupBy("bucket")
+    repeats = by_bucket.applyInArrow(
         lambda bucket: _later_windows(bucket, window), "doc_id long, start long, stop long"
     )
     in_order = Window.partitionBy("doc_id").orderBy("start")
