@@ -1,13 +1,16 @@
 """Substring removal against a dictionary of all windows."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, in_order, prose, with_clashes, with_ids
 from wickwork.llm import substrings
-from wickwork.llm.substrings import _parcels, remove_repeats
+from wickwork.llm.substrings import _later_windows, _parcels, _sent, remove_repeats
+from wickwork.session import scoped_conf
 
 
 def plain_removal(rows: list[tuple], window: int) -> list[tuple[list[str], set[int]]]:
@@ -61,3 +64,16 @@ def test_a_common_passage_does_not_crowd_its_bucket():
     (parcels,) = _parcels(iter([batch]), window=20, buckets=16)
     sizes = [len(hashes) // 8 for hashes in parcels["hashes"].to_pylist()]
     assert sum(sizes) == 4000 and max(sizes) < 2 * 4000 / 16
+
+
+def test_no_window_is_lost_when_a_task_is_run_again_on_rows_in_another_order(spark):
+    rows = [(doc_id, prose(4, 20)) for doc_id in range(60)]
+    with scoped_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        runs = [
+            _sent(with_ids(spark, arrival).coalesce(1), window=20, buckets=4).toArrow()
+            for arrival in (rows, random.Random(1).sample(rows, len(rows)))
+        ]
+    for read_from in product(runs, repeat=4):
+        buckets = (run.filter(pc.field("bucket") == at) for at, run in enumerate(read_from))
+        cuts = pa.concat_tables(_later_windows(bucket, 20) for bucket in buckets if len(bucket))
+        assert set(cuts["doc_id"].to_pylist()) == set(range(1, 60))

@@ -60,7 +60,7 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     steps = max(ceil(log(buckets, _MAX_FAN_OUT)), 1)
     fan_out = ceil(buckets ** (1 / steps))
 
-    parcels = texts.mapInArrow(partial(_parcels, window=window, buckets=fan_out), _PARCEL_SCHEMA)
+    parcels = _sent(texts, window, fan_out)
     for step in range(1, steps):
         gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
         parcels = gathered.mapInArrow(partial(_divided, step=step, parts=fan_out), _PARCEL_SCHEMA)
@@ -80,6 +80,16 @@ def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
     )
 
 
+def _sent(texts: DataFrame, window: int, buckets: int) -> DataFrame:
+    """The parcels of all texts, which do not depend on the order of a partition's rows.
+
+    A window's bucket depends on its block. If a lost task formed other blocks when run again, a
+    window could slip between the buckets that read the first run and those that read the second.
+    """
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    return ordered.mapInArrow(partial(_parcels, window=window, buckets=buckets), _PARCEL_SCHEMA)
+
+
 def _parcels(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
