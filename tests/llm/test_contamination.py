@@ -1,13 +1,18 @@
 """Benchmark matching against the plain table of edit distances."""
 
 import random
+import tracemalloc
+from types import SimpleNamespace
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, with_clashes, with_ids
-from wickwork.llm.contamination import best_match, find_leaks
+from wickwork.llm import contamination
+from wickwork.llm.contamination import _Pieces, _search, best_match, find_leaks
 
 
 def plain_match(pattern: list, text: list) -> tuple[int, int]:
@@ -71,3 +76,38 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert rows[0].item_id == "mine"
     assert [row.leaks for row in find_leaks(docs, items.limit(0)).collect()] == [[]] * 4
     assert find_leaks(docs.limit(0), items).collect() == []
+
+
+def search(texts: list[str], items: list[str], error_percent: int = 20, min_words: int = 4) -> list:
+    table = pa.table({"item_id": range(len(items)), "text": items})
+    pieces = SimpleNamespace(value=_Pieces(table, error_percent, min_words))
+    return _search(pa.array(texts), pieces)[0]
+
+
+@settings(deadline=None, max_examples=500)
+@given(
+    st.lists(st.text("abc", max_size=30), min_size=1, max_size=3),
+    st.lists(st.text("abcd", min_size=1, max_size=14), min_size=1, max_size=4),
+    st.integers(0, 70),
+)
+def test_no_filter_loses_a_match_at_any_budget(texts, items, error_percent):
+    found = search([*map(" ".join, texts)], [*map(" ".join, items)], error_percent, min_words=1)
+    for text, leaks in zip(texts, found, strict=True):
+        matches = [(at, *plain_match(item, text)) for at, item in enumerate(items)]
+        budgets = [len(item) * error_percent // 100 for item in items]
+        assert leaks == [match for match, budget in zip(matches, budgets) if match[1] <= budget]
+
+
+def test_a_phrase_that_all_items_share_costs_neither_memory_nor_verifications(monkeypatch):
+    opening = "Which of the following is true of"
+    items = [f"{opening} {prose(seed, 30)}" for seed in range(500)]
+    quiz = f"{opening} it? " * 1000 + edited(items[7], 0, 3)
+    verify = Mock(side_effect=lambda pattern, text: (len(pattern), 0))
+    with monkeypatch.context() as patched:
+        patched.setattr(contamination, "best_match", verify)
+        tracemalloc.start()
+        search([quiz], items)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+    assert verify.call_count == 1 and peak < 8 * 2**20
+    assert [leak[0] for leak in search([quiz], items)[0]] == [7]

@@ -2,8 +2,9 @@
 
 An item that may differ by k edits is split into k + 1 pieces. The edits cannot touch them all, so
 every occurrence holds one piece unchanged. The surroundings of such exact hits are then verified
-with Myers' bit-parallel edit distance (1999). No occurrence within the budget is missed, and the
-corpus is not shuffled.
+with Myers' bit-parallel edit distance (1999). Items often share a piece, such as the opening of a
+question, so a count of word pairs first rules out those that a text cannot hold. No occurrence
+within the budget is missed, and the corpus is not shuffled.
 """
 
 from collections import defaultdict
@@ -22,10 +23,12 @@ from wickwork.llm.words import (
     RollingHash,
     SortedHashes,
     Words,
+    mix,
     ragged,
     run_starts,
     split_words,
 )
+from wickwork.sinks.folders import discard
 
 _LEAKS = "array<struct<item_id:long,distance:int,stop_word:long>>"
 _NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -57,14 +60,18 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     shards = size // shard_bytes + 1
-    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    found, earlier = docs.withColumn("leaks", F.array().cast(_LEAKS)), []
     for shard in range(shards):
+        if shard:
+            found = settle(found)
+            discard(*earlier)
+            earlier = [found]
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         pieces = _Pieces(part.toArrow(), error_percent, min_words)
         search = partial(_search, pieces=share(docs, pieces))
         new = by_block(search, f"leaks {_LEAKS}", F.col("text"))["leaks"]
         merged = F.struct(F.sort_array(F.concat("leaks", new)).alias("leaks"))
-        found = with_fields(settle(found) if shard else found, merged)
+        found = with_fields(found, merged)
     return found
 
 
@@ -96,6 +103,7 @@ class _Pieces:
         self.ids = items["item_id"].to_pylist()
         self.words, self.bounds, self.sizes = words.hashes(), words.bounds, words.counts()
         self.budgets = self.sizes * error_percent // 100
+        self._pairs = _word_pairs(self.words)
 
         item, piece = ragged(np.where(self.sizes >= min_words, self.budgets + 1, 0))
         size, pieces = self.sizes[item], self.budgets[item] + 1
@@ -119,27 +127,46 @@ class _Pieces:
         order = np.argsort(places)
         return places[order], pieces[order]
 
-    def surroundings(self, places: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
-        """Items with the stretches of words in which these hits allow them, overlaps merged."""
-        hit, holder = ragged(self._holders[pieces + 1] - self._holders[pieces])
-        holder += self._holders[pieces[hit]]
-        item = self._item[holder]
-        starts = places[hit] - self._start[holder] - self.budgets[item]
-        order = np.lexsort((starts, item))
-        item, starts = item[order], starts[order]
-        stops = starts + self.sizes[item] + 2 * self.budgets[item]
-        opens = run_starts(item) | (starts > np.roll(stops, 1))
-        return zip(item[opens].tolist(), starts[opens].clip(0), stops[np.roll(opens, -1)])
-
-    def leaks(self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> list[tuple]:
+    def leaks(self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
         """The items that one text contains, from its word hashes and its hits."""
-        best = {}
-        for item, start, stop in self.surroundings(places, pieces):
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]]
-            distance, end = best_match(pattern.tolist(), words[start:stop].tolist())
-            if distance <= self.budgets[item] and (item not in best or distance < best[item][0]):
-                best[item] = (distance, start + end)
-        return [(self.ids[item], *match) for item, match in best.items()]
+        for item, starts in self._likely_starts(words, places, pieces):
+            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
+            budget = self.budgets[item]
+            starts, stops = (starts - budget).clip(0), starts + len(pattern) + budget
+            opens = np.append(True, starts[1:] > stops[:-1])
+            best = (len(pattern), 0)
+            for start, stop in zip(starts[opens], stops[np.roll(opens, -1)]):
+                distance, end = best_match(pattern, words[start:stop].tolist())
+                best = min(best, (distance, start + end))
+            if best[0] <= budget:
+                yield self.ids[item], *best
+
+    def _likely_starts(
+        self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Where the hits let each item start, rising. One item at a time, which bounds memory."""
+        order = np.argsort(pieces)
+        kinds, firsts = np.unique(pieces[order], return_index=True)
+        places_of = np.split(places[order], firsts[1:])
+        kind, holder = ragged(self._holders[kinds + 1] - self._holders[kinds])
+        holder += self._holders[kinds[kind]]
+        items, held = self._item[holder], defaultdict(list)
+        for row in np.flatnonzero(np.isin(items, self._plausible(np.unique(items), words))):
+            held[items[row]].append((places_of[kind[row]], self._start[holder[row]]))
+        for item in sorted(held):
+            yield item, np.unique(np.concatenate([found - start for found, start in held[item]]))
+
+    def _plausible(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The items of whose word pairs a text has enough. An edit breaks at most two."""
+        owner, pair = ragged(self.sizes[items] - 1)
+        wanted = self._pairs[self.bounds[items][owner] + pair]
+        present, _ = SortedHashes(np.unique(_word_pairs(words))).find(wanted)
+        missing = self.sizes[items] - 1 - np.bincount(owner[present], minlength=len(items))
+        return items[missing <= 2 * self.budgets[items]]
+
+
+def _word_pairs(words: np.ndarray) -> np.ndarray:
+    return mix(words[:-1]) + words[1:]
 
 
 def _search(texts: pa.Array, pieces: Broadcast) -> tuple:
@@ -150,7 +177,7 @@ def _search(texts: pa.Array, pieces: Broadcast) -> tuple:
     leaks = [[] for _ in range(len(texts))]
     for text in np.flatnonzero(np.diff(hits_before)):
         own, (first, end) = slice(*hits_before[text : text + 2]), words.bounds[text : text + 2]
-        leaks[text] = pieces.value.leaks(hashes[first:end], places[own] - first, found[own])
+        leaks[text] += pieces.value.leaks(hashes[first:end], places[own] - first, found[own])
     return (leaks,)
 
 
