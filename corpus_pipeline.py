@@ -19,6 +19,7 @@ from wickwork.llm.quality import judge_quality
 from wickwork.llm.tables import DOCUMENT_COLUMNS, read_documents, read_table
 from wickwork.llm.tokens import token_pieces
 from wickwork.session import create_session
+from wickwork.sinks.folders import discard
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,10 +74,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Between stages, the rows are stored as Parquet."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to `documents`.
+
+    Between stages, the rows are stored as Parquet, until the next stage has stored its own.
+    """
+    docs, earlier = read_documents(spark, sf_dir), []
     for _, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir))
+        discard(*earlier)
+        earlier = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)
 
 

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, in_order, prose, with_clashes
 from wickwork.llm.tables import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, read_documents
+from wickwork.sinks.folders import exists
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
 
@@ -70,3 +71,15 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus, stage, kept):
         assert tuple(result.columns) == DOCUMENT_COLUMNS
     assert [row.doc_id for row in in_order(result)] == kept
     assert stage(spark, docs.limit(0), corpus).collect() == []
+
+
+def test_a_run_keeps_only_the_last_copy_of_the_corpus(spark, corpus, monkeypatch):
+    files = []
+
+    def note_input(spark, docs, sf_dir):
+        files.append(docs.inputFiles()[0])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("note_input", note_input)] * 4)
+    assert corpus_pipeline.run(spark, corpus).count() == len(TEXTS)
+    assert [exists(spark, file) for file in files] == [True, False, False, True]
