@@ -20,6 +20,32 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU {}General Public License as published by
 # the Free Software Foundation, either version {} of the License, or
 # (at your option) any later version."""
+# Abridged licence texts.
+APACHE = """"License" shall mean the terms and conditions for use, reproduction,
+and distribution as defined by Sections 1 through 9 of this document.
+Each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge,
+royalty-free, irrevocable copyright license to reproduce the Work."""
+GNU = """GNU {}GENERAL PUBLIC LICENSE
+Version {}
+
+Copyright (C) 2031 Example Foundation.
+Everyone is permitted to copy and distribute verbatim copies of this license document.
+"""
+GNU_TERMS = """You may distribute it under the ordinary GNU General Public License instead.
+IN NO EVENT UNLESS REQUIRED BY APPLICABLE LAW OR AGREED TO IN WRITING
+WILL ANY COPYRIGHT HOLDER BE LIABLE.
+"""
+GNU_APPENDIX = 'Files need the "copyright" line and a pointer to where the full notice is.\n'
+MPL = """MOZILLA PUBLIC LICENSE
+Version 1.1
+
+Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license.
+The contents of this file are subject to the Mozilla Public License Version 1.1.
+Portions are Copyright (C) ______. All Rights Reserved."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose.
+This notice may not be removed or altered from any source distribution."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
 
 CASES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
@@ -45,6 +71,27 @@ CASES = {
     BSD_GRANT.replace("All rights reserved.", "") + BINARY + SOURCE: ([], "unknown"),
     "© 2031 Example Ltd. All rights reserved.": (["All-Rights-Reserved"], "proprietary"),
     f"{MIT}\n\n{MIT} Images are licensed under CC BY-ND.": (["CC-BY-ND", "MIT"], "no_derivatives"),
+    BSD_GRANT.replace(" *\n", " * Copyright 2032 Sample Inc.\n *\n") + SOURCE + BINARY: (
+        ["BSD-2-Clause"],
+        "permissive",
+    ),
+    "License: BSD-3": (["BSD-3-Clause"], "permissive"),
+    APACHE: (["Apache-2.0"], "permissive"),
+    GNU.format("LESSER ", "3, 29 June 2007"): (["LGPL-3.0"], "weak_copyleft"),
+    GNU.format("LESSER ", "2.1, February 1999") + GNU_TERMS: (["LGPL-2.1"], "weak_copyleft"),
+    GNU.format("", "2, June 1991") + GNU_TERMS + GNU_APPENDIX + GPL.format("", 2): (
+        ["GPL-2.0"],
+        "copyleft",
+    ),
+    GNU.format("", "2, June 1991") + GNU_TERMS + "Images are licensed under CC BY-NC 4.0.": (
+        ["CC-BY-NC-4.0", "GPL-2.0"],
+        "non_commercial",
+    ),
+    GNU.format("", "3, 29 June 2007") + "No warranty. " * 5_000: (["GPL-3.0"], "copyleft"),
+    MPL: (["MPL-1.1"], "weak_copyleft"),
+    ZLIB: (["Zlib"], "permissive"),
+    f"{ISC}.": (["0BSD"], "permissive"),
+    f"{ISC}, provided that the above copyright notice appears.": (["ISC"], "permissive"),
     "This code is not licensed under the GPL.": ([], "none"),
     "We compared the MIT License with the Apache License.": ([], "none"),
     "She got her driving licence while at MIT.": ([], "none"),

@@ -5,6 +5,7 @@ against that sequence. Everything is a Spark SQL expression over one row, so the
 and no Python worker.
 """
 
+import re
 from functools import reduce
 from operator import or_
 
@@ -34,6 +35,9 @@ _SENTENCE_BREAK = (
 )
 _VERSION = r"(?: ?v| )(?:(?!or |and )[a-z]+ ){0,10}?v?(\d(?:\.\d)?)\b"
 _OR_LATER = r"or (?:at your option )?(?:any )?later|\d\+"
+# The longest known licence has about 130 legal sentences. A body never runs into another's text.
+_BODY = f"(?:<(?:{UNKNOWN}|dedication|under_[^>]+)>){{0,400}}?"
+_RULE_PART = re.compile(r"[a-z][\w.-]*|\.\.\.|[( ]")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -133,11 +137,15 @@ def _verdict(identifiers: Column) -> Column:
 
 
 def _as_struct(rule: LicenseRule) -> Column:
-    """A rule with a pattern over `<identifier>`s, which captures its last sentence's version."""
-    *leading, last = rule.sentences.split()
-    steps = (f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>" for step in leading)
+    """A rule with a pattern over `<identifier>`s. Its first group is any version granted."""
+
+    def translated(part: re.Match) -> str:
+        version = "(?::([^>]+))?" if part[0] == f"under_{rule.name}" else "(?::[^>]+)?"
+        sentence = f"(?:<{re.escape(part[0])}{version}>)"
+        return {"...": _BODY, "(": "(?:", " ": ""}.get(part[0], sentence)
+
     return F.struct(
         F.lit(rule.name).alias("name"),
         F.lit(FAMILIES.index(rule.family)).alias("family"),
-        F.lit(f"{''.join(steps)}<{last}(?::([^>]+))?>").alias("pattern"),
+        F.lit(_RULE_PART.sub(translated, rule.sentences) + "()").alias("pattern"),
     )
