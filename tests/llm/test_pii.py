@@ -31,6 +31,10 @@ HARMLESS = [
     "In 2019 the town had 12,400 people and 3 schools.",
     "The meeting on 2031-04-17 at 10:30:00 is in room 204.",
     f"See commit {'9f3a' * 10} for the fix.",
+    "Call ini.get('section1', 'name2') and then b64decode, as flake8 says.",
+    "Set mode = 'value1' and mask = 0xdeadbeef under C:/Windows/System32.",
+    "Copyright (C) 2031 Example Software Foundation",
+    "2. Grant of Copyright License. Subject to the Python 2.3 Method Resolution Order.",
 ]
 
 

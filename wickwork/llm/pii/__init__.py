@@ -32,7 +32,7 @@ ANCHOR = "|".join(
 )
 
 _CONTEXT_CHARS = 80
-_BUILT_IN_EXAMPLES = 2400
+_BUILT_IN_EXAMPLES = 3600
 _REST_OF_WORD = re.compile(r"\S*")
 _SCHEMA = "spans array<struct<kind:string,start:int,end:int>>, redacted_text string"
 

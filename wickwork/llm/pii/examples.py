@@ -10,10 +10,11 @@ from typing import NamedTuple
 
 from wickwork.llm.pii.patterns import Span
 
-# In a format, `x{n}` or `x{n,m}` is so many characters of alphabet x, and `@` is a made-up name.
+# In a recipe, `x{n}` or `x{n,m}` is so many characters of alphabet x, and `@` is a made-up name.
 ALPHABETS = {
     "d": string.digits,
     "h": "0123456789abcdef",
+    "l": string.ascii_lowercase,
     "u": string.ascii_uppercase,
     "k": string.ascii_uppercase + string.digits,
     "w": string.ascii_letters + string.digits,
@@ -28,11 +29,12 @@ PERSON_CUES = (
 SECRET_CUES = ("password", "passwd", "secret", "token", "key")
 
 _INTRODUCTIONS = "|".join(f"{cue} {{}}" for cue in PERSON_CUES)
+_WAYS_TO_ASSIGN = (' = "{}"', "='{}'", "={}", ": {}", '": "{}"')
 _ASSIGNMENTS = "|".join(
     f"{prefix}{cue}{assignment}"
     for cue in SECRET_CUES
     for prefix in ("", "api_", "access_")
-    for assignment in (' = "{}"', "='{}'", "={}", ": {}", '": "{}"')
+    for assignment in _WAYS_TO_ASSIGN
 )
 
 
@@ -105,10 +107,27 @@ _HARMLESS = (
         "{}|the {}|is {}|is. {}|by {}|by. {}|name. {}|Dear reader, {}|the key: a {}",
         "@|@|@ @|@ @ @",
     ),
+    _Recipe(
+        None,
+        "|".join(f"l{{2,9}}{assignment}" for assignment in _WAYS_TO_ASSIGN),
+        "l{2,9}d{1,2}|@d{1,4}|h{8}|h{16,32}|w{6,20}|l{3,12}|d{1,10}",
+    ),
+    _Recipe(
+        None,
+        "{}|{}|'{}'|\"{}\"|`{}`|l{2,6}({}, l{1,5})|l{2,6}.{}()|['{}', |/{}/|l{2,6}_{}|= {}",
+        "l{1,9}d{1,2}|l{3,12}d{1,4}|@d{1,3}|@@d{1,2}|l{1,4}d{1,2}l{2,7}|u{2,4}d{1,2}@|d{1,2}l{1,8}|"
+        "0xh{2,8}|0xh{8}|0bd{4,9}|h{6,16}|@@@|d{1,2}.d{8,17}",
+    ),
+    _Recipe(
+        None,
+        "{}|{}|Copyright (c) {}|the {}|d{1,2}. {}|- {}",
+        "19d{2} @ @ @|20d{2} @ @|20d{2}-20d{2} @ @|@ @ d{1}.d{1,2}|@ d{1}.d{1} @ @|@ @ d{1,2}|"
+        "@ of @ @. @|d{1,3} l{3,7} @|d{1,2} @ 20d{2}",
+    ),
 )
 
 _COMMON_WORDS = "the of and a to in is on at by de la der und".split()
-_PLACEHOLDER = re.compile(r"([dhukw])\{(\d+)(?:,(\d+))?\}|@")
+_PLACEHOLDER = re.compile(r"([dhlukw])\{(\d+)(?:,(\d+))?\}|@")
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -122,10 +141,10 @@ def _example(dice: random.Random) -> tuple[str, list[Span]]:
     text, spans = _filler(dice, noise), []
     for _ in range(2):
         kind, phrases, formats = dice.choice(_PERSONAL + 2 * _HARMLESS)
-        before, after = dice.choice(phrases.split("|")).split("{}")
+        before, after = _one_of(dice, phrases).split("{}")
         if noise and kind in ("secret", None):
             before = before.replace(" ", _separator(dice, noise))
-        value = _PLACEHOLDER.sub(lambda part: _draw(dice, part), dice.choice(formats.split("|")))
+        value = _one_of(dice, formats)
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
@@ -134,6 +153,10 @@ def _example(dice: random.Random) -> tuple[str, list[Span]]:
     return (text.upper() if shouted else text), spans
 
 
+def _one_of(dice: random.Random, choices: str) -> str:
+    return _PLACEHOLDER.sub(lambda part: _draw(dice, part), dice.choice(choices.split("|")))
+
+
 def _draw(dice: random.Random, placeholder: re.Match) -> str:
     alphabet, least, most = placeholder.groups()
     if not alphabet:
