@@ -21,6 +21,7 @@ REDACTIONS = {
     "Pay by 4111 1111 1111 1111 or 4111111111111112.": "Pay by [CARD] or [ACCOUNT].",
     "Try +1 (202) 555-0143 or call (202) 555-0199 now.": "Try [PHONE] or call [LOCAL_PHONE] now.",
     f'Set token = "{"9f3a" * 10}" first.': 'Set token = "[SECRET]" first.',
+    f"It runs as AKIA{'QZXW' * 4} by now.": "It runs as [SECRET] by now.",
     "We met Dr. Mira Olvenko at 12 Quillon Street.": "We met Dr. [PERSON] at [ADDRESS].",
     "Was born on 1984-03-12, SSN 000-12-3456.": "Was born on [BIRTH_DATE], SSN [NATIONAL_ID].",
 }
@@ -33,6 +34,7 @@ HARMLESS = [
     f"See commit {'9f3a' * 10} for the fix.",
     "Call ini.get('section1', 'name2') and then b64decode, as flake8 says.",
     "Set mode = 'value1' and mask = 0xdeadbeef under C:/Windows/System32.",
+    "Seit 2031 gilt die DATENSCHUTZGRUNDVERORDNUNG der Donaudampfschifffahrt.",
     "Copyright (C) 2031 Example Software Foundation",
     "2. Grant of Copyright License. Subject to the Python 2.3 Method Resolution Order.",
 ]

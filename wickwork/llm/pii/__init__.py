@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.frames import by_block, let, share, with_fields
 from wickwork.llm.pii.crf import SpanModel, train
-from wickwork.llm.pii.examples import PERSON_CUES, SECRET_CUES, made_up_examples
+from wickwork.llm.pii.examples import KEY_PREFIXES, PERSON_CUES, SECRET_CUES, made_up_examples
 from wickwork.llm.pii.patterns import Span, pattern_spans
 from wickwork.llm.pii.segments import Tokens
 
-# Everything that the built-in model knows has a digit or follows a cue.
+# Everything that the built-in model knows has a digit or a key's prefix, or follows a cue.
 ANCHOR = "|".join(
     [
         "[0-9]+",
+        *KEY_PREFIXES,
         *(re.escape(cue) + " " for cue in PERSON_CUES),
         rf"(?i:{'|'.join(SECRET_CUES)})\W{{0,2}}[:=]",
     ]

@@ -27,6 +27,8 @@ PERSON_CUES = (
 )
 # The names of settings that hold a credential.
 SECRET_CUES = ("password", "passwd", "secret", "token", "key")
+# What some issuers put before their keys.
+KEY_PREFIXES = ("AKIA", "Bearer ", "ghp_", "sk-", "sk_live_")
 
 _INTRODUCTIONS = "|".join(f"{cue} {{}}" for cue in PERSON_CUES)
 _WAYS_TO_ASSIGN = (' = "{}"', "='{}'", "={}", ": {}", '": "{}"')
@@ -59,7 +61,7 @@ _PERSONAL = (
     ),
     _Recipe("secret", _ASSIGNMENTS, "h{16,32}|h{40}|h{64}|h{8}-h{4}-h{4}-h{4}-h{12}"),
     _Recipe("secret", f"{_ASSIGNMENTS}|Bearer {{}}", "w{20,48}|w{6,12}d{1,2}|@d{2,4}"),
-    _Recipe("secret", "{}|{}|key: {}", "AKIAk{16}|ghp_w{36}|sk-w{32,48}|sk_live_w{24}"),
+    _Recipe("secret", "{}|{}|key: {}", "AKIAk{16}|AKIAu{16}|ghp_w{36}|sk-w{32,48}|sk_live_w{24}"),
     _Recipe("national_id", "{}|SSN {}|social security number: {}", "d{3}-d{2}-d{4}"),
     _Recipe("national_id", "SSN: {}|passport {}|passport number {}", "d{9}|u{1,2}d{7,8}"),
     _Recipe(
@@ -116,7 +118,7 @@ _HARMLESS = (
         None,
         "{}|{}|'{}'|\"{}\"|`{}`|l{2,6}({}, l{1,5})|l{2,6}.{}()|['{}', |/{}/|l{2,6}_{}|= {}",
         "l{1,9}d{1,2}|l{3,12}d{1,4}|@d{1,3}|@@d{1,2}|l{1,4}d{1,2}l{2,7}|u{2,4}d{1,2}@|d{1,2}l{1,8}|"
-        "0xh{2,8}|0xh{8}|0bd{4,9}|h{6,16}|@@@|d{1,2}.d{8,17}",
+        "0xh{2,8}|0xh{8}|0bd{4,9}|h{6,16}|@@@|d{1,2}.d{8,17}|u{20,24}|l{20,30}",
     ),
     _Recipe(
         None,

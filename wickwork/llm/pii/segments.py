@@ -19,6 +19,8 @@ _HEXADECIMAL = re.compile("[0-9a-f]+|[0-9A-F]+")
 _WORD_CLASSES = ("digits", "lower", "title", "upper", "mixed case", "hex", "alphanumeric")
 _CLASSES = (*_WORD_CLASSES, *"(-.:/),_", "other")
 _LENGTH_STEPS = (2, 3, 5, 8, 16, 32)
+# So many letters in a row may be a key that happens to have no digit.
+_KEY_LETTERS = 20
 _GLUED, _SPACED, _NEW_LINE = range(3)
 
 
@@ -120,7 +122,7 @@ def _describe(token: str) -> tuple[int, int, int, int]:
     if token.isdigit():
         kind, size = "digits", min(len(token), 20)
         word = f"{size} digits from {token[0]}"
-    elif token.isalpha():
+    elif token.isalpha() and len(token) < _KEY_LETTERS:
         cases = (token.islower(), token.istitle(), token.isupper(), True)
         kind, size = _WORD_CLASSES[1 + cases.index(True)], len(token) > 1
     elif token.isalnum():
