@@ -12,6 +12,11 @@ CANONICAL = {
     "http://m.example.net/index.html?ref=x": "example.net",
     "example.net:8080/Case?referee=1": "example.net:8080/Case?referee=1",
     " http://www.net/ ": "www.net",
+    "http://example.net/a/b/.././/../../c/..d/e/%2E%2e": "example.net/c/..d",
+    "http://%45xample.net/%7Ejo/a%2fb%c3%a9%2541?%75tm_id=1&q=%41": (
+        "example.net/~jo/a%2Fb%C3%A9%2541?q=A"
+    ),
+    "http://example.net/100%/%zz%4": "example.net/100%/%zz%4",
     " ": None,
     None: None,
 }

@@ -14,7 +14,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.frames import settle, with_fields
+from wickwork.llm.frames import let, settle, with_fields
 from wickwork.operators.skew import look_up
 
 # Query parameters that say where a visitor came from, not which page is meant.
@@ -66,10 +66,13 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page; null for a null or blank one.
 
     It has no scheme, user, default port, leading `www.` or `m.`, fragment, tracking parameter,
-    index file or closing slash. The host is in lower case, and the parameters are sorted.
+    index file or closing slash. The host is in lower case, and the parameters are sorted. Escapes
+    and `..` segments are normalised as in RFC 3986, so that neither can hide a listed URL.
     """
     parts = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*+://)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)(?:\?([^#]*))?"
     host, path, query = (F.regexp_extract(F.rtrim(url), parts, group) for group in (1, 2, 3))
+    host, path, query = (let(part, _with_plain_escapes) for part in (host, path, query))
+    path = let(path, _without_parent_segments)
     host = F.regexp_replace(F.lower(host), r"^(?:www|m)\.(?=.*\..)|\.?(?::(?:80|443)?)?$", "")
     path = F.regexp_replace(path, r"/\.?(?=/)|/(?:index\.(?:html?|php))?$", "")
     useless = f"^(?:(?:{'|'.join(TRACKING_PARAMETERS)})(?:=|$)|$)"
@@ -108,6 +111,38 @@ class BlockedBloomFilter:
         return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
 
 
+def _with_plain_escapes(part: Column) -> Column:
+    """Decode the escapes of characters that need none, and put the others in upper case."""
+
+    def respelled(piece: Column) -> Column:
+        char = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        escape = F.when(char.rlike("[A-Za-z0-9._~-]"), char).otherwise(F.upper(piece.substr(1, 3)))
+        plain = F.concat(escape, F.substr(piece, F.lit(4)))
+        return F.when(piece.rlike(r"^%\p{XDigit}{2}"), plain).otherwise(piece)
+
+    pieces = F.transform(F.split(part, "(?=%)"), respelled)
+    return F.when(part.contains("%"), F.array_join(pieces, "")).otherwise(part)
+
+
+def _without_parent_segments(path: Column) -> Column:
+    """Let each `..` cancel the segment before it, reading from the end."""
+
+    def state(to_skip: Column, rest: Column) -> Column:
+        return F.struct(to_skip.alias("to_skip"), rest.alias("rest"))
+
+    def step(so_far: Column, segment: Column) -> Column:
+        to_skip, rest = so_far["to_skip"], so_far["rest"]
+        return (
+            F.when(segment.isin("", "."), so_far)
+            .when(segment == "..", state(to_skip + 1, rest))
+            .when(to_skip > 0, state(to_skip - 1, rest))
+            .otherwise(state(to_skip, F.concat(F.lit("/"), segment, rest)))
+        )
+
+    resolved = F.aggregate(F.reverse(F.split(path, "/")), state(F.lit(0), F.lit("")), step)
+    return F.when(path.contains("/.."), resolved["rest"]).otherwise(path)
+
+
 def _mark_listed(pages: DataFrame, block_list: DataFrame, max_filter_bytes: int) -> DataFrame:
     canonical = canonical_url(F.col("url")).alias("canonical_url")
     listed = settle(block_list.select(canonical).distinct().dropna())
