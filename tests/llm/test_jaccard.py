@@ -79,6 +79,20 @@ def test_on_request_no_link_between_different_sets_is_left_out(spark):
     assert len(expected) > len(texts) and sorted(sorted(link[:2]) for link in links) == expected
 
 
+def test_the_numbers_of_links_count_every_copy_once(spark):
+    near = [edited(prose(1, 100), seed % 17, 1 + seed % 17 % 3) for seed in range(40)]
+    rows = list(enumerate([*near, *[prose(2, 50)] * 40, prose(3, 50), *ODD_TEXTS]))
+    sets = [shingles(text, 5) for _, text in rows]
+    expected = {
+        doc_id: sum(5 * len(one & two) >= 4 * len(one | two) for two in sets) - 1 if one else 0
+        for doc_id, one in enumerate(sets)
+    }
+    docs = with_ids(spark, [*rows, rows[0], (None, near[0])])
+    groups = jaccard_join(docs, all_links=True).groups
+    assert dict(groups.select("doc_id", "n_links").collect()) == {**expected, None: 0}
+    assert groups.count() == docs.count()
+
+
 def test_ties_repeated_rows_missing_ids_and_clashing_columns(spark):
     def words(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(count))

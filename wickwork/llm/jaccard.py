@@ -64,7 +64,8 @@ def jaccard_join(
     shorter text is one shingle, and a long one is read to its end. The threshold is compared in
     integers, so a pair exactly at it links. `tile_sets` bounds a task's work, not the result.
     The links given suffice to connect each group. With `all_links`, none between different sets
-    is left out; their number then grows with the square of a group of near copies.
+    is left out; their number then grows with the square of a group of near copies. `groups` then
+    also has `n_links`, the number of other documents that are similar enough, copies included.
 
     Every input row gets a row of `groups`, and an empty table gives none. A null or wordless text
     links with nothing. So does a row without an id, whose `component_id` is null. Rows with one
@@ -98,6 +99,8 @@ def jaccard_join(
     groups = join_by_id(sets.select("doc_id", "n_shingles"), components).select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+    if all_links:
+        groups = join_by_id(groups, _link_counts(copies, links)).fillna(0, "n_links")
     equal = copies.where("doc_id != other_id").select("doc_id", "other_id", F.lit(1.0))
     found = SimilarityJoin(settle(groups), settle(links.drop("root").union(equal).distinct()))
     discard(sets, distinct, records, followers)
@@ -246,6 +249,24 @@ def _cross_tiles(members: DataFrame) -> DataFrame:
     )
 
 
+def _link_counts(copies: DataFrame, links: DataFrame) -> DataFrame:
+    """Each document's `n_links`, from the links between sets, without pairing up their copies."""
+    members, pairs = (rows.select("doc_id", "other_id").distinct() for rows in (copies, links))
+    own = members.where("doc_id = other_id")
+    ends = pairs.union(pairs.select("other_id", "doc_id")).union(own)
+    sizes = members.groupBy("other_id").agg(F.count("*").alias("copies"))
+    degrees = ends.groupBy("other_id").agg(F.count("*").alias("degree"))
+    sets = settle(sizes.join(degrees, "other_id"))
+    totals = (
+        look_up(ends, sets, "other_id", weight="degree", identity="doc_id")
+        .groupBy(F.col("doc_id").alias("other_id"))
+        .agg((F.sum("copies") - 1).alias("n_links"))
+        .join(sets, "other_id")
+    )
+    counted = look_up(members, settle(totals), "other_id", weight="copies", identity="doc_id")
+    return counted.groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
