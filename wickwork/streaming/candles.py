@@ -12,7 +12,6 @@ from wickwork.functions.clock import (
     MINUTE,
     epoch_count,
     floor_time,
-    interval_start,
     interval_text,
     shift,
     utc_date,
@@ -23,6 +22,7 @@ from wickwork.operators.candles import (
     CANDLE_COLUMNS,
     CANDLE_KEY,
     candle_aggregates,
+    in_each_interval,
     merged_candle_aggregates,
     minute_candles,
 )
@@ -35,7 +35,6 @@ from wickwork.streaming.runner import JobRunner, Result, cached
 ROLLUP_INTERVALS = ("1m", "5m", "15m", "1h", "1d")
 
 _TRADE_VALUES = ("price", "quantity", "msg_ts")
-_WINDOW = "struct<interval_name:string,window_start:timestamp>"
 
 
 def live_candles(runner: JobRunner) -> Result:
@@ -52,11 +51,9 @@ def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS
     Trades are aggregated once, into minutes. A batch then rebuilds just the longer candles that
     its changed minutes lie in: up to an hour from the stored minutes, and beyond from the hours.
     """
-    hour, day = INTERVALS.index("1h"), INTERVALS.index("1d")
-    if not set(intervals) <= set(INTERVALS[: day + 1]):
+    if not set(intervals) <= set(INTERVALS[: INTERVALS.index("1d") + 1]):
         raise ValueError(f"streamed candles take intervals from 1m to 1d, not {intervals}")
-    short = [*(name for name in INTERVALS[1:hour] if name in intervals), "1h"]
-    long = [name for name in INTERVALS[hour + 1 :] if name in intervals]
+    kept = [name for name in INTERVALS if name in {"1m", "1h", *intervals}]
     trades = runner.expiring(feeds.trades(runner.read("trade")), "window_start", MINUTE)
     minutes = minute_candles(trades).withColumns(
         {"interval_name": F.lit("1m"), "trade_date": utc_date("window_start")}
@@ -69,8 +66,9 @@ def candle_rollup(runner: JobRunner, intervals: Sequence[str] = ROLLUP_INTERVALS
             hour_no = epoch_count("window_start", HOUR)
             dates, hours = distinct_values(batch, F.col("trade_date"), hour_no)
             stored = table.read_before(batch_id, interval_name=["1m", "1h"], trade_date=dates)
-            changed = _with_longer(batch, stored.where(hour_no.isin(hours)), "1m", short)
-            table.upsert(clustered(_with_longer(changed, stored, "1h", long), layout), batch_id)
+            part = F.when(hour_no.isin(hours), "1m").otherwise("1h")
+            changed = _rebuilt(batch, stored.where(F.col("interval_name") == part), kept)
+            table.upsert(clustered(changed, layout), batch_id)
 
     runner.each_batch("candles", minutes, write, table.log, "update")
     is_wanted = F.col("interval_name").isin(*intervals)
@@ -166,23 +164,24 @@ def reconcile_alerts(runner: JobRunner) -> Result:
     return runner.upsert("alerts", alerts, CANDLE_KEY)
 
 
-def _with_longer(
-    changed: DataFrame, stored: DataFrame, part: str, intervals: Sequence[str]
-) -> DataFrame:
-    """Add the candles of `intervals` that hold a changed one of interval `part`, from all parts."""
-    keys, is_part = (*CANDLE_KEY, "interval_name", "trade_date"), F.col("interval_name") == part
+def _rebuilt(minutes: DataFrame, stored: DataFrame, intervals: Sequence[str]) -> DataFrame:
+    """The candles of `intervals` that hold one of the changed `minutes`, from all their parts.
+
+    `stored` has the minutes of the changed hours, and the other hours of their days whole. A
+    symbol's day thus has a bounded number of parts, and one shuffle serves every interval.
+    """
     newest = F.max_by(F.struct(*feeds.OHLCV, "trades_count", "is_changed"), "is_changed")
-    itself = F.struct("interval_name", "window_start")
-    longer = (F.struct(F.lit(name), interval_start("window_start", name)) for name in intervals)
-    holders = F.array(itself, *(one.cast(_WINDOW) for one in longer))
-    windows = F.inline(F.when(is_part, holders).otherwise(F.array(itself)))
-    return (
-        changed.withColumn("is_changed", F.lit(True))
-        .unionByName(stored.where(is_part).withColumn("is_changed", F.lit(False)))
-        .groupBy(*keys)
+    parts = (
+        minutes.withColumn("is_changed", F.lit(True))
+        .unionByName(stored.withColumn("is_changed", F.lit(False)))
+        .repartition("symbol", "trade_date")
+        .groupBy(*CANDLE_KEY, "trade_date")
         .agg(newest.alias("newest"))
-        .select("symbol", "trade_date", "newest.*", F.col("window_start").alias("minute"), windows)
-        .groupBy(*keys)
+        .select(*CANDLE_KEY, "trade_date", "newest.*")
+    )
+    return (
+        in_each_interval(parts, intervals)
+        .groupBy(*CANDLE_KEY, "interval_name", "trade_date")
         .agg(
             *merged_candle_aggregates("minute"),
             F.sum("trades_count").alias("trades_count"),
