@@ -208,7 +208,8 @@ class KeyedTable:
         since = batch_ids[bisect(batch_ids, *last) :] if last else batch_ids
         newer = [(batch, part) for batch in since for part in wanted(self.log.partitions(batch))]
         touched = {partition for _, partition in newer}
-        versions = stored(newest.keys() & touched).union(self.log.parts(newer))
+        upserts = self.log.parts(newer) if only else self.log.versions(sorted(dict(newer)))
+        versions = stored(newest.keys() & touched).union(upserts)
         values = [F.max_by(name, BATCH).alias(name) for name in columns if name not in self.keys]
         changed = versions.groupBy(*self.keys).agg(*values)
         return stored(newest.keys() - touched).select(*columns), changed.select(*columns)
