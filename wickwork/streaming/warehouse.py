@@ -65,9 +65,9 @@ def warehouse(
     insert = database and _open_load(runner, database, earlier)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(_batch_candles(batch)) as fresh:
+        with cached(batch):
             quarantine.append(clustered(batch.dropna(subset=["reason"]), ()), batch_id)
-            table.upsert(clustered(_completed(fresh, table, batch_id), _LAYOUT), batch_id)
+            table.upsert(clustered(_completed(batch, table, batch_id), _LAYOUT), batch_id)
         if insert:
             insert(table.log.versions([batch_id]), batch_id)
         if days:
@@ -123,14 +123,14 @@ def _batch_candles(checked: DataFrame) -> DataFrame:
     return _dated(minute_candles(feeds.usable_trades(checked), *ends), "stream")
 
 
-def _completed(fresh: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
+def _completed(checked: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
     """A batch's candles merged with what earlier batches have streamed of the same minutes."""
     hour = epoch_count("window_start", HOUR)
-    dates, hours = distinct_values(fresh, F.col("trade_date"), hour)
+    dates, hours = distinct_values(feeds.usable_trades(checked), utc_date("window_start"), hour)
     stored = table.read_before(batch_id, trade_date=dates)
     nearby = stored.where(hour.isin(hours) & (F.col("origin") == "stream"))
     merged = (
-        union_all([fresh.withColumn("is_fresh", F.lit(True)), nearby])
+        union_all([_batch_candles(checked).withColumn("is_fresh", F.lit(True)), nearby])
         .groupBy(*CANDLE_KEY)
         .agg(
             *merged_candle_aggregates("first_trade", "last_trade"),
