@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, with_ids
-from wickwork.llm.packing import best_two_fit, pack, sequences
+from wickwork.llm.packing import best_two_fit, lane_count, pack, sequences
 from wickwork.llm.tokens import TOKENIZER_FILE, token_pieces
 
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no TOKENIZER_DIR")
@@ -62,6 +62,12 @@ def test_the_plan_stays_small_for_billions_of_pieces():
     assert len(list(best_two_fit(histogram, 512))) < 4 * 512
 
 
+@pytest.mark.parametrize("pieces", [1, 10**4, 10**10])
+def test_no_task_numbers_many_pieces_or_lanes_of_a_common_length(pieces):
+    lanes = lane_count({2048: pieces, 7: 1})
+    assert pieces / lanes < 20_000 and lanes < 1_000_000
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("file", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_documents_come_back_whole_from_the_sequences(spark, file):

@@ -6,6 +6,7 @@ each length and gives them the planned places. The result is that of one pass ov
 """
 
 from collections.abc import Iterator, Mapping
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from wickwork.llm.frames import settle
 from wickwork.llm.tokens import SEQUENCE_TOKENS
 
-# The pieces of one length are numbered in this many parts, as a single length may be very common.
-_LANES = 1024
+# A lane's count is far smaller than a piece with its ids, so a task can take this many more.
+_COUNTS_PER_PIECE = 64
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
@@ -29,12 +30,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     without an id gets a place of its own, and an empty table gives no rows. Other columns pass
     through unless they are named like a result.
     """
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_LANES)).alias("lane")
-    stored = settle(pieces.drop("sequence_id", "offset"))
-    rows = stored.select(F.col("length").cast("long"), lane, F.struct("*").alias("row"))
-    histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
+    stored, length = settle(pieces.drop("sequence_id", "offset")), F.col("length").cast("long")
+    histogram = dict(stored.groupBy(length).count().limit(capacity + 1).collect())
     slots = pieces.sparkSession.createDataFrame(_slots(histogram, capacity))
 
+    lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lane_count(histogram))).alias("lane")
+    rows = stored.select(length, lane, F.struct("*").alias("row"))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     lanes = rows.groupBy("length", "lane").count().withColumn("before", so_far - F.col("count"))
     in_lane = Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece")
@@ -67,6 +68,15 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def lane_count(histogram: Mapping[int, int]) -> int:
+    """In how many parts the pieces of one length are numbered, as a length may be very common.
+
+    One task numbers a lane's pieces, and one adds up the counts of a length's lanes. Both grow
+    only with the square root of the corpus.
+    """
+    return isqrt(_COUNTS_PER_PIECE * max(histogram.values(), default=1))
+
+
 def best_two_fit(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[np.ndarray, int]]:
     """The bins in order: how many pieces of each length one holds, and how often it is repeated.
 
