@@ -49,7 +49,7 @@ def test_leaks_equal_brute_force(spark, shard_bytes):
     for row in in_order(found):
         matches = [(len(i.split()), plain_match(i.split(), row.text.split())) for i in items]
         assert list(map(tuple, row.leaks)) == [
-            (item, *match)
+            (item, *match, True)
             for item, (words, match) in enumerate(matches)
             if words >= 4 and match[0] <= words // 5
         ]
@@ -72,15 +72,27 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     items = benchmark(spark, [item])
     docs = with_ids(spark, [(1, item), (1, item), (None, f"{item} {item}"), (2, None)])
     rows = in_order(find_leaks(with_clashes(docs, ["leaks", "item_id"]), items.union(items)))
-    assert [list(map(tuple, row.leaks)) for row in rows] == [[(0, 0, 20)]] * 3 + [[]]
+    assert [list(map(tuple, row.leaks)) for row in rows] == [[(0, 0, 20, True)]] * 3 + [[]]
     assert rows[0].item_id == "mine"
     assert [row.leaks for row in find_leaks(docs, items.limit(0)).collect()] == [[]] * 4
     assert find_leaks(docs.limit(0), items).collect() == []
 
 
-def search(texts: list[str], items: list[str], error_percent: int = 20, min_words: int = 4) -> list:
+def test_a_long_item_is_found_by_any_long_quotation_of_it(spark):
+    item = prose(4, 333)
+    words = item.split()
+    quotations = [" ".join(words[first : first + 55]) for first in range(len(words) - 54)]
+    reworded = edited(" ".join(words[100:220]), 0, 12)
+    passages = [item, " ".join(words[40:70]), reworded, *quotations]
+    docs = documents(spark, [f"{prose(5, 30)} {passage} {prose(6, 30)}" for passage in passages])
+    rows = in_order(find_leaks(docs, benchmark(spark, [prose(7, 80), item])))
+    found = [[(leak.item_id, leak.whole) for leak in row.leaks] for row in rows]
+    assert found == [[(1, True)], []] + [[(1, False)]] * (1 + len(quotations))
+
+
+def search(texts: list[str], items: list[str], error_percent=20, min_words=4, excerpt_words=50):
     table = pa.table({"item_id": range(len(items)), "text": items})
-    pieces = SimpleNamespace(value=_Pieces(table, error_percent, min_words))
+    pieces = SimpleNamespace(value=_Pieces(table, error_percent, min_words, excerpt_words))
     return _search(pa.array(texts), pieces)[0]
 
 
@@ -93,11 +105,30 @@ def search(texts: list[str], items: list[str], error_percent: int = 20, min_word
 def test_no_filter_loses_a_match_at_any_budget(texts, items, error_percent):
     found = search([*map(" ".join, texts)], [*map(" ".join, items)], error_percent, min_words=1)
     for text, leaks in zip(texts, found, strict=True):
-        matches = [(at, *plain_match(item, text)) for at, item in enumerate(items)]
+        matches = [(at, *plain_match(item, text), True) for at, item in enumerate(items)]
         budgets = [len(item) * error_percent // 100 for item in items]
         assert leaks == [match for match, budget in zip(matches, budgets) if match[1] <= budget]
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.text("abc", max_size=30),
+    st.lists(st.text("abcd", min_size=7, max_size=20), min_size=1, max_size=3),
+    st.integers(0, 50),
+)
+def test_excerpts_equal_brute_force(text, items, error_percent):
+    expected = []
+    for at, item in enumerate(items):
+        whole, firsts = plain_match(item, text), [*range(0, len(item) - 6, 3), len(item) - 6]
+        excerpt = min(plain_match(item[first : first + 6], text) for first in firsts)
+        if whole[0] <= len(item) * error_percent // 100:
+            expected.append((at, *whole, True))
+        elif excerpt[0] <= 6 * error_percent // 100:
+            expected.append((at, *excerpt, False))
+    spaced = [*map(" ".join, items)]
+    assert search([" ".join(text)], spaced, error_percent, excerpt_words=6) == [expected]
+
+
 def test_a_phrase_that_all_items_share_costs_neither_memory_nor_verifications(monkeypatch):
     opening = "Which of the following is true of"
     items = [f"{opening} {prose(seed, 30)}" for seed in range(500)]

@@ -30,7 +30,7 @@ from wickwork.llm.words import (
 )
 from wickwork.sinks.folders import discard
 
-_LEAKS = "array<struct<item_id:long,distance:int,stop_word:long>>"
+_LEAKS = "array<struct<item_id:long,distance:int,stop_word:long,whole:boolean>>"
 _NOT_IN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BYTES_PER_ITEM = 32
 
@@ -41,6 +41,7 @@ def find_leaks(
     error_percent: int = 20,
     min_words: int = 4,
     shard_bytes: int = 16 * 2**20,
+    excerpt_words: int = 50,
 ) -> DataFrame:
     """Add `leaks`: the benchmark items (`item_id`, `text`) that each document's `text` contains.
 
@@ -51,12 +52,16 @@ def find_leaks(
     text holds them by chance. The items are broadcast in shards of about `shard_bytes`; every
     further shard costs one more pass over the documents.
 
+    Long items, such as reading passages, are often quoted in part. So their excerpts of
+    `excerpt_words` words, which overlap by half, are searched for in the same way. If a text has
+    only excerpts of an item, the leak describes the closest one, and `whole` is false.
+
     Each row is searched alone and to its end, so repeated rows get equal results. A null or empty
     text has no leaks, nor has any text if the benchmark is empty. A repeated item counts once.
     An empty table gives no rows. Other columns pass through, null or not, except an old `leaks`.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("an item must keep at least one word without errors")
+    if not 0 <= error_percent < 100 or not 1 <= min_words <= excerpt_words:
+        raise ValueError("need 0 <= error_percent < 100 and 1 <= min_words <= excerpt_words")
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()[0] or 0
     shards = size // shard_bytes + 1
@@ -67,7 +72,7 @@ def find_leaks(
             discard(*earlier)
             earlier = [found]
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        pieces = _Pieces(part.toArrow(), error_percent, min_words)
+        pieces = _Pieces(part.toArrow(), error_percent, min_words, excerpt_words)
         search = partial(_search, pieces=share(docs, pieces))
         new = by_block(search, f"leaks {_LEAKS}", F.col("text"))["leaks"]
         merged = F.struct(F.sort_array(F.concat("leaks", new)).alias("leaks"))
@@ -96,25 +101,25 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
 
 
 class _Pieces:
-    """Benchmark items as word hashes, with an index of the pieces that they are split into."""
+    """The patterns of benchmark items as word hashes, with an index of their pieces."""
 
-    def __init__(self, items: pa.Table, error_percent: int, min_words: int):
+    def __init__(self, items: pa.Table, error_percent: int, min_words: int, excerpt_words: int):
         words = _plain_words(items["text"].combine_chunks())
-        self.ids = items["item_id"].to_pylist()
-        self.words, self.bounds, self.sizes = words.hashes(), words.bounds, words.counts()
+        self.ids, self.words = items["item_id"].to_pylist(), words.hashes()
+        self.items, self.firsts, self.sizes = _patterns(words, excerpt_words)
         self.budgets = self.sizes * error_percent // 100
         self._pairs = _word_pairs(self.words)
 
-        item, piece = ragged(np.where(self.sizes >= min_words, self.budgets + 1, 0))
-        size, pieces = self.sizes[item], self.budgets[item] + 1
+        pattern, piece = ragged(np.where(self.sizes >= min_words, self.budgets + 1, 0))
+        size, pieces = self.sizes[pattern], self.budgets[pattern] + 1
         start, stop = piece * size // pieces, (piece + 1) * size // pieces
-        hashes = RollingHash(self.words).of(self.bounds[item] + start, stop - start)
+        hashes = RollingHash(self.words).of(self.firsts[pattern] + start, stop - start)
         order = np.argsort(hashes)
         firsts = np.flatnonzero(run_starts(hashes[order]))
         self._lengths = np.unique(stop - start)
         self._index = SortedHashes(hashes[order][firsts])
         self._holders = np.append(firsts, len(order))
-        self._item, self._start = item[order], start[order]
+        self._pattern, self._start = pattern[order], start[order]
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where pieces start among these word hashes, rising, and which pieces they are."""
@@ -127,42 +132,67 @@ class _Pieces:
         order = np.argsort(places)
         return places[order], pieces[order]
 
-    def leaks(self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> Iterator[tuple]:
+    def leaks(self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> list[tuple]:
         """The items that one text contains, from its word hashes and its hits."""
-        for item, starts in self._likely_starts(words, places, pieces):
-            pattern = self.words[self.bounds[item] : self.bounds[item + 1]].tolist()
-            budget = self.budgets[item]
-            starts, stops = (starts - budget).clip(0), starts + len(pattern) + budget
-            opens = np.append(True, starts[1:] > stops[:-1])
-            best = (len(pattern), 0)
-            for start, stop in zip(starts[opens], stops[np.roll(opens, -1)]):
-                distance, end = best_match(pattern, words[start:stop].tolist())
-                best = min(best, (distance, start + end))
-            if best[0] <= budget:
-                yield self.ids[item], *best
+        whole, excerpts = {}, {}
+        for pattern, starts in self._likely_starts(words, places, pieces):
+            item = self.items[pattern]
+            if item in whole:
+                continue
+            match = self._closest(pattern, words, starts)
+            if match[0] <= self.budgets[pattern]:
+                found = whole if pattern == item else excerpts
+                found[item] = min(match, found.get(item, match))
+        matches = sorted((whole | excerpts).items())
+        return [(self.ids[item], *match, item in whole) for item, match in matches]
+
+    def _closest(self, pattern: int, words: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
+        """The least distance of a pattern to the text around its likely starts, and its end."""
+        wanted = self.words[self.firsts[pattern] :][: self.sizes[pattern]].tolist()
+        budget = self.budgets[pattern]
+        starts, stops = (starts - budget).clip(0), starts + len(wanted) + budget
+        opens = np.append(True, starts[1:] > stops[:-1])
+        best = (len(wanted), 0)
+        for start, stop in zip(starts[opens], stops[np.roll(opens, -1)]):
+            distance, end = best_match(wanted, words[start:stop].tolist())
+            best = min(best, (distance, start + end))
+        return best
 
     def _likely_starts(
         self, words: np.ndarray, places: np.ndarray, pieces: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Where the hits let each item start, rising. One item at a time, which bounds memory."""
+        """Where the hits let each pattern start, rising. One at a time, which bounds memory."""
         order = np.argsort(pieces)
         kinds, firsts = np.unique(pieces[order], return_index=True)
         places_of = np.split(places[order], firsts[1:])
         kind, holder = ragged(self._holders[kinds + 1] - self._holders[kinds])
         holder += self._holders[kinds[kind]]
-        items, held = self._item[holder], defaultdict(list)
-        for row in np.flatnonzero(np.isin(items, self._plausible(np.unique(items), words))):
-            held[items[row]].append((places_of[kind[row]], self._start[holder[row]]))
-        for item in sorted(held):
-            yield item, np.unique(np.concatenate([found - start for found, start in held[item]]))
-
-    def _plausible(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The items of whose word pairs a text has enough. An edit breaks at most two."""
-        owner, pair = ragged(self.sizes[items] - 1)
-        wanted = self._pairs[self.bounds[items][owner] + pair]
+        patterns, held = self._pattern[holder], defaultdict(list)
+        for row in np.flatnonzero(np.isin(patterns, self._plausible(np.unique(patterns), words))):
+            held[patterns[row]].append((places_of[kind[row]], self._start[holder[row]]))
+        for pattern in sorted(held):
+            yield pattern, np.unique(np.concatenate([at - start for at, start in held[pattern]]))
+
+    def _plausible(self, patterns: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The patterns of whose word pairs a text has enough. An edit breaks at most two."""
+        owner, pair = ragged(self.sizes[patterns] - 1)
+        wanted = self._pairs[self.firsts[patterns][owner] + pair]
         present, _ = SortedHashes(np.unique(_word_pairs(words))).find(wanted)
-        missing = self.sizes[items] - 1 - np.bincount(owner[present], minlength=len(items))
-        return items[missing <= 2 * self.budgets[items]]
+        missing = self.sizes[patterns] - 1 - np.bincount(owner[present], minlength=len(patterns))
+        return patterns[missing <= 2 * self.budgets[patterns]]
+
+
+def _patterns(items: Words, excerpt_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and size of all that is searched for: every item, then the excerpts."""
+    sizes, step = items.counts(), max(excerpt_words // 2, 1)
+    spare = sizes - excerpt_words
+    long, nth = ragged(np.where(spare > 0, -(-spare // step) + 1, 0))
+    excerpt_firsts = items.bounds[long] + np.minimum(nth * step, spare[long])
+    return (
+        np.append(np.arange(len(sizes)), long),
+        np.append(items.bounds[:-1], excerpt_firsts),
+        np.append(sizes, np.full(len(long), excerpt_words)),
+    )
 
 
 def _word_pairs(words: np.ndarray) -> np.ndarray:

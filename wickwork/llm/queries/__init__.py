@@ -83,12 +83,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the benchmark items that it contains and how closely."""
+    """For every document, the benchmark items that it quotes, whole or in part, and how closely."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return contamination.find_leaks(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
+        F.size(F.array_remove("leaks.whole", False)).alias("n_whole_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.array_min("leaks.distance").alias("least_distance"),
     )
