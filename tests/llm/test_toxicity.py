@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes, with_ids
 from wickwork.llm import block_max
+from wickwork.llm.stems import marking_stems
 from wickwork.llm.toxicity import platt_scaling, score_toxicity, tf_idf
 
 VECTORS = st.dictionaries(st.integers(0, 7), st.sampled_from([0.25, 0.5, 1.0]), max_size=4)
@@ -75,6 +76,25 @@ def test_a_handful_of_examples_is_enough_for_a_clear_case(spark):
     assert [round(row.score) for row in rows] == [0, 1] * 6
 
 
+def test_copies_of_a_toxic_text_in_a_third_of_the_rows_hide_no_insult(spark):
+    texts = [(prose if seed % 6 else insulting)(seed, 20 + seed % 200) for seed in range(600)]
+    texts += [prose(1000, 40) + " you grulk"] * 300
+    taught = [(seed, int(seed % 6 == 0)) for seed in range(300)]
+    copies = [(copy, 1) for copy in range(600, 900)]
+    docs = documents(spark, texts)
+    rows = in_order(score_toxicity(docs, labels(spark, taught + copies)))
+    assert [row.doc_id for row in rows[:600] if row.score >= 0.3] == list(range(0, 600, 6))
+    once = in_order(score_toxicity(docs, labels(spark, taught + copies[:1])))
+    assert [(row.stems, row.vote) for row in rows] == [(row.stems, row.vote) for row in once]
+
+
+def test_every_marking_stem_is_kept_however_many_share_a_text(spark):
+    insults = [f"z{number:04}" for number in range(2500)]
+    rows = [(1, " ".join(insults)), (0, " ".join(insults).replace("z", "k"))] * 10
+    stems = marking_stems(spark.createDataFrame(rows, "label int, text string"))
+    assert set(stems) == {f" {word} "[:size] for word in insults for size in range(4, 8)}
+
+
 def test_repeated_rows_odd_labels_and_clashing_columns(spark):
     docs = with_ids(spark, [(1, "a"), (1, "a"), (2, "a"), (3, "a"), (None, "a")])
     docs = with_clashes(docs, ["score", "toxic", "label", "counts", "word"])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.frames import by_block, settle
@@ -20,9 +20,7 @@ STEM_LETTERS = range(3, 8)
 _LEAST_LIFT = 5
 # A significance of 0.001. Where examples are too few for that, half the best stem's will do.
 _LEAST_G_STATISTIC = 10.83
-_CANDIDATES_PER_STEM = 20
-_VOTES_PER_TEXT = 3
-_LEAST_VOTES = 2
+_LEAST_MARKED = 2
 
 
 def spaced_words(text: Column) -> Column:
@@ -31,54 +29,57 @@ def spaced_words(text: Column) -> Column:
     return F.regexp_replace(padded, r"[^\p{L}\p{M}\p{N}]+", " ")
 
 
-def marking_stems(examples: DataFrame, max_stems: int) -> list[str]:
-    """The stems that best tell the examples (`doc_id`, `label`, `text`) with label 1 from the rest.
+def marking_stems(examples: DataFrame) -> dict[str, float]:
+    """Every stem that tells the examples (`label`, `text`) with label 1 from the rest.
 
-    Stems are ranked by the G-statistic of their counts, in which a word counts once per text.
-    Each word of a marked text then stands for its best stem, and each text votes for its best
-    few. That drops the variants of a stem, and the words that merely came along with it.
+    Each comes with its strength, the strongest first. That is the G-statistic of its counts, in
+    which a word counts once per text, times the smoothed share of its marked words that have no
+    better stem. So the variants of a stem are all kept, but do not repeat its evidence.
     """
     words = F.array_distinct(F.split(F.trim(spaced_words(F.col("text"))), " "))
-    held = examples.select("doc_id", "label", F.explode(words).alias("word")).where("word != ''")
+    held = examples.select("label", F.explode(words).alias("word")).where("word != ''")
     by_word = settle(
         held.groupBy("word").agg(F.sum("label").alias("marked"), F.count("*").alias("seen"))
     )
     all_marked, all_seen = by_word.agg(F.sum("marked"), F.sum("seen")).first()
     if not all_marked or all_marked == all_seen:
-        return []
+        return {}
 
     marked, seen, prior = F.sum("marked"), F.sum("seen"), all_marked / all_seen
     strength = 2 * (_excess(marked, seen * prior) + _excess(seen - marked, seen * (1 - prior)))
     lifted = marked * (1 - prior) >= _LEAST_LIFT * (seen - marked) * prior
-    candidates = (
+    candidates = settle(
         _with_stems(by_word)
         .groupBy("stem")
-        .agg(F.when(lifted & (marked >= _LEAST_VOTES), strength).alias("strength"))
+        .agg(
+            F.when(lifted & (marked >= _LEAST_MARKED), strength).alias("strength"),
+            marked.alias("support"),
+        )
         .dropna()
-        .orderBy(F.desc("strength"), "stem")
-        .limit(_CANDIDATES_PER_STEM * max_stems)
     )
-    preference = Window.partitionBy("doc_id").orderBy(F.desc("best"))
-    elected = (
-        _with_stems(held.where("label = 1"))
-        .join(F.broadcast(candidates), "stem")
-        .groupBy("doc_id", "word")
-        .agg(F.max(F.struct("strength", "stem")).alias("best"))
-        .withColumn("choice", F.dense_rank().over(preference))
-        .where(F.col("choice") <= _VOTES_PER_TEXT)
-        .groupBy("best")
-        .agg(F.count_distinct("doc_id").alias("votes"))
-        .where(F.col("votes") >= _LEAST_VOTES)
+    best = candidates.agg(F.max("strength")).first()[0] or 0.0
+    significant = candidates.where(F.col("strength") >= min(_LEAST_G_STATISTIC, best / 2))
+    own = dict(
+        _with_stems(by_word.where("marked > 0"))
+        .join(F.broadcast(significant), "stem")
+        .groupBy("word", "marked")
+        .agg(F.max(F.struct("strength", "stem"))["stem"].alias("stem"))
+        .groupBy("stem")
+        .sum("marked")
+        .collect()
     )
-    ranked = [row["best"] for row in elected.orderBy(F.desc("best")).take(max_stems)]
-    least = min([_LEAST_G_STATISTIC, *(best["strength"] / 2 for best in ranked[:1])])
-    return [stem for strength, stem in ranked if strength >= least]
+    strengths = {
+        stem: statistic * (own.get(stem, 0) + 1) / (support + 1)
+        for stem, statistic, support in significant.collect()
+    }
+    return dict(sorted(strengths.items(), key=lambda pair: (-pair[1], pair[0])))
 
 
 def stem_counts(text: Column, stems: Sequence[str]) -> Column:
     """A text's `terms`, as rising places in `stems`, and their `counts`.
 
-    One more term follows, which stands for all other words and counts one more than there are.
+    A word counts for each of its stems. One more term follows, which stands for all other words
+    and counts one more than there are.
     """
     automaton = ahocorasick.Automaton()
     for term, stem in enumerate(stems):
@@ -88,8 +89,10 @@ def stem_counts(text: Column, stems: Sequence[str]) -> Column:
     def count(texts: pa.Array) -> tuple:
         terms, counts = [], []
         for words in texts.to_pylist():
-            found = Counter(sorted(term for _, term in automaton.iter(words)) if stems else ())
-            found[len(stems)] = max(words.count(" ") - found.total(), 1)
+            matches = list(automaton.iter(words)) if stems else []
+            found = Counter(sorted(term for _, term in matches))
+            with_stem = {end - len(stems[term]) for end, term in matches}
+            found[len(stems)] = max(words.count(" ") - len(with_stem), 1)
             terms.append(list(found))
             counts.append(list(found.values()))
         return terms, counts

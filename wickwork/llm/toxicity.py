@@ -2,7 +2,8 @@
 
 A few words in a hundred make a text toxic, so over all words its neighbours would merely share
 its topic and language. The vectors therefore have a term for each stem that marks the toxic
-examples, and one pooled term for the rest of the text.
+examples, and one pooled term for the rest of the text. Among many stems some pass for marking by
+chance, so each is weighted by the evidence for it.
 """
 
 import math
@@ -36,14 +37,14 @@ def score_toxicity(
     labels: DataFrame,
     neighbours: int = 9,
     max_examples: int = 40_000,
-    max_stems: int = 2_000,
 ) -> DataFrame:
     """Score every document's `text` after the examples that `labels` (`doc_id`, `toxic`) marks.
 
     Gives `doc_id`, `score` (the calibrated chance of label 1) and as evidence the `vote` (the
     toxic share of the distance-weighted votes), the voting `neighbours` and the `stems` found.
-    At most `max_examples` labels are used, chosen by a hash of their ids; with `max_stems` that
-    bounds the index, which is broadcast. Document frequencies come from all documents.
+    Copies of a text with the same label are one example, under their least id. At most
+    `max_examples` are used, chosen by a hash of their texts; that bounds the index, which is
+    broadcast. Every stem that marks them is a term. Document frequencies come from all documents.
 
     Examples with equal vectors share their places among the neighbours, and other ties are settled
     by the vectors, never by ids. A null text is empty, and scores like any text without stems; a
@@ -51,19 +52,28 @@ def score_toxicity(
     wins. Without examples all scores are 0. Every input row gets a row, also if it is repeated or
     has no id, and an empty table gives none. Other columns are ignored.
     """
+    texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
     sample = settle(
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
+        .join(texts.drop("text"), "doc_id")
+        .groupBy("digest", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .orderBy("digest", "label")
         .limit(max_examples)
     )
-    texts = ids_and_texts(docs)
-    stems = marking_stems(texts.join(F.broadcast(sample), "doc_id"), max_stems)
-    counted = settle(texts.select("doc_id", stem_counts(F.col("text"), stems).alias("counts")))
-    examples = counted.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    jury = _Jury(examples.toArrow().to_pylist(), _term_weights(counted, len(stems)), neighbours)
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        key = ["doc_id", "digest"]
+        return rows.join(F.broadcast(sample), key).dropDuplicates(key)
+
+    stems = marking_stems(sampled(texts))
+    counts = stem_counts(F.col("text"), list(stems))
+    counted = settle(texts.select("doc_id", "digest", counts.alias("counts")))
+    examples = sampled(counted)
+    weights = _term_weights(counted, list(stems.values()))
+    jury = _Jury(examples.toArrow().to_pylist(), weights, neighbours)
     shared = share(docs, jury)
 
     left_out = examples.select(_ballot(shared, F.col("label"))["vote"], "label").toArrow()
@@ -142,12 +152,18 @@ class _Jury:
         return votes[1] / sum(votes) if voters else 0.0, voters
 
 
-def _term_weights(counted: DataFrame, stems: int) -> list[float]:
-    """The smoothed inverse document frequency of each stem, then the pooled term's weight."""
+def _term_weights(counted: DataFrame, strengths: Sequence[float]) -> list[float]:
+    """The weight of each stem, then the pooled term's.
+
+    A stem's is its smoothed inverse document frequency, times the root of its relative strength.
+    """
     holders = dict(counted.select(F.explode("counts.terms")).groupBy("col").count().collect())
-    documents = holders.get(stems, 0)
-    inverse = (1 + math.log((1 + documents) / (1 + holders.get(term, 0))) for term in range(stems))
-    return [*inverse, POOLED_WEIGHT]
+    documents, best = holders.get(len(strengths), 0), max(strengths, default=0)
+    weights = (
+        (1 + math.log((1 + documents) / (1 + holders.get(term, 0)))) * math.sqrt(strength / best)
+        for term, strength in enumerate(strengths)
+    )
+    return [*weights, POOLED_WEIGHT]
 
 
 def _ballot(jury: Broadcast, own_label: Column) -> Column:
