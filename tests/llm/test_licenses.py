@@ -1,6 +1,10 @@
 """Licence recognition on notices with made-up holders."""
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, plan, prose, with_clashes, with_ids
+from wickwork.llm import licenses
+from wickwork.llm.license_rules import FIXED_SENTENCES
 from wickwork.llm.licenses import scan_licenses
 
 BSD_GRANT = """ * Copyright (c) 2031 Example Ltd.
@@ -75,6 +79,10 @@ CASES = {
         ["BSD-2-Clause"],
         "permissive",
     ),
+    "Available under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Published under MIT.": (["MIT"], "permissive"),
+    "Provided under BSD-3-Clause.": (["BSD-3-Clause"], "permissive"),
+    MIT.replace("\n\n", "\n\nSee under Usage. Komm mit.\n\n"): (["MIT"], "permissive"),
     "License: BSD-3": (["BSD-3-Clause"], "permissive"),
     APACHE: (["Apache-2.0"], "permissive"),
     GNU.format("LESSER ", "3, 29 June 2007"): (["LGPL-3.0"], "weak_copyleft"),
@@ -105,6 +113,16 @@ def test_notices_are_recognised_and_mentions_are_not(spark):
     assert [(row.licenses, row.license_family) for row in rows] == list(CASES.values())
 
 
+def test_the_prefilter_changes_no_result(spark, monkeypatch):
+    grants = ["Shared under", "Use it under", "Under the terms of", "Subject to the\nterms of"]
+    grants += ["Governed by", "SPDX-License-Identifier:", "Licence:"]
+    phrases = [one for phrase in FIXED_SENTENCES.values() for one in phrase.split("|")]
+    docs = documents(spark, [*CASES, *phrases, *(f"{grant} MIT." for grant in grants)])
+    filtered = in_order(scan_licenses(docs))
+    monkeypatch.setattr(licenses, "_may_count", F.isnotnull)
+    assert filtered == in_order(scan_licenses(docs))
+
+
 def test_the_sentences_are_the_evidence(spark):
     row = scan_licenses(documents(spark, [BSD_GRANT + SOURCE + BINARY])).first()
     assert row.license_sentences == ["unknown", "reserved", "bsd_grant", "bsd_source", "bsd_binary"]

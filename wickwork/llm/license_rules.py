@@ -21,11 +21,13 @@ FAMILIES = (
     "proprietary",
 )
 
-# A sentence is about licensing only if it has one of these, in lower case.
+# A sentence that no pattern knows is still about licensing if it has one of these, in lower case.
 LEGAL_STEMS = (
     "advertising", "commons", "copyright", "distribut", "domain", "endorse", "gpl", "liab", "licen",
     "permission", "released", "reserved", "warrant", "cc by", "cc-by", "cc0",
 )
+# Every match of `GRANT` or of a phrase in `FIXED_SENTENCES` has a legal stem or one of these.
+PATTERN_WORDS = ("under", "subject", "governed", "granted", "conditions", "applicable", "notice")
 
 _CC = "(?:cc|creative commons)(?: license)? (?:by|attribution)"
 _NC = " (?:nc|non ?commercial)"

@@ -20,6 +20,7 @@ from wickwork.llm.license_rules import (
     GRANT,
     LEGAL_STEMS,
     NAMED_LICENSES,
+    PATTERN_WORDS,
     RULES,
     LicenseRule,
 )
@@ -57,9 +58,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _identifiers(lowered: Column) -> Column:
-    legal = F.filter(F.split(lowered, _SENTENCE_BREAK), _is_legal)
-    identified = F.transform(F.transform(legal, _normalised), _identify)
-    return F.when(_is_legal(lowered), F.flatten(identified)).otherwise(F.array())
+    def identified(sentence: Column) -> Column:
+        unknown = F.when(_is_legal(sentence), F.array(F.lit(UNKNOWN))).otherwise(F.array())
+        return F.coalesce(let(_normalised(sentence), _identify), unknown)
+
+    sentences = F.filter(F.split(lowered, _SENTENCE_BREAK), _may_count)
+    found = F.flatten(F.transform(sentences, identified))
+    return F.when(_may_count(lowered), found).otherwise(F.array())
+
+
+def _may_count(lowered: Column) -> Column:
+    """A cheap test that every text passes which would get an identifier."""
+    return reduce(or_, map(lowered.contains, PATTERN_WORDS), _is_legal(lowered))
 
 
 def _is_legal(lowered: Column) -> Column:
@@ -74,7 +84,7 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _identify(sentence: Column) -> Column:
-    """A sentence's identifier, or one per licence if it grants a choice of several."""
+    """A sentence's identifier, or one per licence if it grants a choice; null if it has none."""
     fixed = (
         F.when(sentence.rlike(phrase), F.array(F.lit(name)))
         for name, phrase in FIXED_SENTENCES.items()
@@ -85,7 +95,7 @@ def _identify(sentence: Column) -> Column:
         F.array_compact(F.transform(choices, _named_license)),
         lambda names: F.when((F.size(names) > 0) & ~sentence.rlike(DENIAL), names),
     )
-    return F.coalesce(*fixed, granted, F.array(F.lit(UNKNOWN)))
+    return F.coalesce(*fixed, granted)
 
 
 def _named_license(choice: Column) -> Column:
