@@ -13,7 +13,7 @@ from wickwork.llm.pii import built_in_model, find_personal_data, fit_model
 from wickwork.llm.pii.crf import Segment, best_labelling, marginals
 from wickwork.llm.pii.examples import made_up_examples
 from wickwork.llm.pii.patterns import pattern_spans
-from wickwork.llm.pii.segments import Tokens
+from wickwork.llm.pii.segments import FEATURE_SLOTS, Tokens
 
 REDACTIONS = {
     "😀 Write to jo.9@mail.example.com.": "😀 Write to [EMAIL].",
@@ -129,6 +129,46 @@ def test_personal_data_is_redacted_and_other_text_is_left_alone(spark):
     assert list(map(tuple, rows[0].spans)) == [("email", 11, 32)]
 
 
+def test_names_are_redacted_whatever_the_case_of_their_cue_and_the_space_after_it(spark):
+    cues = ["Regards,\n", "Sincerely,\n", "Full name: ", "signed by ", "Name:\t"]
+    texts = [f"{before}{cue}Jane Doe" for cue in cues for before in ("", f"{prose(1, 200)}\n")]
+    rows = in_order(find_personal_data(documents(spark, texts)))
+    expected = [text.replace("Jane Doe", "[PERSON]") for text in texts]
+    assert [row.redacted_text for row in rows] == expected
+
+
+def test_a_fitted_model_reads_text_without_digits_or_built_in_cues(spark):
+    names = [f"{first}{second}ra" for first in "BDKLMNT" for second in "aeiou"]
+    rows = [(f"{bed} patient {name} now", [("patient", 10, 14)]) for name in names for bed in "abc"]
+    schema = "text string, spans array<struct<kind:string,start:int,end:int>>"
+    model = fit_model(spark.createDataFrame(rows, schema))
+    found = find_personal_data(documents(spark, ["a patient Zora now"]), model)
+    assert found.first().redacted_text == "a patient [PATIENT] now"
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_no_segment_scores_above_its_ceiling_under_any_weights(seed):
+    texts = [text for text, _ in made_up_examples(300, seed)]
+    text = " ".join([*texts, *filter(None, ODD_TEXTS), prose(seed, 500)])
+    tokens = Tokens(text, [(0, len(text))])
+    firsts = tokens.openers(0, len(tokens))
+    weights = np.random.default_rng(seed).normal(size=FEATURE_SLOTS)
+    first, _, features = tokens.segments(firsts)
+    ceilings = tokens.ceilings(firsts, weights)[np.searchsorted(firsts, first)]
+    assert (weights[features].sum(axis=1) <= ceilings + 1e-9).all()
+
+
+def test_stretches_have_the_features_that_they_have_alone():
+    def features(text: str, stretches: list[tuple[int, int]]) -> list:
+        tokens = Tokens(text, stretches)
+        return tokens.segments(tokens.openers(0, len(tokens))).features.tolist()
+
+    texts = ["Signed by", "Jane Doe", "", "(", "!", *REDACTIONS]
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    alone = [row for text in texts for row in features(text, [(0, len(text))])]
+    assert features(" ".join(texts), list(pairwise(starts))) == alone
+
+
 def test_a_model_learns_a_new_kind_from_labelled_rows(spark):
     rows = [(f"ward {n} has patient P-{n:05} now", [("patient", 21, 28)]) for n in range(100, 400)]
     schema = "text string, spans array<struct<kind:string,start:int,end:int>>"

@@ -5,9 +5,11 @@ model adds what takes context or has no single format: names, street addresses,
 credentials, and account, identity and local phone numbers. There is no shuffle.
 """
 
-import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,42 +20,28 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.frames import by_block, let, share, with_fields
 from wickwork.llm.pii.crf import SpanModel, train
-from wickwork.llm.pii.examples import KEY_PREFIXES, PERSON_CUES, SECRET_CUES, made_up_examples
+from wickwork.llm.pii.examples import made_up_examples
 from wickwork.llm.pii.patterns import Span, pattern_spans
 from wickwork.llm.pii.segments import Tokens
 
-# Everything that the built-in model knows has a digit or a key's prefix, or follows a cue.
-ANCHOR = "|".join(
-    [
-        "[0-9]+",
-        *KEY_PREFIXES,
-        *(re.escape(cue) + " " for cue in PERSON_CUES),
-        rf"(?i:{'|'.join(SECRET_CUES)})\W{{0,2}}[:=]",
-    ]
-)
-
-_CONTEXT_CHARS = 80
 _BUILT_IN_EXAMPLES = 3600
-_REST_OF_WORD = re.compile(r"\S*")
 _SCHEMA = "spans array<struct<kind:string,start:int,end:int>>, redacted_text string"
 
 
-def find_personal_data(
-    docs: DataFrame, model: SpanModel | None = None, anchor: str = ANCHOR
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add the `spans` (`kind`, `start`, `end`) of personal data in `text`, and `redacted_text`.
 
     The patterns' spans come first, then the model's, each by kind and start, in code points. The
-    model labels the text around every match of `anchor`; pass `\\S` to label all of it. It adds no
-    span that lies within a pattern's. In the redacted text, spans read like `[EMAIL]`; those that
-    overlap are replaced together, under the name of the first or, in a tie, the longest.
+    model labels the whole text, but adds no span that lies within a pattern's. In the redacted
+    text, spans read like `[EMAIL]`; those that overlap are replaced together, under the name of the
+    first or, in a tie, the longest.
 
     Each row is searched alone and to its end, so repeated rows get equal results and an empty table
     gives none. A null or empty text has no spans and stays as it is. Other columns pass through,
     null or not, unless they are named like a result.
     """
     shared = share(docs, model or built_in_model())
-    found = by_block(partial(_find, model=shared, anchor=anchor), _SCHEMA, F.col("text"))
+    found = by_block(partial(_find, model=shared), _SCHEMA, F.col("text"))
     whole = let(
         found, lambda one: one.withField("redacted_text", F.coalesce(one["redacted_text"], "text"))
     )
@@ -73,34 +61,33 @@ def built_in_model() -> SpanModel:
     return train(made_up_examples(_BUILT_IN_EXAMPLES))
 
 
-def _find(texts: pa.Array, model: Broadcast, anchor: str) -> tuple:
+def _find(texts: pa.Array, model: Broadcast) -> tuple:
     """The spans of each text, and the redacted text where there are any."""
-    spans, redacted = [[]] * len(texts), [None] * len(texts)
-    promising = pc.match_substring_regex(texts, f"[0-9@]|{anchor}")
-    for row in np.flatnonzero(promising.to_numpy(zero_copy_only=False)):
-        text = texts[row].as_py()
+    spans, redacted, strings = [[]] * len(texts), [None] * len(texts), texts.to_pylist()
+    guessed = _guesses(strings, model.value)
+    # Every pattern needs one of these characters.
+    promising = pc.match_substring_regex(texts, "[0-9@]").to_numpy(zero_copy_only=False)
+    for row in {*np.flatnonzero(promising).tolist(), *guessed}:
+        text = strings[row]
         certain = pattern_spans(text)
         covered = np.zeros(len(text), bool)
         for span in certain:
             covered[span.start : span.end] = True
-        guessed = model.value.spans(Tokens(text, _surroundings(text, anchor)))
-        added = (span for span in guessed if not covered[span.start : span.end].all())
+        added = (span for span in guessed[row] if not covered[span.start : span.end].all())
         spans[row] = certain + sorted(added)
         if spans[row]:
             redacted[row] = _redact(text, spans[row])
     return spans, redacted
 
 
-def _surroundings(text: str, anchor: str) -> list[list[int]]:
-    """The stretches around the anchors, merged where they meet and ending at white space."""
-    stretches = []
-    for found in re.finditer(anchor, text):
-        start, end = max(found.start() - _CONTEXT_CHARS, 0), found.end() + _CONTEXT_CHARS
-        if not stretches or start > stretches[-1][1]:
-            stretches.append([start, start])
-        if end > stretches[-1][1]:
-            stretches[-1][1] = _REST_OF_WORD.match(text, end).end()
-    return stretches
+def _guesses(texts: Sequence[str], model: SpanModel) -> dict[int, list[Span]]:
+    """The model's spans by row. All texts are labelled in one pass, each as its own stretch."""
+    starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
+    guessed = defaultdict(list)
+    for kind, start, end in model.spans(Tokens("\n".join(texts), list(pairwise(starts)))):
+        row = bisect(starts, start) - 1
+        guessed[row].append(Span(kind, start - starts[row], end - starts[row]))
+    return guessed
 
 
 def _redact(text: str, spans: Sequence[Span]) -> str:

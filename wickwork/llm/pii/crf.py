@@ -6,7 +6,9 @@ weights, plus a transition weight wherever one directly follows another. Other t
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,9 @@ from wickwork.llm.pii.segments import FEATURE_SLOTS, MAX_TOKENS, Tokens
 _PRIOR = -6.0
 _IMPOSSIBLE = -1e4
 _TOKENS_AT_ONCE = 2048
+_TOKENS_BOUNDED_AT_ONCE = 2**17
+# Far more than two sums of the same weights differ by when they are added in another order.
+_ROUNDING = 0.01
 _BATCH_EXAMPLES = 48
 _LEARNING_RATE = 0.7
 
@@ -43,18 +48,34 @@ class SpanModel(NamedTuple):
         return sum(self.weights[slots] for slots in features.T) + _PRIOR
 
     def spans(self, tokens: Tokens) -> list[Span]:
-        """The best labelling. Segments that no transitions could lift above 0 are never in it."""
-        hopeless, hopeful = -2 * max(self.transitions.max(initial=0), 0), []
-        for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-            first, length, features = tokens.segments(start, start + _TOKENS_AT_ONCE)
-            scores = self.scores(features)
-            rows, kinds = np.nonzero(scores > hopeless)
-            hopeful += map(Segment, (first + length)[rows], first[rows], kinds, scores[rows, kinds])
+        """The best labelling of each stretch."""
+        stretches = groupby(self._hopeful(tokens), lambda segment: tokens.stretch[segment.first])
         return [
             Span(self.kinds[kind], int(tokens.starts[first]), int(tokens.ends[stop - 1]))
-            for stop, first, kind, _ in best_labelling(hopeful, self.transitions)
+            for _, segments in stretches
+            for stop, first, kind, _ in best_labelling(segments, self.transitions)
         ]
 
+    def _hopeful(self, tokens: Tokens) -> Iterator[Segment]:
+        """The segments that transitions could lift above 0. No other is in a best labelling.
+
+        A token's segments go unscored only if a ceiling from the weights rules them all out.
+        """
+        if not self.kinds:
+            return
+        hopeless = -2 * max(self.transitions.max(), 0)
+        # A few tokens are scored sooner than the weights are gone through.
+        greatest = reduce(np.maximum, self.weights.T) if len(tokens) > _TOKENS_AT_ONCE else None
+        for start in range(0, len(tokens), _TOKENS_BOUNDED_AT_ONCE):
+            firsts = tokens.openers(start, start + _TOKENS_BOUNDED_AT_ONCE)
+            if len(firsts) > _TOKENS_AT_ONCE:
+                firsts = firsts[tokens.ceilings(firsts, greatest) + _PRIOR + _ROUNDING > hopeless]
+            for at in range(0, len(firsts), _TOKENS_AT_ONCE):
+                first, length, features = tokens.segments(firsts[at : at + _TOKENS_AT_ONCE])
+                scores, stop = self.scores(features), first + length
+                rows, kinds = np.nonzero(scores > hopeless)
+                yield from map(Segment, stop[rows], first[rows], kinds, scores[rows, kinds])
+
 
 def best_labelling(segments: Iterable[Segment], transitions: np.ndarray) -> list[Segment]:
     """Viterbi search over segments, which chooses their borders and kinds together."""
@@ -134,7 +155,7 @@ class _Batch:
     """The candidate segments of some examples, and which of them are true."""
 
     def __init__(self, examples: Sequence[tuple[Tokens, Sequence[Span]]], kinds: list[str]):
-        parts = [tokens.segments(0, len(tokens)) for tokens, _ in examples]
+        parts = [tokens.segments(tokens.openers(0, len(tokens))) for tokens, _ in examples]
         first, length, features = map(np.concatenate, zip(*parts))
         example = np.repeat(np.arange(len(parts)), [len(part.first) for part in parts])
         self.slots, uses = np.unique(features, return_inverse=True)

@@ -27,10 +27,14 @@ PERSON_CUES = (
 )
 # The names of settings that hold a credential.
 SECRET_CUES = ("password", "passwd", "secret", "token", "key")
-# What some issuers put before their keys.
-KEY_PREFIXES = ("AKIA", "Bearer ", "ghp_", "sk-", "sk_live_")
 
-_INTRODUCTIONS = "|".join(f"{cue} {{}}" for cue in PERSON_CUES)
+# A cue may stand within a sentence, and the name on the next line.
+_INTRODUCTIONS = "|".join(
+    f"{spelling}{space}{{}}"
+    for cue in PERSON_CUES
+    for spelling in (cue, cue.lower())
+    for space in " \n"
+)
 _WAYS_TO_ASSIGN = (' = "{}"', "='{}'", "={}", ": {}", '": "{}"')
 _ASSIGNMENTS = "|".join(
     f"{prefix}{cue}{assignment}"
@@ -141,7 +145,7 @@ def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
 def _example(dice: random.Random) -> tuple[str, list[Span]]:
     noise = dice.random() < 0.2
     text, spans = _filler(dice, noise), []
-    for _ in range(2):
+    for is_last in (False, True):
         kind, phrases, formats = dice.choice(_PERSONAL + 2 * _HARMLESS)
         before, after = _one_of(dice, phrases).split("{}")
         if noise and kind in ("secret", None):
@@ -150,7 +154,10 @@ def _example(dice: random.Random) -> tuple[str, list[Span]]:
         text += before
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(value)))
-        text += value + after + _separator(dice, noise) + _filler(dice, noise, least=1)
+        text += value + after
+        # Like a signature, the last value may end the text.
+        if not is_last or dice.random() < 0.8:
+            text += _separator(dice, noise) + _filler(dice, noise, least=1)
     shouted = dice.random() < 0.1 and all(span.kind not in ("person", "address") for span in spans)
     return (text.upper() if shouted else text), spans
 
@@ -171,6 +178,10 @@ def _filler(dice: random.Random, noise: bool, least: int = 0) -> str:
     text = ""
     for _ in range(dice.randint(least, 3)):
         word = dice.choice([dice.choice(_COMMON_WORDS), _word(dice)])
+        if dice.random() < 0.3:
+            # The capital that opens a sentence or a line makes no name, not even amid marks.
+            gap = _separator(dice, noise).lstrip() if noise else dice.choice(" \n")
+            word += f".{gap}{_word(dice).title()}"
         text += (word.title() if text.endswith((". ", "\n")) else word) + _separator(dice, noise)
     return text
 

@@ -2,26 +2,33 @@
 
 import re
 from bisect import bisect
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
-from wickwork.llm.words import BASE, RollingHash, mix, ragged
+from wickwork.llm.words import BASE, RollingHash, kinds_of, mix, ragged
 
 MAX_TOKENS = 15
 FEATURE_SLOTS = 2**18
 
-_TOKEN = re.compile(r"[^\W_]+|\S")
 _HEXADECIMAL = re.compile("[0-9a-f]+|[0-9A-F]+")
 _WORD_CLASSES = ("digits", "lower", "title", "upper", "mixed case", "hex", "alphanumeric")
 _CLASSES = (*_WORD_CLASSES, *"(-.:/),_", "other")
 _LENGTH_STEPS = (2, 3, 5, 8, 16, 32)
 # So many letters in a row may be a key that happens to have no digit.
 _KEY_LETTERS = 20
+# The shape, class and digits of a plain lower-case word, which most tokens are.
+_PLAIN_WORD = (crc32(b"lower True"), _CLASSES.index("lower"), 0)
 _GLUED, _SPACED, _NEW_LINE = range(3)
+_SPACE, _MARK, _LETTER_OR_DIGIT = range(3)
+_BLANK = (0, 0, _NEW_LINE, 0, 0, len(_CLASSES), 0, -1)
+
+# The values that make up each feature, by the number of its template.
+_Templates = dict[int, tuple[np.ndarray, ...]]
 
 
 class Segments(NamedTuple):
@@ -33,91 +40,188 @@ class Segments(NamedTuple):
 
 
 class Tokens:
-    """The words, numbers and single marks in some stretches of a text.
+    """The words, numbers and single marks in some stretches of a text, each stretch on its own.
 
-    A blank token stands before the first and after the last, so that all have neighbours.
+    Stretches rise and split no word. Blank tokens stand around each, so that all tokens have
+    neighbours and no feature reaches from one stretch into another.
     """
 
-    def __init__(self, text: str, stretches: Iterable[tuple[int, int]]):
-        blank = [(0, 0, _NEW_LINE, 0, 0, len(_CLASSES), 0)]
-        rows = np.fromiter(chain(blank, _token_rows(text, stretches), blank), (np.int64, 7))
-        self.starts, self.ends, self._gaps = rows.T[:3]
-        self._words, self._shapes, self._classes, digits = rows.T[3:]
+    def __init__(self, text: str, stretches: Sequence[tuple[int, int]]):
+        columns = _token_columns(text, stretches)
+        self.starts, self.ends, self._gaps = columns[:3]
+        self._words, self._shapes, self._classes, digits, self.stretch = columns[3:]
 
         places = np.arange(len(self.starts))
         breaks = np.flatnonzero(self._gaps == _NEW_LINE)
         self._is_word = self._classes < len(_WORD_CLASSES)
-        self._word_before = np.roll(np.maximum.accumulate(places * self._is_word), 1) * (places > 0)
+        is_cue = self._is_word | (self.stretch < 0)
+        self._word_before = np.roll(np.maximum.accumulate(places * is_cue), 1) * (places > 0)
         self._left_in_line = np.repeat(breaks[1:], np.diff(breaks)) - places[:-1]
         self._digits, self._spaces = np.cumsum(digits), np.cumsum(self._gaps)
-        self._fine = RollingHash(mix((3 * self._shapes + self._gaps).astype(np.uint64)))
-        self._coarse = RollingHash(mix((3 * self._classes + self._gaps + 1).astype(np.uint64)))
+        fine = mix((3 * self._shapes + self._gaps).astype(np.uint64))
+        coarse = mix((3 * self._classes + self._gaps + 1).astype(np.uint64))
+        self._fine, self._coarse = RollingHash(fine), RollingHash(coarse)
+        self._forms = RollingHash(mix(fine + coarse + digits.astype(np.uint64)))
 
     def __len__(self) -> int:
         return len(self.starts) - 1
 
-    def segments(self, start: int, stop: int) -> Segments:
-        """The candidates that begin at tokens `start` to `stop`.
+    def openers(self, start: int, stop: int) -> np.ndarray:
+        """The tokens from `start` to `stop` that can open a candidate: words and brackets."""
+        firsts = np.arange(start, min(stop, len(self)))
+        return firsts[self._is_word[firsts] | (self._classes[firsts] == _CLASSES.index("("))]
+
+    def segments(self, firsts: np.ndarray) -> Segments:
+        """The candidates that begin at these openers.
 
-        They have at most `MAX_TOKENS` tokens of one line, open with a word or a bracket, and
-        close with a word.
+        They have at most `MAX_TOKENS` tokens of one line, and close with a word.
         """
-        firsts = np.arange(start, min(stop, len(self)))
-        firsts = firsts[self._is_word[firsts] | (self._classes[firsts] == _CLASSES.index("("))]
+        row, more, classes = self._candidates(firsts)
+        first = firsts[row]
+        size = np.searchsorted(_LENGTH_STEPS, self.ends[first + more] - self.starts[first])
+        templates = {
+            **self._opening(first),
+            **self._second(first, more > 0),
+            **self._closing(first + more),
+            **self._form(first, more, classes),
+            **_extent(classes, size, self._spaces[first + more] - self._spaces[first]),
+            **_cued(self._words[self._word_before[first]], classes),
+        }
+        features = [_slots(number, templates[number]) for number in sorted(templates)]
+        return Segments(first, more + 1, np.array(features, np.int32).T)
+
+    def ceilings(self, firsts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """For each opener, a sum of `weights` by slot that none of its candidates exceeds."""
+
+        def total(templates: _Templates) -> np.ndarray:
+            return sum(weights[_slots(*template)] for template in templates.items())
+
+        # Runs of tokens come in few forms, so each form is weighed once, at its best size.
+        reach = np.minimum(self._left_in_line[firsts], MAX_TOKENS)
+        form, examples = kinds_of(self._forms.of(firsts, reach))
+        row, more, classes = self._candidates(firsts[examples])
+        first = firsts[examples][row]
+        spaces = self._spaces[first + more] - self._spaces[first]
+        extent, alike = kinds_of(classes * MAX_TOKENS + spaces)
+        sizes = np.arange(len(_LENGTH_STEPS) + 1)[:, None]
+        by_extent = total(_extent(classes[alike], sizes, spaces[alike])).max(axis=0)
+        by_form = np.full((MAX_TOKENS, len(examples)), -np.inf, weights.dtype)
+        by_form[more, row] = total(self._form(first, more, classes)) + by_extent[extent]
+        held = np.zeros(by_form.shape, np.int32)
+        held[more, row] = classes
+
+        lasts = np.arange(firsts[0], firsts[-1] + MAX_TOKENS).clip(max=len(self) - 1)
+        by_last, places = total(self._closing(lasts)), firsts - firsts[0]
+        best, form = np.full(len(firsts), -np.inf, weights.dtype), form.astype(np.intp)
+        cue = self._words[self._word_before[firsts]]
+        by_cue, before = np.zeros_like(best), 0
+        for step in range(MAX_TOKENS):
+            classes = held[step][form]
+            grown, before = np.flatnonzero(classes > before), np.maximum(classes, before)
+            by_cue[grown] = total(_cued(cue[grown], classes[grown]))
+            np.maximum(best, by_form[step][form] + by_last[step:][places] + by_cue, out=best)
+
+        second = total(self._second(firsts, np.array([[False], [True]]))).max(axis=0)
+        return best + total(self._opening(firsts)) + second
+
+    def _candidates(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each candidate's place in `firsts`, its number of further tokens and its classes."""
         row, step = ragged(np.minimum(self._left_in_line[firsts], MAX_TOKENS))
         closed = self._is_word[firsts[row] + step]
         row, step = row[closed], step[closed]
         following = np.minimum(firsts[:, None] + np.arange(MAX_TOKENS), len(self))
-        classes = np.bitwise_or.accumulate(1 << self._classes[following], axis=1)[row, step]
-        return Segments(firsts[row], step + 1, self._features(firsts[row], step, classes))
-
-    def _features(self, first: np.ndarray, more: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        words, shapes, gaps = self._words, self._shapes, self._gaps
-        last, cue = first + more, self._word_before[first]
-        digits = np.minimum(self._digits[last] - self._digits[first - 1], 24)
-        spaces = self._spaces[last] - self._spaces[first]
-        size = np.searchsorted(_LENGTH_STEPS, self.ends[last] - self.starts[first])
-        beyond = np.minimum(last + 2, len(self))
-        templates = [
-            (more,),
-            (shapes[first], self._fine.of(first + 1, more)),
-            (self._classes[first], self._coarse.of(first + 1, more)),
-            (classes,),
-            (classes, digits),
-            (classes, size, spaces),
-            (shapes[first], shapes[last]),
-            (words[first],),
-            (words[np.minimum(first + 1, last)], more > 0),
-            (words[last],),
-            (words[cue],),
-            (words[cue], classes),
-            (words[cue], shapes[first - 1], gaps[first]),
-            (words[cue], words[self._word_before[cue]]),
-            (shapes[first - 1], gaps[first]),
-            (shapes[last + 1], gaps[last + 1]),
-            (self._classes[first - 2], gaps[first - 1], self._classes[first - 1], gaps[first]),
-            (self._classes[beyond], gaps[beyond], self._classes[last + 1], gaps[last + 1]),
-        ]
-        hashes = np.empty((len(templates), len(first)), np.uint64)
-        for number, values in enumerate(templates):
-            hashes[number] = number + 1
-            for value in values:
-                hashes[number] = hashes[number] * np.uint64(BASE) + value.astype(np.uint64)
-        return (mix(hashes.T) % np.uint64(FEATURE_SLOTS)).astype(np.int32)
-
-
-def _token_rows(text: str, stretches: Iterable[tuple[int, int]]) -> Iterator[tuple]:
-    for stretch in stretches:
-        end = None
-        for token in _TOKEN.finditer(text, *stretch):
-            between = "\n" if end is None else text[end : token.start()]
-            gap = _NEW_LINE if "\n" in between else _SPACED if between else _GLUED
-            yield *token.span(), gap, *_describe(token[0])
-            end = token.end()
+        return row, step, np.bitwise_or.accumulate(1 << self._classes[following], axis=1)[row, step]
+
+    def _opening(self, first: np.ndarray) -> _Templates:
+        words, classes, cue = self._words, self._classes, self._word_before[first]
+        before = (self._shapes[first - 1], self._gaps[first])
+        return {
+            8: (words[first],),
+            11: (words[cue],),
+            13: (words[cue], *before),
+            14: (words[cue], words[self._word_before[cue]]),
+            15: before,
+            17: (classes[first - 2], self._gaps[first - 1], classes[first - 1], self._gaps[first]),
+        }
+
+    def _second(self, first: np.ndarray, has_more: np.ndarray) -> _Templates:
+        return {9: (self._words[first + has_more], has_more)}
+
+    def _closing(self, last: np.ndarray) -> _Templates:
+        classes, gaps, beyond = self._classes, self._gaps, np.minimum(last + 2, len(self))
+        return {
+            10: (self._words[last],),
+            16: (self._shapes[last + 1], gaps[last + 1]),
+            18: (classes[beyond], gaps[beyond], classes[last + 1], gaps[last + 1]),
+        }
+
+    def _form(self, first: np.ndarray, more: np.ndarray, classes: np.ndarray) -> _Templates:
+        """What follows from the shapes, gaps and numbers of digits of a candidate's own tokens."""
+        shapes, last = self._shapes, first + more
+        return {
+            1: (more,),
+            2: (shapes[first], self._fine.of(first + 1, more)),
+            3: (self._classes[first], self._coarse.of(first + 1, more)),
+            4: (classes,),
+            5: (classes, np.minimum(self._digits[last] - self._digits[first - 1], 24)),
+            7: (shapes[first], shapes[last]),
+        }
+
+
+def _extent(classes: np.ndarray, size: np.ndarray, spaces: np.ndarray) -> _Templates:
+    return {6: (classes, size, spaces)}
+
+
+def _cued(cue: np.ndarray, classes: np.ndarray) -> _Templates:
+    return {12: (cue, classes)}
+
+
+def _slots(template: int, values: Sequence[np.ndarray]) -> np.ndarray:
+    hashes = np.full(1, template, np.uint64)
+    for value in values:
+        hashes = hashes * np.uint64(BASE) + value.astype(np.uint64)
+    return (mix(hashes) & np.uint64(FEATURE_SLOTS - 1)).view(np.int64)
+
+
+def _token_columns(text: str, stretches: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Each token's start, end, gap, description and stretch, with two blanks between stretches."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    sorts = (np.bincount(codes) > 0).astype(np.uint8)
+    for code in np.flatnonzero(sorts):
+        char = chr(code)
+        sorts[code] = _LETTER_OR_DIGIT if char.isalnum() else _SPACE if char.isspace() else _MARK
+    sort = sorts.take(codes)
+    solid, joined = sort != _SPACE, np.zeros(len(codes) + 1, bool)
+    joined[1:-1] = (sort[:-1] == _LETTER_OR_DIGIT) & (sort[1:] == _LETTER_OR_DIGIT)
+    starts, ends = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
+
+    offsets = codes.itemsize * np.append(0, np.cumsum(ends - starts))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[solid])]
+    spelling, examples = kinds_of(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers))
+    distinct = zip(starts[examples].tolist(), ends[examples].tolist())
+    descriptions = chain.from_iterable(map(_describe, [text[start:end] for start, end in distinct]))
+    described = np.fromiter(descriptions, np.int64).reshape(-1, 4).T
+
+    first, stop = np.searchsorted(starts, np.reshape(stretches, (-1, 2))).T
+    stretch, step = ragged(stop - first)
+    token = first[stretch] + step
+    gaps = np.append(np.where(starts > np.roll(ends, 1), _SPACED, _GLUED), _NEW_LINE)
+    gaps[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = _NEW_LINE
+    gaps[first] = _NEW_LINE
+
+    columns = np.repeat(np.array(_BLANK)[:, None], len(token) + 2 * max(len(first), 1), axis=1)
+    described = described.take(spelling[token], axis=1)
+    values = (starts[token], ends[token], gaps[token], *described, stretch)
+    places = np.arange(len(token)) + 2 * stretch + 1
+    for column, value in zip(columns, values):
+        column[places] = value
+    return columns
 
 
 def _describe(token: str) -> tuple[int, int, int, int]:
     """A token's word and shape, as hashes, its class and its number of digits."""
+    if token.islower() and token.isalpha() and 1 < len(token) < _KEY_LETTERS:
+        return (crc32(token.lower().encode()),) + _PLAIN_WORD
     word, size = token.lower(), bisect(_LENGTH_STEPS, len(token))
     if token.isdigit():
         kind, size = "digits", min(len(token), 20)
