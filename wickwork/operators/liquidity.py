book_fill_cost: shuffle levels per block of minutes, not per minute

Symptom: The query shuffled ten times what it read: 201 MB for 20 MB of depth messages.
Evidence: Levels were listed minute by minute before a shuffle (43 MB), fills were joined back per order (26 MB), and every change was joined to a numbered list of minutes, a 15 MB broadcast that grows with the data.
Fix: A live level goes to the 16-minute blocks in which it changes, where one task lists the minutes and fills the orders. Only levels that outlast a whole block are joined to positions. Changes are still merged before their first shuffle, and the last stage's tasks grow in number with the data.
Effect: at 1 GB of input CPU 780 -> 674 s, shuffle 2.48 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.66 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2923 -> 2296 s, shuffle 19.15 -> 9.80 GB, spill 3.19 -> 2.31 GB, read 4.82 -> 4.05 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 723 -> 699 s, shuffle 2.48 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.66 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,22 +1,30 @@
-"""What market orders would cost in the order book that is rebuilt from its changes."""
+"""What market orders would cost in the order book that is rebuilt from its changes.
+
+A live level is a span, from the minute `since` which it stands `until` that of its next change.
+Spans are shuffled to blocks of a few minutes, and are listed minute by minute only in the task that
+fills the block's orders.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, floor_to
+from wickwork.functions.clock import DAY, MINUTE, epoch_count, floor_to, micros
 from wickwork.functions.measures import BASIS_POINTS
-from wickwork.operators.book import LEVEL_KEY, LEVEL_ORDER
+from wickwork.operators.book import LEVEL_KEY, LEVEL_ORDER, SIDES
 from wickwork.operators.feeds import notional
 from wickwork.sequences.scan import time_block, with_position
 from wickwork.sinks.folders import materialize
+from wickwork.sources.tables import union_all
 
 ORDER_NOTIONALS = (10_000, 100_000, 1_000_000)
 # The side of the book that each side of an order takes from.
 TAKEN_SIDE = {"BUY": "ask", "SELL": "bid"}
 
+_MINUTES_PER_BLOCK = 16
 _PARTS_PER_PERIOD = 16
+_SPANS_PER_TASK = 100_000
 
 
 def fill_costs(levels: DataFrame, orders: Sequence[int] = ORDER_NOTIONALS) -> DataFrame:
@@ -24,86 +32,163 @@ def fill_costs(levels: DataFrame, orders: Sequence[int] = ORDER_NOTIONALS) -> Da
 
     Gives the value filled, its average price, and that price's distance from the best one.
     """
+    # Spark sorts the changes by these keys. Book by book, they compress best in the shuffles.
     changes = materialize(
-        levels.groupBy(*LEVEL_KEY, "window_start").agg(
-            F.max_by("quantity", F.struct(*LEVEL_ORDER)).alias("quantity")
-        )
-    )
-    active = changes.select("symbol", "window_start").distinct()
-    minutes = materialize(
-        with_position(active, ["symbol"], ["window_start"], time_block("window_start", DAY))
+        levels.withColumn("since", epoch_count("window_start", MINUTE))
+        .groupBy("symbol", "side", "since", "price")
+        .agg(F.max_by("quantity", F.struct(*LEVEL_ORDER)).alias("quantity"))
     )
-    books = _reachable_levels(changes, minutes, max(orders))
-
-    order_notional = F.explode(F.lit(list(orders)).cast("array<long>"))
-    taken = F.least(notional(), F.col("order_notional") - F.col("ahead"))
-    fills = (
-        books.withColumn("order_notional", order_notional)
-        .where(F.col("ahead") < F.col("order_notional"))
-        .groupBy("position", "symbol", F.col("side").alias("taken_side"), "order_notional")
-        .agg(
-            F.sum(taken).alias("filled_notional"),
-            F.try_divide(F.sum(taken), F.sum(taken / F.col("price"))).alias("avg_price"),
-            F.min_by("price", _cost()).alias("best_price"),
-        )
+    books = _books(_live_spans(changes), _active_blocks(changes), max(orders))
+
+    price, ahead = F.col("price"), F.col("ahead")
+    taken = F.when(price.isNotNull(), F.least(notional(), F.col("order_notional") - ahead))
+    avg_price = F.try_divide(ahead + taken, F.col("quantity_ahead") + taken / price)
+    sides = F.create_map(*(F.lit(name) for pair in TAKEN_SIDE.items() for name in reversed(pair)))
+    return _last_levels_taken(books, orders).select(
+        "symbol",
+        _time("minute").alias("window_start"),
+        sides[F.col("side")].alias("side"),
+        "order_notional",
+        F.coalesce(ahead + taken, F.lit(0.0)).alias("filled_notional"),
+        avg_price.alias("avg_price"),
+        (BASIS_POINTS * F.abs(avg_price / F.col("best_price") - 1)).alias("slippage_bps"),
     )
-    sides = F.create_map(*(F.lit(name) for pair in TAKEN_SIDE.items() for name in pair))
-    slippage = BASIS_POINTS * F.abs(F.col("avg_price") / F.col("best_price") - 1)
+
+
+def _live_spans(changes: DataFrame) -> DataFrame:
+    """The changes that leave a quantity. `until` is null if the level never changes again."""
+    next_change = F.lead("since").over(Window.partitionBy(*LEVEL_KEY).orderBy("since"))
+    spans = changes.dropna(subset=[*LEVEL_KEY, "since"]).withColumn("until", next_change)
+    return materialize(spans.where(F.col("quantity") > 0))
+
+
+def _active_blocks(changes: DataFrame) -> DataFrame:
+    """Each symbol's blocks that have changes, and in which `minutes`."""
+    active = changes.select("symbol", "since").distinct()
+    blocks = active.groupBy("symbol", _block("since").alias("block"))
+    return materialize(blocks.agg(F.collect_list("since").alias("minutes")))
+
+
+def _books(spans: DataFrame, blocks: DataFrame, depth: int) -> DataFrame:
+    """The live levels of each active `minute`: at least those that an order of `depth` reaches.
+
+    Each side of a block is headed by a row without a price. It hands the block's minutes to the
+    levels, which takes no join, and stands for the books that are empty.
+    """
+    block, minute, since, until = map(F.col, ("block", "minute", "since", "until"))
+    block_end, is_head = block + _MINUTES_PER_BLOCK, F.col("price").isNull()
+    heads = blocks.withColumn("side", F.explode(F.lit(list(SIDES))))
+    first_and_last = F.explode(F.array_distinct(F.array(_block("since"), _block("until"))))
+    changing = spans.withColumn("block", first_and_last).where(block < F.coalesce(until, block_end))
+    # Left to itself, Spark would size the tasks by the shuffle, which is smaller than their books.
+    least_tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, spans.count() // _SPANS_PER_TASK)
+
+    in_block = _best_first("block")
+    minutes = F.first("minutes").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    standing = F.when(until - since == _MINUTES_PER_BLOCK, notional())
     return (
-        minutes.select("*", F.explode(sides).alias("side", "taken_side"))
-        .withColumn("order_notional", order_notional)
-        .join(fills, ["position", "symbol", "taken_side", "order_notional"], "left")
-        .select(
-            "symbol",
-            "window_start",
-            "side",
-            "order_notional",
-            F.coalesce("filled_notional", F.lit(0.0)).alias("filled_notional"),
-            "avg_price",
-            slippage.alias("slippage_bps"),
-        )
+        union_all([heads, changing, _unchanged_levels(spans, blocks, depth)])
+        .repartition(tasks, "block", "side", "symbol")
+        .withColumns({"since": F.greatest(since, block), "until": F.least(until, block_end)})
+        .withColumns({"minutes": minutes, "ahead": _ahead(standing, in_block)})
+        .where(is_head | (F.col("ahead") < depth))
+        .withColumn("minute", F.explode_outer("minutes"))
+        .where(is_head | minute.between(since, until - 1))
+        .select("block", "minute", *LEVEL_KEY, "quantity")
     )
 
 
-def _reachable_levels(changes: DataFrame, minutes: DataFrame, depth: int) -> DataFrame:
-    """For each minute's `position`, the live levels with less than `depth` of value `ahead`.
+def _unchanged_levels(spans: DataFrame, blocks: DataFrame, depth: int) -> DataFrame:
+    """For each block, the levels within reach that were set before it and do not change in it."""
+    day = time_block(_time("block"), DAY)
+    positions = materialize(with_position(blocks.drop("minutes"), ["symbol"], ["block"], day))
+    ends = blocks.groupBy("symbol").agg(F.count("*").alias("end"))
+    starts = positions.selectExpr("symbol", "block AS first", "position + 1 AS start")
+    stops = positions.selectExpr("symbol", "block AS last", "position AS stop")
 
-    Listing every live level in every minute would grow with the square of the history, as stale
-    ones pile up far from the market. So a level is handed down from long periods to their parts,
-    and dropped wherever the better levels that stand for a whole period already hold `depth`.
-    """
-    start, stop, position = F.col("start"), F.col("stop"), F.col("position")
-    ends = minutes.groupBy("symbol").agg(F.count("*").alias("end"))
-    next_change = F.lead("position").over(Window.partitionBy(*LEVEL_KEY).orderBy("position"))
-    spans = materialize(
-        changes.join(minutes.join(ends, "symbol"), ["window_start", "symbol"])
-        .withColumns({"start": position, "stop": F.coalesce(next_change, "end")})
-        .where(F.col("quantity") > 0)
+    first, last, is_open = _block("since"), _block("until"), F.col("until").isNull()
+    lasting = materialize(
+        spans.where(is_open | (last - first > _MINUTES_PER_BLOCK))
+        .withColumns({"first": first, "last": F.coalesce(last, first)})
+        .join(starts.join(ends, "symbol"), ["first", "symbol"])
+        .join(stops, ["last", "symbol"])
+        .withColumn("stop", F.when(is_open, F.col("end")).otherwise(F.col("stop")))
+        .where(F.col("start") < F.col("stop"))
         .select(*LEVEL_KEY, "quantity", "start", "stop")
     )
+    reachable = _reachable_levels(lasting, depth).join(positions, ["position", "symbol"])
+    return reachable.select("block", *LEVEL_KEY, "quantity")
+
+
+def _reachable_levels(spans: DataFrame, depth: int) -> DataFrame:
+    """Levels at each `position` from their `start` to `stop` where less than `depth` is ahead.
+
+    Listing every level at every position would grow with the square of the history, as stale ones
+    pile up far from the market. So a level is handed down from long periods to their parts, and
+    dropped wherever the better levels that stand for a whole period already hold `depth`.
+    """
+    start, stop, position = F.col("start"), F.col("stop"), F.col("position")
     longest = spans.agg(F.max(stop - start)).first()[0] or 1
     sizes = [1]
     while sizes[0] * _PARTS_PER_PERIOD <= longest:
         sizes.insert(0, sizes[0] * _PARTS_PER_PERIOD)
 
-    best_first = Window.partitionBy("position", "side", "symbol").orderBy(_cost())
     reachable = spans.limit(0)
     for size in sizes:
         entering = spans.where((stop - start).between(size, size * _PARTS_PER_PERIOD - 1))
         periods = F.sequence(floor_to(start, size), stop - 1, F.lit(size))
-        standing = F.sum(F.when(stop - start == size, notional()))
-        ahead = standing.over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+        standing = F.when(stop - start == size, notional())
         reachable = (
             entering.union(reachable.select(spans.columns))
             .withColumn("position", F.explode(periods))
             .withColumn("start", F.greatest(start, position))
             .withColumn("stop", F.least(stop, position + size))
-            .withColumn("ahead", F.coalesce(ahead, F.lit(0.0)))
+            .withColumn("ahead", _ahead(standing, _best_first("position")))
             .where(F.col("ahead") < depth)
         )
     return reachable
 
 
+def _last_levels_taken(books: DataFrame, orders: Sequence[int]) -> DataFrame:
+    """The row of each book at which each order ends, with the value and quantity ahead of it."""
+    price, ahead, order_notional = F.col("price"), F.col("ahead"), F.col("order_notional")
+    book = _best_first("minute", "block")
+    so_far = book.rowsBetween(Window.unboundedPreceding, 0)
+    walked = {
+        "ahead": _ahead(notional(), book),
+        "quantity_ahead": _ahead(notional() / price, book),
+        "best_price": F.first(price, ignorenulls=True).over(so_far),
+        "is_worst": F.lead(price).over(book).isNull(),
+    }
+    return (
+        books.withColumns(walked)
+        .withColumn("order_notional", F.explode(F.lit(list(orders)).cast("array<long>")))
+        .where(price.isNull() | (ahead < order_notional))
+        .where(F.col("is_worst") | (ahead + F.coalesce(notional(), F.lit(0.0)) >= order_notional))
+    )
+
+
+def _best_first(*period: str) -> WindowSpec:
+    """One side of a symbol's book in a period. A row without a price comes before all levels."""
+    return Window.partitionBy(*period, "side", "symbol").orderBy(_cost())
+
+
+def _ahead(value: Column, book: WindowSpec) -> Column:
+    """The sum of a value over the better levels."""
+    better = book.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(better), F.lit(0.0))
+
+
 def _cost() -> Column:
     """Rises from the best price of a side to its worst."""
     return F.when(F.col("side") == "ask", F.col("price")).otherwise(-F.col("price"))
+
+
+def _block(minute: str) -> Column:
+    """The first minute of the block that holds a minute."""
+    return floor_to(F.col(minute), _MINUTES_PER_BLOCK)
+
+
+def _time(minute: str) -> Column:
+    return F.timestamp_micros(F.col(minute) * micros(MINUTE))
