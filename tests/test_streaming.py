@@ -30,10 +30,10 @@ from tests.market import (
 )
 from wickwork.operators.book import top_of_book
 from wickwork.operators.candles import minute_candles
-from wickwork.sinks.tables import BatchLog, HourlyLog, read_output
+from wickwork.sinks.tables import BatchLog, HourlyLog, KeyedTable, read_output
 from wickwork.sinks.versions import FileTable, current_versions
 from wickwork.sources.files import FileSource
-from wickwork.sources.tables import SCHEMAS
+from wickwork.sources.tables import SCHEMAS, read_table
 from wickwork.streaming import candles
 from wickwork.streaming.launcher import job_name, launch
 from wickwork.streaming.positions import recorded_commits
@@ -267,6 +267,46 @@ def test_a_database_serves_the_newest_candle_after_any_fresh_start(pipeline, tmp
     assert current_after_trade() == [(4, 3, 3)]
 
 
+def stored_history(pipeline: Pipeline, *versions: tuple):
+    """A stored history of flat candles, each given by its batch, start, symbol and price."""
+    pipeline.add("candle_history", [(*key, *[price] * 5, 1) for *key, price in versions])
+    return read_table(pipeline.spark, pipeline.path, "candle_history")
+
+
+def test_the_history_is_reduced_once_for_the_table_and_the_database(pipeline, tmp_path):
+    versions = [(1, at(0), "AAA", 5.0), *[(2, at(0), "AAA", None)] * 2, (1, at(0), None, 7.0)]
+    history, database = stored_history(pipeline, *versions), FileTable(f"{tmp_path}/versions")
+    pipeline.publish("trade", trade(MINUTE, 3))
+    with spy(FileTable, "append") as append:
+        pipeline.run("warehouse", history=history, database=database)
+    files = {file for call in append.call_args_list for file in call.args[1].inputFiles()}
+    assert files.isdisjoint(history.inputFiles())
+    inserted = tuples_of(database.read(pipeline.spark), "load_no", "window_start", "close")
+    assert inserted == [(0, at(0), None), (1, at(MINUTE), 3)]
+
+
+def test_a_history_that_comes_late_reaches_the_database_once(pipeline, tmp_path):
+    history = stored_history(pipeline, (1, at(0), "AAA", 5.0))
+    database = FileTable(f"{tmp_path}/versions")
+    pipeline.publish("trade", trade(0, 3))
+    for given in (None, history, history):
+        pipeline.run("warehouse", history=given, database=database, clean=True)
+    assert tuples_of(database.read(pipeline.spark), "load_no") == [(0,), (1,), (2,), (3,)]
+
+
+def test_batches_are_merged_with_streamed_candles_without_reading_the_history(pipeline, capsys):
+    history = stored_history(pipeline, (1, at(0), "AAA", 5.0))
+    pipeline.configure(intake_cap=1)
+    pipeline.publish("trade", trade(1, 3))
+    pipeline.publish("trade", trade(0, 2))
+    with spy(KeyedTable, "upsert") as upsert:
+        assert pipeline.run("warehouse", *CANDLE, history=history) == [(at(0), 2, 3, 2, 3, 2, 2)]
+    _, first, second = (call.args[1] for call in upsert.call_args_list)
+    assert not any("/candles/" in file for file in first.inputFiles())
+    second.explain("formatted")
+    assert "EqualTo(origin,stream)" in capsys.readouterr().out
+
+
 def test_a_late_trade_corrects_its_day_of_the_report_and_the_later_ones(pipeline):
     def report() -> list[tuple]:
         return pipeline.run("warehouse", "close", "realized_vol", "ema_26", report=True)

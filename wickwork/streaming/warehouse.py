@@ -1,6 +1,7 @@
 """Streaming jobs that fill the candle warehouse, and keep a database and a report in step."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +59,7 @@ def warehouse(
 
     earlier = shape
     if history is not None:
-        earlier = shape.unionByName(_dated(current_candles(history), "history"), True)
-        table.upsert(clustered(earlier, _LAYOUT), SEED_BATCH)
+        earlier = _seed(table, shape.unionByName(_dated(current_candles(history), "history"), True))
     if days:
         _update_report(days, table, SEED_BATCH)
     insert = database and _open_load(runner, database, earlier)
@@ -116,6 +116,14 @@ def _dated(candles: DataFrame, origin: str) -> DataFrame:
     return candles.withColumns({"trade_date": utc_date("window_start"), "origin": F.lit(origin)})
 
 
+def _seed(table: KeyedTable, candles: DataFrame) -> DataFrame:
+    """Start a new table from these candles, and read them back so that they are computed once."""
+    if table.log.has(SEED_BATCH):
+        return candles
+    table.upsert(clustered(candles, _LAYOUT), SEED_BATCH)
+    return table.log.versions([SEED_BATCH])
+
+
 def _batch_candles(checked: DataFrame) -> DataFrame:
     """The candles of one batch's trades, with the places of their first and last trade."""
     place = F.struct(*TRADE_ORDER)
@@ -125,9 +133,12 @@ def _batch_candles(checked: DataFrame) -> DataFrame:
 
 def _completed(checked: DataFrame, table: KeyedTable, batch_id: int) -> DataFrame:
     """A batch's candles merged with what earlier batches have streamed of the same minutes."""
+    if batch_id == 0:
+        return _batch_candles(checked)
     hour = epoch_count("window_start", HOUR)
     dates, hours = distinct_values(feeds.usable_trades(checked), utc_date("window_start"), hour)
-    stored = table.read_before(batch_id, trade_date=dates)
+    # Only conditions on keys reach the scan. With the origin as one, it skips the history's files.
+    stored = replace(table, keys=(*_KEYS, "origin")).read_before(batch_id, trade_date=dates)
     nearby = stored.where(hour.isin(hours) & (F.col("origin") == "stream"))
     merged = (
         union_all([_batch_candles(checked).withColumn("is_fresh", F.lit(True)), nearby])
@@ -158,8 +169,9 @@ def _open_load(
 
     if (noted := folders.read_note(spark, progress, "load_no")) is None:
         database.append(as_load(history.limit(0), _HISTORY_LOAD), SEED_BATCH)
-        (loads,) = distinct_values(database.read(spark), F.col("load_no"))
-        if _HISTORY_LOAD not in loads or len(loads) == 1:
+        stored, is_history = database.read(spark), F.col("load_no") == _HISTORY_LOAD
+        (loads,) = distinct_values(stored.where(~is_history), F.col("load_no"))
+        if not loads or stored.where(is_history).isEmpty():
             database.append(as_load(history, _HISTORY_LOAD), SEED_BATCH)
         noted = str(max(loads, default=_HISTORY_LOAD) + 1)
         folders.write_note(spark, progress, "load_no", noted)
