@@ -2,6 +2,7 @@
 
 import re
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes, with_ids
-from wickwork.llm.pii import built_in_model, find_personal_data, fit_model
+from wickwork.llm.pii import built_in_model, find_personal_data, fit_model, segments
 from wickwork.llm.pii.crf import Segment, best_labelling, marginals
 from wickwork.llm.pii.examples import made_up_examples
 from wickwork.llm.pii.patterns import pattern_spans
@@ -26,6 +27,7 @@ REDACTIONS = {
     "Was born on 1984-03-12, SSN 000-12-3456.": "Was born on [BIRTH_DATE], SSN [NATIONAL_ID].",
 }
 FRAGMENTS = [*"a@._+- (é", "0", "1.", "0255.", "256", "b@c.d", "0000000", "18"]
+ODD_CHARACTERS = "abAB1 \n.(éÉßΣİǅ²٣語😀\xa0\u2028\0"
 HARMLESS = [
     "So it is. Nobody came by. Later 3 of them did.",
     "Licensed under the Apache License, Version 2.0.",
@@ -158,6 +160,38 @@ def test_no_segment_scores_above_its_ceiling_under_any_weights(seed):
     assert (weights[features].sum(axis=1) <= ceilings + 1e-9).all()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_rough_ceilings_rule_out_the_same_openers_as_close_ones(seed):
+    texts = [*(text for text, _ in made_up_examples(300, seed)), "", *filter(None, ODD_TEXTS)]
+    starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    tokens = Tokens("\n".join(texts), list(pairwise(starts)))
+    firsts = tokens.openers(seed, len(tokens))
+    weights = np.random.default_rng(seed).normal(size=FEATURE_SLOTS)
+    close = tokens.ceilings(firsts, weights)
+    first, _, features = tokens.segments(firsts)
+    assert (weights[features].sum(axis=1) <= close[np.searchsorted(firsts, first)] + 1e-9).all()
+    limit = np.quantile(close, 0.9)
+    rough = tokens.ceilings(firsts, weights, limit)
+    assert (rough > close).any() and ((rough > limit) == (close > limit)).all()
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text(st.sampled_from(ODD_CHARACTERS) | st.characters(codec="utf-8")))
+def test_tokens_in_any_script_equal_those_found_and_described_one_by_one(text):
+    expected = list(re.finditer(r"[^\W_]+|\S", text))
+    starts, ends, _, spellings, _, described = segments._token_columns(text, [(0, len(text))])
+    found = list(zip(starts, ends, *described[:, spellings]))[1:-1]
+    assert found == [(*token.span(), *segments._describe(token[0])) for token in expected]
+
+
+def test_plain_words_are_not_described_one_by_one():
+    words = [f"{first}{second}ra" for first in "bdklmnß" for second in "aeioué"]
+    text = " ".join([*words, *map(str.title, words), *map(str.upper, words)])
+    with patch.object(segments, "_describe", wraps=segments._describe) as describe:
+        Tokens(text, [(0, len(text))])
+    assert describe.call_count <= 3
+
+
 def test_stretches_have_the_features_that_they_have_alone():
     def features(text: str, stretches: list[tuple[int, int]]) -> list:
         tokens = Tokens(text, stretches)

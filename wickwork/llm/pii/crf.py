personal_data: weigh recurring words and token forms once

Symptom: The search for personal data took 300 CPU seconds a GB, 284 of them in Python.
Evidence: A profile put most of it in describing every distinct word with a Python call, in splitting the text at four bytes a character, and in hashing the same words and token forms again for each token's score ceiling.
Fix: Text is split as UTF-8 and plain words are described together. A ceiling weighs each distinct word, neighbourhood and candidate form once, and is refined only where a rough one is too high. E-mail addresses are searched for only around an @. The model, its features and the spans stay the same.
Effect: at 0.6 GB of input CPU 364 -> 327 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2483 -> 1776 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 215 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,7 +20,7 @@ from wickwork.llm.pii.segments import FEATURE_SLOTS, MAX_TOKENS, Tokens
 _PRIOR = -6.0
 _IMPOSSIBLE = -1e4
 _TOKENS_AT_ONCE = 2048
-_TOKENS_BOUNDED_AT_ONCE = 2**17
+_TOKENS_BOUNDED_AT_ONCE = 2**19
 # Far more than two sums of the same weights differ by when they are added in another order.
 _ROUNDING = 0.01
 _BATCH_EXAMPLES = 48
@@ -45,7 +45,7 @@ class SpanModel(NamedTuple):
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """The score of each segment as each kind."""
-        return sum(self.weights[slots] for slots in features.T) + _PRIOR
+        return sum(self.weights.take(slots, axis=0) for slots in features.T) + _PRIOR
 
     def spans(self, tokens: Tokens) -> list[Span]:
         """The best labelling of each stretch."""
@@ -69,7 +69,8 @@ class SpanModel(NamedTuple):
         for start in range(0, len(tokens), _TOKENS_BOUNDED_AT_ONCE):
             firsts = tokens.openers(start, start + _TOKENS_BOUNDED_AT_ONCE)
             if len(firsts) > _TOKENS_AT_ONCE:
-                firsts = firsts[tokens.ceilings(firsts, greatest) + _PRIOR + _ROUNDING > hopeless]
+                too_low = hopeless - _PRIOR - _ROUNDING
+                firsts = firsts[tokens.ceilings(firsts, greatest, too_low) > too_low]
             for at in range(0, len(firsts), _TOKENS_AT_ONCE):
                 first, length, features = tokens.segments(firsts[at : at + _TOKENS_AT_ONCE])
                 scores, stop = self.scores(features), first + length

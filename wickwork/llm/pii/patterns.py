@@ -10,7 +10,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_LOCAL_PART}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _NEXT_EMAIL = re.compile(f"(?<!{_LOCAL_PART}){_EMAIL.pattern}")
-_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+_UP_TO_SPACE = re.compile("[^ ]+")
+# With a digit ahead of the look-behind, a search skips to the digits without trying the pattern.
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile("[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -26,7 +28,7 @@ class Span(NamedTuple):
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, without those that fail their check."""
     matches = {
-        "email": _emails(text) if "@" in text else (),
+        "email": _emails(text),
         "ip": (found for found in _IP.finditer(text) if all(map(_is_byte, found[0].split(".")))),
         "card": (found for found in _CARD.finditer(text) if _is_card(_digits(found[0]))),
         "phone": (found for found in _PHONE.finditer(text) if 9 <= len(_digits(found[0])) <= 15),
@@ -35,10 +37,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _emails(text: str) -> Iterator[re.Match]:
-    end = 0
-    while found := _EMAIL.match(text, end) or _NEXT_EMAIL.search(text, end):
-        yield found
-        end = found.end()
+    """An address has no space, so only the words around an @ are searched."""
+    stop = 0
+    while (sign := text.find("@", stop)) >= 0:
+        start, stop = text.rfind(" ", 0, sign) + 1, _UP_TO_SPACE.match(text, sign).end()
+        while found := _EMAIL.match(text, start, stop) or _NEXT_EMAIL.search(text, start, stop):
+            yield found
+            start = found.end()
 
 
 def _digits(text: str) -> str:

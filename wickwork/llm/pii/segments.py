@@ -3,12 +3,15 @@
 import re
 from bisect import bisect
 from collections.abc import Sequence
+from functools import cache, partial, reduce
 from itertools import chain
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from wickwork.llm.words import BASE, RollingHash, kinds_of, mix, ragged
 
@@ -21,11 +24,11 @@ _CLASSES = (*_WORD_CLASSES, *"(-.:/),_", "other")
 _LENGTH_STEPS = (2, 3, 5, 8, 16, 32)
 # So many letters in a row may be a key that happens to have no digit.
 _KEY_LETTERS = 20
-# The shape, class and digits of a plain lower-case word, which most tokens are.
-_PLAIN_WORD = (crc32(b"lower True"), _CLASSES.index("lower"), 0)
+# Most tokens are plain words: a few letters in one of these cases, each given with an example.
+_PLAIN_WORDS = {"word": str.islower, "Word": str.istitle, "WORD": str.isupper}
 _GLUED, _SPACED, _NEW_LINE = range(3)
 _SPACE, _MARK, _LETTER_OR_DIGIT = range(3)
-_BLANK = (0, 0, _NEW_LINE, 0, 0, len(_CLASSES), 0, -1)
+_BLANK = (0, 0, len(_CLASSES), 0)
 
 # The values that make up each feature, by the number of its template.
 _Templates = dict[int, tuple[np.ndarray, ...]]
@@ -47,9 +50,10 @@ class Tokens:
     """
 
     def __init__(self, text: str, stretches: Sequence[tuple[int, int]]):
-        columns = _token_columns(text, stretches)
-        self.starts, self.ends, self._gaps = columns[:3]
-        self._words, self._shapes, self._classes, digits, self.stretch = columns[3:]
+        *columns, described = _token_columns(text, stretches)
+        self.starts, self.ends, self._gaps, self._spellings, self.stretch = columns
+        self._words, self._shapes, self._classes, digits = described.take(self._spellings, axis=1)
+        self._vocabulary = described[0]
 
         places = np.arange(len(self.starts))
         breaks = np.flatnonzero(self._gaps == _NEW_LINE)
@@ -57,11 +61,12 @@ class Tokens:
         is_cue = self._is_word | (self.stretch < 0)
         self._word_before = np.roll(np.maximum.accumulate(places * is_cue), 1) * (places > 0)
         self._left_in_line = np.repeat(breaks[1:], np.diff(breaks)) - places[:-1]
-        self._digits, self._spaces = np.cumsum(digits), np.cumsum(self._gaps)
-        fine = mix((3 * self._shapes + self._gaps).astype(np.uint64))
+        self._digits = np.cumsum(digits, dtype=np.uint32)
+        self._spaces = np.cumsum(self._gaps, dtype=np.uint32)
+        fine = mix(3 * self._shapes.astype(np.uint64) + self._gaps)
         coarse = mix((3 * self._classes + self._gaps + 1).astype(np.uint64))
         self._fine, self._coarse = RollingHash(fine), RollingHash(coarse)
-        self._forms = RollingHash(mix(fine + coarse + digits.astype(np.uint64)))
+        self._forms = RollingHash(mix(fine + coarse + digits))
 
     def __len__(self) -> int:
         return len(self.starts) - 1
@@ -79,50 +84,111 @@ class Tokens:
         row, more, classes = self._candidates(firsts)
         first = firsts[row]
         size = np.searchsorted(_LENGTH_STEPS, self.ends[first + more] - self.starts[first])
+        cue = self._words[self._word_before[first]]
         templates = {
-            **self._opening(first),
-            **self._second(first, more > 0),
-            **self._closing(first + more),
+            **_first(self._words[first]),
+            **_second(self._words[first + (more > 0)], more > 0),
+            **_last(self._words[first + more]),
+            **_cue(cue),
+            **self._cue_in_context(first),
+            **self._before(first),
+            **self._after(first + more),
             **self._form(first, more, classes),
             **_extent(classes, size, self._spaces[first + more] - self._spaces[first]),
-            **_cued(self._words[self._word_before[first]], classes),
+            **_cued(cue, classes),
         }
         features = [_slots(number, templates[number]) for number in sorted(templates)]
         return Segments(first, more + 1, np.array(features, np.int32).T)
 
-    def ceilings(self, firsts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """For each opener, a sum of `weights` by slot that none of its candidates exceeds."""
+    def ceilings(
+        self, firsts: np.ndarray, weights: np.ndarray, low_enough: float = -np.inf
+    ) -> np.ndarray:
+        """For each opener, a sum of `weights` by slot that none of its candidates exceeds.
 
-        def total(templates: _Templates) -> np.ndarray:
-            return sum(weights[_slots(*template)] for template in templates.items())
-
-        # Runs of tokens come in few forms, so each form is weighed once, at its best size.
-        reach = np.minimum(self._left_in_line[firsts], MAX_TOKENS)
-        form, examples = kinds_of(self._forms.of(firsts, reach))
-        row, more, classes = self._candidates(firsts[examples])
-        first = firsts[examples][row]
-        spaces = self._spaces[first + more] - self._spaces[first]
-        extent, alike = kinds_of(classes * MAX_TOKENS + spaces)
-        sizes = np.arange(len(_LENGTH_STEPS) + 1)[:, None]
-        by_extent = total(_extent(classes[alike], sizes, spaces[alike])).max(axis=0)
-        by_form = np.full((MAX_TOKENS, len(examples)), -np.inf, weights.dtype)
-        by_form[more, row] = total(self._form(first, more, classes)) + by_extent[extent]
-        held = np.zeros(by_form.shape, np.int32)
-        held[more, row] = classes
-
-        lasts = np.arange(firsts[0], firsts[-1] + MAX_TOKENS).clip(max=len(self) - 1)
-        by_last, places = total(self._closing(lasts)), firsts - firsts[0]
-        best, form = np.full(len(firsts), -np.inf, weights.dtype), form.astype(np.intp)
-        cue = self._words[self._word_before[firsts]]
+        A rough ceiling comes first. It is lowered, length by length, unless it is `low_enough`.
+        """
+        form, by_form, held = self._weighed_forms(firsts, weights)
+        by_first, by_last = self._weighed_borders(firsts, weights)
+        places = firsts - firsts[0]
+        best_last = reduce(np.maximum, sliding_window_view(by_last, MAX_TOKENS).T)
+        # The greatest weight stands in for the one feature that is left, of cue and classes.
+        ceilings = by_first + by_form.max(axis=0)[form] + best_last[places] + weights.max()
+
+        high = np.flatnonzero(ceilings > low_enough)
+        form, places, cue = form[high], places[high], self._words[self._word_before[firsts[high]]]
+        best = np.full(len(high), -np.inf, weights.dtype)
         by_cue, before = np.zeros_like(best), 0
         for step in range(MAX_TOKENS):
             classes = held[step][form]
             grown, before = np.flatnonzero(classes > before), np.maximum(classes, before)
-            by_cue[grown] = total(_cued(cue[grown], classes[grown]))
+            by_cue[grown] = _total(weights, _cued(cue[grown], classes[grown]))
             np.maximum(best, by_form[step][form] + by_last[step:][places] + by_cue, out=best)
+        ceilings[high] = by_first[high] + best
+        return ceilings
 
-        second = total(self._second(firsts, np.array([[False], [True]]))).max(axis=0)
-        return best + total(self._opening(firsts)) + second
+    def _weighed_borders(
+        self, firsts: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The most that opening at each opener weighs, and closing at each token from the first on.
+
+        These features depend on one word or on the form of three tokens, which are weighed once
+        each. Only a cue's context is weighed for every opener.
+        """
+        total, words, spellings = partial(_total, weights), self._vocabulary, self._spellings
+        near = np.arange(max(firsts[0] - 2, 0), firsts[-1] + MAX_TOKENS).clip(max=len(self) - 1)
+        triple, examples = kinds_of(self._forms.of(near, np.minimum(len(self) + 1 - near, 3)))
+        by_last = total(_last(words))[spellings[near]]
+        by_last += total(self._after(near[examples])).take(triple)
+
+        by_before = total(self._before(np.minimum(near[examples] + 2, len(self))))
+        by_first = by_before.take(triple[firsts - near[0] - 2])
+        # The very first token ends no triple.
+        by_first[:1] = total(self._before(firsts[:1]))
+        alone, continued = total(_second(words, np.array([[False], [True]])))
+        by_first += np.maximum(alone[spellings[firsts]], continued[spellings[firsts + 1]])
+        by_first += total(_first(words))[spellings[firsts]]
+        by_first += total(_cue(words))[spellings[self._word_before[firsts]]]
+        return by_first + total(self._cue_in_context(firsts)), by_last[firsts[0] - near[0] :]
+
+    def _weighed_forms(
+        self, firsts: np.ndarray, weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each opener's form and, by length less one and form, a candidate's weight and classes.
+
+        Runs of tokens come in few forms, and forms that differ only further on share a candidate.
+        So candidates are merged from the longest to the shortest, and each is weighed once.
+        """
+        reach = np.minimum(self._left_in_line[firsts], MAX_TOKENS)
+        form, examples = kinds_of(self._forms.of(firsts, reach))
+        firsts, reach = firsts[examples], reach[examples]
+        held, classes = np.zeros((MAX_TOKENS, len(firsts)), np.uint32), 0
+        for more in range(MAX_TOKENS):
+            lasts = np.minimum(firsts + more, len(self))
+            classes = classes | (1 << self._classes[lasts])
+            held[more] = classes * (self._is_word[lasts] & (more < reach))
+
+        by_form = np.full(held.shape, -np.inf, weights.dtype)
+        stand_in, distinct = np.arange(len(firsts)), np.arange(0)
+        for more in reversed(range(MAX_TOKENS)):
+            reaching = np.append(distinct, np.flatnonzero(reach == more + 1))
+            run, examples = kinds_of(self._forms.of(firsts[reaching], more + 1))
+            distinct = reaching[examples]
+            stand_in[reaching] = distinct.take(run)
+            stand_in = stand_in[stand_in]
+            closed = distinct[held[more][distinct] > 0]
+            by_form[more][closed] = self._weighed(firsts[closed], more, held[more][closed], weights)
+            by_form[more] = by_form[more][stand_in]
+        return form.astype(np.intp), by_form, held
+
+    def _weighed(
+        self, first: np.ndarray, more: int, classes: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """What the form of each candidate weighs, at its best size."""
+        spaces = self._spaces[first + more] - self._spaces[first]
+        extent, alike = kinds_of(classes * MAX_TOKENS + spaces)
+        sizes = np.arange(len(_LENGTH_STEPS) + 1)[:, None]
+        by_extent = _total(weights, _extent(classes[alike], sizes, spaces[alike])).max(axis=0)
+        return _total(weights, self._form(first, np.array([more]), classes)) + by_extent[extent]
 
     def _candidates(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each candidate's place in `firsts`, its number of further tokens and its classes."""
@@ -132,25 +198,24 @@ class Tokens:
         following = np.minimum(firsts[:, None] + np.arange(MAX_TOKENS), len(self))
         return row, step, np.bitwise_or.accumulate(1 << self._classes[following], axis=1)[row, step]
 
-    def _opening(self, first: np.ndarray) -> _Templates:
-        words, classes, cue = self._words, self._classes, self._word_before[first]
-        before = (self._shapes[first - 1], self._gaps[first])
+    def _cue_in_context(self, first: np.ndarray) -> _Templates:
+        cue = self._word_before[first]
+        word = self._words[cue]
         return {
-            8: (words[first],),
-            11: (words[cue],),
-            13: (words[cue], *before),
-            14: (words[cue], words[self._word_before[cue]]),
-            15: before,
-            17: (classes[first - 2], self._gaps[first - 1], classes[first - 1], self._gaps[first]),
+            13: (word, self._shapes[first - 1], self._gaps[first]),
+            14: (word, self._words[self._word_before[cue]]),
         }
 
-    def _second(self, first: np.ndarray, has_more: np.ndarray) -> _Templates:
-        return {9: (self._words[first + has_more], has_more)}
+    def _before(self, first: np.ndarray) -> _Templates:
+        classes, gaps = self._classes, self._gaps
+        return {
+            15: (self._shapes[first - 1], gaps[first]),
+            17: (classes[first - 2], gaps[first - 1], classes[first - 1], gaps[first]),
+        }
 
-    def _closing(self, last: np.ndarray) -> _Templates:
+    def _after(self, last: np.ndarray) -> _Templates:
         classes, gaps, beyond = self._classes, self._gaps, np.minimum(last + 2, len(self))
         return {
-            10: (self._words[last],),
             16: (self._shapes[last + 1], gaps[last + 1]),
             18: (classes[beyond], gaps[beyond], classes[last + 1], gaps[last + 1]),
         }
@@ -168,6 +233,22 @@ class Tokens:
         }
 
 
+def _first(word: np.ndarray) -> _Templates:
+    return {8: (word,)}
+
+
+def _second(word: np.ndarray, has_more: np.ndarray) -> _Templates:
+    return {9: (word, has_more)}
+
+
+def _last(word: np.ndarray) -> _Templates:
+    return {10: (word,)}
+
+
+def _cue(word: np.ndarray) -> _Templates:
+    return {11: (word,)}
+
+
 def _extent(classes: np.ndarray, size: np.ndarray, spaces: np.ndarray) -> _Templates:
     return {6: (classes, size, spaces)}
 
@@ -176,6 +257,10 @@ def _cued(cue: np.ndarray, classes: np.ndarray) -> _Templates:
     return {12: (cue, classes)}
 
 
+def _total(weights: np.ndarray, templates: _Templates) -> np.ndarray:
+    return sum(weights.take(_slots(*template)) for template in templates.items())
+
+
 def _slots(template: int, values: Sequence[np.ndarray]) -> np.ndarray:
     hashes = np.full(1, template, np.uint64)
     for value in values:
@@ -183,45 +268,100 @@ def _slots(template: int, values: Sequence[np.ndarray]) -> np.ndarray:
     return (mix(hashes) & np.uint64(FEATURE_SLOTS - 1)).view(np.int64)
 
 
-def _token_columns(text: str, stretches: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Each token's start, end, gap, description and stretch, with two blanks between stretches."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    sorts = (np.bincount(codes) > 0).astype(np.uint8)
-    for code in np.flatnonzero(sorts):
-        char = chr(code)
-        sorts[code] = _LETTER_OR_DIGIT if char.isalnum() else _SPACE if char.isspace() else _MARK
-    sort = sorts.take(codes)
-    solid, joined = sort != _SPACE, np.zeros(len(codes) + 1, bool)
-    joined[1:-1] = (sort[:-1] == _LETTER_OR_DIGIT) & (sort[1:] == _LETTER_OR_DIGIT)
-    starts, ends = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
-
-    offsets = codes.itemsize * np.append(0, np.cumsum(ends - starts))
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(codes[solid])]
-    spelling, examples = kinds_of(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers))
-    distinct = zip(starts[examples].tolist(), ends[examples].tolist())
-    descriptions = chain.from_iterable(map(_describe, [text[start:end] for start, end in distinct]))
-    described = np.fromiter(descriptions, np.int64).reshape(-1, 4).T
+def _token_columns(text: str, stretches: Sequence[tuple[int, int]]) -> list[np.ndarray]:
+    """Each token's start, end, gap, spelling and stretch, and then each spelling's description.
 
+    Two blanks, which have the last spelling, stand between stretches.
+    """
+    starts, ends, gaps, tokens = _split(text)
+    coded = tokens.dictionary_encode()
     first, stop = np.searchsorted(starts, np.reshape(stretches, (-1, 2))).T
     stretch, step = ragged(stop - first)
     token = first[stretch] + step
-    gaps = np.append(np.where(starts > np.roll(ends, 1), _SPACED, _GLUED), _NEW_LINE)
-    gaps[np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))] = _NEW_LINE
     gaps[first] = _NEW_LINE
 
-    columns = np.repeat(np.array(_BLANK)[:, None], len(token) + 2 * max(len(first), 1), axis=1)
-    described = described.take(spelling[token], axis=1)
-    values = (starts[token], ends[token], gaps[token], *described, stretch)
-    places = np.arange(len(token)) + 2 * stretch + 1
-    for column, value in zip(columns, values):
-        column[places] = value
-    return columns
+    is_token = np.zeros(len(token) + 2 * max(len(first), 1), bool)
+    is_token[np.arange(len(token)) + 2 * stretch + 1] = True
+
+    def with_blanks(values: np.ndarray, blank: int) -> np.ndarray:
+        column = np.full(len(is_token), blank, values.dtype)
+        column[is_token] = values
+        return column
+
+    return [
+        with_blanks(starts[token], 0),
+        with_blanks(ends[token], 0),
+        with_blanks(gaps[token], _NEW_LINE),
+        with_blanks(coded.indices.to_numpy()[token], len(coded.dictionary)).astype(np.intp),
+        with_blanks(stretch, -1),
+        _descriptions(coded.dictionary),
+    ]
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The tokens' starts and ends in code points, the gaps around them, and the tokens as text."""
+    encoded = text.encode()
+    data = np.frombuffer(encoded, np.uint8)
+    sort = np.frombuffer(encoded.translate(_ascii_sorts()), np.uint8).copy()
+    # All bytes of a character beyond ASCII are of that character's sort.
+    wide = np.flatnonzero(data >= 0x80)
+    is_leading = data[wide] >= 0xC0
+    codes = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+    char, examples = kinds_of(codes)
+    sorts = np.array([_sort(chr(code)) for code in codes[examples]], np.uint8)
+    sort[wide] = sorts[char][np.cumsum(is_leading) - 1]
+
+    solid, joined = sort != _SPACE, np.zeros(len(data) + 1, bool)
+    joined[1:-1] = (sort[:-1] == _LETTER_OR_DIGIT) & (sort[1:] == _LETTER_OR_DIGIT)
+    trailing = wide[~is_leading]
+    joined[trailing] = True
+    starts, ends = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:]) + 1
+    gaps = np.full(len(starts) + 1, _SPACED, np.uint8)
+    gaps[1:-1][starts[1:] == ends[:-1]] = _GLUED
+    gaps[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = _NEW_LINE
+
+    offsets = np.append(0, np.cumsum(ends - starts))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]
+    tokens = pa.Array.from_buffers(pa.large_string(), len(starts), buffers)
+    # A place in code points is the one in bytes less the trailing bytes before it.
+    for places in (starts, ends):
+        passed = np.bincount(places.searchsorted(trailing), minlength=len(places) + 1)
+        places -= np.cumsum(passed[:-1])
+    return starts, ends, gaps, tokens
+
+
+def _sort(char: str) -> int:
+    return _LETTER_OR_DIGIT if char.isalnum() else _SPACE if char.isspace() else _MARK
+
+
+@cache
+def _ascii_sorts() -> bytes:
+    return bytes(_sort(chr(code)) for code in range(256))
+
+
+def _descriptions(tokens: pa.Array) -> np.ndarray:
+    """`_describe` as a column for each token and one for a blank. Plain words are done together."""
+    words = np.asarray(tokens)
+    described = np.empty((len(_BLANK), len(words) + 1), np.uint32)
+    described[:, -1] = _BLANK
+    lowered = " ".join(words.tolist()).lower().encode().split()
+    described[0, :-1] = np.fromiter(map(crc32, lowered), np.uint32)
+
+    size = pc.utf8_length(tokens).to_numpy()
+    has_letters = np.fromiter(map(str.isalpha, words), bool) & (size > 1) & (size < _KEY_LETTERS)
+    left = np.flatnonzero(has_letters)
+    for example, has_case in _PLAIN_WORDS.items():
+        is_plain = np.fromiter(map(has_case, words[left]), bool)
+        described.T[left[is_plain], 1:] = _describe(example)[1:]
+        left = left[~is_plain]
+    left = np.append(left, np.flatnonzero(~has_letters))
+    others = np.fromiter(chain.from_iterable(map(_describe, words[left])), np.uint32)
+    described.T[left] = others.reshape(-1, len(_BLANK))
+    return described
 
 
 def _describe(token: str) -> tuple[int, int, int, int]:
     """A token's word and shape, as hashes, its class and its number of digits."""
-    if token.islower() and token.isalpha() and 1 < len(token) < _KEY_LETTERS:
-        return (crc32(token.lower().encode()),) + _PLAIN_WORD
     word, size = token.lower(), bisect(_LENGTH_STEPS, len(token))
     if token.isdigit():
         kind, size = "digits", min(len(token), 20)
